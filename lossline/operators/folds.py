@@ -44,7 +44,7 @@ def with_ordered_folds(
     rows: DataFrame, n_folds: int, order: Sequence[str] = TIME_ORDER, name: str = "fold"
 ) -> DataFrame:
     """Cut each class, in ``order``, into folds whose sizes differ by at most one."""
-    starts = [lambda size, fold=fold: f"({fold} * {size} + {n_folds - 1}) div {n_folds}" for fold in range(1, n_folds)]
+    starts = {fold / n_folds: f"({fold} * group_size + {n_folds - 1}) div {n_folds}" for fold in range(1, n_folds)}
     return with_part(rows, ["is_fraud"], order, starts, name)
 
 

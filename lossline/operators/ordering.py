@@ -9,7 +9,7 @@ The input is scanned several times, so stage it first if it is costly to compute
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate, groupby
 from operator import itemgetter
 
@@ -17,14 +17,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossline.operators.joins import join_groups
-from lossline.operators.slices import MAX_SLICES, SLICE, Slices
+from lossline.operators.slices import MAX_SLICES, SLICE, Slices, literal_keys
 from lossline.runtime.bounded import broadcast_if_small, from_records, records
 
 SELECTION_FINENESS = 16
 
-# Maps the SQL for a group's row count to the SQL for a rank, or a number of rows, in that group.
-OfGroupSize = Callable[[str], str]
-
 
 def _slice_totals(sliced: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Per slice and measure: its own sum, that of the group's earlier slices, and that of the whole group.
@@ -66,6 +63,8 @@ def running_totals(
     if wanted and totals is not None:
         sliced = sliced.join(totals.where(f"NOT ({wanted})"), SLICE, "left_anti")
     if merge_ties:
+        if totals is None:  # no group is large, so one shuffle can serve both the merge and the window
+            sliced = sliced.repartition(*by or [SLICE])
         sliced = sliced.groupBy(*by, SLICE, *order).agg(*[F.sum(m).alias(m) for m in measures])
 
     in_slice = Window.partitionBy(*by, SLICE).orderBy(*order)
@@ -91,53 +90,52 @@ def with_rank(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: st
     )
 
 
-def top_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], size: OfGroupSize) -> DataFrame:
-    """The ``size`` greatest rows of each group, with ``place`` from 1 and ``group_size``.
+def top_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], size: Callable[[str], str]) -> DataFrame:
+    """The greatest rows of each group, with ``place`` from 1 and ``group_size``.
 
-    Unlike a ``limit``, the size may grow with the group: no task ever holds all the chosen rows.
+    ``size`` turns the SQL for a group's row count into the SQL for how many to keep. Unlike a ``limit``, that may
+    grow with the group, because no task has to hold all the chosen rows.
     """
     near_top = f"_n_before + _n > _n_total - ({size('_n_total')})"
     counted = running_totals(rows.withColumn("_n", F.lit(1)), by, order, ["_n"], wanted=near_top)
     return counted.selectExpr(*rows.columns, "_n_total - _n_before AS place", "_n_total AS group_size")
 
 
-def keys_at_ranks(rows: DataFrame, by: Sequence[str], order: Sequence[str], ranks: Sequence[OfGroupSize]) -> DataFrame:
-    """One row per group with ``group_size`` and ``keys``: the ordering columns, as a struct, at each zero-based rank.
+def keys_near(rows: DataFrame, by: Sequence[str], order: Sequence[str], shares: Sequence[float]) -> DataFrame:
+    """One row per group: its ``group_size``, and the keys ``nearby``, within a rank or two of each share of it.
 
-    Keys may repeat. The struct for a rank outside the group has null fields.
+    Keys may repeat. Read the result with :func:`key_at`.
     """
-    holds = [f"({rank('_n_total')}) - _n_before BETWEEN 0 AND _n - 1" for rank in ranks]
-    found = running_totals(
-        rows.selectExpr(*by, *order, "1 AS _n"), by, order, ["_n"], merge_ties=True, wanted=" OR ".join(holds)
-    )
-    keys = [", ".join(f"max(IF({held}, {name}, NULL)) AS {name}" for name in order) for held in holds]
-    return found.groupBy(*by).agg(
-        F.expr("max(_n_total) AS group_size"),
-        F.expr(f"array({', '.join(f'struct({key})' for key in keys)}) AS keys"),
-    )
+    is_near = " OR ".join(f"abs({share!r}D * _n_total - _n_before - _n / 2) <= _n / 2 + 2" for share in shares)
+    found = running_totals(rows.selectExpr(*by, *order, "1 AS _n"), by, order, ["_n"], merge_ties=True, wanted=is_near)
+    entry = f"struct(_n_before AS first_rank, _n_before + _n - 1 AS last_rank, struct({', '.join(order)}) AS key)"
+    return found.groupBy(*by).agg(F.expr("max(_n_total) AS group_size"), F.expr(f"collect_list({entry}) AS nearby"))
+
+
+def key_at(rank: str) -> str:
+    """SQL over :func:`keys_near` for the struct of ordering columns at a zero-based rank; null outside the group."""
+    return f"get(filter(nearby, near -> {rank} BETWEEN near.first_rank AND near.last_rank), 0).key"
 
 
 def with_part(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], starts: Sequence[OfGroupSize], name: str = "part"
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], starts: Mapping[float, str], name: str = "part"
 ) -> DataFrame:
-    """Number the consecutive parts of each group from 0, a new part beginning at each rank of ``starts``.
+    """Number the consecutive parts of each group from 0. ``order`` must be unique in a group and never null.
 
-    Only the keys at those ranks are looked up. Rows are compared with them where they lie and are not shuffled.
-    ``order`` must be unique in a group and never null.
+    ``starts`` maps the share of the group at which each further part begins to the SQL, over ``group_size``, for
+    its exact first rank. Only the keys at those ranks are looked up; the rows themselves are not shuffled.
     """
     if not starts:
         return rows.withColumn(name, F.lit(0))
-    firsts = keys_at_ranks(rows, by, order, starts).selectExpr(*by, "keys AS _firsts")
+    firsts = {f"_first{part}": key_at(rank) for part, rank in enumerate(starts.values())}
+    keys = keys_near(rows, by, order, list(starts)).selectExpr(*by, *[f"{key} AS {n}" for n, key in firsts.items()])
     if by:
-        compared = join_groups(rows, broadcast_if_small(firsts), by)
+        compared = join_groups(rows, broadcast_if_small(keys), by)
     else:
-        keys = [F.struct(*[F.lit(key[column]).alias(column) for column in order]) for key in firsts.first()[0]]
-        compared = rows.withColumn("_firsts", F.array(*keys).cast(firsts.schema["_firsts"].dataType))
-    reached = [
-        f"int(_firsts[{part}].{order[0]} IS NOT NULL AND struct({', '.join(order)}) >= _firsts[{part}])"
-        for part in range(len(starts))
-    ]
-    return compared.withColumn(name, F.expr(" + ".join(reached))).drop("_firsts")
+        literals = literal_keys(keys.first(), keys.schema[0].dataType)
+        compared = rows.withColumns({first: literals[part] for part, first in enumerate(firsts)})
+    reached = " + ".join(f"IF(struct({', '.join(order)}) >= {first}, 1, 0)" for first in firsts)
+    return compared.withColumn(name, F.expr(reached)).drop(*firsts)
 
 
 def first_few(rows: DataFrame, by: Sequence[str], order: Sequence[Column], count: int) -> DataFrame:

@@ -2,27 +2,19 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from fractions import Fraction
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossline.functions.numeric import is_finite
-from lossline.operators.ordering import keys_at_ranks
+from lossline.operators.ordering import key_at, keys_near
 
 SKETCH_ACCURACY = 10_000
 
 
-def _rank_below(level: Fraction, size: str) -> str:
-    return f"({size} - 1) * {level.numerator} div {level.denominator}"
-
-
-def _rank_above(level: Fraction, size: str) -> str:
-    return f"(({size} - 1) * {level.numerator} + {level.denominator - 1}) div {level.denominator}"
-
-
 def exact_quantiles(rows: DataFrame, column: str, by: Sequence[str], levels: Sequence[float]) -> DataFrame:
     """Linearly interpolated quantiles of the finite values of ``column``.
 
@@ -30,16 +22,14 @@ def exact_quantiles(rows: DataFrame, column: str, by: Sequence[str], levels: Seq
     each position, and computes positions as fractions so that a whole one is never missed by rounding.
     """
     fractions = [Fraction(level).limit_denominator(1_000_000) for level in levels]
-    ranks = [partial(rank, level) for level in fractions for rank in (_rank_below, _rank_above)]
-    neighbours = keys_at_ranks(rows.where(is_finite(column)), by, [column], ranks)
-
-    def interpolated(index: int, level: Fraction) -> str:
-        low, high = f"keys[{2 * index}].{column}", f"keys[{2 * index + 1}].{column}"
-        weight = f"((group_size - 1) * {level.numerator} % {level.denominator} / {level.denominator}D)"
-        return f"IF({low} = {high}, double({low}), {low} * (1 - {weight}) + {high} * {weight})"
-
-    values = ", ".join(interpolated(index, level) for index, level in enumerate(fractions))
-    return neighbours.selectExpr(*by, "group_size AS n_rows", f"array({values}) AS quantiles")
+    parts = math.lcm(*[level.denominator for level in fractions])
+    positions = ", ".join(f"(group_size - 1) * {level * parts}" for level in fractions)
+    low, high = (f"{key_at(f'(position + {up}) div {parts}')}.{column}" for up in (0, parts - 1))
+    weight = f"(position % {parts} / {parts}D)"
+    interpolated = f"IF({low} = {high}, double({low}), {low} * (1 - {weight}) + {high} * {weight})"
+    return keys_near(rows.where(is_finite(column)), by, [column], levels).selectExpr(
+        *by, "group_size AS n_rows", f"transform(array({positions}), position -> {interpolated}) AS quantiles"
+    )
 
 
 def approximate_quantiles(rows: DataFrame, column: str, by: Sequence[str], levels: Sequence[float]) -> DataFrame:

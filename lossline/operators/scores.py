@@ -41,6 +41,6 @@ def score_sweep(scored: DataFrame, by: Sequence[str] = BY_MODEL, sums: Sequence[
 
 def with_time_windows(scored: DataFrame, n_windows: int, by: Sequence[str] = BY_MODEL) -> DataFrame:
     """Add ``window_no``, from 1, cutting each group in time order into windows of nearly equal row count."""
-    starts = [lambda size, done=done: f"floor({done} * ({size} / {n_windows}D))" for done in range(1, n_windows)]
+    starts = {done / n_windows: f"floor({done} * (group_size / {n_windows}D))" for done in range(1, n_windows)}
     parts = with_part(scored, by, ["unix_time", "score_id"], starts, "window_no")
     return parts.withColumn("window_no", F.expr("window_no + 1"))

@@ -1,8 +1,8 @@
 """Cut large ordered groups into ranges that separate tasks can sort.
 
 A window partitioned only by model or card sends that whole group through one task. Instead, a sample of the sort
-keys gives range bounds, and windows are partitioned by group *and* slice. Only groups in which a bound falls are
-cut, so whatever must be carried from slice to slice is limited by the number of bounds, not by the data.
+keys gives range bounds, and windows are partitioned by group *and* slice. Only large groups are cut, so
+whatever must be carried from slice to slice is limited by the number of bounds, not by the data.
 
 The bounds are frozen as literals. They decide how evenly work is shared, never a result.
 """
@@ -10,10 +10,12 @@ The bounds are frozen as literals. They decide how evenly work is shared, never
 from __future__ import annotations
 
 import json
+import math
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -23,19 +25,16 @@ from lossline.settings import SEED
 SLICE = "_slice"
 
 UNCUT_ROWS_SETTING = "spark.lossline.maxUncutRows"
-MAX_UNCUT_ROWS = 250_000
-MAX_SLICE_ROWS = 2_000_000
+MAX_UNCUT_ROWS = 1_000_000
+ROWS_PER_SLICE = 1_000_000
 MAX_SLICES = 1 << 16
 SLICES_PER_CORE = 4
 SAMPLES_PER_SLICE = 16
 
 
-def slice_count(rows: DataFrame, n_rows: int) -> int:
-    """Enough slices to keep every core busy and each slice small; 1 if sorting the table is cheaper than cutting it."""
-    spark = rows.sparkSession
-    if n_rows <= int(spark.conf.get(UNCUT_ROWS_SETTING, str(MAX_UNCUT_ROWS))):
-        return 1
-    return min(max(SLICES_PER_CORE * spark.sparkContext.defaultParallelism, n_rows // MAX_SLICE_ROWS), MAX_SLICES)
+def slice_count(spark: SparkSession, n_rows: int) -> int:
+    """Enough slices to keep every core busy and each slice small."""
+    return min(max(SLICES_PER_CORE * spark.sparkContext.defaultParallelism, n_rows // ROWS_PER_SLICE), MAX_SLICES)
 
 
 def _spark_order(key: tuple) -> list[tuple]:
@@ -43,10 +42,10 @@ def _spark_order(key: tuple) -> list[tuple]:
     return [(0, 0) if value is None else (1, value) if value == value else (2, 0) for value in key]
 
 
-def _literal_keys(keys: Sequence[tuple | None], key_type: StructType) -> Column:
+def literal_keys(keys: Sequence[tuple | None], key_type: StructType) -> Column:
     """A constant array of structs. It is sent as one JSON string, which the optimizer parses once."""
-    values = [None if key is None else dict(zip(key_type.names, key)) for key in keys]
-    return F.from_json(F.lit(json.dumps({"keys": values})), StructType().add("keys", ArrayType(key_type)))["keys"]
+    text = json.dumps({"keys": [key and dict(zip(key_type.names, key)) for key in keys]}, default=str)
+    return F.from_json(F.lit(text), StructType().add("keys", ArrayType(key_type)))["keys"]
 
 
 @dataclass(frozen=True)
@@ -59,21 +58,22 @@ class Slices:
 
     @classmethod
     def fit(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str], fineness: int = 1) -> Slices:
-        """Choose bounds from a sample. A table whose row count shows it to be small needs none.
+        """Choose bounds from a sample, for just the groups with more rows than one task should sort.
 
         ``fineness`` multiplies the number of slices, for callers that go on to discard most of them.
         """
-        keys = rows.select(*by, *order)
-        uncut = cls(keys.schema, len(by), [])
-        n_rows = keys.count()
-        count = slice_count(rows, n_rows)
-        if count == 1:
+        spark, keys = rows.sparkSession, rows.selectExpr(*by, *order)
+        uncut = cls(keys.schema.toNullable(), len(by), [])
+        n_rows, limit = keys.count(), int(spark.conf.get(UNCUT_ROWS_SETTING, str(MAX_UNCUT_ROWS)))
+        if n_rows <= limit:
             return uncut
-        count = min(count * fineness, MAX_SLICES)
-        sample_size = count * SAMPLES_PER_SLICE
-        sampled = fetch(keys.sample(min(1.0, sample_size / n_rows), SEED), 4 * sample_size)
+        sample_size = SAMPLES_PER_SLICE * min(fineness * slice_count(spark, n_rows), MAX_SLICES)
+        share = min(1.0, sample_size / n_rows)
+        sampled = fetch(keys.sample(share, SEED), 4 * sample_size)
         sample = sorted(zip(*sampled.to_pydict().values()), key=_spark_order)
-        return uncut.with_bounds([sample[len(sample) * step // count] for step in range(1, count)])
+        seen = Counter(key[: len(by)] for key in sample)
+        step = math.ceil(SAMPLES_PER_SLICE * len(sample) / sample_size)
+        return uncut.with_bounds([key for key in sample[step::step] if seen[key[: len(by)]] > limit * share])
 
     def with_bounds(self, bounds: Sequence[tuple]) -> Slices:
         return replace(self, bounds=sorted(set(bounds), key=_spark_order))
@@ -89,7 +89,7 @@ class Slices:
         if self.n_groupers:
             group_type = self.key_type[: self.n_groupers]
             group = F.struct(*group_type.names)
-            neighbours = _literal_keys([None, *self.bounds, None], group_type)
+            neighbours = literal_keys([None, *self.bounds, None], group_type)
             number = F.when(group == neighbours[position], 2 * position)
             number = number.when(group == neighbours[position + 1], 2 * position + 1)
         # Filters are not pushed below a generator, where each step of the search would double their size.
@@ -100,8 +100,8 @@ class Slices:
         depth = len(self.bounds).bit_length()
         padded = [*self.bounds, *[None] * (2**depth - 1 - len(self.bounds))]
         key, position = F.col("_key"), F.col("_position")
-        searched = rows.withColumns({"_key": F.struct(*self.key_type.names), "_position": F.lit(0)})
+        searched = rows.withColumns({"_key": F.struct(*self.key_type.names).cast(self.key_type), "_position": F.lit(0)})
         for level in range(depth, 0, -1):
-            pivots = _literal_keys(padded[2 ** (level - 1) - 1 :: 2**level], self.key_type)
+            pivots = literal_keys(padded[2 ** (level - 1) - 1 :: 2**level], self.key_type)
             searched = searched.withColumn("_position", 2 * position + F.when(key >= pivots[position], 1).otherwise(0))
         return searched.drop("_key")

@@ -44,15 +44,15 @@ def with_transaction_fields(scores: DataFrame, transactions: DataFrame, fields:
     return scores.join(details, "trans_num", "left")
 
 
-def _train_size(fraction: float, size: str) -> str:
-    return f"floor({size} * {fraction!r}D)"
+def _train_size(fraction: float) -> str:
+    return f"floor(group_size * {fraction!r}D)"
 
 
 def with_split(
     rows: DataFrame, order: Sequence[str] = TIME_ORDER, train_fraction: float = TRAIN_FRACTION
 ) -> DataFrame:
     """Add ``split``: 'train' for the earliest share of the rows in ``order``, 'test' for the rest."""
-    parts = with_part(rows, [], order, [lambda size: _train_size(train_fraction, size)], "split")
+    parts = with_part(rows, [], order, {train_fraction: _train_size(train_fraction)}, "split")
     return parts.withColumn("split", F.expr("IF(split = 0, 'train', 'test')"))
 
 
@@ -68,7 +68,7 @@ def split_by_time(transactions: DataFrame, train_fraction: float = TRAIN_FRACTIO
 def rank_by_time(transactions: DataFrame, train_fraction: float = TRAIN_FRACTION) -> DataFrame:
     """Like :func:`split_by_time`, but also gives every row its ``time_rank``, which costs a sort."""
     ranked = with_rank(_timed_transactions(transactions), [], TIME_ORDER, "time_rank")
-    split = F.expr(f"IF(time_rank < {_train_size(train_fraction, 'group_size')}, 'train', 'test')")
+    split = F.expr(f"IF(time_rank < {_train_size(train_fraction)}, 'train', 'test')")
     return ranked.withColumn("split", split).drop("group_size")
 
 
