@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lossline.functions.numeric import is_finite
 from lossline.models.boosting import BoostingSettings, fit_boosted_trees

@@ -1,13 +1,17 @@
-"""Scorers turn raw transactions into fraud probabilities: a stored tree model, or a rule that stands in for it."""
+"""Scorers turn raw transactions into fraud probabilities: a stored tree model, a Spark ML pipeline, or a rule."""
 
 from __future__ import annotations
 
 import logging
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
+from pyspark.ml import Transformer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lossline.functions.rules import amount_score, heuristic_score
 from lossline.models.trees import TreeEnsemble, probability
@@ -58,9 +62,25 @@ def load_amount_stats(spark: SparkSession, path: str) -> AmountStats:
     return AmountStats.fit(require_columns(table, ["amt"], path))
 
 
+class FeatureScorer(ABC):
+    """A scorer that first builds the model inputs, which stay in its result."""
+
+    stats: AmountStats
+
+    def score(self, transactions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        return self.score_features(with_features(transactions, self.stats, by))
+
+    def score_alone(self, transactions: DataFrame) -> DataFrame:
+        return self.score_features(with_standalone_features(transactions, self.stats))
+
+    @abstractmethod
+    def score_features(self, features: DataFrame) -> DataFrame:
+        """Add ``probability`` to rows that already have the inputs."""
+
+
 @dataclass(frozen=True)
-class StoredModel:
-    """Boosted trees with the category statistics that their inputs need. It also adds the features and ``margin``."""
+class StoredModel(FeatureScorer):
+    """Boosted trees with the category statistics that their inputs need. It also adds the ``margin``."""
 
     trees: TreeEnsemble
     stats: AmountStats
@@ -72,14 +92,21 @@ class StoredModel:
         parts = lambda: TreeEnsemble.load(spark, model_path), lambda: load_amount_stats(spark, stats_path)
         return cls(*concurrently(spark, *parts))
 
-    def score(self, transactions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        return self.score_features(with_features(transactions, self.stats, by))
+    def score_features(self, features: DataFrame) -> DataFrame:
+        return features.withColumn("margin", self.trees.margin()).withColumn("probability", probability("margin"))
 
-    def score_alone(self, transactions: DataFrame) -> DataFrame:
-        return self.score_features(with_standalone_features(transactions, self.stats))
+
+@dataclass(frozen=True)
+class PipelineScorer(FeatureScorer):
+    """Scores with any fitted Spark ML classifier or pipeline that reads the thirteen feature columns."""
+
+    pipeline: Transformer
+    stats: AmountStats
+    name: str = "pipeline"
 
     def score_features(self, features: DataFrame) -> DataFrame:
-        return features.withColumn("margin", self.trees.margin()).withColumn("probability", probability("margin"))
+        fraud_chance = vector_to_array(F.col("probability"))[1].alias("probability")
+        return self.pipeline.transform(features).select(*features.columns, fraud_chance)
 
 
 def load_scorer(spark: SparkSession, model_path: str | None, stats_path: str | None, fallback: Scorer) -> Scorer:

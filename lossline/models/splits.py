@@ -1,0 +1,61 @@
+"""The tests that a boosted tree may choose from, and the binning that lets one histogram judge them all."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from lossline.models.inputs import Inputs
+from lossline.operators.folds import ClassCounts
+from lossline.operators.sampling import draw_rows
+
+CUTS_PER_CLASS = 20
+CUT_SAMPLE_ROWS = 4096
+
+
+def fit_cuts(coded: DataFrame, inputs: Inputs, classes: ClassCounts) -> list[np.ndarray]:
+    """Cut points for each numeric input: sample quantiles of each class, so that the rare one gets as many."""
+    legitimate, frauds = (
+        draw_rows(coded.where(f"is_fraud = {label}"), CUT_SAMPLE_ROWS, size) for label, size in enumerate(classes)
+    )
+    sample = legitimate.union(frauds).toArrow()
+    is_fraud = sample["is_fraud"].to_numpy() == 1
+    shares = (np.arange(CUTS_PER_CLASS) + 0.5) / CUTS_PER_CLASS
+    above_every_value = [np.finfo(float).max]  # so that nulls can be split off on their own
+    cuts = []
+    for values in inputs.matrix(sample)[: len(inputs.numeric)]:
+        per_class = [values[members & ~np.isnan(values)] for members in (is_fraud, ~is_fraud)]
+        quantiles = [np.quantile(known, shares, method="higher") for known in per_class if len(known)]
+        cuts.append(np.unique(np.concatenate([*quantiles, above_every_value])))
+    return cuts
+
+
+class SplitCandidates:
+    """The bins of all inputs, side by side. A bin stands for the test ``low <= input < high`` on its ``feature``.
+
+    That is "below this cut" for a number and "equal to this level" for text. The last bin of each input takes nulls
+    and unseen levels, and has no test.
+    """
+
+    def __init__(self, inputs: Inputs, cuts: Sequence[np.ndarray]) -> None:
+        self.inputs = inputs
+        self._highs = [*cuts, *[np.arange(1.0, len(levels) + 1) for levels in inputs.levels.values()]]
+        self._starts = np.cumsum([0, *[len(highs) + 1 for highs in self._highs]])
+        self.count = int(self._starts[-1])
+        self.feature = np.repeat(np.arange(len(self._highs)), np.diff(self._starts))
+        self.high = np.concatenate([[*highs, np.nan] for highs in self._highs])
+        self.low = np.where(self.feature < len(inputs.numeric), -np.inf, self.high - 1)
+
+    def bins(self, matrix: np.ndarray) -> np.ndarray:
+        """The bin of every value of an input matrix."""
+        numbers, codes = np.split(matrix, [len(self.inputs.numeric)])
+        rows = [*numbers, *np.where(codes < 0, np.nan, codes)]
+        return self._starts[:-1, None] + [np.searchsorted(highs, row, "right") for highs, row in zip(self._highs, rows)]
+
+    def passing(self, histogram: np.ndarray) -> np.ndarray:
+        """From sums per node and bin to sums, per node and test, over the rows that pass the test."""
+        running = np.cumsum(histogram, axis=1)
+        before_input = (running - histogram)[:, self._starts[self.feature]]
+        return np.where(self.low == -np.inf, running - before_input, histogram)

@@ -100,7 +100,7 @@ def with_card_activity(
     rows = _with_contributions(transactions)
     slices = _time_of_day_slices(rows, card, ties)
     sliced = slices.assign(rows)
-    summed = sliced.withColumns(_look_back([*card, SLICE], ties))
+    summed = slices.distribute(sliced).withColumns(_look_back([*card, SLICE], ties))
     if slices.bounds:
         elsewhere = broadcast_if_small(_from_other_slices(sliced, card))
         summed = _add_sums(summed, elsewhere, [*card, SLICE, "_midnight"], _SUMS)

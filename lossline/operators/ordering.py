@@ -23,12 +23,16 @@ from lossline.runtime.bounded import broadcast_if_small, from_records, records
 SELECTION_FINENESS = 16
 
 
+def _sums(measures: Sequence[str]) -> list[Column]:
+    return [F.expr(f"sum({measure}) AS {measure}") for measure in measures]
+
+
 def _slice_totals(sliced: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Per slice and measure: its own sum, that of the group's earlier slices, and that of the whole group.
 
     A bound adds at most two slices, so this table is small enough to broadcast whatever the input.
     """
-    sums = sliced.where(f"{SLICE} IS NOT NULL").groupBy(*by, SLICE).agg(*[F.sum(m).alias(m) for m in measures])
+    sums = sliced.where(f"{SLICE} IS NOT NULL").groupBy(*by, SLICE).agg(*_sums(measures))
     totals = sorted(records(sums, 2 * MAX_SLICES), key=itemgetter(SLICE))
     for _, members in groupby(totals, key=lambda total: [total[name] for name in by]):
         group = list(members)
@@ -62,11 +66,12 @@ def running_totals(
     totals = _slice_totals(sliced, by, measures) if slices.bounds else None
     if wanted and totals is not None:
         sliced = sliced.join(totals.where(f"NOT ({wanted})"), SLICE, "left_anti")
-    if merge_ties:
-        if totals is None:  # no group is large, so one shuffle can serve both the merge and the window
-            sliced = sliced.repartition(*by or [SLICE])
-        sliced = sliced.groupBy(*by, SLICE, *order).agg(*[F.sum(m).alias(m) for m in measures])
 
+    def merged(table: DataFrame) -> DataFrame:
+        return table.groupBy(*by, SLICE, *order).agg(*_sums(measures)) if merge_ties else table
+
+    # Ties in a large group must collapse before they are shuffled; otherwise one shuffle serves both steps.
+    sliced = slices.distribute(merged(sliced)) if slices.bounds else merged(slices.distribute(sliced))
     in_slice = Window.partitionBy(*by, SLICE).orderBy(*order)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

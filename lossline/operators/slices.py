@@ -95,6 +95,14 @@ class Slices:
         # Filters are not pushed below a generator, where each step of the search would double their size.
         return self._with_position(rows).withColumn(SLICE, F.explode(F.array(number))).drop("_position")
 
+    def distribute(self, sliced: DataFrame) -> DataFrame:
+        """Shuffle by group and slice, as the window that follows needs.
+
+        Left to itself, Spark would accept rows that are already partitioned by group alone, and undo the cuts.
+        """
+        by = self.key_type.names[: self.n_groupers]
+        return sliced.repartition(*by) if by and not self.bounds else sliced.repartition(*by, SLICE)
+
     def _with_position(self, rows: DataFrame) -> DataFrame:
         """Count the bounds at or below each row's key by binary search, one projection per step."""
         depth = len(self.bounds).bit_length()

@@ -26,7 +26,7 @@ from lossline.settings import HITS, SEED
 from lossline.sources.tables import read_table
 
 DIMENSIONS = 512
-QUERIES_PER_BLOCK = 2048
+QUERIES_PER_BLOCK = 1024
 DOCUMENTS_PER_SHARD = 8192
 
 MAX_CELLS = 4096
@@ -78,20 +78,23 @@ def _search_cells(documents: DataFrame, queries: DataFrame, count: int) -> DataF
         pieces(documents, DOCUMENTS_PER_SHARD, "shards").join(pieces(queries, QUERIES_PER_BLOCK, "blocks"), "cell")
     )
     shards = documents.join(layout, "cell").selectExpr(
-        "doc_id", "embedding", "cell", "pmod(xxhash64(doc_id), shards) AS shard", "explode(sequence(0, blocks - 1)) AS block"
+        "*", "pmod(xxhash64(doc_id), shards) AS shard", "explode(sequence(0, blocks - 1)) AS block"
     )
     blocks = queries.join(layout, "cell").selectExpr(
-        "query_id", "embedding", "cell", "explode(sequence(0, shards - 1)) AS shard", "pmod(xxhash64(query_id), blocks) AS block"
+        "*", "explode(sequence(0, shards - 1)) AS shard", "pmod(xxhash64(query_id), blocks) AS block"
     )
-    meetings = blocks.groupBy("cell", "shard", "block").cogroup(shards.groupBy("cell", "shard", "block"))
-    return best_hits(meetings.applyInArrow(lambda block, shard: _best_pairs(block, shard, count), _PAIRS), count)
+    asking, filed = (side.drop("shards", "blocks").groupBy("cell", "shard", "block") for side in (blocks, shards))
+    pairs = asking.cogroup(filed).applyInArrow(lambda block, shard: _best_pairs(block, shard, count), _PAIRS)
+    return best_hits(pairs, count)
 
 
 def _usable(rows: DataFrame, key: str, dimensions: int) -> DataFrame:
     return rows.select(key, "embedding").where(is_usable(dimensions))
 
 
-def exact_search(documents: DataFrame, queries: DataFrame, count: int = HITS, dimensions: int = DIMENSIONS) -> DataFrame:
+def exact_search(
+    documents: DataFrame, queries: DataFrame, count: int = HITS, dimensions: int = DIMENSIONS
+) -> DataFrame:
     """Each query's best hits among all documents. Rows without a usable vector are left out.
 
     One block of queries is broadcast, so the documents are not shuffled. More meet the documents shard by shard.
@@ -114,7 +117,8 @@ def _with_nearest_cells(rows: DataFrame, centres: np.ndarray, count: int) -> Dat
     count = min(count, len(centres))
 
     def nearest(embeddings: pa.Array) -> pa.Array:
-        cells = np.argpartition(-_cosines(_vectors(embeddings), centres), count - 1, axis=1)[:, :count]
+        blocks = np.array_split(_vectors(embeddings), math.ceil(len(embeddings) / QUERIES_PER_BLOCK))
+        cells = np.vstack([np.argpartition(-_cosines(block, centres), count - 1)[:, :count].copy() for block in blocks])
         return pa.ListArray.from_arrays(np.arange(len(cells) + 1, dtype=np.int32) * count, cells.ravel())
 
     return rows.withColumn("cell", F.explode(F.arrow_udf(nearest, "array<bigint>")("embedding")))

@@ -8,17 +8,20 @@ from lossline.jobs.drift import report_drift
 from lossline.jobs.features import read_split_features
 from lossline.operators import performance, stability
 from lossline.operators.ranking import ranking_metrics
-from lossline.operators.scores import with_time_windows
+from lossline.operators.scores import usable_scores, with_time_windows
 from lossline.operators.transactions import with_split
-from lossline.plans.evaluation import logged_scores
 from lossline.runtime.scratch import scratch_path
 from lossline.settings import DRIFT_WINDOWS, NUMERIC_FEATURES
 from lossline.sources.schemas import MASKED_MEASURES
-from lossline.sources.tables import load_table, table_path, table_paths
+from lossline.sources.tables import load_table, read_table, table_path, table_paths
 
 MASKED_FEATURES = (*MASKED_MEASURES, "amount")
 
 
+def _logged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usable_scores(load_table(spark, data_dir, "score_log"))
+
+
 def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chosen model's feature drift, score drift and rolling performance, each with its alert if one is due."""
     inputs = table_paths(data_dir, "score_log", "baseline_scores", "card_transactions")
@@ -27,6 +30,13 @@ def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def drift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drift job's alert feed with its messages: features, worst first, then the score, then time windows."""
+    output_dir = scratch_path(spark, "drift")
+    report_drift(spark, *table_paths(data_dir, "score_log", "baseline_scores", "card_transactions"), output_dir)
+    return read_table(spark, f"{output_dir}/alerts")
+
+
 def amount_psi_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bin by bin, how the hold-out's amounts differ from the earlier delivery's."""
     baseline, live = (
@@ -65,11 +75,11 @@ def score_psi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's quality and dollar loss over six time windows of equal row count."""
-    return performance.rolling_performance(logged_scores(spark, data_dir))
+    return performance.rolling_performance(_logged_scores(spark, data_dir))
 
 
 def degradation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time windows in which a model's average precision fell below 80% of its overall level."""
-    scored = logged_scores(spark, data_dir)
+    scored = _logged_scores(spark, data_dir)
     windows = performance.window_precision(with_time_windows(scored, DRIFT_WINDOWS))
     return performance.degradation_alerts(windows, ranking_metrics(scored))

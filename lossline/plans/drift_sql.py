@@ -39,7 +39,8 @@ MASKED_FEATURE_PSI = f"""
 SELECT * EXCLUDE (place) FROM ({_feature_stability(_MASKED_SPLITS, (*MASKED_MEASURES, "amount"))})"""
 
 SCORE_PSI = f"""
-SELECT model, (SELECT count(*) FROM {sql.BASELINE_VALUES} b WHERE b.model = logged.model) AS n_base, n_live, psi, severity
+SELECT model, (SELECT count(*) FROM {sql.BASELINE_VALUES} b WHERE b.model = logged.model) AS n_base,
+       n_live, psi, severity
 FROM (SELECT model, count(*) AS n_live FROM {sql.LOGGED_VALUES} GROUP BY model) logged
 LEFT JOIN {sql.psi(sql.BASELINE_VALUES, sql.LOGGED_VALUES, "model")} USING (model)"""
 
@@ -73,7 +74,8 @@ findings AS (
     SELECT 'feature' AS kind, feature AS item, psi AS metric, 'psi_' || nullif(severity, 'stable') AS alert
     FROM ({FEATURE_PSI})
     UNION ALL
-    SELECT 'score', 'score', psi, 'score_psi_' || nullif(severity, 'stable') FROM ({SCORE_PSI}) JOIN chosen USING (model)
+    SELECT 'score', 'score', psi, 'score_psi_' || nullif(severity, 'stable')
+    FROM ({SCORE_PSI}) JOIN chosen USING (model)
     UNION ALL SELECT 'baseline', 'pr_auc', overall, NULL FROM chosen
     UNION ALL BY NAME
     SELECT 'window' AS kind, window_no::VARCHAR AS item, pr_auc AS metric, n_rows, recall_at_budget, loss,

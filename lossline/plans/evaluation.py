@@ -23,14 +23,13 @@ BUDGETS = (0.001, 0.005, 0.02, 0.1)
 TOP_SCORES = 20
 
 
-def logged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the score log that can be measured."""
+def _logged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_scores(load_table(spark, data_dir, "score_log"))
 
 
 def _scores_by_segment(spark: SparkSession, data_dir: str, fields: list[str]) -> DataFrame:
     transactions = load_table(spark, data_dir, "card_transactions")
-    described = with_transaction_fields(logged_scores(spark, data_dir), transactions, fields)
+    described = with_transaction_fields(_logged_scores(spark, data_dir), transactions, fields)
     return described.select("model", "score", "is_fraud", "fraud_cents", *fields).fillna("unknown", fields)
 
 
@@ -63,26 +62,28 @@ def cost_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cost_curve_thinned(spark: SparkSession, data_dir: str) -> DataFrame:
     """A few hundred evenly spaced points of each model's cost curve, for charts."""
-    curve = thresholds.cost_curve(logged_scores(spark, data_dir))
+    curve = thresholds.cost_curve(_logged_scores(spark, data_dir))
     return thresholds.thin_curve(curve).select("model", "point", "threshold", "loss")
 
 
 def optimal_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's cheapest threshold, what it saves, and what the default threshold would lose."""
-    optima = thresholds.optimal_thresholds(logged_scores(spark, data_dir), default_threshold=RECORD_THRESHOLD)
-    return optima.select("model", "threshold", "n_alerts", "expected_loss", "naive_loss", "dollars_saved", "default_loss")
+    optima = thresholds.optimal_thresholds(_logged_scores(spark, data_dir), default_threshold=RECORD_THRESHOLD)
+    return optima.select(
+        "model", "threshold", "n_alerts", "expected_loss", "naive_loss", "dollars_saved", "default_loss"
+    )
 
 
 def coarse_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's cheapest threshold on the two grids that monitoring uses."""
-    scored = logged_scores(spark, data_dir)
+    scored = _logged_scores(spark, data_dir)
     comparison, monitoring = (thresholds.coarse_thresholds(scored, size) for size in (COMPARISON_GRID, MONITORING_GRID))
     return comparison.union(monitoring).select("model", "grid_size", "grid_index", "threshold", "expected_loss")
 
 
 def review_cost_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the best threshold, the savings and the best model change with the cost of a review."""
-    optima = thresholds.thresholds_by_review_cost(logged_scores(spark, data_dir), REVIEW_COSTS)
+    optima = thresholds.thresholds_by_review_cost(_logged_scores(spark, data_dir), REVIEW_COSTS)
     return thresholds.with_best_model(optima, within=["review_cost"]).select(
         "model", "review_cost", "threshold", "n_alerts", "expected_loss", "dollars_saved", "is_best"
     )
@@ -96,18 +97,18 @@ def category_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's exact average precision, ROC area, class separation and Brier score."""
-    return ranking.ranking_metrics(logged_scores(spark, data_dir))
+    return ranking.ranking_metrics(_logged_scores(spark, data_dir))
 
 
 def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's ranking quality, estimated in one pass without sorting the scores."""
-    estimates = ranking.estimated_ranking_metrics(logged_scores(spark, data_dir))
+    estimates = ranking.estimated_ranking_metrics(_logged_scores(spark, data_dir))
     return estimates.select("model", "n_rows", "n_frauds", "roc_auc", "ks", "pr_auc")
 
 
 def precision_recall_at_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's precision and recall when only a given share of transactions can be reviewed."""
-    return ranking.budget_metrics(logged_scores(spark, data_dir), BUDGETS).withColumn("budget", as_share("budget"))
+    return ranking.budget_metrics(_logged_scores(spark, data_dir), BUDGETS).withColumn("budget", as_share("budget"))
 
 
 def flag_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

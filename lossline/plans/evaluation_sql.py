@@ -77,7 +77,8 @@ PRECISION_RECALL_AT_BUDGET = f"SELECT * FROM {sql.at_budget(_WITH_BUDGETS, 'mode
 
 FLAG_ALERTS = """
 SELECT score_id, model, trans_num,
-       CASE WHEN isfinite(score) AND score BETWEEN 0.5 AND 1 THEN 'alert' WHEN isfinite(score) AND score BETWEEN 0 AND 0.5 THEN 'accept' END AS decision,
+       CASE WHEN isnan(score) THEN NULL WHEN score BETWEEN 0.5 AND 1 THEN 'alert'
+            WHEN score BETWEEN 0 AND 0.5 THEN 'accept' END AS decision,
        (CASE WHEN decision IS NOT NULL AND is_fraud IN (0, 1) AND isfinite(amt)
              THEN CASE WHEN decision = 'accept' AND is_fraud = 1 THEN amt ELSE 0 END END)::DECIMAL(18, 2)
            AS residual_loss

@@ -21,7 +21,9 @@ FOLDS = 3
 def row_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction's distance from home, calendar fields, cardholder age and logarithms."""
     features = with_row_features(load_table(spark, data_dir, "card_transactions"))
-    return features.select("row_seq", "distance_km", "hour", "day_of_week", "is_night", "age", "log_amt", "city_pop_log")
+    return features.select(
+        "row_seq", "distance_km", "hour", "day_of_week", "is_night", "age", "log_amt", "city_pop_log"
+    )
 
 
 def category_amount_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +53,8 @@ def home_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """All thirteen model inputs for the training and the test split."""
-    table = feature_jobs.build_features(spark, table_path(data_dir, "card_transactions"), scratch_path(spark, "features"))
+    transactions = table_path(data_dir, "card_transactions")
+    table = feature_jobs.build_features(spark, transactions, scratch_path(spark, "features"))
     return table.selectExpr("row_seq", "split", *FEATURES, "amt", "is_fraud")
 
 
@@ -84,7 +87,8 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled training row's class weights, and its fold in time order and at random."""
-    transactions = load_table(spark, data_dir, "card_transactions").select("row_seq", "trans_num", "unix_time", "is_fraud")
+    columns = ["row_seq", "trans_num", "unix_time", "is_fraud"]
+    transactions = load_table(spark, data_dir, "card_transactions").select(*columns)
     training = labelled(split_by_time(transactions).where("split = 'train'"))
     classes = ClassCounts.of(training)
     folded = with_shuffled_folds(with_ordered_folds(training, FOLDS, name="ordered_fold"), FOLDS, name="shuffled_fold")

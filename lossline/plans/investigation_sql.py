@@ -27,7 +27,8 @@ SELECT alert.trans_num, alert.cc_num, count(earlier.row_seq) AS prior_count,
        median(earlier.amt) FILTER (isfinite(earlier.amt)) AS prior_median
 FROM (SELECT * FROM {sql.TRANSACTIONS} WHERE {_IS_ALERTED}) alert
 LEFT JOIN {sql.TRANSACTIONS} earlier ON earlier.cc_num = alert.cc_num
-     AND (earlier.unix_time < alert.unix_time OR earlier.unix_time = alert.unix_time AND earlier.row_seq < alert.row_seq)
+     AND (earlier.unix_time < alert.unix_time
+          OR earlier.unix_time = alert.unix_time AND earlier.row_seq < alert.row_seq)
 GROUP BY ALL"""
 
 _RISKIEST = f"""(
@@ -40,7 +41,7 @@ SELECT trans_num, risk_proxy, probability, {_CASE} FROM {sql.investigated(sql.sc
 
 _LOGGED_ALERTS = f"""(
     SELECT score_id, trans_num, s.amt, score AS probability, cc_num, category
-    FROM score_log s LEFT JOIN {sql.TRANSACTIONS} USING (trans_num) WHERE isfinite(score) AND score BETWEEN 0.3::DOUBLE AND 1)"""
+    FROM {sql.VALID} s LEFT JOIN {sql.TRANSACTIONS} USING (trans_num) WHERE score >= 0.3::DOUBLE)"""
 INVESTIGATE_ALERTS = f"""
 SELECT score_id, coalesce(trans_num, 'unknown') AS transaction_id, {_CASE} FROM {sql.investigated(_LOGGED_ALERTS)}"""
 

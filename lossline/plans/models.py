@@ -10,10 +10,12 @@ from lossline.jobs import benchmark, explanation, model_run, scoring, training,
 from lossline.models.logistic import balanced_coefficients
 from lossline.models.search import SearchSpace
 from lossline.models.sigmoid import calibration_gain
+from lossline.operators.alerts import alert_summary
 from lossline.operators.encoding import with_unit_range
 from lossline.operators.scores import usable_scores, valid_scores
 from lossline.runtime.bounded import from_records
 from lossline.runtime.scratch import scratch_path
+from lossline.settings import FILE_THRESHOLD
 from lossline.sources.schemas import MASKED_INPUTS
 from lossline.sources.tables import load_table, table_path, table_paths
 
@@ -96,6 +98,14 @@ def score_uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("file_name", "line_no", "trans_num", "amt", "is_fraud", "fraud_probability", "flagged")
 
 
+def uploaded_file_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per uploaded file: the rows and dollars that the stored model flags, and its hits and misses where labelled."""
+    scores = score_uploaded_files(spark, data_dir).withColumnRenamed("fraud_probability", "score")
+    return alert_summary(scores, [FILE_THRESHOLD], ["file_name"]).select(
+        "file_name", "n_rows", "n_flagged", "dollars_flagged", "tp", "fp", "fn"
+    )
+
+
 def fallback_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction scored by the two rules that stand in for a model."""
     return load_table(spark, data_dir, "card_transactions").select(

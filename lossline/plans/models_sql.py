@@ -12,6 +12,13 @@ SELECT file_name, line_no, trans_num, amt, is_fraud, probability AS fraud_probab
        probability >= 0.3::DOUBLE AS flagged
 FROM {sql.scored_with_history(sql.accepted_lines(UNLABELLED), "file_name, cc_num", "line_no")}"""
 
+UPLOADED_FILE_ALERTS = f"""
+SELECT file_name, count(*) AS n_rows, count(*) FILTER (flagged) AS n_flagged,
+       coalesce(sum(amt::DECIMAL(18, 2)) FILTER (flagged), 0)::DECIMAL(18, 2) AS dollars_flagged,
+       count(*) FILTER (flagged AND is_fraud = 1) AS tp, count(*) FILTER (flagged AND is_fraud = 0) AS fp,
+       count(*) FILTER (NOT flagged AND is_fraud = 1) AS fn
+FROM ({SCORE_UPLOADED_FILES}) GROUP BY file_name"""
+
 FALLBACK_SCORES = """
 SELECT row_seq, least(greatest(a / 2000 + 0.15::DOUBLE * night, 0.01), 0.99) AS heuristic_score,
        least(a / 1000, 0.99) AS amount_score

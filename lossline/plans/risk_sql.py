@@ -32,6 +32,11 @@ SELECT model, window_no, count(*) AS n_rows, threshold, {sql.loss_at("threshold"
 FROM windowed JOIN {sql.optimum(_EARLIER_ROWS, "model, window_no")} USING (model, window_no)
 GROUP BY model, window_no, threshold HAVING count(*) >= 2"""
 
+BACKTEST_SUMMARY = f"""
+SELECT model, count(*) AS n_windows, avg(pnl) AS mean_pnl, stddev_pop(pnl) AS pnl_volatility,
+       min(pnl) AS worst_window, avg((pnl > 0)::INTEGER) AS consistency
+FROM ({WALK_FORWARD_BACKTEST}) GROUP BY model"""
+
 RELIABILITY_CURVE = f"""
 SELECT model, bin_no::INTEGER AS bin_no, count(*) FILTER (inside) AS n_rows,
        coalesce(avg(score) FILTER (inside), (bin_no + 0.5) / 10) AS mean_score,

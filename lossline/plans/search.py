@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lossline.functions.text import listed_or_none
 from lossline.jobs import indexing
 from lossline.operators import vector_search
+from lossline.operators.embedding import EmbeddingLoader, hashed_words
 from lossline.operators.term_search import TIE_DECIMALS, TermIndex
 from lossline.runtime.scratch import scratch_path
 from lossline.sources.tables import load_table, table_path, table_paths
@@ -71,13 +72,22 @@ def search_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def policy_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The best policy sections for each question, cited and quoted in full."""
-    library = indexing.open_policy_library(spark, *table_paths(data_dir, "policy_documents", "stop_words"))
+def _evidence(spark: SparkSession, data_dir: str, embedder: EmbeddingLoader | None = None) -> DataFrame:
+    library = indexing.open_policy_library(spark, *table_paths(data_dir, "policy_documents", "stop_words"), embedder)
     answered = library.with_citations(load_table(spark, data_dir, "analyst_questions"), "text", quote=True)
     return answered.selectExpr("question_id", "size(cited_ids) AS n_hits", "citations", "evidence")
 
 
+def policy_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best policy sections for each question by weighted terms, cited and quoted in full."""
+    return _evidence(spark, data_dir)
+
+
+def embedded_policy_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best policy sections for each question under the built-in embedding model, cited and quoted in full."""
+    return _evidence(spark, data_dir, hashed_words)
+
+
 def embed_policy_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored vector of every policy chunk and question under the built-in embedding model."""
     inputs = table_paths(data_dir, "policy_documents", "analyst_questions")

@@ -17,7 +17,8 @@ TFIDF_SEARCH = f"SELECT {_ANSWER} FROM {sql.term_hits(_PASSAGES, _QUESTIONS)}"
 _COSINES = f"""(
     SELECT question_id AS query_id, passage_id AS doc_id,
            list_cosine_similarity(q.embedding::DOUBLE[], p.embedding::DOUBLE[]) AS similarity
-    FROM (SELECT * FROM analyst_questions WHERE {_IS_USABLE}) q, (SELECT * FROM guidance_passages WHERE {_IS_USABLE}) p)"""
+    FROM (SELECT * FROM analyst_questions WHERE {_IS_USABLE}) q,
+         (SELECT * FROM guidance_passages WHERE {_IS_USABLE}) p)"""
 EMBEDDING_SEARCH = f"SELECT {_ANSWER} FROM {sql.best_three(_COSINES)}"
 
 SEARCH_WITH_FALLBACK = f"""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from lossline.settings import NUMERIC_FEATURES, TEXT_FEATURES
-from lossline.sources.schemas import REQUEST_BODY
+from lossline.sources.schemas import LABELLED, REQUEST_BODY
 
 
 def first_rows(table: str) -> str:
@@ -57,7 +57,7 @@ UPLOADS = """(
 def accepted_lines(required: dict[str, str]) -> str:
     """The typed data lines of the files that have all ``required`` columns, if every such value parses."""
     texts = {name: f"nullif(fields[list_position(header, '{name}')], '')" for name in [*required, "is_fraud"]}
-    values = ", ".join(f"{typed(texts[name], kind)} AS {name}" for name, kind in {**required, "is_fraud": "int"}.items())
+    values = ", ".join(f"{typed(text, LABELLED[name])} AS {name}" for name, text in texts.items())
     parses = " AND ".join(f"({texts[name]} IS NULL OR {name} IS NOT NULL)" for name in required)
     return f"""(SELECT file_name, line_no, {values} FROM {UPLOADS}
         WHERE NOT is_header AND list_has_all(header, {list(required)}) AND len(fields) = len(header) AND {parses})"""
@@ -152,13 +152,15 @@ def scored_alone(table: str) -> str:
 
 
 def usable(log: str) -> str:
+    """Parquet statistics ignore NaN, which can make DuckDB drop a range test; hence the test for a finite score."""
     return f"""(SELECT *, is_fraud * amt::DECIMAL(18, 2) AS fraud_amt FROM {log}
                 WHERE isfinite(score) AND score BETWEEN 0 AND 1 AND is_fraud IN (0, 1) AND isfinite(amt))"""
 
 
 USABLE = usable("score_log")
 VALID = """(SELECT *, CASE WHEN isfinite(amt) THEN amt::DECIMAL(18, 2) ELSE 0 END AS dollars,
-                   floor(unix_time / 86400)::BIGINT AS day_no FROM score_log WHERE isfinite(score) AND score BETWEEN 0 AND 1)"""
+                   floor(unix_time / 86400)::BIGINT AS day_no
+            FROM score_log WHERE isfinite(score) AND score BETWEEN 0 AND 1)"""
 
 
 def loss_at(threshold: str) -> str:

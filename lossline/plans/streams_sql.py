@@ -32,7 +32,8 @@ FROM {sql.VALID} GROUP BY model, day_no"""
 
 STREAM_THRESHOLD_REFRESH = f"""
 WITH daily AS (
-    SELECT model, floor(unix_time / 86400)::BIGINT AS day_no, threshold, count(*) AS n, {sql.loss_at("threshold")} AS loss
+    SELECT model, floor(unix_time / 86400)::BIGINT AS day_no, threshold, count(*) AS n,
+           {sql.loss_at("threshold")} AS loss
     FROM {sql.USABLE}, (SELECT CASE WHEN i = 199 THEN 1 ELSE i * (1 / 199) END AS threshold FROM range(200) grid(i))
     GROUP BY ALL)
 SELECT * FROM (

@@ -15,6 +15,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 FAN_IN = 32
+MAX_COLLECTED_VALUES = 32_000_000
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
@@ -44,15 +45,16 @@ def _sum_of_subtotals(batch: pa.RecordBatch | pa.Table) -> np.ndarray:
     return sum(np.frombuffer(subtotal.as_buffer()) for subtotal in batch["subtotal"])
 
 
-def sum_over_batches(scan: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
+def sum_over_batches(scan: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray], size: int = 1) -> np.ndarray:
     """The flattened sum of ``term`` over all Arrow batches of a non-empty scan.
 
     Each task adds up its own batches, and subtotals are merged about ``FAN_IN`` at a time, so no process
-    receives more than that many arrays however many tasks there are.
+    receives more than that many arrays however many tasks there are. Give the ``size`` of large arrays, so that
+    they are merged further before they leave the executors.
     """
     subtotals = scan.mapInArrow(partial(_add_up, term), "subtotal binary")
     width = scan.rdd.getNumPartitions()
-    while width > FAN_IN:
+    while width > min(FAN_IN, max(1, MAX_COLLECTED_VALUES // size)):
         width = math.ceil(width / FAN_IN)
         subtotals = subtotals.repartition(width).mapInArrow(partial(_add_up, _sum_of_subtotals), "subtotal binary")
     return _sum_of_subtotals(subtotals.toArrow())

@@ -31,7 +31,9 @@ def _daily_scores(spark: SparkSession, source: str | DataFrame, pace: Pace) -> D
     return open_stream(spark, source, schemas.SCORE_LOG, pace).withColumn("day_no", day_number("unix_time"))
 
 
-def _maintain(name: str, totals: DataFrame, derive: Callable[[DataFrame], DataFrame], output_dir: str, pace: Pace) -> DataFrame:
+def _maintain(
+    name: str, totals: DataFrame, derive: Callable[[DataFrame], DataFrame], output_dir: str, pace: Pace
+) -> DataFrame:
     """After each batch, publish the table derived from the running totals."""
     output = StreamOutput(totals.sparkSession, output_dir)
     output.consume(totals, lambda current, batch: batch.write(name, derive(current)), pace, "complete")

@@ -18,6 +18,7 @@ from lossline.streaming.sources import Pace
 
 # Reduces the rows that share a key to one row of the same columns. It must not matter how they are grouped first.
 Merge = Callable[[DataFrame], DataFrame]
+BatchHandler = Callable[[DataFrame, "Batch"], None]
 
 
 def _spans(last: int, after: int = 0) -> Iterator[int]:
@@ -65,7 +66,7 @@ class StreamOutput:
         """The current rows of a table that the batches upserted into."""
         return merge(self._read(name, _spans(self.batches())))
 
-    def consume(self, stream: DataFrame, handle: Callable[[DataFrame, Batch], None], pace: Pace, mode: str = "append") -> None:
+    def consume(self, stream: DataFrame, handle: BatchHandler, pace: Pace, mode: str = "append") -> None:
         """Pass each micro-batch to ``handle`` until the stream ends, resuming from this output's checkpoint."""
 
         def commit(rows: DataFrame, batch_id: int) -> None:

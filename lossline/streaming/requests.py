@@ -6,7 +6,6 @@ That state grows with the requests; keep it in the RocksDB state store.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,19 +18,18 @@ from lossline.operators.alerts import decision
 from lossline.operators.card_history import card_history
 from lossline.operators.investigation import CASE_COLUMNS, investigate
 from lossline.operators.transactions import first_deliveries
-from lossline.runtime.bounded import broadcast_if_small
 from lossline.runtime.parallel import concurrently
 from lossline.runtime.scratch import stage
 from lossline.settings import RECORD_THRESHOLD
 from lossline.sources import schemas
 from lossline.sources.requests import parse_requests, rejected_requests, valid_requests
 from lossline.sources.tables import read_table
-from lossline.streaming.output import Batch, StreamOutput
+from lossline.streaming.output import Batch, BatchHandler, StreamOutput
 from lossline.streaming.sources import Pace, open_stream
 
 
 def consume_requests(
-    spark: SparkSession, source: str | DataFrame, output_dir: str, handle: Callable[[DataFrame, Batch], None], pace: Pace
+    spark: SparkSession, source: str | DataFrame, output_dir: str, handle: BatchHandler, pace: Pace
 ) -> StreamOutput:
     """Pass each batch of new, parsed requests to ``handle``, and write the invalid ones to ``quarantine``.
 
@@ -50,7 +48,13 @@ def consume_requests(
 
 
 def score_requests(
-    spark: SparkSession, source: str | DataFrame, model_path: str, stats_path: str, output_dir: str, *, pace: Pace = Pace()
+    spark: SparkSession,
+    source: str | DataFrame,
+    model_path: str,
+    stats_path: str,
+    output_dir: str,
+    *,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Answer every request once, in the table ``answers``: a probability and a decision, or a rejection."""
     model = StoredModel.load(spark, model_path, stats_path)
@@ -88,13 +92,14 @@ def investigate_requests(
     model, history, library = concurrently(
         spark,
         partial(StoredModel.load, spark, model_path, stats_path),
-        lambda: broadcast_if_small(card_history(stage(first_deliveries(transactions)))),
+        lambda: card_history(stage(first_deliveries(transactions))),
         partial(open_policy_library, spark, policies_path, stop_words_path),
     )
 
     def open_cases(parsed: DataFrame, batch: Batch) -> None:
         alerts = model.score_alone(valid_requests(parsed)).where("probability >= threshold")
-        cases = investigate(stage(alerts.select("request_id", "cc_num", "category", "amt", "probability")), library, history)
+        facts = stage(alerts.select("request_id", "cc_num", "category", "amt", "probability"))
+        cases = investigate(facts, library, history)
         batch.write("cases", cases.select("request_id", *CASE_COLUMNS))
 
     return consume_requests(spark, source, output_dir, open_cases, pace).appended("cases")

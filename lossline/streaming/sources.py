@@ -43,4 +43,5 @@ def replay(table: DataFrame, arrival: Column, batches: int = REPLAY_BATCHES) ->
     for batch in range(batches):
         table.where(F.least(batch_no, F.lit(batches - 1)) == batch).write.mode("append").parquet(folder)
     n_files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", math.ceil(n_files / batches)).parquet(folder)
+    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", math.ceil(n_files / batches))
+    return reader.parquet(folder)

@@ -21,7 +21,9 @@ def current_transactions(spark: SparkSession, output_dir: str) -> DataFrame:
     return StreamOutput(spark, output_dir).upserted("transactions", _merge_copies)
 
 
-def ingest_transactions(spark: SparkSession, source: str | DataFrame, output_dir: str, *, pace: Pace = Pace()) -> DataFrame:
+def ingest_transactions(
+    spark: SparkSession, source: str | DataFrame, output_dir: str, *, pace: Pace = Pace()
+) -> DataFrame:
     """Upsert a stream of deliveries into ``transactions``: each key's lowest ``row_seq``, and its ``n_copies``.
 
     The table itself is the only state, so a copy is recognised however late it comes. Rows without a key go to

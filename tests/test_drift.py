@@ -25,7 +25,8 @@ def test_severity_changes_at_its_thresholds(spark):
 
 
 def test_equal_edges_stay_and_leave_empty_bins(spark, either_size):
-    compared = stability.compare_populations(values(spark, [0, 0, 0, 1, 1, 1]), values(spark, [0, 0, 0, 1, 1]), ["feature"], 5)
+    baseline, live = values(spark, [0, 0, 0, 1, 1, 1]), values(spark, [0, 0, 0, 1, 1])
+    compared = stability.compare_populations(baseline, live, ["feature"], n_bins=5)
     (found,) = as_dicts(compared)
     assert (found["edges"], found["live_counts"]) == ([0, 0, 1, 1], [0, 0, 3, 0, 2])
     assert found["psi"] == pytest.approx(0.1 * math.log(0.6 / 0.5) - 0.1 * math.log(0.4 / 0.5))
@@ -61,6 +62,15 @@ def test_degradation_needs_a_window_strictly_below_the_ratio(spark):
     assert alert["window_no"] == 3 and "0.390" in alert["message"] and "0.500" in alert["message"]
 
 
+def test_the_alert_feed_lists_features_then_the_score_then_windows(spark, data_dir):
+    feed = as_dicts(drift_plans.drift_alerts(spark, data_dir), "place")
+    kinds = ["psi_critical", "psi_warning", "score_psi_critical", "score_psi_warning", "performance_degradation"]
+    order = [kinds.index(alert["alert"]) for alert in feed]
+    assert order == sorted(order) and {0, 4} <= set(order)
+    assert [alert["place"] for alert in feed] == list(range(1, len(feed) + 1))
+    assert all(alert["item"] in alert["message"] and f"{alert['metric']:.3f}" in alert["message"] for alert in feed)
+
+
 def test_approximate_edges_are_near_the_deciles_and_their_counts_exact(spark, large_data_dir):
     masked = pd.read_parquet(table_path(large_data_dir, "masked_transactions")).sort_values("row_seq")
     cut = int(len(masked) * 0.7)

@@ -57,7 +57,8 @@ def test_row_features_of_known_places_and_times(spark):
 
 
 def test_rules_score_every_row(spark):
-    rows = transactions(spark, [{"amt": 200.0}, {"amt": NAN, "trans_date_trans_time": None}, {"amt": 1e9}, {"amt": -500.0}])
+    changes = [{"amt": 200.0}, {"amt": NAN, "trans_date_trans_time": None}, {"amt": 1e9}, {"amt": -500.0}]
+    rows = transactions(spark, changes)
     scores = rows.orderBy("row_seq").select(heuristic_score(), amount_score()).collect()
     assert scores == [(0.25, 0.2), (0.01, 0.0), (0.99, 0.99), (0.01, -0.5)]
 
@@ -81,7 +82,7 @@ def busy_card_purchases():
         {
             "row_seq": 7919 * n % 601,
             "cc_num": draw.choice([1, 1, 1, 1, 2, draw.randrange(3, 30), None]),
-            "unix_time": draw.choice([None, *[draw.randrange(-2, 3) * DAY + 500] * 9, *draw.sample(range(-DAY, 3 * DAY), 10)]),
+            "unix_time": draw.choice([draw.randrange(-2, 3) * DAY, draw.randrange(-DAY, 3 * DAY)]) if n % 20 else None,
             "merch_lat": draw.choice([None, NAN, *[draw.uniform(-60, 60)] * 18]),
             "merch_long": draw.uniform(-170, 170),
         }
@@ -139,7 +140,8 @@ def test_scaling_handles_constant_and_empty_columns(spark):
 
 
 def test_unseen_levels_have_no_slot(spark, either_size):
-    slots = fit_slots(transactions(spark, [{"category": "b"}, {"category": "B"}, {"category": None}]), ["category", "state"])
+    training = transactions(spark, [{"category": "b"}, {"category": "B"}, {"category": None}])
+    slots = fit_slots(training, ["category", "state"])
     encoded = with_slots(transactions(spark, [{"category": "b", "state": "new"}]), slots, ["category", "state"])
     assert encoded.select("category_slot", "state_slot", "n_slots").first() == (1, None, 3)
 

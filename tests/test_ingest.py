@@ -149,7 +149,8 @@ BODIES = {
 
 def test_request_bodies_get_the_first_status_that_applies(spark):
     cases = [(status, body) for status, bodies in BODIES.items() for body in bodies]
-    requests = table(spark, schemas.SCORE_REQUESTS, [{"request_id": n, "body": case[1]} for n, case in enumerate(cases)])
+    numbered = [{"request_id": n, "body": body} for n, (_, body) in enumerate(cases)]
+    requests = table(spark, schemas.SCORE_REQUESTS, numbered)
     for row, (status, body) in zip(as_dicts(parse_requests(requests), "request_id"), cases, strict=True):
         assert (row["status"], row["reason"] is None) == (status, status == "ok"), body
         for name in schemas.REQUEST_BODY:

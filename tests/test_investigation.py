@@ -50,7 +50,8 @@ def test_prior_history_equals_brute_force(spark, either_size):
     assert len(found) == 750
     for n, row in list(enumerate(rows))[::2]:
         has_card = row["cc_num"] is not None and row["unix_time"] is not None
-        earlier = [o["amt"] for o in rows[:n] if has_card and o["cc_num"] == row["cc_num"] and o["unix_time"] is not None]
+        same_card = [other for other in rows[:n] if has_card and other["cc_num"] == row["cc_num"]]
+        earlier = [other["amt"] for other in same_card if other["unix_time"] is not None]
         known = [amt for amt in earlier if amt is not None and math.isfinite(amt)]
         expected = len(earlier), statistics.median(known) if known else None
         assert (found[f"t{n}"]["prior_count"], found[f"t{n}"]["prior_median"]) == expected
@@ -98,7 +99,9 @@ def test_the_offline_drafter_keeps_the_rule_and_cites_its_best_hit(spark, data_d
         assert draft["citations"] == rule["citations"].split(", ")[0] and draft["citations"] in draft["rationale"]
 
 
-@pytest.mark.parametrize(("n_frauds", "n_legitimate", "drawn"), [(200, 300, (30, 20)), (4, 300, (4, 46)), (0, 3, (0, 3))])
+@pytest.mark.parametrize(
+    ("n_frauds", "n_legitimate", "drawn"), [(200, 300, (30, 20)), (4, 300, (4, 46)), (0, 3, (0, 3))]
+)
 def test_the_review_sample_has_its_mix_and_ignores_row_order(spark, n_frauds, n_legitimate, drawn):
     changes = [{"is_fraud": 1}] * n_frauds + [{"amt": float(n)} for n in range(n_legitimate)]
     rows = transactions(spark, [*changes, {"is_fraud": 1, "amt": NAN}, {"is_fraud": None, "amt": 1e6}])

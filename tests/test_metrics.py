@@ -26,7 +26,8 @@ def regimes():
         "refunds": (labels, draw.random(200).round(1), amounts - 45),
         "tied losses": (np.ones(200, int), draw.random(200).round(2), draw.integers(2, 5, 200)),
     }
-    return cases | {f"noisy {n}": (labels, (draw.random(200) + labels / 3).clip(0, 1).round(n), amounts) for n in (2, 3, 9)}
+    noisy = (draw.random(200) + labels / 3).clip(0, 1)
+    return cases | {f"noisy to {decimals}": (labels, noisy.round(decimals), amounts) for decimals in (2, 3, 9)}
 
 
 REGIMES = regimes()
@@ -109,7 +110,7 @@ def test_equal_losses_make_the_smallest_name_best(spark):
 
 
 def test_decisions_and_what_they_leave_undetected(spark):
-    changes = [{"score": 0.5}, {"score": 0.49, "amt": 2.675}, {"score": NAN}, {"score": 0.1, "amt": NAN}, {"score": 1.5}]
+    changes = [{"score": 0.5}, {"score": 0.4, "amt": 2.675}, {"score": NAN}, {"score": 0.1, "amt": NAN}, {"score": 1.5}]
     decided = alerts.with_decisions(score_log(spark, [{"is_fraud": 1} | change for change in changes]))
     assert column(decided, "decision", "score_id") == ["alert", "accept", None, "accept", None]
     assert column(decided, "residual_loss", "score_id") == [0, Decimal("2.68"), None, None, None]
@@ -147,7 +148,8 @@ def test_scores_on_an_inexact_edge_fall_in_the_lower_calibration_bin(spark):
 
 
 def test_the_brier_parts_add_up_when_each_bin_has_one_score(spark):
-    log = usable_scores(score_log(spark, [{"score": 0.5 if n < 50 else 0.05, "is_fraud": int(n < 20)} for n in range(100)]))
+    changes = [{"score": 0.5 if n < 50 else 0.05, "is_fraud": int(n < 20)} for n in range(100)]
+    log = usable_scores(score_log(spark, changes))
     (parts,) = as_dicts(calibration.brier_decomposition(log))
     assert parts["uncertainty"] == pytest.approx(0.16)
     assert parts["brier"] == pytest.approx(parts["reliability"] - parts["resolution"] + parts["uncertainty"])

@@ -6,6 +6,9 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from lossline.models import shapley
@@ -13,14 +16,16 @@ from lossline.models.boosting import BoostingSettings, fit_boosted_trees, fit_bo
 from lossline.models.inputs import Inputs
 from lossline.models.isolation import IsolationForest
 from lossline.models.logistic import CalibratedLogistic, balanced_coefficients
+from lossline.models.scorers import PipelineScorer
 from lossline.models.search import SearchSpace, cross_validate
 from lossline.models.sigmoid import fit_sigmoids
 from lossline.models.trees import TreeEnsemble
+from lossline.operators.features import AmountStats, with_features
 from lossline.plans import models as model_plans
 from lossline.runtime.bounded import from_records
 from lossline.sources import schemas
 from lossline.sources.tables import table_path
-from tests.helpers import INF, NAN, as_dicts, column, roc_area, table
+from tests.helpers import INF, NAN, as_dicts, column, roc_area, table, transactions
 
 SCHEMA = "row_seq bigint, x double, y double, kind string, is_fraud int"
 QUICK = BoostingSettings(trees=30, max_depth=3)
@@ -32,7 +37,8 @@ def examples(size, seed):
     x, y, kind = draw.normal(size=size), draw.normal(size=size), draw.choice(["web", "till", "pump"], size)
     is_fraud = draw.random(size) < 1 / (1 + np.exp(6 - 3 * x - 2 * (kind == "web")))
     rows = [
-        {"row_seq": 11 * n, "x": x[n], "y": y[n], "kind": str(kind[n]), "is_fraud": int(is_fraud[n])} for n in range(size)
+        {"row_seq": 11 * n, "x": x[n], "y": y[n], "kind": str(kind[n]), "is_fraud": int(is_fraud[n])}
+        for n in range(size)
     ]
     for row, oddity in zip(rows, [{"x": None}, {"y": NAN}, {"y": INF}, {"kind": None}, {"kind": f"rare{seed}"}]):
         row.update(oddity)
@@ -81,7 +87,8 @@ def test_boosting_does_not_depend_on_partitioning(training, inputs, boosted, lat
 
 
 def test_one_stump_takes_the_best_split_and_a_newton_step(spark):
-    rows = from_records(spark, [{"row_seq": n, "x": n % 10, "y": n % 3, "is_fraud": int(n % 10 > 7)} for n in range(100)], SCHEMA)
+    stepped = [{"row_seq": n, "x": n % 10, "y": n % 3, "is_fraud": int(n % 10 > 7)} for n in range(100)]
+    rows = from_records(spark, stepped, SCHEMA)
     settings = BoostingSettings(trees=1, max_depth=1, learning_rate=0.05, row_share=1.0, column_share=1.0)
     model = fit_boosted_trees(rows, Inputs(["x", "y"], {}), settings)
     root, *leaves = model.trees[0].to_nodes(model.inputs)
@@ -128,7 +135,8 @@ def test_calibrated_logistic_ranks_and_predicts_the_fraud_rate(spark, training,
 def test_the_isolation_forest_singles_out_outliers(spark, training, inputs, later, tmp_path):
     model = IsolationForest.fit(training, inputs, n_trees=40)
     assert {(tree.cover[0], tree.depth) for tree in model.forest.trees} == {(256, 8)}
-    usual, (outlier,) = scores_of(model, later), scores_of(model, from_records(spark, [{"row_seq": 0, "x": 9, "y": -9}], SCHEMA))
+    usual = scores_of(model, later)
+    (outlier,) = scores_of(model, from_records(spark, [{"row_seq": 0, "x": 9, "y": -9}], SCHEMA))
     assert 0 < usual.min() and np.quantile(usual, 0.99) < outlier <= 1
     assert_survives_storage(spark, model, later, tmp_path / "forest")
 
@@ -164,7 +172,11 @@ def test_there_are_no_coefficients_without_both_classes(training):
 def test_sigmoids_are_the_exact_minimum_for_each_group_that_has_one(spark):
     draw = np.random.default_rng(4)
     labels = (draw.random(500) < 0.1).astype(int)
-    groups = {"noisy": (draw.random(500) + labels) / 2, "separable": labels * 1.0, "narrow": 0.3 + draw.random(500) * 1e-4}
+    groups = {
+        "noisy": (draw.random(500) + labels) / 2,
+        "separable": labels * 1.0,
+        "narrow": 0.3 + draw.random(500) * 1e-4,
+    }
     rows = [{"model": m, "score": s, "is_fraud": y} for m, scores in groups.items() for s, y in zip(scores, labels)]
     rows += [{"model": "constant", "score": 0.5, "is_fraud": y} for y in (0, 1)]
     rows += [{"model": "one class", "score": s, "is_fraud": 0} for s in (0.1, 0.2)]
@@ -177,6 +189,15 @@ def test_sigmoids_are_the_exact_minimum_for_each_group_that_has_one(spark):
         assert [errors.sum(), errors @ scores] == pytest.approx([0, 0], abs=1e-7)
 
 
+def test_a_spark_ml_pipeline_can_serve_as_a_scorer(spark):
+    rows = transactions(spark, [{"amt": 900.0, "is_fraud": 1}] * 3 + [{"amt": 9.0}] * 7)
+    stats = AmountStats.fit(rows)
+    assembler = VectorAssembler(inputCols=["amt_z_by_cat"], outputCol="features")
+    steps = [assembler, DecisionTreeClassifier(labelCol="is_fraud")]
+    scorer = PipelineScorer(Pipeline(stages=steps).fit(with_features(rows, stats)), stats)
+    assert column(scorer.score_alone(rows), "probability", "row_seq") == [1.0] * 3 + [0.0] * 7
+
+
 def worth(nodes, row, present, position=0):
     """A stored tree's expected value when only the ``present`` players' tests follow the row."""
     node = nodes[position]
@@ -199,7 +220,7 @@ def test_contributions_equal_brute_force_shapley_values(spark, boosted, n_rows):
         teams = [frozenset(team) for size in range(len(players) + 1) for team in itertools.combinations(players, size)]
         game = {team: sum(worth(nodes, row, team) for nodes in trees) for team in teams}
         expected = [
-            sum((game[team | {p}] - game[team]) / math.comb(len(players) - 1, len(team)) for team in teams if p not in team)
+            sum((game[team | {p}] - game[team]) / math.comb(len(players) - 1, len(team)) for team in teams[:-1])
             / len(players)
             for p in players
         ]

@@ -105,6 +105,14 @@ def test_only_the_hot_group_is_cut_and_into_even_slices(spark):
     assert max(sizes.values()) < 8000
 
 
+def test_a_hot_group_is_spread_even_if_it_arrives_in_one_partition(spark, as_if_huge):
+    together = spark.range(4000).selectExpr("id % 1 AS name", "id").repartition("name")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        ranked = with_rank(together, ["name"], ["id"])
+        tasks = Counter(column(ranked.withColumn("task", F.spark_partition_id()), "task"))
+    assert max(tasks.values()) < 2000
+
+
 def test_first_few_limits_each_task_before_the_shuffle(spark):
     rows = spark.range(1000).selectExpr("id % 2 AS name", "id")
     first = first_few(rows, ["name"], [F.desc("id")], 2)

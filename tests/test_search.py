@@ -51,7 +51,8 @@ def test_a_stored_term_index_ranks_by_cosine_with_ties_to_the_higher_id(spark, t
     stop_words = table(spark, schemas.STOP_WORDS, [{"word": "the"}] * 2)
     index_dir = str(tmp_path / "index")
     index_guidance(spark, stored(passages, tmp_path / "passages"), stored(stop_words, tmp_path / "stop"), index_dir)
-    hits = TermIndex.load(spark, index_dir).search(texts(spark, "query_id", ["délai unheard", "the fuel", None, "Needle"]))
+    questions = texts(spark, "query_id", ["délai unheard", "the fuel", None, "Needle"])
+    hits = TermIndex.load(spark, index_dir).search(questions)
     one_of_three = pytest.approx(1 / math.sqrt(5))
     assert sorted(hits.collect()) == [(0, 1, 1, one_of_three), (0, 2, 0, one_of_three), (3, 1, 3, 1.0)]
 

@@ -94,7 +94,10 @@ def test_scoring_does_not_start_without_a_model(spark, tmp_path, inbox, output_d
 def test_online_card_features_equal_the_batch_ones_in_any_arrival_order(spark, inbox, output_dir):
     draw = random.Random(4)
     times = sorted(draw.randrange(40) * DAY // 4 for _ in range(90))
-    on_time = [request(n, 3600, cc_num=draw.choice([1, 1, 2, n]), unix_time=t, merch_lat=n / 3) for n, t in enumerate(times)]
+    on_time = [
+        request(n, delay=3600, cc_num=draw.choice([1, 1, 2, n]), unix_time=time, merch_lat=n / 3)
+        for n, time in enumerate(times)
+    ]
     late = request(999, 3601, cc_num=1, unix_time=DAY)
     for number, delivery in enumerate([on_time[:40:2] + [late], on_time[60:], [late], on_time[:60]]):
         deliver(table(spark, schemas.SCORE_REQUESTS, delivery), inbox)
