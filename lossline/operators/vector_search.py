@@ -31,6 +31,7 @@ DOCUMENTS_PER_SHARD = 8192
 
 MAX_CELLS = 4096
 TRAINING_ROWS_PER_CELL = 32
+CELLS_PER_TRAINING_TASK = 32
 CLUSTERING_PASSES = 4
 MIN_PROBES = 8
 
@@ -113,6 +114,21 @@ def exact_search(
     return best_hits(documents.mapInArrow(scan, _PAIRS), count)
 
 
+def _cluster_centres(documents: DataFrame, dimensions: int, seed: int) -> np.ndarray:
+    """About the square root of the document count in centres, from the distinct vectors of a reproducible sample."""
+    n_rows = documents.count()
+    wanted = min(math.isqrt(n_rows), MAX_CELLS)
+    drawn = draw_rows(documents, wanted * TRAINING_ROWS_PER_CELL, n_rows, "doc_id", seed)
+    sample = stage(drawn.select("embedding").distinct())
+    n_cells = min(wanted, sample.count())
+    if n_cells < 2:
+        return np.ones((1, dimensions))
+    dealt = sample.repartition(math.ceil(n_cells / CELLS_PER_TRAINING_TASK), "embedding")
+    points = dealt.sortWithinPartitions("embedding").select(array_to_vector("embedding").alias("features"))
+    means = KMeans(k=n_cells, distanceMeasure="cosine", initMode="random", maxIter=CLUSTERING_PASSES, seed=seed)
+    return np.array(means.fit(points).clusterCenters())
+
+
 def _with_nearest_cells(rows: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
     count = min(count, len(centres))
 
@@ -133,16 +149,9 @@ class VectorIndex:
 
     @classmethod
     def build(cls, documents: DataFrame, dimensions: int = DIMENSIONS, seed: int = SEED) -> VectorIndex:
-        """Cluster a reproducible sample into about the square root of the document count in cells, then file all."""
+        """Choose centres from a sample, then file every document that has a usable vector."""
         usable = _usable(documents, "doc_id", dimensions)
-        n_rows = usable.count()
-        n_cells = min(math.isqrt(n_rows), MAX_CELLS)
-        centres = np.ones((1, dimensions))
-        if n_cells > 1:
-            sample = draw_rows(usable, n_cells * TRAINING_ROWS_PER_CELL, n_rows, "doc_id", seed)
-            dealt = sample.repartition(math.ceil(n_cells / 64), "doc_id").sortWithinPartitions("doc_id")
-            means = KMeans(k=n_cells, distanceMeasure="cosine", initMode="random", maxIter=CLUSTERING_PASSES, seed=seed)
-            centres = np.array(means.fit(dealt.select(array_to_vector("embedding").alias("features"))).clusterCenters())
+        centres = _cluster_centres(usable, dimensions, seed)
         return cls(centres, stage(_with_nearest_cells(usable, centres, 1)))
 
     def save(self, folder: str) -> None:

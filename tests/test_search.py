@@ -91,6 +91,11 @@ def test_a_stored_cluster_index_finds_every_document(spark, tmp_path):
     assert column(hits, "doc_id", "query_id") == list(range(50))
 
 
+def test_a_library_of_copies_can_be_indexed(spark):
+    index = vector_search.VectorIndex.build(vectors(spark, "doc_id", [[1.0, 0.0]] * 90 + [[0.0, 1.0]] * 10), 2)
+    assert column(index.search(vectors(spark, "query_id", [[3.0, 1.0]])), "doc_id", "place") == [89, 88, 87]
+
+
 def test_each_distinct_text_is_embedded_once_and_a_failure_costs_only_its_text(spark):
     embedded = spark.sparkContext.accumulator(0)
 
