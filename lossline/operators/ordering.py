@@ -44,25 +44,15 @@ def _slice_totals(sliced: DataFrame, by: Sequence[str], measures: Sequence[str])
     return F.broadcast(from_records(sliced.sparkSession, totals, f"{SLICE} int, {fields}"))
 
 
-def running_totals(
-    rows: DataFrame,
-    by: Sequence[str],
-    order: Sequence[str],
-    measures: Sequence[str],
-    *,
-    merge_ties: bool = False,
-    wanted: str | None = None,
+def _accumulate(
+    rows: DataFrame, slices: Slices, measures: Sequence[str], merge_ties: bool, wanted: str | None = None
 ) -> DataFrame:
-    """For each non-null integer column ``m`` of ``measures``, add ``m_before`` and ``m_total``.
+    """:func:`running_totals` over given slices, keeping only the rows that pass the SQL filter ``wanted``.
 
-    ``m_before`` sums the group's earlier rows and ``m_total`` all its rows. ``order`` must be unique in a group,
-    unless ``merge_ties`` first reduces the table to one row of summed measures per distinct key.
-
-    ``wanted`` is an SQL filter on the measures and the added columns. It is also applied to whole slices, as if
-    each were one row, so it must hold for a slice whenever it holds for one of its rows.
+    That filter may use the measures and the added columns. It is first applied to whole slices, as if each were one
+    row, so it must hold for a slice whenever it holds for one of its rows.
     """
-    slices = Slices.fit(rows, by, order, SELECTION_FINENESS if wanted else 1)
-    sliced = slices.assign(rows)
+    by, order, sliced = slices.by, slices.order, slices.assign(rows)
     totals = _slice_totals(sliced, by, measures) if slices.bounds else None
     if wanted and totals is not None:
         sliced = sliced.join(totals.where(f"NOT ({wanted})"), SLICE, "left_anti")
@@ -87,6 +77,17 @@ def running_totals(
     return summed.where(wanted or "true").drop(SLICE, "_carried")
 
 
+def running_totals(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], measures: Sequence[str], *, merge_ties: bool = False
+) -> DataFrame:
+    """For each non-null integer column ``m`` of ``measures``, add ``m_before`` and ``m_total``.
+
+    ``m_before`` sums the group's earlier rows and ``m_total`` all its rows. ``order`` must be unique in a group,
+    unless ``merge_ties`` first reduces the table to one row of summed measures per distinct key.
+    """
+    return _accumulate(rows, Slices.fit(rows, by, order), measures, merge_ties)
+
+
 def with_rank(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str = "rank") -> DataFrame:
     """Add each row's zero-based position in its group as ``name``, and the group's row count as ``group_size``."""
     counted = running_totals(rows.withColumn("_n", F.lit(1)), by, order, ["_n"])
@@ -102,7 +103,8 @@ def top_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], size: Cal
     grow with the group, because no task has to hold all the chosen rows.
     """
     near_top = f"_n_before + _n > _n_total - ({size('_n_total')})"
-    counted = running_totals(rows.withColumn("_n", F.lit(1)), by, order, ["_n"], wanted=near_top)
+    slices = Slices.fit(rows, by, order, SELECTION_FINENESS)
+    counted = _accumulate(rows.withColumn("_n", F.lit(1)), slices, ["_n"], merge_ties=False, wanted=near_top)
     return counted.selectExpr(*rows.columns, "_n_total - _n_before AS place", "_n_total AS group_size")
 
 
@@ -112,7 +114,8 @@ def keys_near(rows: DataFrame, by: Sequence[str], order: Sequence[str], shares:
     Keys may repeat. Read the result with :func:`key_at`.
     """
     is_near = " OR ".join(f"abs({share!r}D * _n_total - _n_before - _n / 2) <= _n / 2 + 2" for share in shares)
-    found = running_totals(rows.selectExpr(*by, *order, "1 AS _n"), by, order, ["_n"], merge_ties=True, wanted=is_near)
+    slices, keys = Slices.fit(rows, by, order, SELECTION_FINENESS), rows.selectExpr(*by, *order, "1 AS _n")
+    found = _accumulate(keys, slices, ["_n"], merge_ties=bool(slices.bounds), wanted=is_near)
     entry = f"struct(_n_before AS first_rank, _n_before + _n - 1 AS last_rank, struct({', '.join(order)}) AS key)"
     return found.groupBy(*by).agg(F.expr("max(_n_total) AS group_size"), F.expr(f"collect_list({entry}) AS nearby"))
 

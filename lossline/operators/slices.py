@@ -50,11 +50,12 @@ def literal_keys(keys: Sequence[tuple | None], key_type: StructType) -> Column:
 
 @dataclass(frozen=True)
 class Slices:
-    """Range bounds over grouping columns followed by ordering columns, all numbers, booleans or strings."""
+    """Sorted range bounds over the grouping columns ``by`` followed by the ordering columns ``order``."""
 
+    by: Sequence[str]
+    order: Sequence[str]
     key_type: StructType
-    n_groupers: int
-    bounds: Sequence[tuple]
+    bounds: Sequence[tuple] = ()
 
     @classmethod
     def fit(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str], fineness: int = 1) -> Slices:
@@ -63,16 +64,15 @@ class Slices:
         ``fineness`` multiplies the number of slices, for callers that go on to discard most of them.
         """
         spark, keys = rows.sparkSession, rows.selectExpr(*by, *order)
-        uncut = cls(keys.schema.toNullable(), len(by), [])
+        uncut = cls(by, order, keys.schema.toNullable())
         n_rows, limit = keys.count(), int(spark.conf.get(UNCUT_ROWS_SETTING, str(MAX_UNCUT_ROWS)))
         if n_rows <= limit:
             return uncut
-        sample_size = SAMPLES_PER_SLICE * min(fineness * slice_count(spark, n_rows), MAX_SLICES)
-        share = min(1.0, sample_size / n_rows)
-        sampled = fetch(keys.sample(share, SEED), 4 * sample_size)
+        n_slices = min(fineness * slice_count(spark, n_rows), MAX_SLICES)
+        share = min(1.0, SAMPLES_PER_SLICE * n_slices / n_rows)
+        sampled = fetch(keys.sample(share, SEED), 4 * SAMPLES_PER_SLICE * n_slices)
         sample = sorted(zip(*sampled.to_pydict().values()), key=_spark_order)
-        seen = Counter(key[: len(by)] for key in sample)
-        step = math.ceil(SAMPLES_PER_SLICE * len(sample) / sample_size)
+        seen, step = Counter(key[: len(by)] for key in sample), math.ceil(len(sample) / n_slices)
         return uncut.with_bounds([key for key in sample[step::step] if seen[key[: len(by)]] > limit * share])
 
     def with_bounds(self, bounds: Sequence[tuple]) -> Slices:
@@ -81,15 +81,14 @@ class Slices:
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the ``_slice`` column: null in a group that is not cut, else a number that no other group has.
 
-        Slice numbers rise with the ordering columns, and rows with equal keys share a slice.
+        Rows with equal keys share a slice. Half a slice's number, rounded down, counts the bounds at or below it.
         """
-        if self.n_groupers and not self.bounds:
+        if self.by and not self.bounds:
             return rows.withColumn(SLICE, F.expr("int(NULL)"))
         number = position = F.col("_position")
-        if self.n_groupers:
-            group_type = self.key_type[: self.n_groupers]
-            group = F.struct(*group_type.names)
-            neighbours = literal_keys([None, *self.bounds, None], group_type)
+        if self.by:
+            group = F.struct(*self.by)
+            neighbours = literal_keys([None, *self.bounds, None], self.key_type[: len(self.by)])
             number = F.when(group == neighbours[position], 2 * position)
             number = number.when(group == neighbours[position + 1], 2 * position + 1)
         # Filters are not pushed below a generator, where each step of the search would double their size.
@@ -100,8 +99,7 @@ class Slices:
 
         Left to itself, Spark would accept rows that are already partitioned by group alone, and undo the cuts.
         """
-        by = self.key_type.names[: self.n_groupers]
-        return sliced.repartition(*by) if by and not self.bounds else sliced.repartition(*by, SLICE)
+        return sliced.repartition(*self.by) if self.by and not self.bounds else sliced.repartition(*self.by, SLICE)
 
     def _with_position(self, rows: DataFrame) -> DataFrame:
         """Count the bounds at or below each row's key by binary search, one projection per step."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -18,6 +18,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Jobs run many similar plans. These two let them reuse each other's compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -25,7 +28,9 @@ RECOMMENDED_SETTINGS = {
 
 def build_session(name: str = "lossline", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; ``spark-submit`` options and ``settings`` override them."""
-    conf = SparkConf().setAll(list((settings or {}).items()))
+    given = list((settings or {}).items())
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(given))  # only then does a new conf see submitted options
+    conf = SparkConf().setAll(given)
     for key, value in RECOMMENDED_SETTINGS.items():
         conf.setIfMissing(key, value)
     return SparkSession.builder.appName(name).config(conf=conf).getOrCreate()

@@ -13,11 +13,11 @@ from tests.helpers import duckdb_over, session_settings
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.master": "local[4]",
+        "spark.master": "local[2]",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
-        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.shuffle.partitions": "2",
         # A zone with daylight saving, to show that no result depends on it.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
@@ -44,8 +44,9 @@ def duck(data_dir):
 
 
 @pytest.fixture
-def as_if_huge(spark):
-    """Take the paths meant for large data: cut every group into slices and broadcast no lookup table."""
+def as_if_huge(spark, monkeypatch):
+    """Take the paths meant for large data: cut every group into many slices and broadcast no lookup table."""
+    monkeypatch.setattr("lossline.operators.slices.SLICES_PER_CORE", 16)
     with session_settings(spark, {UNCUT_ROWS_SETTING: "0", BROADCAST_ROWS_SETTING: "0"}):
         yield
 

@@ -128,10 +128,13 @@ def physical_plan(rows):
 
 @contextmanager
 def session_settings(spark, settings):
+    before = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in settings:
+        for key, value in before.items():
             spark.conf.unset(key)
+            if value is not None:
+                spark.conf.set(key, value)

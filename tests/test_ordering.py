@@ -99,7 +99,7 @@ def test_an_empty_table_stays_empty(rows, either_size):
 def test_only_the_hot_group_is_cut_and_into_even_slices(spark):
     keys = spark.range(60_000).selectExpr("IF(id % 3 = 0, -1, id % 500) AS card", "id")
     with session_settings(spark, {UNCUT_ROWS_SETTING: "2000"}):
-        sliced = Slices.fit(keys, ["card"], ["id"]).assign(keys)
+        sliced = Slices.fit(keys, ["card"], ["id"], fineness=2).assign(keys)
     sizes = Counter((row["card"], row[SLICE]) for row in as_dicts(sliced))
     assert {card for card, number in sizes if number is not None} == {-1}
     assert max(sizes.values()) < 8000
@@ -107,7 +107,8 @@ def test_only_the_hot_group_is_cut_and_into_even_slices(spark):
 
 def test_a_hot_group_is_spread_even_if_it_arrives_in_one_partition(spark, as_if_huge):
     together = spark.range(4000).selectExpr("id % 1 AS name", "id").repartition("name")
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    many_tasks = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, many_tasks):
         ranked = with_rank(together, ["name"], ["id"])
         tasks = Counter(column(ranked.withColumn("task", F.spark_partition_id()), "task"))
     assert max(tasks.values()) < 2000
