@@ -27,6 +27,7 @@ from lossline.jobs import (
     training,
     tuning,
 )
+from lossline.runtime.bounded import NoDataError
 from lossline.runtime.session import build_session
 from lossline.sources.outputs import MissingInputError
 from lossline.sources.schemas import MissingColumnsError
@@ -121,5 +122,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(f"lossline {given['job']}")
     try:
         job(spark, **{parameter.name: _argument(parameter, given) for parameter in _parameters(job)}).show()
-    except (MissingInputError, MissingColumnsError) as error:
+    except (MissingInputError, MissingColumnsError, NoDataError) as error:
         sys.exit(f"lossline {given['job']}: {error}")

@@ -61,12 +61,12 @@ class Tree(NamedTuple):
     def leaves(self, matrix: np.ndarray) -> np.ndarray:
         """The leaf that each record reaches."""
         n_records = matrix.shape[1]
-        record, node = np.arange(n_records), np.zeros(n_records, np.intp)
+        record, node = np.arange(n_records), 0
         start, flat, children = self.feature * n_records, matrix.ravel(), self.children.ravel()
         for _ in range(self.depth):
             value = flat.take(start.take(node) + record)
-            node = children.take(2 * node + ((value >= self.low.take(node)) & (value < self.high.take(node))))
-        return node
+            node = children.take(node + node + ((value >= self.low.take(node)) & (value < self.high.take(node))))
+        return node if self.depth else np.zeros(n_records, np.intp)
 
     @classmethod
     def from_nodes(cls, nodes: Sequence[Node], inputs: Inputs) -> Tree:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lossline.functions.clock import age_in_years, is_night
 from lossline.functions.geo import great_circle_km
-from lossline.functions.numeric import finite_or_null, is_finite
+from lossline.functions.numeric import finite_or_null
 from lossline.operators.card_activity import ACTIVITY_INPUTS, with_card_activity
 from lossline.operators.transactions import split_by_time
 from lossline.runtime.bounded import broadcast_if_small
@@ -45,15 +45,15 @@ def with_row_features(transactions: DataFrame) -> DataFrame:
 def category_amount_stats(transactions: DataFrame) -> DataFrame:
     """Mean and population deviation of the finite amounts, per category and overall. No spread counts as 1."""
     return (
-        transactions.where(is_finite("amt"))
+        transactions.withColumn("amt", finite_or_null("amt"))
         .rollup("category")
         .agg(
             F.expr("grouping(category) = 1 AS is_overall"),
-            F.expr("count(*) AS n_rows"),
+            F.expr("count(amt) AS n_rows"),
             F.expr("IF(min(amt) = max(amt), min(amt), avg(amt)) AS mean_amt"),
             F.expr("IF(min(amt) = max(amt), 1D, stddev_pop(amt)) AS std_amt"),
         )
-        .where("is_overall OR category IS NOT NULL")
+        .where("is_overall OR (category IS NOT NULL AND n_rows > 0)")
         .selectExpr(
             "IF(is_overall, 'overall', 'category') AS scope",
             "IF(is_overall, 'all', category) AS category",

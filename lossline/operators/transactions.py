@@ -32,7 +32,7 @@ def first_deliveries(transactions: DataFrame, *totals: Column) -> DataFrame:
 
 def unseen_transactions(delivery: DataFrame, stored: DataFrame) -> DataFrame:
     """The first delivery of each transaction whose key is not stored yet."""
-    return first_deliveries(delivery).join(stored.select("trans_num"), "trans_num", "left_anti")
+    return first_deliveries(delivery).join(stored.select("trans_num").distinct(), "trans_num", "left_anti")
 
 
 def with_transaction_fields(scores: DataFrame, transactions: DataFrame, fields: Sequence[str]) -> DataFrame:

@@ -12,9 +12,10 @@ from lossline.models.scorers import AMOUNT_RULE, StoredModel
 from lossline.operators import investigation
 from lossline.operators.alerts import logged_alerts
 from lossline.operators.card_activity import with_card_activity
-from lossline.operators.card_history import alerted_card_history, prior_history
+from lossline.operators.card_history import alerted_card_history
 from lossline.operators.drafting import DrafterLoader, quoting_drafter
 from lossline.operators.features import modelling_columns
+from lossline.operators.prior_history import prior_history
 from lossline.operators.transactions import first_deliveries, split_by_time
 from lossline.runtime.parallel import concurrently
 from lossline.runtime.scratch import scratch_path

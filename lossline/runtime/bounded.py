@@ -23,6 +23,10 @@ class TooLargeError(ValueError):
     """A table that has to fit in one process does not."""
 
 
+class NoDataError(ValueError):
+    """A job has no rows from which to compute a figure that it needs."""
+
+
 def fetch_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
     """All of ``rows`` if there are at most ``max_rows``, else ``None``. Never fetches more than one row extra."""
     table = rows.limit(max_rows + 1).toArrow()
@@ -46,7 +50,7 @@ def only_record(summary: DataFrame, made_from: str) -> dict[str, Any]:
     """The single row of a summary. ``made_from`` says what is lacking if there is none."""
     found = records(summary, 1)
     if not found:
-        raise ValueError(f"There are no {made_from} to work from.")
+        raise NoDataError(f"There are no {made_from} to work from.")
     return found[0]
 
 

@@ -36,14 +36,15 @@ def consume_requests(
     A request without a finite ``threshold`` of its own gets the default.
     """
 
-    def parse(requests: DataFrame, batch: Batch) -> None:
-        threshold = F.coalesce(finite_or_null("threshold"), F.lit(RECORD_THRESHOLD))
-        parsed = stage(parse_requests(requests.withColumn("threshold", threshold)))
+    def dispatch(requests: DataFrame, batch: Batch) -> None:
+        parsed = stage(requests)
         quarantine = partial(batch.write, "quarantine", rejected_requests(parsed))
         concurrently(parsed.sparkSession, partial(handle, parsed, batch), quarantine)
 
+    new_requests = open_stream(spark, source, schemas.SCORE_REQUESTS, pace).dropDuplicates(["request_id"])
+    threshold = F.coalesce(finite_or_null("threshold"), F.lit(RECORD_THRESHOLD))
     output = StreamOutput(spark, output_dir)
-    output.consume(open_stream(spark, source, schemas.SCORE_REQUESTS, pace).dropDuplicates(["request_id"]), parse, pace)
+    output.consume(parse_requests(new_requests.withColumn("threshold", threshold)), dispatch, pace)
     return output
 
 

@@ -9,9 +9,10 @@ import statistics
 
 import pytest
 
-from lossline.operators.card_history import card_history, history_summary, prior_history
+from lossline.operators.card_history import card_history, history_summary
 from lossline.operators.investigation import agreement, investigate, review_sample
 from lossline.operators.policies import PolicyLibrary
+from lossline.operators.prior_history import prior_history
 from lossline.plans import investigation as investigation_plans
 from lossline.runtime.bounded import from_records
 from lossline.sources import schemas
