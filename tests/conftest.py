@@ -13,7 +13,7 @@ from tests.helpers import duckdb_over, session_settings
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.master": "local[2]",
+        "spark.master": "local[2,2]",  # two cores, and two attempts per task
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",

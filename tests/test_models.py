@@ -25,7 +25,7 @@ from lossline.plans import models as model_plans
 from lossline.runtime.bounded import from_records
 from lossline.sources import schemas
 from lossline.sources.tables import table_path
-from tests.helpers import INF, NAN, as_dicts, column, roc_area, table, transactions
+from tests.helpers import INF, NAN, as_dicts, column, roc_area, session_settings, table, transactions
 
 SCHEMA = "row_seq bigint, x double, y double, kind string, is_fraud int"
 QUICK = BoostingSettings(trees=30, max_depth=3)
@@ -211,12 +211,15 @@ def worth(nodes, row, present, position=0):
     return sum(nodes[child]["cover"] * worth(nodes, row, present, child) for child in children) / node["cover"]
 
 
-@pytest.mark.parametrize("n_rows", [2, 40])
-def test_contributions_equal_brute_force_shapley_values(spark, boosted, n_rows):
+@pytest.mark.parametrize("kept_leaves", [0, 1000])
+def test_contributions_equal_brute_force_shapley_values(spark, boosted, monkeypatch, kept_leaves):
+    monkeypatch.setattr(shapley, "MAX_KEPT_LEAVES", kept_leaves)
     model = TreeEnsemble(boosted.inputs, boosted.trees[::6])
     trees, players = [tree.to_nodes(model.inputs) for tree in model.trees], shapley.players(model)
-    rows = from_records(spark, examples(40, 5)[:n_rows], SCHEMA).coalesce(1)
-    for row in as_dicts(rows.withColumns({"values": shapley.contributions(model), "margin": model.margin()})):
+    rows = from_records(spark, examples(40, 5), SCHEMA).coalesce(1)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "15"}):
+        explained = as_dicts(rows.withColumns({"values": shapley.contributions(model), "margin": model.margin()}))
+    for row in explained:
         teams = [frozenset(team) for size in range(len(players) + 1) for team in itertools.combinations(players, size)]
         game = {team: sum(worth(nodes, row, team) for nodes in trees) for team in teams}
         expected = [

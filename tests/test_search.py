@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 import numpy as np
 import pytest
@@ -119,6 +120,19 @@ def test_stored_policy_vectors_cover_every_chunk_and_question(spark, data_dir):
         assert np.allclose(stored_vectors["embedding"]["chunk", chunk["chunk_no"]], vector / np.linalg.norm(vector))
 
 
+def test_embedded_evidence_cites_the_chunks_with_the_nearest_vectors(spark, data_dir, duck):
+    chunks = as_dicts(search_plans.chunk_policy_documents(spark, data_dir), "chunk_no")
+    library = hashed_words()([f"{chunk['heading']}. {chunk['text']}" for chunk in chunks])
+    library /= np.linalg.norm(library, axis=1, keepdims=True)
+    questions = dict(duck.sql("SELECT question_id, coalesce(text, '') FROM analyst_questions").fetchall())
+    answers = as_dicts(search_plans.embedded_policy_evidence(spark, data_dir))
+    assert len(answers) == len(questions)
+    for answer in answers:
+        closeness = library @ hashed_words()([questions[answer["question_id"]]])[0]
+        cited = [int(number) for number in re.findall(r"#(\d+)", answer["citations"])]
+        assert list(closeness[cited]) == pytest.approx(sorted(closeness[closeness > 0])[:-4:-1], abs=1e-5)
+
+
 def test_a_library_searches_by_terms_when_a_question_cannot_be_embedded(spark):
     def unreliable():
         return lambda batch: hashed_words()(batch) if "refund" not in batch else 1 / 0
