@@ -1,11 +1,19 @@
-"""Joins of rows with per-group results."""
+"""Joins of rows with per-group results and lookup tables, safe when one key holds much of the data."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
+
+from lossline.runtime.bounded import fetch
+from lossline.runtime.parallel import shuffle_width
+from lossline.settings import SEED
+
+ROWS_PER_SALT = 256
+SAMPLE_SHARE = 1 / 16
 
 
 def join_groups(rows: DataFrame, per_group: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
@@ -15,3 +23,31 @@ def join_groups(rows: DataFrame, per_group: DataFrame, by: Sequence[str], how: s
     aliases = {name: f"_other_{name}" for name in by}
     same_group = F.expr(" AND ".join(f"{name} <=> {alias}" for name, alias in aliases.items()))
     return rows.join(per_group.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """A shuffle join (inner, left, semi or anti) that deals the busiest keys of ``rows`` over many tasks.
+
+    A sample names as many keys as there are shuffle partitions, so any other key is smaller than an average
+    partition. A null key counts as one. The rows of a named key get one of several salts, and its rows in ``lookup``
+    get all of them. The sample decides only how evenly work is shared. ``rows`` is read twice.
+    """
+    spark, key = rows.sparkSession, F.xxhash64(*on)
+    width = shuffle_width(spark)
+    counted = rows.select(key.alias("_key")).sample(SAMPLE_SHARE, SEED).groupBy("_key").count()
+    salts = F.least(F.ceil(F.col("count") / (ROWS_PER_SALT * SAMPLE_SHARE)), F.lit(4 * width)).cast("int")
+    ranked = counted.where(salts > 1).orderBy(F.desc("count")).limit(width)
+    busiest = fetch(ranked.select("_key", salts.alias("_salts")), width)
+    if not busiest.num_rows:
+        return rows.join(lookup, list(on), how)
+    busy = F.broadcast(spark.createDataFrame(busiest, "_key bigint, _salts int"))
+
+    def salted(table: DataFrame, salt: Column) -> DataFrame:
+        return table.join(busy, key == F.col("_key"), "left").withColumn("_salt", salt).drop("_key", "_salts")
+
+    n_salts = F.coalesce("_salts", F.lit(1))
+    content = F.xxhash64(*[f"`{field.name}`" for field in rows.schema if isinstance(field.dataType, AtomicType)])
+    same_types = lookup.withColumns({name: F.col(name).try_cast(rows.schema[name].dataType) for name in on})
+    dealt = salted(rows, F.pmod(content, n_salts).cast("int"))
+    copied = salted(same_types, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return dealt.join(copied, [*on, "_salt"], how).drop("_salt")

@@ -27,6 +27,11 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
         return [step.result() for step in running]
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle has in this session."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan out to every core before heavy per-row work. One with enough partitions is left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
