@@ -26,19 +26,12 @@ def sparse_vectors(size: int, indices: np.ndarray, values: np.ndarray, bounds: n
     return pa.StructArray.from_arrays([pa.array(part).cast(f.type) for part, f in zip(parts, layout)], fields=list(layout))
 
 
-def fit_logistic(examples: DataFrame, ridge: float, lasso: float = 0.0, **options) -> LogisticRegressionModel:
-    """Fit ``label`` on ``features`` with ``weight``. The penalties weigh against the summed loss, as priors do.
+def fit_logistic(examples: DataFrame, ridge: float, **options) -> LogisticRegressionModel:
+    """Fit ``label`` on ``features`` with ``weight``. The ``ridge`` penalty weighs against the summed loss.
 
-    The examples are stored first, in few partitions, since the solver passes over them many times.
+    The examples are stored first and read in few partitions, since the solver passes over them many times.
     """
     stored = stage(examples.select("features", "label", "weight"))
     n_rows, weight = stored.selectExpr("count(*)", "sum(weight)").first()
-    solver = LogisticRegression(
-        weightCol="weight",
-        standardization=False,
-        regParam=(ridge + lasso) / weight,
-        elasticNetParam=lasso / (ridge + lasso),
-        **options,
-    )
-    dealt = stored.repartition(math.ceil(n_rows / EXAMPLES_PER_TASK), "features")
-    return solver.fit(dealt.sortWithinPartitions("label", "weight", "features"))
+    solver = LogisticRegression(weightCol="weight", standardization=False, regParam=ridge / weight, **options)
+    return solver.fit(stored.coalesce(math.ceil(n_rows / EXAMPLES_PER_TASK)))

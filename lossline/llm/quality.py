@@ -20,15 +20,16 @@ from pyspark.sql import functions as F
 from lossline.llm.corpus import label_sample
 from lossline.llm.linear import fit_logistic
 from lossline.llm.quality_views import measured, with_views
-from lossline.runtime.bounded import broadcast_if_small
+from lossline.runtime.bounded import broadcast_if_small, from_records
 from lossline.runtime.parallel import concurrently, spread
 from lossline.runtime.scratch import stage
 
 VIEWS = ("content", "metadata")
 THRESHOLD = 0.5
-RIDGE = {"content": 0.05, "metadata": 1.0}
+RIDGE = {"content": 0.005, "metadata": 1.0}
 PSEUDO_LABEL_WEIGHT = 0.25
 CALIBRATION_PARTS = 4
+ANCHOR_MARGIN, ANCHOR_WEIGHT = 2.0, 10.0
 
 
 def _with_margin(rows: DataFrame, view: str, model: LogisticRegressionModel) -> DataFrame:
@@ -39,7 +40,7 @@ def _with_margin(rows: DataFrame, view: str, model: LogisticRegressionModel) ->
 def _train(view: str, labelled: DataFrame, taught: DataFrame) -> LogisticRegressionModel:
     examples = labelled.selectExpr(f"{view} AS features", "label", "1D AS weight")
     examples = examples.union(taught.select(view, "label", F.lit(PSEUDO_LABEL_WEIGHT)))
-    return fit_logistic(examples, RIDGE[view], maxIter=30, tol=1e-4)
+    return fit_logistic(examples, RIDGE[view], maxIter=30, tol=1e-5)
 
 
 def _confident(pool: DataFrame, view: str, model: LogisticRegressionModel, quotas: Sequence[int], least: float) -> DataFrame:
@@ -58,21 +59,20 @@ class CalibratedView:
 
     name: str
     model: LogisticRegressionModel
-    slope: float = 1.0
-    offset: float = 0.0
+    slope: float
+    offset: float
 
     @classmethod
     def fit(cls, name: str, model: LogisticRegressionModel, held_back: DataFrame) -> CalibratedView:
-        """Platt scaling with its soft targets. Without labels of both kinds the margins are taken as they are."""
-        n_bad, n_good = held_back.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
-        if not n_bad or not n_good:
-            return cls(name, model)
-        target = F.when(F.col("label") == 1, (n_good + 1) / (n_good + 2)).otherwise(1 / (n_bad + 2))
-        margins = _with_margin(held_back, name, model).select(
-            array_to_vector(F.array(f"{name}_margin")).alias("features"), target.alias("target")
-        )
-        soft = margins.selectExpr("features", "stack(2, 1D, target, 0D, 1 - target) AS (label, weight)")
-        line = fit_logistic(soft, ridge=0.01, maxIter=15, tol=1e-4)
+        """Platt scaling. Two imagined groups whose margins are exactly right keep it steady when labels are few."""
+        anchors = [
+            {"margin": margin, "label": label, "weight": ANCHOR_WEIGHT / (1 + math.exp(margin * (1 - 2 * label)))}
+            for margin in (-ANCHOR_MARGIN, ANCHOR_MARGIN)
+            for label in (0.0, 1.0)
+        ]
+        margins = _with_margin(held_back, name, model).selectExpr(f"{name}_margin AS margin", "label", "1D AS weight")
+        points = margins.union(from_records(held_back.sparkSession, anchors, margins.schema))
+        line = fit_logistic(points.withColumn("features", array_to_vector(F.array("margin"))), 0, maxIter=15, tol=1e-5)
         return cls(name, model, float(line.coefficients[0]), line.intercept)
 
 

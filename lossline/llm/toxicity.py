@@ -68,7 +68,7 @@ def _terms(texts: pa.Array) -> tuple[Words, list[np.ndarray]]:
 
 def _strength(counts: np.ndarray, n_words: np.ndarray) -> np.ndarray:
     """A term's feature value, from 0 to 1. Two uses fill it in a short text; a long text needs more."""
-    return np.minimum(1, counts / np.maximum(2, np.sqrt(n_words) / 4))
+    return np.minimum(1, counts / np.maximum(2, n_words**0.75 / 16))
 
 
 def _features(vocabulary: pd.Index, texts: pa.Array) -> pd.Series:
@@ -94,18 +94,19 @@ def _term_evidence(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.record_batch([distinct, *(s.astype(float) for s in sums)], ["term", "n_toxic", "toxic", "total"])
 
 
-def _telling_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> list[int]:
-    """The terms that lean most to the toxic texts, among those that are in several of them."""
+def _telling_terms(examples: DataFrame, n_examples: int, n_toxic: int, max_terms: int) -> list[int]:
+    """The terms that lean most to the toxic texts: in several of them, and by more than chance gives some term."""
+    toxic_share, least_lean = n_toxic / n_examples, math.log(n_examples) / 10
     evidence = examples.mapInArrow(_term_evidence, "term bigint, n_toxic double, toxic double, total double")
     sums = evidence.where("term != 0").groupBy("term").agg(*[F.sum(n).alias(n) for n in evidence.columns[1:]])
     lean = (F.col("toxic") - toxic_share * F.col("total")) / F.sqrt(F.col("total") + 1)
-    leaning = sums.where((F.col("n_toxic") >= MIN_TOXIC_TEXTS) & (lean > 0))
+    leaning = sums.where((F.col("n_toxic") >= MIN_TOXIC_TEXTS) & (lean > least_lean))
     leaning = leaning.where(F.col("toxic") >= math.sqrt(toxic_share) * F.col("total"))
     return sorted(fetch(leaning.orderBy(lean.desc(), "term").limit(max_terms), max_terms)["term"].to_pylist())
 
 
 def counterfactual_pairs(examples: DataFrame, groups: Sequence[Sequence[str]], n_swaps: int = 2) -> DataFrame:
-    """Each distinct sentence (``text``) that has an identity term, ``swapped`` in up to ``n_swaps`` ways."""
+    """Each sentence (``text``) with an identity term, ``swapped`` in up to ``n_swaps`` ways, and its ``count``."""
     places = {term: (group, place) for group in groups for place, term in enumerate(group)}
     pattern = rf"\b(?:{'|'.join(map(re.escape, places))})\b"
 
@@ -117,9 +118,10 @@ def counterfactual_pairs(examples: DataFrame, groups: Sequence[Sequence[str]], n
         return re.sub(pattern, other, sentence)
 
     sentences = examples.select(F.explode(F.split(F.lower("text"), SENTENCE_END)).alias("text"))
-    mentions = sentences.where(F.col("text").rlike(pattern)).distinct()
+    mentions = sentences.where(F.col("text").rlike(pattern)).groupBy("text").count()
     steps = mentions.withColumn("step", F.explode(F.sequence(F.crc32("text"), F.crc32("text") + n_swaps - 1)))
-    return steps.select("text", F.udf(swap, "string", useArrow=True)("text", "step").alias("swapped")).distinct()
+    swapped = F.udf(swap, "string", useArrow=True)("text", "step")
+    return steps.select("text", swapped.alias("swapped"), "count").distinct()
 
 
 def _vectors(terms: list[int], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,8 +155,7 @@ class ToxicityModel:
         max_terms: int = 4096,
         pairing_weight: float = 4.0,
         identity_groups: Sequence[Sequence[str]] = IDENTITY_GROUPS,
-        ridge: float = 0.02,
-        lasso: float = 0.02,
+        ridge: float = 0.003,
     ) -> ToxicityModel:
         """Learn from the texts of at most ``max_examples`` documents that ``labels.toxic`` marks 0 or 1.
 
@@ -166,7 +167,7 @@ class ToxicityModel:
         texts = one_row_per_id(sample).selectExpr("coalesce(string(text), '') AS text", "label")
         examples = spread(stage(texts.distinct()))
         n_examples, n_toxic = examples.selectExpr("count(*)", "coalesce(sum(label), 0)").first()
-        terms = _telling_terms(examples, n_toxic / n_examples, max_terms) if 0 < n_toxic < n_examples else []
+        terms = _telling_terms(examples, n_examples, n_toxic, max_terms) if 0 < n_toxic < n_examples else []
         if not terms:
             return cls([], [], math.log((n_toxic + 1) / (n_examples - n_toxic + 1)))
 
@@ -174,13 +175,12 @@ class ToxicityModel:
         # MLlib ignores an input that never varies. An empty pair varies the bias input and adds only a constant loss.
         rows = rows.union(examples.limit(1).selectExpr("''", "''", "0D", f"double({n_examples})"))
         if pairing_weight and identity_groups:
-            pairs = counterfactual_pairs(examples, identity_groups)
-            rows = rows.union(pairs.selectExpr("*", "explode(array(0D, 1D))", f"double({pairing_weight / 2})"))
+            pairs, weight = counterfactual_pairs(examples, identity_groups), f"count * double({pairing_weight / 2})"
+            rows = rows.union(pairs.selectExpr("text", "swapped", "explode(array(0D, 1D))", weight))
         schema = StructType().add("features", VectorUDT()).add("label", "double").add("weight", "double")
         vectors = rows.mapInArrow(partial(_vectors, terms), schema)
-        *weights, bias = fit_logistic(vectors, ridge, lasso, fitIntercept=False, maxIter=60).coefficients.toArray()
-        used = np.flatnonzero(weights)
-        return cls([terms[n] for n in used], [float(weights[n]) for n in used], float(bias) * BIAS_INPUT)
+        *weights, bias = fit_logistic(vectors, ridge, fitIntercept=False, maxIter=60).coefficients.toArray()
+        return cls(terms, list(map(float, weights)), float(bias) * BIAS_INPUT)
 
     def score(self, text: Column | str = "text") -> Column:
         """How likely a whole text is toxic, from 0 to 1. A null or empty text scores as one without telling terms."""
