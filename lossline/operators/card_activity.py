@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lossline.functions.clock import SECONDS_PER_DAY
 from lossline.functions.geo import great_circle_km
 from lossline.functions.numeric import is_finite
-from lossline.operators.joins import join_groups
+from lossline.operators.joins import join_groups, lookup_join
 from lossline.operators.slices import SLICE, Slices
 from lossline.runtime.bounded import broadcast_if_small
 
@@ -76,9 +76,9 @@ def _from_other_slices(sliced: DataFrame, card: Sequence[str]) -> DataFrame:
     return days.select(*card, SLICE, "_midnight", *elsewhere)
 
 
-def _add_sums(rows: DataFrame, more: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
+def _add_sums(joined: DataFrame, names: Sequence[str]) -> DataFrame:
     sums = {name: F.expr(f"{name} + coalesce({name}_more, 0)") for name in names}
-    return join_groups(rows, more, keys, "left").withColumns(sums).drop(*[f"{name}_more" for name in names])
+    return joined.withColumns(sums).drop(*[f"{name}_more" for name in names])
 
 
 def with_card_activity(
@@ -103,12 +103,12 @@ def with_card_activity(
     summed = slices.distribute(sliced).withColumns(_look_back([*card, SLICE], ties))
     if slices.bounds:
         elsewhere = broadcast_if_small(_from_other_slices(sliced, card))
-        summed = _add_sums(summed, elsewhere, [*card, SLICE, "_midnight"], _SUMS)
+        summed = _add_sums(join_groups(summed, elsewhere, [*card, SLICE, "_midnight"], "left"), _SUMS)
     if older_places is not None:
         older = older_places.selectExpr(
             "cc_num", "n_places AS _places_more", "lat_sum AS _lat_more", "long_sum AS _long_more"
         )
-        summed = _add_sums(summed, broadcast_if_small(older), ["cc_num"], _PLACE_SUMS)
+        summed = _add_sums(lookup_join(summed, broadcast_if_small(older), ["cc_num"], "left"), _PLACE_SUMS)
 
     centred = summed.selectExpr(
         "*",

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from lossline.functions.clock import age_in_years, is_night
 from lossline.functions.geo import great_circle_km
 from lossline.functions.numeric import finite_or_null
-from lossline.operators.card_activity import ACTIVITY_INPUTS, with_card_activity
+from lossline.operators.card_activity import ACTIVITY_INPUTS, with_card_activity, with_continued_activity
+from lossline.operators.joins import lookup_join
 from lossline.operators.transactions import split_by_time
 from lossline.runtime.bounded import broadcast_if_small
 from lossline.settings import FEATURES, TEXT_FEATURES, TRAIN_FRACTION
@@ -87,7 +88,7 @@ class AmountStats:
         fitted = self.table.where("scope = 'category'").selectExpr("category", "mean_amt AS _mean", "std_amt AS _std")
         mean, std = F.coalesce("_mean", F.lit(self.overall_mean)), F.coalesce("_std", F.lit(self.overall_std))
         scores = {"amt_z_by_cat": F.try_divide(finite_or_null("amt") - mean, std), "used_overall": F.isnull("_mean")}
-        return transactions.join(fitted, "category", "left").withColumns(scores).drop("_mean", "_std")
+        return lookup_join(transactions, fitted, ["category"], "left").withColumns(scores).drop("_mean", "_std")
 
 
 def with_features(transactions: DataFrame, stats: AmountStats, by: Sequence[str] = ()) -> DataFrame:
@@ -96,6 +97,12 @@ def with_features(transactions: DataFrame, stats: AmountStats, by: Sequence[str]
     return stats.with_zscore(with_row_features(with_history)).drop("used_overall")
 
 
+def with_continued_features(new_rows: DataFrame, history: DataFrame, stats: AmountStats) -> DataFrame:
+    """Add all model inputs to new rows, whose card history is the stored ``history`` together with themselves."""
+    with_history = with_continued_activity(new_rows, history).drop("n_earlier")
+    return stats.with_zscore(with_row_features(with_history)).drop("used_overall")
+
+
 def with_standalone_features(transactions: DataFrame, stats: AmountStats) -> DataFrame:
     """Add all model inputs as if each row were its card's first. It needs no shuffle and works on streams."""
     has_card = "cc_num IS NOT NULL AND unix_time IS NOT NULL"

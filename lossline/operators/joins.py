@@ -51,3 +51,10 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     dealt = salted(rows, F.pmod(content, n_salts).cast("int"))
     copied = salted(same_types, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join with a result of ``broadcast_if_small``: by broadcast if it was small, else by :func:`salted_join`."""
+    if rows.isStreaming or not lookup.inputFiles():
+        return rows.join(lookup, list(on), how)
+    return salted_join(rows, lookup, on, how)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lossline.functions.numeric import finite_or_null
 from lossline.operators.alerts import with_alerted
+from lossline.operators.joins import lookup_join
 from lossline.operators.ordering import running_totals
 from lossline.operators.slices import SLICE, Slices, slice_count
 from lossline.operators.transactions import TIME_ORDER
@@ -113,7 +114,7 @@ def prior_history(transactions: DataFrame, alerts: DataFrame) -> DataFrame:
     rows = stage(with_alerted(amounts, alerts))
     has_card = "cc_num IS NOT NULL AND unix_time IS NOT NULL"
     cards = broadcast_if_small(rows.where("is_alerted").select("cc_num").distinct())
-    known = _history_of_cards(stage(rows.where(has_card).join(cards, "cc_num", "left_semi")))
+    known = _history_of_cards(stage(lookup_join(rows.where(has_card), cards, ["cc_num"], "left_semi")))
     unknown = rows.where(f"is_alerted AND NOT ({has_card})").withColumn("prior_count", F.lit(0))
     both = known.unionByName(unknown, allowMissingColumns=True)
     return both.select("trans_num", "cc_num", "prior_count", "prior_median")

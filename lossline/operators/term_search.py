@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lossline.functions.text import terms
+from lossline.operators.joins import lookup_join
 from lossline.operators.ordering import first_few
 from lossline.runtime.bounded import broadcast_if_small
+from lossline.runtime.parallel import concurrently
 from lossline.settings import HITS
+from lossline.sources.outputs import require_inputs
 from lossline.sources.tables import read_table
 
 # Similarities that agree to this many decimals are tied.
@@ -36,9 +40,12 @@ def _term_counts(texts: DataFrame, key: str) -> DataFrame:
     return occurrences.groupBy(key, "term").agg(F.expr("count(*) AS term_count"))
 
 
-def _unit_weights(counts: DataFrame, vocabulary: DataFrame, key: str) -> DataFrame:
+def _unit_weights(texts: DataFrame, vocabulary: DataFrame, stop_words: DataFrame, key: str) -> DataFrame:
+    """Stop words, the hottest terms of all, are dropped before the terms meet the vocabulary."""
+    counts = lookup_join(_term_counts(texts, key), stop_words, ["term"], "left_anti")
     length = F.sqrt(F.expr("sum(pow(term_count * idf, 2))").over(Window.partitionBy(key)))
-    return counts.join(vocabulary, "term").withColumn("weight", F.expr("term_count * idf") / length).drop("idf")
+    weighted = lookup_join(counts, vocabulary, ["term"]).withColumn("weight", F.expr("term_count * idf") / length)
+    return weighted.drop("idf")
 
 
 @dataclass(frozen=True)
@@ -47,30 +54,35 @@ class TermIndex:
 
     postings: DataFrame
     vocabulary: DataFrame
+    stop_words: DataFrame
 
     @classmethod
     def build(cls, documents: DataFrame, stop_words: DataFrame) -> TermIndex:
         """Index (``doc_id``, ``text``) rows. Empty and copied documents count like any other."""
+        ignored = broadcast_if_small(stop_words.selectExpr("word AS term"))
         present = documents.select(F.explode(F.array_distinct(terms("text"))).alias("term"))
         vocabulary = broadcast_if_small(
             present.groupBy("term")
             .agg(F.expr("count(*) AS doc_count"))
-            .join(stop_words.selectExpr("word AS term"), "term", "left_anti")
+            .join(ignored, "term", "left_anti")
             .selectExpr("*", f"ln({1 + documents.count()} / (1 + doc_count)) + 1 AS idf")
         )
-        return cls(_unit_weights(_term_counts(documents, "doc_id"), vocabulary, "doc_id"), vocabulary)
+        return cls(_unit_weights(documents, vocabulary, ignored, "doc_id"), vocabulary, ignored)
 
     def save(self, folder: str) -> None:
-        self.postings.write.parquet(f"{folder}/postings")
-        self.vocabulary.write.parquet(f"{folder}/vocabulary")
+        writes = [partial(table.write.parquet, f"{folder}/{name}") for name, table in vars(self).items()]
+        concurrently(self.postings.sparkSession, *writes)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TermIndex:
-        return cls(read_table(spark, f"{folder}/postings"), read_table(spark, f"{folder}/vocabulary"))
+        parts = {field.name: f"{folder}/{field.name}" for field in fields(cls)}
+        require_inputs(spark, **parts)
+        postings, *lookups = (read_table(spark, path) for path in parts.values())
+        return cls(postings, *map(broadcast_if_small, lookups))
 
     def search(self, queries: DataFrame, count: int = HITS) -> DataFrame:
         """The best hits of (``query_id``, ``text``) rows. Only documents that share a term with a query meet it."""
-        weights = _unit_weights(_term_counts(queries, "query_id"), self.vocabulary, "query_id")
+        weights = _unit_weights(queries, self.vocabulary, self.stop_words, "query_id")
         wanted = broadcast_if_small(weights.selectExpr("query_id", "term", "weight AS query_weight"))
-        products = self.postings.join(wanted, "term").groupBy("doc_id", "query_id")
+        products = lookup_join(self.postings, wanted, ["term"]).groupBy("doc_id", "query_id")
         return best_hits(products.agg(F.expr("sum(weight * query_weight) AS similarity")), count)

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lossline.operators.joins import salted_join
 from lossline.operators.ordering import with_part, with_rank
 from lossline.runtime.scratch import stage
 from lossline.settings import TRAIN_FRACTION
@@ -35,13 +36,20 @@ def unseen_transactions(delivery: DataFrame, stored: DataFrame) -> DataFrame:
     return first_deliveries(delivery).join(stored.select("trans_num").distinct(), "trans_num", "left_anti")
 
 
-def with_transaction_fields(scores: DataFrame, transactions: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Add ``fields`` from the first delivery of each row's transaction; null where there is none.
+def next_row_seq(transactions: DataFrame) -> int:
+    return transactions.selectExpr("coalesce(max(row_seq) + 1, 0)").first()[0]
 
-    Keys that are hot among the scores, the null key included, are left to adaptive skew-join handling.
-    """
+
+def renumbered(transactions: DataFrame, first: int) -> DataFrame:
+    """The same order of arrival, numbered from ``first`` without gaps."""
+    ranked = with_rank(transactions, [], ["row_seq"], "_rank")
+    return ranked.withColumn("row_seq", F.col("_rank") + first).select(*transactions.columns)
+
+
+def with_transaction_fields(scores: DataFrame, transactions: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Add ``fields`` from the first delivery of each row's transaction; null where there is none."""
     details = stage(first_deliveries(transactions.select("trans_num", "row_seq", *fields)).drop("row_seq"))
-    return scores.join(details, "trans_num", "left")
+    return salted_join(scores, details, ["trans_num"], "left")
 
 
 def _train_size(fraction: float) -> str:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lossline.runtime.scratch import stage
+from lossline.runtime import files
+from lossline.runtime.scratch import scratch_path, stage, write_and_read
 
 BROADCAST_ROWS_SETTING = "spark.lossline.maxBroadcastRows"
 MAX_BROADCAST_ROWS = 100_000
@@ -65,13 +66,26 @@ def computed(summary: DataFrame) -> DataFrame:
     return summary.sparkSession.createDataFrame(fetch(summary), summary.schema)
 
 
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of all that ``rows`` is computed from. A source of unknown size counts as huge."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(n).computeStats().sizeInBytes())) for n in range(sources.size()))
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute a lookup table now, and mark it for broadcast only if its measured size allows that.
 
-    A larger one is staged instead. Joins with it shuffle, and adaptive execution splits their hot keys.
+    A table made from large inputs is computed once, into storage, and measured there before any of it is fetched.
+    One that is too large stays stored; join it with ``lookup_join``, which splits the hot keys of the other side.
     """
-    spark = rows.sparkSession
-    table = fetch_if_small(rows, int(spark.conf.get(BROADCAST_ROWS_SETTING, str(MAX_BROADCAST_ROWS))))
+    spark, stored = rows.sparkSession, None
+    max_rows = int(spark.conf.get(BROADCAST_ROWS_SETTING, str(MAX_BROADCAST_ROWS)))
+    if _input_bytes(rows) > MAX_BROADCAST_BYTES:
+        path = scratch_path(spark, "lookup")
+        rows = stored = write_and_read(rows, path)
+        if files.stored_bytes(spark, path) > MAX_BROADCAST_BYTES:
+            return stored
+    table = fetch_if_small(rows, max_rows)
     if table is None or table.nbytes > MAX_BROADCAST_BYTES:
-        return stage(rows)
+        return stage(rows) if stored is None else stored
     return F.broadcast(spark.createDataFrame(table, rows.schema))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from fnmatch import fnmatchcase
+
 from pyspark.sql import SparkSession
 
 
@@ -24,8 +26,20 @@ def _matches(spark: SparkSession, folder: str, pattern: str):
 
 
 def holds_files(spark: SparkSession, path: str, ending: str) -> bool:
-    """Whether ``path`` names a file with this ending, or a folder that contains one."""
-    return path.endswith(ending) or len(_matches(spark, path, f"*{ending}")) > 0
+    """Whether ``path`` names a file with this ending, which may be a glob pattern, or a folder that contains one."""
+    name = path.rstrip("/").rpartition("/")[2]
+    return fnmatchcase(name, f"*{ending}") or len(_matches(spark, path, f"*{ending}")) > 0
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def folder_depth(spark: SparkSession, path: str) -> int:
+    """How many levels below the root a folder lies, or the folder that holds a file."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).depth() - (not system.isDirectory(location))
 
 
 def children(spark: SparkSession, folder: str, pattern: str) -> list[str]:

@@ -18,9 +18,9 @@ FAN_IN = 32
 MAX_COLLECTED_VALUES = 32_000_000
 
 
-def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Run independent steps of a job at the same time and return their results in order."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+def concurrently(spark: SparkSession, *steps: Callable[[], Any], at_once: int | None = None) -> list[Any]:
+    """Run independent steps of a job, all or ``at_once`` at the same time, and return their results in order."""
+    with ThreadPoolExecutor(at_once or len(steps)) as pool:
         running = [
             pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(step)) for step in steps
         ]

@@ -35,6 +35,13 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def use_shared_checkpoints(spark: SparkSession) -> None:
+    """Let iterative MLlib algorithms cut their lineage in the shared folder."""
+    shared = _shared_folder(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared)
+
+
 def _own_folder(spark: SparkSession) -> str:
     """A folder that this process creates inside the shared one, and that goes away when Spark stops."""
     with _own_folders_lock:
