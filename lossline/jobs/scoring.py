@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lossline.models.scorers import HEURISTIC_RULE, StoredModel, load_scorer
+from lossline.models.scorers import HEURISTIC_RULE, Scorer, StoredModel, load_scorer
 from lossline.operators.alerts import alert_summary
 from lossline.operators.features import FEATURE_INPUTS
 from lossline.runtime.parallel import concurrently
@@ -18,10 +18,19 @@ from lossline.sources.tables import read_table
 from lossline.sources.text_files import read_csv_lines
 
 
-def _verdict(threshold: float) -> list[str]:
+def verdict_columns(threshold: float) -> list[str]:
     return ["probability AS fraud_probability", f"probability >= {threshold!r}D AS flagged"]
 
 
+def parse_uploads(spark: SparkSession, input_path: str) -> ParsedFiles:
+    return ParsedFiles.parse(read_csv_lines(spark, input_path), schemas.UNLABELLED, {"is_fraud": "int"})
+
+
+def score_uploads(parsed: ParsedFiles, scorer: Scorer) -> DataFrame:
+    """Score the accepted lines, with card history from each line's own file."""
+    return scorer.score(parsed.accepted_lines().withColumn("row_seq", F.col("line_no")), by=["file_name"])
+
+
 def score_table(
     spark: SparkSession,
     transactions_path: str,
@@ -36,7 +45,7 @@ def score_table(
     model = StoredModel.load(spark, model_path, stats_path)
     scored = model.score(transactions.selectExpr("row_seq", "trans_num", *FEATURE_INPUTS))
     with publishing(spark, output_dir) as folder:
-        scores = scored.selectExpr("row_seq", "trans_num", "unix_time", "amt", "margin", *_verdict(threshold))
+        scores = scored.selectExpr("row_seq", "trans_num", "unix_time", "amt", "margin", *verdict_columns(threshold))
         return write_and_read(scores, f"{folder}/scores")
 
 
@@ -52,25 +61,24 @@ def score_files(
     """Validate uploaded CSV files, labelled or not, and score every accepted line; each file on its own.
 
     Without a stored model the amount-and-night rule scores, as ``scorer`` records. Publishes ``scores``, the same as
-    CSV in ``export``, a ``summary`` of what each file had flagged, ``refused_files`` and ``rejected_lines``.
+    CSV with every named input column in ``export``, a ``summary`` of what each file had flagged, ``refused_files``
+    and ``rejected_lines``.
     """
     parsed, scorer = concurrently(
         spark,
-        lambda: ParsedFiles.parse(read_csv_lines(spark, input_path), schemas.UNLABELLED, {"is_fraud": "int"}),
+        lambda: parse_uploads(spark, input_path),
         lambda: load_scorer(spark, model_path, stats_path, HEURISTIC_RULE),
     )
-    lines = parsed.accepted_lines()
-    scored = scorer.score(lines.withColumn("row_seq", F.col("line_no")), by=["file_name"])
-    verdicts = scored.selectExpr(*lines.columns, *_verdict(threshold)).withColumn("scorer", F.lit(scorer.name))
+    lines, scored = parsed.accepted_lines(), score_uploads(parsed, scorer)
+    verdicts = scored.selectExpr(*lines.columns, *verdict_columns(threshold)).withColumn("scorer", F.lit(scorer.name))
     with publishing(spark, output_dir) as folder:
         scores = write_and_read(verdicts, f"{folder}/scores")
         summary = alert_summary(scores.withColumnRenamed("fraud_probability", "score"), [threshold], ["file_name"])
         concurrently(
             spark,
-            lambda: write_csv(scores.withColumn("other_columns", F.to_json("other_columns")), f"{folder}/export"),
+            lambda: write_csv(parsed.with_other_columns(scores), f"{folder}/export"),
             lambda: summary.write.parquet(f"{folder}/summary"),
-            lambda: parsed.refused_files().write.parquet(f"{folder}/refused_files"),
-            lambda: parsed.rejected_lines().write.parquet(f"{folder}/rejected_lines"),
+            lambda: parsed.write_faults(folder),
         )
         write_report(spark, folder, {"scorer": scorer.name, "threshold": threshold})
     return scores

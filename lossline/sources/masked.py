@@ -4,12 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lossline.runtime import files
 from lossline.sources import schemas
 from lossline.sources.headed_csv import ParsedFiles
-from lossline.sources.outputs import resolve
 from lossline.sources.tables import read_table
-from lossline.sources.text_files import read_csv_lines
+from lossline.sources.text_files import holds_uploads, read_csv_lines
 
 # The header of each column in a CSV file.
 CSV_HEADERS = {
@@ -40,6 +38,6 @@ def read_masked_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def read_masked(spark: SparkSession, path: str) -> DataFrame:
     """Anonymised transactions from CSV files or a Parquet table, checked for all 31 columns."""
-    if files.holds_files(spark, resolve(spark, path), ".csv"):
+    if holds_uploads(spark, path):
         return read_masked_csv(spark, path)
     return read_table(spark, path, schemas.MASKED_TRANSACTIONS)

@@ -20,6 +20,8 @@ from lossline.runtime import files
 
 COMPLETE_MARK = "_COMPLETE"
 REPORT_FILE = "report.json"
+# The tables of a store. Each run adds a part to them, where any other table is replaced by the newest run's.
+ADDED_ROWS, ADDED_SCORES = "added", "added_scores"
 
 _VERSION_PATTERN = "v" + "[0-9]" * 6
 
@@ -71,6 +73,15 @@ def resolve(spark: SparkSession, path: str) -> str:
     return found
 
 
+def table_parts(spark: SparkSession, path: str) -> list[str]:
+    """The folders that make up a table: one, or for a store or one of its tables, the part of every complete run."""
+    store, _, name = path.rstrip("/").rpartition("/")
+    if name not in (ADDED_ROWS, ADDED_SCORES):
+        store, name = path.rstrip("/"), ADDED_ROWS
+    parts = (f"{run}/{name}" for run in complete_runs(spark, store or "."))
+    return [part for part in parts if files.exists(spark, part)] or [resolve(spark, path)]
+
+
 def _plain(value: Any) -> Any:
     """``value`` in the types that strict JSON has."""
     if isinstance(value, Mapping):

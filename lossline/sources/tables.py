@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from lossline.sources import schemas
-from lossline.sources.outputs import resolve
+from lossline.sources.outputs import table_parts
 
 STANDARD_TABLES = {
     "card_transactions": schemas.TRANSACTIONS,
@@ -26,8 +26,9 @@ STANDARD_TABLES = {
 
 
 def read_table(spark: SparkSession, path: str, required: Iterable[str] = ()) -> DataFrame:
-    """A Parquet table, or a table of a job's newest run, checked for the ``required`` columns."""
-    return schemas.require_columns(spark.read.parquet(resolve(spark, path)), required, path)
+    """A Parquet table, a table of a job's newest run or a whole store, checked for the ``required`` columns."""
+    parts = table_parts(spark, path)
+    return schemas.require_columns(spark.read.parquet(*parts, mergeSchema=len(parts) > 1), required, path)
 
 
 def table_path(data_dir: str, name: str) -> str:

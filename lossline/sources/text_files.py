@@ -5,47 +5,72 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lossline.operators.joins import lookup_join
 from lossline.operators.ordering import running_totals
 from lossline.runtime import files
-from lossline.runtime.bounded import broadcast_if_small
+from lossline.runtime.bounded import broadcast_if_small, from_records
 from lossline.runtime.scratch import stage
 from lossline.sources import schemas
-from lossline.sources.outputs import resolve
+from lossline.sources.outputs import resolve, table_parts
 from lossline.sources.tables import read_table
 
+CSV_ENDING = ".[cC][sS][vV]*"
 
-def _file_name() -> Column:
-    """The name of the file being read. Spark reports it as part of a URI, in which '+' stands for itself."""
-    return F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name")
 
+def _decoded(uri_part: str) -> Column:
+    """Spark reports file names as parts of a URI, in which '+' stands for itself."""
+    return F.expr(f"url_decode(replace({uri_part}, '+', '%2B')) AS file_name")
 
-def number_lines(spark: SparkSession, path: str, pattern: str) -> DataFrame:
-    """The lines of the matching files as (``file_name``, ``line_no`` from 0, ``line``).
+
+def _name_below(uri: str, depth: int) -> Column:
+    return _decoded(f"regexp_replace({uri}, '^[^/]*(//[^/]*)?(/[^/]*){{{depth}}}/', '')")
+
+
+def number_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a file, or of all files below a folder, as (``file_name``, ``line_no`` from 0, ``line``).
+
+    Names are relative to the folder, and compressed files are unpacked. A file that yields no line, because it is
+    empty or its name hides it from Spark, gets one empty line, so that it is refused rather than overlooked.
 
     A large file is read in blocks by many tasks. Each numbers its own lines, and the lines of the file's earlier
     blocks are added afterwards, so nothing is sorted.
     """
-    block = ["file_name", "block_start"]
+    block, depth = ["file_name", "block_start"], files.folder_depth(spark, path)
+    texts = spark.read.text(path, recursiveFileLookup=True)
     lines = stage(
-        spark.read.text(path, pathGlobFilter=pattern).select(
-            _file_name(),
+        texts.select(
+            _name_below("_metadata.file_path", depth),
             F.expr("_metadata.file_block_start AS block_start"),
             F.monotonically_increasing_id().alias("position"),
             F.expr("value AS line"),
         )
     )
     blocks = lines.groupBy(*block).agg(F.expr("count(*) AS n"), F.expr("min(position) AS first_position"))
-    offsets = running_totals(broadcast_if_small(blocks), ["file_name"], ["block_start"], ["n"])
-    return lines.join(broadcast_if_small(offsets), block).selectExpr(
+    offsets = broadcast_if_small(running_totals(broadcast_if_small(blocks), ["file_name"], ["block_start"], ["n"]))
+    numbered = lookup_join(lines, offsets, block).selectExpr(
         "file_name", "n_before + position - first_position AS line_no", "line"
     )
+    listed = from_records(spark, [{"uri": uri} for uri in texts.inputFiles()], "uri string")
+    hidden = [{"file_name": name} for name in files.children(spark, path, f"[._]*{CSV_ENDING}") if name[-4:] != ".crc"]
+    given = listed.select(_name_below("uri", depth)).union(from_records(spark, hidden, "file_name string"))
+    return numbered.union(given.join(offsets, "file_name", "left_anti").selectExpr("file_name", "0L", "''"))
+
+
+def _holds_text_files(spark: SparkSession, path: str) -> bool:
+    is_table = any(files.holds_files(spark, path, ending) for ending in (".parquet", "=*"))
+    return not is_table or files.holds_files(spark, path, CSV_ENDING)
+
+
+def holds_uploads(spark: SparkSession, path: str) -> bool:
+    """Whether :func:`read_csv_lines` is the way to read ``path``."""
+    return _holds_text_files(spark, table_parts(spark, path)[0]) or "line" in read_table(spark, path).columns
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Numbered lines from a ``.csv`` file, a folder of them, or a Parquet table that holds such lines."""
+    """Numbered lines from an uploaded file, a folder of them under any names, or a Parquet table of such lines."""
     found = resolve(spark, path)
-    if files.holds_files(spark, found, ".csv"):
-        return number_lines(spark, found, "*.csv")
+    if _holds_text_files(spark, found):
+        return number_lines(spark, found)
     return read_table(spark, found, schemas.UPLOAD_LINES)
 
 
@@ -54,5 +79,5 @@ def read_policy_documents(spark: SparkSession, path: str) -> DataFrame:
     found = resolve(spark, path)
     if files.holds_files(spark, found, ".md"):
         documents = spark.read.text(found, wholetext=True, pathGlobFilter="*.md")
-        return documents.select(_file_name(), F.expr("value AS body"))
+        return documents.select(_decoded("_metadata.file_name"), F.expr("value AS body"))
     return read_table(spark, found, schemas.POLICY_DOCUMENTS).where(F.col("file_name").endswith(".md"))

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import csv
+import gzip
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from lossline.jobs.ingest import ingest_files, merge_delivery
 from lossline.jobs.scoring import score_files
+from lossline.jobs.training import train_models
+from lossline.models.boosting import BoostingSettings
 from lossline.sources import schemas
 from lossline.sources.headed_csv import CSV_FORMAT
 from lossline.sources.masked import CSV_HEADERS, read_masked
@@ -61,7 +65,8 @@ def test_every_uploaded_line_is_accounted_for(spark, uploads, tmp_path):
     assert (first["file_name"], first["n_copies"], first["other_columns"]) == ("B+ e.csv", 2, [("note", "hi")])
     assert (second["trans_num"], second["line_no"], second["amt"], second["city_pop"]) == ("b", 2, None, 12)
     assert read_report(spark, output_dir)["lines"] == {"kept": 2, "repeated": 1, "rejected": 7, "refused": 2}
-    assert read_table(spark, f"{output_dir}/refused_files").collect() == [("c.csv", "amt,dob", 2)]
+    refused = sorted(read_table(spark, f"{output_dir}/refused_files").collect())
+    assert refused == [("c.csv", "amt,dob", 2), ("notes.txt", ",".join(HEADER), 0)]
     reasons = column(read_table(spark, f"{output_dir}/rejected_lines"), "reason", "line_no")
     assert reasons[:1] + reasons[2:] == [
         "expected 19 fields, found 1",
@@ -74,15 +79,43 @@ def test_every_uploaded_line_is_accounted_for(spark, uploads, tmp_path):
     assert as_dicts(ingest_files(spark, uploads, output_dir), "row_seq") == [first, second]
 
 
+def test_every_uploaded_file_is_read_or_refused_whatever_its_name(spark, tmp_path):
+    folder, output_dir = tmp_path / "up loads", str(tmp_path / "out")
+    (folder / "later").mkdir(parents=True)
+    for name in ("a.csv", "b.csv.gz", "C.CSV", "no-ending", "later/a.csv", "_hidden.csv"):
+        content = f"{','.join(HEADER)}\n{line(trans_num=name)}\n".encode()
+        (folder / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+    (folder / "empty one.csv").touch()
+    kept = ingest_files(spark, str(folder), output_dir).where("file_name = trans_num")
+    assert column(kept, "file_name", "row_seq") == ["C.CSV", "a.csv", "b.csv.gz", "later/a.csv", "no-ending"]
+    refused = read_table(spark, f"{output_dir}/refused_files")
+    assert column(refused, "file_name", "file_name") == ["_hidden.csv", "empty one.csv"]
+
+
+def test_two_ingests_merge_into_a_store_that_training_reads_whole(spark, tmp_path):
+    store, previous = str(tmp_path / "store"), None
+    for name, keys in (("first", range(30)), ("second", range(20, 50))):
+        lines = [line(trans_num=f"t{n}", unix_time=n, amt=n % 7, is_fraud=n % 7 // 6) for n in keys]
+        (tmp_path / f"{name}.csv").write_text("\n".join([",".join(HEADER), *lines]))
+        ingest_files(spark, f"{tmp_path}/{name}.csv", f"{tmp_path}/{name}", after=previous)
+        merge_delivery(spark, f"{tmp_path}/{name}/transactions", store)
+        previous = store
+    assert read_table(spark, f"{store}/added").count() == 50
+    train_models(spark, store, f"{tmp_path}/out", boosting=BoostingSettings(trees=2, max_depth=2))
+    features = read_table(spark, f"{tmp_path}/out/features")
+    assert column(features, "trans_num", "row_seq") == [f"t{n}" for n in range(50)]
+    assert len(set(column(features, "row_seq"))) == 50
+
+
 def test_files_are_scored_by_rule_without_a_model_and_exported_unchanged(spark, uploads, tmp_path):
     output_dir = str(tmp_path / "out")
     scores = score_files(spark, uploads, output_dir, model_path=str(tmp_path / "absent"), threshold=0.155)
     assert set(column(scores, "scorer")) == {read_report(spark, output_dir)["scorer"]} == {"heuristic"}
     assert column(scores, "trans_num", "file_name", "line_no") == ["a", "a", "b", None]
-    flat = scores.withColumn("other_columns", scores["scorer"])
-    exported = spark.read.schema(flat.schema).options(**CSV_FORMAT).csv(resolve(spark, f"{output_dir}/export"))
-    kept, read_back = (as_dicts(side.drop("other_columns"), "file_name", "line_no") for side in (scores, exported))
-    assert read_back == kept
+    flat = scores.withColumn("note", F.col("other_columns")["note"]).drop("other_columns")
+    reader = spark.read.schema(flat.schema).options(**CSV_FORMAT, enforceSchema=False)
+    read_back = as_dicts(reader.csv(resolve(spark, f"{output_dir}/export")), "file_name", "line_no")
+    assert read_back == as_dicts(flat, "file_name", "line_no") and read_back[0]["note"] == "hi"
     summary = read_table(spark, f"{output_dir}/summary").select("file_name", "n_rows", "n_flagged", "dollars_flagged")
     assert sorted(summary.collect()) == [("B+ e.csv", 1, 1, 20), ("a.csv", 3, 1, 20)]
 
