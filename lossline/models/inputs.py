@@ -1,23 +1,27 @@
-"""How feature columns reach a model: as one matrix of doubles per Arrow batch."""
+"""How feature columns reach a model: as sparse vectors for MLlib, or as one matrix of doubles per Arrow batch."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossline.functions.numeric import finite_or_null
-from lossline.functions.text import text_array
 from lossline.operators.encoding import Scale, level_counts
-from lossline.operators.ordering import first_few
 from lossline.runtime.bounded import records
+from lossline.runtime.scratch import stage
 from lossline.settings import NUMERIC_FEATURES, TEXT_FEATURES
 
-MAX_LEVELS = 256
+# A solver runs hundreds of jobs over the same rows, so a task with fewer than this costs more than it saves.
+MIN_TASK_ROWS, MAX_TASK_ROWS = 20_000, 1_000_000
+MAX_MODEL_TERMS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -29,32 +33,35 @@ class Inputs:
 
     @classmethod
     def fit(
-        cls,
-        rows: DataFrame,
-        numeric: Sequence[str] = NUMERIC_FEATURES,
-        text: Sequence[str] = TEXT_FEATURES,
-        max_levels: int = MAX_LEVELS,
+        cls, rows: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES, text: Sequence[str] = TEXT_FEATURES
     ) -> Inputs:
-        """Learn the levels of the text columns. Beyond the ``max_levels`` commonest, a level counts as unseen."""
+        """Learn every level of the text columns, however rare. More than a model can hold is an error."""
         if not text:
             return cls(numeric, {})
-        commonest = first_few(level_counts(rows, text), ["block"], [F.desc("n_rows"), F.asc("level")], max_levels)
-        known = sorted(records(commonest), key=lambda level: level["place"])
-        return cls(numeric, {name: [k["level"] for k in known if k["block"] == i] for i, name in enumerate(text)})
+        known = sorted((k["block"], k["level"]) for k in records(level_counts(rows, text), MAX_MODEL_TERMS))
+        return cls(numeric, {name: [level for block, level in known if block == i] for i, name in enumerate(text)})
 
     @property
     def names(self) -> list[str]:
         return [*self.numeric, *self.levels]
 
+    @property
+    def slots(self) -> list[tuple[str, str | None]]:
+        """What each place of a training vector holds: a number, or the indicator of one level."""
+        indicators = [(name, level) for name, levels in self.levels.items() for level in levels]
+        return [*((name, None) for name in self.numeric), *indicators]
+
     def columns(self) -> list[Column]:
-        """The inputs as double columns. An unseen level is -1; a missing or infinite value is null."""
-        codes = [F.array_position(text_array(levels), F.col(name)) - 1.0 for name, levels in self.levels.items()]
-        return [column.alias(name) for name, column in zip(self.names, [*map(finite_or_null, self.numeric), *codes])]
+        """The inputs as :meth:`matrix` reads them. A missing or infinite number is null."""
+        numbers = [finite_or_null(name).alias(name) for name in self.numeric]
+        return [*numbers, *(F.col(name).cast("string").alias(name) for name in self.levels)]
 
     def matrix(self, batch: pa.RecordBatch | pa.Table) -> np.ndarray:
-        """A batch of :meth:`columns` with one row per input and one column per record. Nulls become NaN."""
-        values = [batch[name].to_numpy(zero_copy_only=False) for name in self.names]
-        return np.array(values, np.float64).reshape(len(values), batch.num_rows)
+        """One row per input and one column per record. A null number is NaN, and a null or unseen level -1."""
+        values = [batch[name] for name in self.numeric]
+        values += [pc.index_in(batch[n], pa.array(levels, pa.string())).fill_null(-1) for n, levels in self.levels.items()]
+        matrix = np.array([value.to_numpy(zero_copy_only=False) for value in values], np.float64)
+        return matrix.reshape(len(values), batch.num_rows)
 
     def standardised(self, matrix: np.ndarray, scales: Mapping[str, Scale]) -> np.ndarray:
         """``matrix`` with the numbers scaled. A missing number becomes 0, which is its mean."""
@@ -62,12 +69,6 @@ class Inputs:
         numbers, codes = np.split(matrix, [len(self.numeric)])
         return np.vstack([np.nan_to_num((numbers - mean) / deviation), codes])
 
-    def one_hot(self, matrix: np.ndarray) -> np.ndarray:
-        """``matrix`` with each text input widened to one indicator per level."""
-        codes = matrix[len(self.numeric) :]
-        indicators = [np.arange(len(levels))[:, None] == code for levels, code in zip(self.levels.values(), codes)]
-        return np.vstack([matrix[: len(self.numeric)], *indicators])
-
     def apply(self, model: Callable[[np.ndarray], np.ndarray], result_type: str = "double") -> Column:
         """A column of what ``model`` makes of each batch's :meth:`matrix`: a value, or a column of them, per record."""
 
@@ -80,3 +81,22 @@ class Inputs:
         # Marked non-deterministic only so that a later filter does not make Spark evaluate the model twice.
         function = F.arrow_udf(evaluate, result_type).asNondeterministic()
         return function(F.struct(*self.columns() or [F.lit(0.0)]))
+
+
+def training_set(rows: DataFrame, inputs: Inputs, numbers: Sequence[Column], weight: Column) -> DataFrame:
+    """``features``, ``label`` and ``weight`` for MLlib, in an order that only ``row_seq`` and the size decide.
+
+    ``numbers`` are the numeric inputs without nulls. Indicators are sparse, so a row does not grow with the levels.
+    """
+    present = F.array_compact(F.array(*[F.concat(F.lit(f"{name}="), name) for name in inputs.levels]))
+    columns = [number.alias(name) for name, number in zip(inputs.numeric, numbers)]
+    facts = ["row_seq", F.col("is_fraud").alias("label"), weight.alias("weight")]
+    table = stage(rows.select(*facts, *columns, present.cast("array<string>").alias("_levels")))
+    n_rows, cores = table.count(), rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = math.ceil(max(n_rows, 1) / min(max(n_rows / cores, MIN_TASK_ROWS), MAX_TASK_ROWS))
+    table, parts = table.repartition(n_tasks, "row_seq").sortWithinPartitions("row_seq"), list(inputs.numeric)
+    if indicators := [f"{name}={level}" for name, level in inputs.slots[len(inputs.numeric) :]]:
+        table = CountVectorizerModel.from_vocabulary(indicators, "_levels", "_indicators").transform(table)
+        parts.append("_indicators")
+    assembled = VectorAssembler(inputCols=parts, outputCol="features").transform(table)
+    return assembled.select("row_seq", "features", "label", "weight")

@@ -7,7 +7,7 @@ nodes hold a ``leaf``. ``cover`` counts the training rows that reached a node.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Any, NamedTuple
@@ -120,7 +120,12 @@ class TreeEnsemble:
     def from_table(cls, table: DataFrame) -> TreeEnsemble:
         """Collect a stored model, which may have up to ``MAX_NODES`` nodes."""
         listed = table.selectExpr("tree_id", "posexplode(nodes)").selectExpr("tree_id", "pos", "col.*")
-        nodes = sorted(records(listed, MAX_NODES), key=lambda node: (node["tree_id"], node["pos"]))
+        return cls.from_nodes(records(listed, MAX_NODES))
+
+    @classmethod
+    def from_nodes(cls, listed: Iterable[Node]) -> TreeEnsemble:
+        """A model from the nodes of all its trees, each with its ``tree_id`` and its ``pos`` in that tree."""
+        nodes = sorted(listed, key=lambda node: (node["tree_id"], node["pos"]))
         by_tree: dict[int, list[Node]] = {}
         for node in nodes:
             by_tree.setdefault(node["tree_id"], []).append(node)

@@ -70,20 +70,13 @@ def with_slots(rows: DataFrame, slots: DataFrame, columns: Sequence[str]) -> Dat
     return rows.withColumn("n_slots", F.lit(known.count()))
 
 
-def with_unit_range(
-    rows: DataFrame, column: str, name: str, by: Sequence[str] = (), fit_on: DataFrame | None = None
-) -> DataFrame:
-    """Add ``column`` rescaled so that each group spans 0 to 1. A constant group becomes 0.
-
-    With ``fit_on`` the extremes come from that table, and values beyond them are clipped.
-    """
-    measured = rows if fit_on is None else fit_on
-    extremes = measured.groupBy(*by).agg(F.min(column).alias("_low"), F.max(column).alias("_high"))
+def with_unit_range(rows: DataFrame, column: str, name: str, by: Sequence[str] = ()) -> DataFrame:
+    """Add ``column`` rescaled so that each group spans 0 to 1. A constant group becomes 0."""
+    extremes = rows.groupBy(*by).agg(F.min(column).alias("_low"), F.max(column).alias("_high"))
     if by:
         bounded = join_groups(rows, broadcast_if_small(extremes), by)
     else:
         low, high = extremes.first()
         bounded = rows.withColumns({"_low": F.lit(low).cast("double"), "_high": F.lit(high).cast("double")})
-    clipped = f"CASE WHEN {column} < _low THEN _low WHEN {column} > _high THEN _high ELSE {column} END"
-    rescaled = F.expr(f"({clipped} - _low) / IF(_high = _low, 1D, _high - _low)")
+    rescaled = F.expr(f"({column} - _low) / IF(_high = _low, 1D, _high - _low)")
     return bounded.withColumn(name, rescaled).drop("_low", "_high")

@@ -9,10 +9,11 @@ import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from lossline.models import shapley
-from lossline.models.boosting import BoostingSettings, fit_boosted_trees, fit_boosters
+from lossline.models.boosting import BoostingSettings, as_ensemble, boosting_set, fit_boosted_trees
 from lossline.models.inputs import Inputs
 from lossline.models.isolation import IsolationForest
 from lossline.models.logistic import CalibratedLogistic, balanced_coefficients
@@ -21,6 +22,7 @@ from lossline.models.search import SearchSpace, cross_validate
 from lossline.models.sigmoid import fit_sigmoids
 from lossline.models.trees import TreeEnsemble
 from lossline.operators.features import AmountStats, with_features
+from lossline.operators.folds import ClassCounts, labelled
 from lossline.plans import models as model_plans
 from lossline.runtime.bounded import from_records
 from lossline.sources import schemas
@@ -76,7 +78,7 @@ def assert_survives_storage(spark, model, rows, path):
 
 def test_boosted_trees_rank_held_out_frauds(spark, boosted, later, tmp_path):
     assert len(boosted.trees) == QUICK.trees and max(tree.depth for tree in boosted.trees) == QUICK.max_depth
-    assert {tree.cover[0] for tree in boosted.trees} == {4000}
+    assert all(tree.cover[0] == pytest.approx(QUICK.row_share * 4000, rel=0.03) for tree in boosted.trees)
     assert roc_area(column(later, "is_fraud", "row_seq"), scores_of(boosted, later)) > 0.92
     assert_survives_storage(spark, boosted, later, tmp_path / "boosted")
 
@@ -86,18 +88,24 @@ def test_boosting_does_not_depend_on_partitioning(training, inputs, boosted, lat
     assert list(scores_of(again, later)) == list(scores_of(boosted, later))
 
 
-def test_one_stump_takes_the_best_split_and_a_newton_step(spark):
-    stepped = [{"row_seq": n, "x": n % 10, "y": n % 3, "is_fraud": int(n % 10 > 7)} for n in range(100)]
-    rows = from_records(spark, stepped, SCHEMA)
-    settings = BoostingSettings(trees=1, max_depth=1, learning_rate=0.05, row_share=1.0, column_share=1.0)
-    model = fit_boosted_trees(rows, Inputs(["x", "y"], {}), settings)
-    root, *leaves = model.trees[0].to_nodes(model.inputs)
-    assert (root["feature"], root["split_at"]) == ("x", 8.0)
-    step = 0.05 * (80 * 0.5) / (80 * 0.25 + 1)
-    assert [(leaf["leaf"], leaf["cover"]) for leaf in leaves] == [(pytest.approx(step), 20), (pytest.approx(-step), 80)]
+def test_converted_trees_score_as_mllib_does_with_nulls_and_levels(spark, training, inputs):
+    rows = labelled(training).withColumn("y", F.expr("IF(is_fraud = 1 AND row_seq % 3 = 0, NULL, rint(y))"))
+    vectors = boosting_set(rows, inputs, ClassCounts.of(rows))
+    fitted = BoostingSettings(trees=6, max_depth=5).classifier().fit(vectors)
+    expected = column(fitted.transform(vectors).select("row_seq", vector_to_array("probability")[1].alias("p")), "p", "row_seq")
+    converted = as_ensemble(spark, fitted, inputs)
+    assert converted.inputs.levels and scores_of(converted, rows) == pytest.approx(expected, abs=1e-12)
 
 
-def test_boosting_learns_an_interaction_across_margin_refreshes(spark):
+def test_a_signal_in_the_rarest_of_a_thousand_levels_is_learnt(spark):
+    kinds = [f"common{n % 999}" for n in range(999 * 12)] + ["zz rare"] * 9
+    rows = from_records(spark, [{"row_seq": n, "kind": k, "is_fraud": int(k == "zz rare")} for n, k in enumerate(kinds)], SCHEMA)
+    inputs = Inputs.fit(rows, ["x"], ["kind"])
+    for model in (fit_boosted_trees(rows, inputs, BoostingSettings(trees=4)), CalibratedLogistic.fit(rows, inputs)):
+        assert roc_area([kind == "zz rare" for kind in kinds], scores_of(model, rows)) == 1
+
+
+def test_boosting_learns_an_interaction_across_checkpoints(spark):
     points = np.random.default_rng(3).integers(-6, 7, (1500, 2)).astype(float)
     labels = (np.hypot(*points.T) < 3.3).astype(int)
     disc = [{"row_seq": n, "x": x, "y": y, "is_fraud": labels[n]} for n, (x, y) in enumerate(points)]
@@ -107,11 +115,11 @@ def test_boosting_learns_an_interaction_across_margin_refreshes(spark):
 
 
 def test_a_held_out_fold_is_not_learnt_from(spark):
-    rows = [{"row_seq": n, "x": n % 2, "fold": n // 2 % 2, "is_fraud": (n + n // 2) % 2} for n in range(200)]
-    folded = from_records(spark, rows, f"{SCHEMA}, fold int")
-    settings = BoostingSettings(trees=5, max_depth=1)
-    without_first, without_second = fit_boosters(folded, Inputs(["x"], {}), [(settings, 0), (settings, 1)])
-    assert scores_of(without_first, folded)[1] < 0.4 < 0.6 < scores_of(without_second, folded)[1]
+    draw = np.random.default_rng(6)
+    noise = [{"row_seq": n, "x": draw.random(), "y": draw.random(), "is_fraud": int(n % 5 == 0)} for n in range(400)]
+    memoriser = BoostingSettings(trees=3, max_depth=14, row_share=1.0)
+    (entry,) = cross_validate(from_records(spark, noise, SCHEMA), Inputs(["x", "y"], {}), [memoriser], 2)
+    assert entry["mean_pr_auc"] < 0.3
 
 
 def test_the_search_draws_within_its_ranges_and_prefers_the_better_setting(training, inputs):
@@ -129,6 +137,7 @@ def test_calibrated_logistic_ranks_and_predicts_the_fraud_rate(spark, training,
     model = CalibratedLogistic.fit(training, inputs)
     labels, scores = column(later, "is_fraud", "row_seq"), scores_of(model, later)
     assert roc_area(labels, scores) > 0.93 and scores.mean() == pytest.approx(np.mean(labels), rel=0.15)
+    assert len({fold.scales["x"] for fold in model.folds}) == 3
     assert_survives_storage(spark, model, later, tmp_path / "logistic")
 
 
@@ -189,6 +198,14 @@ def test_sigmoids_are_the_exact_minimum_for_each_group_that_has_one(spark):
         assert [errors.sum(), errors @ scores] == pytest.approx([0, 0], abs=1e-7)
 
 
+def test_a_thousand_and_one_models_are_calibrated(spark):
+    log = spark.range(4004).selectExpr("string(id div 4) AS model", "id % 2 * (id div 4 + 1) / 2000 AS score", "id % 2 AS is_fraud")
+    fitted = as_dicts(fit_sigmoids(log))
+    assert len(fitted) == 1001
+    for fit in fitted:
+        assert (fit["slope"] * (int(fit["model"]) + 1) / 4000, -fit["intercept"]) == pytest.approx([math.log(3)] * 2)
+
+
 def test_a_spark_ml_pipeline_can_serve_as_a_scorer(spark):
     rows = transactions(spark, [{"amt": 900.0, "is_fraud": 1}] * 3 + [{"amt": 9.0}] * 7)
     stats = AmountStats.fit(rows)
