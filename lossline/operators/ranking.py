@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from lossline.functions.numeric import whole_cents
 from lossline.operators.joins import join_groups
-from lossline.operators.ordering import top_rows
+from lossline.operators.ordering import top_rows, with_rank
 from lossline.operators.scores import score_sweep
 from lossline.operators.thresholds import cheapest_of_sweep
 from lossline.runtime.bounded import broadcast_if_small
-from lossline.runtime.parallel import concurrently
+from lossline.runtime.scratch import stage
 from lossline.settings import ALERT_BUDGET, BY_MODEL, REVIEW_COST
 
 ESTIMATE_BINS = 4096
@@ -127,15 +127,42 @@ def budget_metrics(scored: DataFrame, budgets: Sequence[float], by: Sequence[str
     return _with_recall(join_groups(_budget_yield(scored, budgets, by), frauds, by)).drop("n_frauds")
 
 
+def _budget_edge(budget: float) -> Column:
+    """Aggregate of a sweep: the score at which the review queue ends, and how many of that score's rows it takes."""
+    k, above = _review_capacity("n_total", budget), "(n_total - n_before - n)"
+    edge = f"""struct(score, {k} AS k, {k} - {above} AS taken, frauds_total - frauds_before - frauds AS frauds_above,
+                      n, frauds)"""
+    return F.expr(f"max(IF({above} < {k} AND {k} <= {above} + n, {edge}, NULL)) AS edge")
+
+
+def _with_frauds_found(optima: DataFrame, scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The rows themselves are read only for a group whose queue ends inside a tie of frauds and other rows."""
+    torn = optima.where("edge.taken < edge.n AND edge.frauds BETWEEN 1 AND edge.n - 1")
+    at_edge = "least(edge.frauds, edge.taken)"
+    if not torn.isEmpty():
+        edges = torn.select(*by, "edge.score", "edge.taken")
+        tied = stage(join_groups(scored.select(*by, "score", "score_id", "is_fraud"), edges, [*by, "score"]))
+        queued = with_rank(tied, by, ["score_id"]).where("rank >= group_size - taken")
+        optima = join_groups(optima, queued.groupBy(*by).agg(F.expr("sum(is_fraud) AS tied_frauds")), by, "left")
+        at_edge = f"coalesce(tied_frauds, {at_edge})"
+    return optima.selectExpr("*", f"edge.frauds_above + {at_edge} AS frauds_found")
+
+
 def metric_bundle(
-    scored: DataFrame, by: Sequence[str] = BY_MODEL, review_cost: float = REVIEW_COST, budget: float = ALERT_BUDGET
+    scored: DataFrame,
+    by: Sequence[str] = BY_MODEL,
+    review_cost: float = REVIEW_COST,
+    budget: float = ALERT_BUDGET,
+    sweep: DataFrame | None = None,
 ) -> DataFrame:
-    """Everything the reports say about a group: ranking quality, yield at the budget and the dollar optimum."""
-    sweep, yields = concurrently(
-        scored.sparkSession, lambda: score_sweep(scored, by), lambda: _budget_yield(scored, [budget], by)
-    )
-    optimum = cheapest_of_sweep(sweep, by, whole_cents(review_cost), *_ranking_aggregates(), _brier_aggregate())
-    return _with_recall(join_groups(optimum, yields, by)).selectExpr(
+    """Everything the reports say about a group: ranking quality, yield at the budget and the dollar optimum.
+
+    All of it comes from one sort of the distinct scores. Pass their ``sweep`` if that is already at hand.
+    """
+    sweep = score_sweep(scored, by) if sweep is None else sweep.where("n > 0")
+    extras = [*_ranking_aggregates(), _brier_aggregate(), _budget_edge(budget)]
+    optima = broadcast_if_small(cheapest_of_sweep(sweep, by, whole_cents(review_cost), *extras))
+    return _with_recall(_with_frauds_found(optima, scored, by)).selectExpr(
         *by,
         "n_rows",
         "n_frauds",
@@ -143,7 +170,7 @@ def metric_bundle(
         "roc_auc",
         "ks",
         "brier",
-        "precision_at_k",
+        "frauds_found / edge.k AS precision_at_k",
         "recall_at_budget",
         "threshold AS optimal_threshold",
         "expected_loss",

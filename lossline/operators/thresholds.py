@@ -27,19 +27,24 @@ def loss_at(threshold: str | float, review_cost: float = REVIEW_COST, rows: str
     return dollars(f"sum(IF(score >= double({threshold}), {rows} * {whole_cents(review_cost)}, fraud_cents))")
 
 
-def cost_curve(scored: DataFrame, by: Sequence[str] = BY_MODEL, review_cost: float = REVIEW_COST) -> DataFrame:
-    """The loss at every distinct score and grid point, numbered by ``point``, of which a group has ``n_points``."""
-    observed = scored.selectExpr(*by, "score AS threshold", "1 AS n", "fraud_cents")
-    grid = scored.select(*by).distinct().withColumn("threshold", F.explode(grid_points(SWEEP_GRID)))
+def candidate_sweep(scored: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
+    """A score sweep that also has a row, with ``n`` 0, for each grid point that is no score, and counts ``points``."""
+    sums = ["n", "frauds", "fraud_cents"]
+    observed = scored.selectExpr(*by, "score", "1 AS n", "is_fraud AS frauds", "fraud_cents")
+    grid = scored.select(*by).distinct().withColumn("score", F.explode(grid_points(SWEEP_GRID)))
     candidates = (
-        observed.unionByName(grid.selectExpr("*", "0 AS n", "0L AS fraud_cents"))
-        .groupBy(*by, "threshold")
-        .agg(F.expr("sum(n) AS n"), F.expr("sum(fraud_cents) AS fraud_cents"), F.expr("1 AS points"))
+        observed.union(grid.selectExpr("*", "0", "0", "0L"))
+        .groupBy(*by, "score")
+        .agg(*[F.expr(f"sum({name}) AS {name}") for name in sums], F.expr("1 AS points"))
     )
-    return running_totals(stage(candidates), by, ["threshold"], ["n", "fraud_cents", "points"]).select(
+    return running_totals(stage(candidates), by, ["score"], [*sums, "points"])
+
+
+def curve_of_sweep(sweep: DataFrame, by: Sequence[str], review_cost: float) -> DataFrame:
+    return sweep.select(
         *by,
         F.expr("points_before AS point"),
-        "threshold",
+        F.expr("score AS threshold"),
         F.expr("n_total - n_before AS n_alerts"),
         dollars("fraud_cents_before").alias("missed_amt"),
         dollars(f"(n_total - n_before) * {whole_cents(review_cost)} + fraud_cents_before").alias("loss"),
@@ -47,6 +52,11 @@ def cost_curve(scored: DataFrame, by: Sequence[str] = BY_MODEL, review_cost: flo
     )
 
 
+def cost_curve(scored: DataFrame, by: Sequence[str] = BY_MODEL, review_cost: float = REVIEW_COST) -> DataFrame:
+    """The loss at every distinct score and grid point, numbered by ``point``, of which a group has ``n_points``."""
+    return curve_of_sweep(candidate_sweep(scored, by), by, review_cost)
+
+
 def thin_curve(curve: DataFrame, points: int = CHART_POINTS) -> DataFrame:
     """Keep evenly spaced points of each cost curve, starting with the first; fewer than twice ``points`` remain."""
     return curve.where(f"point % greatest(1, n_points div {points}) = 0")
