@@ -1,4 +1,7 @@
-"""Jobs that prepare policies and guidance for search."""
+"""Jobs that index policies and guidance once, and the job that answers questions from a stored index alone.
+
+An index is a run with the table ``entries`` (what a hit shows), and a term index, the table ``vectors``, or both.
+"""
 
 from __future__ import annotations
 
@@ -7,27 +10,73 @@ from pyspark.sql import functions as F
 
 from lossline.functions.text import headed_text
 from lossline.operators.chunking import chunk_documents
-from lossline.operators.embedding import EmbeddingLoader, hashed_words, with_embeddings
-from lossline.operators.policies import PolicyLibrary, searchable
+from lossline.operators.embedding import Embedder, EmbeddingRetriever, hashed_words, with_embeddings
+from lossline.operators.joins import salted_join
+from lossline.operators.policies import PolicyLibrary
 from lossline.operators.term_search import TermIndex
-from lossline.runtime.scratch import write_and_read
+from lossline.operators.vector_search import exact_search
+from lossline.runtime.scratch import stage, write_and_read
+from lossline.settings import HITS
 from lossline.sources import schemas
-from lossline.sources.outputs import publishing, write_report
+from lossline.sources.outputs import find, latest, publishing, require_inputs, write_report
 from lossline.sources.tables import read_table
 from lossline.sources.text_files import read_policy_documents
 
+METHODS = ("terms", "vectors")
 
-def open_policy_library(
-    spark: SparkSession, policies_path: str, stop_words_path: str, embedder: EmbeddingLoader | None = None
-) -> PolicyLibrary:
-    stop_words = read_table(spark, stop_words_path, schemas.STOP_WORDS)
-    return PolicyLibrary.build(read_policy_documents(spark, policies_path), stop_words, embedder)
+
+def _searched(entries: DataFrame) -> DataFrame:
+    return entries.select("doc_id", headed_text().alias("text"))
 
 
 def searchable_passages(passages: DataFrame) -> DataFrame:
     return passages.withColumn("text", headed_text()).withColumnRenamed("passage_id", "doc_id")
 
 
+def _write_policy_entries(spark: SparkSession, policies_path: str, folder: str) -> DataFrame:
+    chunks = chunk_documents(read_policy_documents(spark, policies_path))
+    return write_and_read(chunks.withColumnsRenamed({"chunk_no": "doc_id", "chunk_id": "hit_id"}), f"{folder}/entries")
+
+
+def _write_guidance_entries(passages: DataFrame, folder: str) -> DataFrame:
+    source = "source" if "source" in passages.columns else "string(NULL) AS source"
+    entries = passages.selectExpr("string(passage_id) AS hit_id", "passage_id AS doc_id", source, "heading", "text")
+    return write_and_read(entries, f"{folder}/entries")
+
+
+def _write_vectors(entries: DataFrame, embedder: Embedder, folder: str) -> DataFrame:
+    vectors = write_and_read(with_embeddings(_searched(entries), embedder).drop("text"), f"{folder}/vectors")
+    name, n_missing = getattr(embedder, "__name__", repr(embedder)), vectors.where("embedding IS NULL").count()
+    write_report(entries.sparkSession, folder, {"embedder": name, "entries_without_vector": n_missing})
+    return vectors
+
+
+def _newest_index(spark: SparkSession, index_dir: str, *tables: str) -> str:
+    """The folder of the newest complete index, so that a rebuild in the meantime cannot mix two of them."""
+    require_inputs(spark, **{f"index_{name}": f"{index_dir}/{name}" for name in ("entries", *tables)})
+    return latest(spark, index_dir) or index_dir
+
+
+def load_policy_library(spark: SparkSession, index_dir: str, embedder: Embedder | None = None) -> PolicyLibrary:
+    """A stored policy index. It searches by vectors if given the ``embedder`` that it was built with, else by terms."""
+    folder = _newest_index(spark, index_dir, "vectors" if embedder else "postings")
+    chunks = read_table(spark, f"{folder}/entries").withColumnsRenamed({"doc_id": "chunk_no", "hit_id": "chunk_id"})
+    by_terms = TermIndex.load(spark, folder)
+    if embedder is None:
+        return PolicyLibrary(chunks, by_terms)
+    return PolicyLibrary(chunks, EmbeddingRetriever(read_table(spark, f"{folder}/vectors"), by_terms, embedder))
+
+
+def open_policy_library(
+    spark: SparkSession, policies_path: str, stop_words_path: str, embedder: Embedder | None = None
+) -> PolicyLibrary:
+    """The stored index at ``policies_path``, which has its own stop words, or one built now from the policies there."""
+    if find(spark, f"{policies_path}/entries"):
+        return load_policy_library(spark, policies_path, embedder)
+    stop_words = read_table(spark, stop_words_path, schemas.STOP_WORDS)
+    return PolicyLibrary.build(read_policy_documents(spark, policies_path), stop_words, embedder)
+
+
 def chunk_policies(spark: SparkSession, policies_path: str, output_dir: str) -> DataFrame:
     """Cut a folder of Markdown policies into citable sections, and publish them as the table ``chunks``."""
     chunks = chunk_documents(read_policy_documents(spark, policies_path))
@@ -35,31 +84,82 @@ def chunk_policies(spark: SparkSession, policies_path: str, output_dir: str) ->
         return write_and_read(chunks, f"{folder}/chunks")
 
 
+def index_policies(
+    spark: SparkSession, policies_path: str, stop_words_path: str, output_dir: str, *, embedder: Embedder | None = None
+) -> DataFrame:
+    """Publish an index of policy chunks by terms, and also by vectors if an ``embedder`` is given.
+
+    Searches take ``output_dir``, and so does every job that takes a path of policies.
+    """
+    stop_words = read_table(spark, stop_words_path, schemas.STOP_WORDS)
+    with publishing(spark, output_dir) as folder:
+        entries = _write_policy_entries(spark, policies_path, folder)
+        TermIndex.build(_searched(entries), stop_words).save(folder)
+        if embedder is not None:
+            _write_vectors(entries, embedder, folder)
+    return entries
+
+
 def index_guidance(spark: SparkSession, passages_path: str, stop_words_path: str, output_dir: str) -> DataFrame:
-    """Publish a TF-IDF index of guidance passages, which ``TermIndex.load(spark, output_dir)`` opens for search."""
-    passages = searchable_passages(read_table(spark, passages_path, ["passage_id", "heading", "text"]))
-    index = TermIndex.build(passages, read_table(spark, stop_words_path, schemas.STOP_WORDS))
+    """Publish an index of guidance passages by terms, and return its postings."""
+    passages = read_table(spark, passages_path, ["passage_id", "heading", "text"])
+    stop_words = read_table(spark, stop_words_path, schemas.STOP_WORDS)
     with publishing(spark, output_dir) as folder:
-        index.save(folder)
+        TermIndex.build(_searched(_write_guidance_entries(passages, folder)), stop_words).save(folder)
     return read_table(spark, f"{folder}/postings")
 
 
+def index_guidance_vectors(spark: SparkSession, passages_path: str, output_dir: str) -> DataFrame:
+    """Publish an index of guidance passages by the vectors that they came with."""
+    passages = read_table(spark, passages_path, schemas.GUIDANCE_PASSAGES)
+    with publishing(spark, output_dir) as folder:
+        passages.selectExpr("passage_id AS doc_id", "embedding").write.parquet(f"{folder}/vectors")
+        return _write_guidance_entries(passages, folder)
+
+
 def embed_policies(
+    spark: SparkSession, policies_path: str, questions_path: str, output_dir: str, *, embedder: Embedder = hashed_words
+) -> DataFrame:
+    """Publish an index of policy chunks by vectors, and beside it the embedded ``questions``, ready to search it.
+
+    Returns all vectors. A vector's ``kind`` is 'chunk' or 'question', and its ``item_id`` the chunk's number or the
+    question's id.
+    """
+    questions = read_table(spark, questions_path, ["question_id", "text"]).select("question_id", "text")
+    with publishing(spark, output_dir) as folder:
+        chunks = _write_vectors(_write_policy_entries(spark, policies_path, folder), embedder, folder)
+        asked = write_and_read(with_embeddings(questions, embedder), f"{folder}/questions")
+    vectors = chunks.selectExpr("'chunk' AS kind", "doc_id AS item_id", "embedding")
+    return vectors.union(asked.select(F.lit("question"), "question_id", "embedding"))
+
+
+def search_index(
     spark: SparkSession,
-    policies_path: str,
+    index_dir: str,
     questions_path: str,
     output_dir: str,
     *,
-    embedder: EmbeddingLoader = hashed_words,
+    method: str = "terms",
+    n_hits: int = HITS,
+    embedder: Embedder | None = None,
 ) -> DataFrame:
-    """Embed every policy chunk and question, and publish the ``chunks`` and their ``vectors`` as a search index.
+    """Answer questions from a stored index alone, and publish each one's best entries as the table ``hits``.
 
-    A vector's ``kind`` is 'chunk' or 'question', and its ``item_id`` the chunk's number or the question's id.
+    The ``method`` 'terms' reads the questions' ``text``. 'vectors' reads their ``embedding``, or embeds their text
+    if an ``embedder`` is given. A question that matches nothing has no rows.
     """
-    questions = read_table(spark, questions_path, ["question_id", "text"])
-    with publishing(spark, output_dir) as folder:
-        chunks = write_and_read(chunk_documents(read_policy_documents(spark, policies_path)), f"{folder}/chunks")
-        texts = searchable(chunks).selectExpr("'chunk' AS kind", "doc_id AS item_id", "text")
-        embedded = with_embeddings(texts.union(questions.select(F.lit("question"), "question_id", "text")), embedder)
-        write_report(spark, folder, {"embedder": getattr(embedder, "__name__", repr(embedder))})
-        return write_and_read(embedded.drop("text"), f"{folder}/vectors")
+    if method not in METHODS:
+        raise ValueError(f"Unknown method {method!r}; choose from {', '.join(METHODS)}.")
+    folder = _newest_index(spark, index_dir, "postings" if method == "terms" else "vectors")
+    asked_by = "text" if method == "terms" or embedder else "embedding"
+    questions = read_table(spark, questions_path, ["question_id", asked_by]).selectExpr("question_id AS query_id", asked_by)
+    if method == "terms":
+        hits = TermIndex.load(spark, folder).search(questions, n_hits)
+    else:
+        embedded = with_embeddings(questions, embedder) if embedder else questions
+        hits = exact_search(read_table(spark, f"{folder}/vectors"), embedded, n_hits)
+    shown = salted_join(stage(hits), read_table(spark, f"{folder}/entries"), ["doc_id"]).selectExpr(
+        "query_id AS question_id", "place", "hit_id", "source", "heading", "text", "similarity"
+    )
+    with publishing(spark, output_dir) as published:
+        return write_and_read(shown, f"{published}/hits")

@@ -2,11 +2,19 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
 
 import numpy as np
 import pytest
 
-from lossline.jobs.indexing import chunk_policies, index_guidance
+from lossline.jobs.indexing import (
+    chunk_policies,
+    embed_policies,
+    index_guidance,
+    index_policies,
+    open_policy_library,
+    search_index,
+)
 from lossline.operators import vector_search
 from lossline.operators.embedding import hashed_words, with_embeddings
 from lossline.operators.policies import PolicyLibrary
@@ -14,6 +22,8 @@ from lossline.operators.term_search import TermIndex
 from lossline.plans import search as search_plans
 from lossline.runtime.bounded import from_records
 from lossline.sources import schemas
+from lossline.sources.outputs import MissingInputError
+from lossline.sources.tables import load_table, table_paths
 from tests.helpers import INF, NAN, as_dicts, column, physical_plan, stored, table
 
 
@@ -21,6 +31,16 @@ def texts(spark, key, values):
     return from_records(spark, [{key: n, "text": text} for n, text in enumerate(values)], f"{key} bigint, text string")
 
 
+def hashed_counts(batch):
+    """The built-in embedding model, word by word."""
+    found = np.zeros((len(batch), vector_search.DIMENSIONS))
+    for vector, text in zip(found, batch):
+        words = np.array([zlib.crc32(word.encode()) for word in re.findall(r"\w{2,}", text.lower())], np.int64)
+        hashes, counts = np.unique(words, return_counts=True)
+        np.add.at(vector, hashes % len(vector), np.where(hashes >> 31, -1, 1) * (1 + np.log(counts)))
+    return found
+
+
 def vectors(spark, key, values):
     rows = [{key: n, "embedding": value} for n, value in enumerate(values)]
     return from_records(spark, rows, f"{key} bigint, embedding array<float>")
@@ -116,26 +136,26 @@ def test_stored_policy_vectors_cover_every_chunk_and_question(spark, data_dir):
     stored_vectors = search_plans.embed_policy_chunks(spark, data_dir).toPandas().set_index(["kind", "item_id"])
     chunks = as_dicts(search_plans.chunk_policy_documents(spark, data_dir))
     assert len(stored_vectors) == len(chunks) + 160
-    for chunk, vector in zip(chunks, hashed_words()([f"{chunk['heading']}. {chunk['text']}" for chunk in chunks])):
+    for chunk, vector in zip(chunks, hashed_counts([f"{chunk['heading']}. {chunk['text']}" for chunk in chunks])):
         assert np.allclose(stored_vectors["embedding"]["chunk", chunk["chunk_no"]], vector / np.linalg.norm(vector))
 
 
 def test_embedded_evidence_cites_the_chunks_with_the_nearest_vectors(spark, data_dir, duck):
     chunks = as_dicts(search_plans.chunk_policy_documents(spark, data_dir), "chunk_no")
-    library = hashed_words()([f"{chunk['heading']}. {chunk['text']}" for chunk in chunks])
+    library = hashed_counts([f"{chunk['heading']}. {chunk['text']}" for chunk in chunks])
     library /= np.linalg.norm(library, axis=1, keepdims=True)
     questions = dict(duck.sql("SELECT question_id, coalesce(text, '') FROM analyst_questions").fetchall())
     answers = as_dicts(search_plans.embedded_policy_evidence(spark, data_dir))
     assert len(answers) == len(questions)
     for answer in answers:
-        closeness = library @ hashed_words()([questions[answer["question_id"]]])[0]
+        closeness = library @ hashed_counts([questions[answer["question_id"]]])[0]
         cited = [int(number) for number in re.findall(r"#(\d+)", answer["citations"])]
         assert list(closeness[cited]) == pytest.approx(sorted(closeness[closeness > 0])[:-4:-1], abs=1e-5)
 
 
 def test_a_library_searches_by_terms_when_a_question_cannot_be_embedded(spark):
     def unreliable():
-        return lambda batch: hashed_words()(batch) if "refund" not in batch else 1 / 0
+        return lambda batch: hashed_counts(batch) if "refund" not in batch else 1 / 0
 
     policy = {"file_name": "p.md", "body": "## Speed\nvelocity bursts\n## Money\nrefund abuse"}
     no_stop_words = table(spark, schemas.STOP_WORDS, [])
@@ -143,3 +163,20 @@ def test_a_library_searches_by_terms_when_a_question_cannot_be_embedded(spark):
     cited = library.with_citations(texts(spark, "id", ["velocity", "refund", None]), "text", quote=True)
     assert column(cited, "citations", "id") == ["p.md#0", "p.md#1", "none"]
     assert column(cited, "evidence", "id") == ["[p.md#0] Speed: velocity bursts", "[p.md#1] Money: refund abuse", ""]
+
+
+def test_stored_policy_vectors_give_the_hits_of_a_fresh_build(spark, data_dir, tmp_path):
+    policies, stop_words, questions = table_paths(data_dir, "policy_documents", "stop_words", "analyst_questions")
+    fresh = dict(search_plans.embedded_policy_evidence(spark, data_dir).select("question_id", "citations").collect())
+    index_policies(spark, policies, stop_words, f"{tmp_path}/both", embedder=hashed_words)
+    library = open_policy_library(spark, f"{tmp_path}/both", f"{tmp_path}/unused", hashed_words)
+    cited = library.with_citations(load_table(spark, data_dir, "analyst_questions"), "text")
+    assert dict(cited.select("question_id", "citations").collect()) == fresh
+
+    embed_policies(spark, policies, questions, f"{tmp_path}/embedded")
+    hits = search_index(spark, f"{tmp_path}/embedded", f"{tmp_path}/embedded/questions", f"{tmp_path}/hits", method="vectors")
+    listed = hits.toPandas().sort_values("place").groupby("question_id")["hit_id"].agg(", ".join)
+    assert listed.to_dict() == {question: ids for question, ids in fresh.items() if ids != "none"}
+    for index_dir in (f"{tmp_path}/embedded", f"{tmp_path}/absent"):
+        with pytest.raises(MissingInputError, match="index postings"):
+            search_index(spark, index_dir, questions, f"{tmp_path}/hits")
