@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from lossline.functions.clock import SECONDS_PER_DAY, epoch_seconds
 from lossline.operators.card_activity import ACTIVITY_INPUTS, place_totals, with_card_activity
+from lossline.operators.joins import lookup_join
 from lossline.runtime.bounded import broadcast_if_small
 from lossline.runtime.parallel import concurrently
 from lossline.runtime.scratch import stage
 from lossline.sources.requests import valid_requests
-from lossline.streaming.output import Batch, StreamOutput
+from lossline.streaming.output import Batch, StreamOutput, near_keys
 from lossline.streaming.requests import consume_requests
 from lossline.streaming.sources import Pace
 
@@ -43,11 +44,15 @@ def _revised_features(on_time: DataFrame, stored: DataFrame, stored_totals: Data
     """The features of the new requests, and of every stored one that a new request of its card precedes."""
     touched = broadcast_if_small(on_time.groupBy("cc_num").agg(F.min("unix_time").alias("since")))
     horizon = (touched.select(F.min("since")).first()[0] or 0) - SECONDS_PER_DAY
-    recent = stage(stored.where(f"NOT is_late AND unix_time >= {horizon}").join(touched, "cc_num").select(*_FACTS))
+    same_cards = near_keys(touched, "cc_num")
+    last_day = stored.where(f"NOT is_late AND unix_time >= {horizon}").where(same_cards).select(*_FACTS).distinct()
+    own_day = lookup_join(last_day, touched, ["cc_num"]).where(f"unix_time >= since - {SECONDS_PER_DAY}")
+    recent = stage(own_day.select(*_FACTS))
     without_recent = place_totals(recent).selectExpr("cc_num", *[f"-{name} AS {name}" for name in _TOTALS])
-    older = _summed(stored_totals.join(touched, "cc_num", "left_semi").union(without_recent)).where("n_places > 0")
+    totals = stored_totals.where(same_cards).join(touched, "cc_num", "left_semi")
+    older = _summed(totals.union(without_recent)).where("n_places > 0")
     features = with_card_activity(recent.unionByName(on_time), ties=["request_id"], older_places=older)
-    return features.join(touched, "cc_num").where("unix_time >= since").drop("since", "n_earlier")
+    return lookup_join(features, touched, ["cc_num"]).where("unix_time >= since").drop("since", "n_earlier")
 
 
 def _update(max_delay: int, parsed: DataFrame, batch: Batch) -> None:
@@ -60,11 +65,10 @@ def _update(max_delay: int, parsed: DataFrame, batch: Batch) -> None:
     added = place_totals(on_time)
 
     def revise() -> None:
-        stored = batch.stored("features", _latest_revision, like=late)
-        revised = _revised_features(on_time, stored, batch.stored("card_totals", _summed, like=added))
-        batch.upsert("features", late.unionByName(revised.selectExpr("*", revision)), _latest_revision)
+        revised = _revised_features(on_time, batch.earlier("features", late), batch.earlier("card_totals", added))
+        batch.upsert("features", late.unionByName(revised.selectExpr("*", revision)), _latest_revision, "unix_time")
 
-    concurrently(parsed.sparkSession, revise, partial(batch.upsert, "card_totals", added, _summed))
+    concurrently(parsed.sparkSession, revise, partial(batch.upsert, "card_totals", added, _summed, "cc_num"))
 
 
 def current_features(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -6,16 +6,26 @@ failure is either already complete, and skipped, or invisible to readers, and wr
 
 from __future__ import annotations
 
+import heapq
+import operator
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import count, pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lossline.runtime import files
-from lossline.runtime.scratch import scratch_scope
+from lossline.runtime.bounded import fetch_if_small
+from lossline.runtime.scratch import scratch_scope, stage
 from lossline.sources.outputs import MissingInputError, latest, publishing
 from lossline.streaming.sources import Pace
 
+KEY_RANGES = 16
+KEY_BLOCK_BITS = 8
+MAX_KEY_BLOCKS = 100_000
+
 # Reduces the rows that share a key to one row of the same columns. It must not matter how they are grouped first.
 Merge = Callable[[DataFrame], DataFrame]
 BatchHandler = Callable[[DataFrame, "Batch"], None]
@@ -47,16 +57,20 @@ class StreamOutput:
         return reader.parquet(*[f"{latest(self.spark, self._batch_dir(number))}/{name}" for number in numbers])
 
     def batches(self) -> int:
-        """How many batches are complete. Only the newest can be unfinished."""
-        begun = len(files.children(self.spark, self.path, "batch-*"))
-        complete = begun if latest(self.spark, self._batch_dir(begun)) else begun - 1
+        """How many batches are complete. They complete in order, so a search finds the last without listing them."""
+
+        def is_missing(number: int) -> bool:
+            return latest(self.spark, self._batch_dir(number)) is None
+
+        beyond = next(filter(is_missing, (2**power for power in count())))
+        complete = bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
         if complete < 1:
             raise MissingInputError(f"No batch has been written to {self.path} yet.")
         return complete
 
     def appended(self, name: str) -> DataFrame:
-        """The rows that all batches wrote under ``name``."""
-        return self._read(name, range(1, self.batches() + 1))
+        """The rows that all batches appended under ``name``."""
+        return self._read(name, _spans(self.batches()))
 
     def newest(self, name: str) -> DataFrame:
         """The rows that the newest batch wrote under ``name``."""
@@ -93,10 +107,32 @@ class Batch:
     def write(self, name: str, rows: DataFrame) -> None:
         rows.write.parquet(f"{self.folder}/{name}")
 
-    def upsert(self, name: str, rows: DataFrame, merge: Merge) -> None:
-        absorbed = _spans(self.number - 1, after=self.number & (self.number - 1))
-        self.write(name, merge(rows.unionByName(self.output._read(name, absorbed, rows))))
+    def upsert(self, name: str, rows: DataFrame, merge: Merge, cluster_by: str | None = None) -> None:
+        """With ``cluster_by``, files and row groups hold ranges of that column, so a filter on it skips the rest."""
+        absorbed = list(_spans(self.number - 1, after=self.number & (self.number - 1)))
+        merged = merge(rows.unionByName(self.output._read(name, absorbed, rows)))
+        if cluster_by:
+            merged = (stage(merged).repartitionByRange(cluster_by) if absorbed else merged).sortWithinPartitions(cluster_by)
+        self.write(name, merged)
+
+    def append(self, name: str, rows: DataFrame, cluster_by: str | None = None) -> None:
+        self.upsert(name, rows, lambda unmerged: unmerged, cluster_by)
 
-    def stored(self, name: str, merge: Merge, like: DataFrame) -> DataFrame:
-        """An upserted table, with the columns of ``like``, as it stood before this batch."""
-        return merge(self.output._read(name, _spans(self.number - 1), like))
+    def earlier(self, name: str, like: DataFrame) -> DataFrame:
+        """What the batches before this one appended or upserted, unmerged, with the columns of ``like``."""
+        return self.output._read(name, _spans(self.number - 1), like)
+
+
+def near_keys(rows: DataFrame, key: str) -> Column:
+    """A few ranges that hold every value of an integer column of ``rows``, as a filter that Parquet can skip by.
+
+    The ranges part at the widest gaps, so a stray old key does not make a batch read all that came after it.
+    """
+    blocks = rows.groupBy(F.shiftright(key, KEY_BLOCK_BITS)).agg(F.min(key).alias("low"), F.max(key).alias("high"))
+    found = fetch_if_small(blocks.dropna(), MAX_KEY_BLOCKS)
+    if found is None:
+        return F.col(key).between(*rows.select(F.min(key), F.max(key)).first())
+    lows, highs = (sorted(found[end].to_pylist()) for end in ("low", "high"))
+    cuts = sorted(heapq.nlargest(KEY_RANGES - 1, range(1, len(lows)), key=lambda n: lows[n] - highs[n - 1]))
+    ranges = [F.col(key).between(lows[first], highs[end - 1]) for first, end in pairwise([0, *cuts, len(lows)]) if end]
+    return reduce(operator.or_, ranges, F.lit(False))

@@ -1,7 +1,7 @@
-"""Answer and investigate a stream of JSON scoring requests.
+"""Answer, explain and investigate a stream of JSON scoring requests.
 
 Redeliveries are dropped by request id, without a time limit, so that a late request is still answered exactly once.
-That state grows with the requests; keep it in the RocksDB state store.
+The ids seen so far are a table clustered by id, of which a batch reads only the ranges that its own ids lie in.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lossline.functions.numeric import finite_or_null
 from lossline.jobs.indexing import open_policy_library
 from lossline.models.scorers import StoredModel
+from lossline.models.shapley import REASONS, strongest_reasons
 from lossline.operators.alerts import decision
 from lossline.operators.card_history import card_history
 from lossline.operators.investigation import CASE_COLUMNS, investigate
@@ -37,14 +38,20 @@ def consume_requests(
     """
 
     def dispatch(requests: DataFrame, batch: Batch) -> None:
-        parsed = stage(requests)
-        quarantine = partial(batch.write, "quarantine", rejected_requests(parsed))
-        concurrently(parsed.sparkSession, partial(handle, parsed, batch), quarantine)
+        ids = requests.select("request_id")
+        answered = batch.earlier("request_ids", like=ids).where(near_keys(ids, "request_id"))
+        parsed = stage(parse_requests(requests.dropDuplicates(["request_id"]).join(answered, "request_id", "left_anti")))
+        concurrently(
+            parsed.sparkSession,
+            partial(handle, parsed, batch),
+            partial(batch.append, "quarantine", rejected_requests(parsed)),
+            partial(batch.append, "request_ids", parsed.select("request_id"), cluster_by="request_id"),
+        )
 
-    new_requests = open_stream(spark, source, schemas.SCORE_REQUESTS, pace).dropDuplicates(["request_id"])
     threshold = F.coalesce(finite_or_null("threshold"), F.lit(RECORD_THRESHOLD))
+    requests = open_stream(spark, source, schemas.SCORE_REQUESTS, pace).withColumn("threshold", threshold)
     output = StreamOutput(spark, output_dir)
-    output.consume(parse_requests(new_requests.withColumn("threshold", threshold)), dispatch, pace)
+    output.consume(requests, dispatch, pace)
     return output
 
 
@@ -67,11 +74,36 @@ def score_requests(
             "IF(status = 'ok', probability, NULL) AS probability",
             "threshold",
         )
-        batch.write("answers", answers.withColumn("decision", decision("probability", "threshold")))
+        batch.append("answers", answers.withColumn("decision", decision("probability", "threshold")))
 
     return consume_requests(spark, source, output_dir, answer, pace).appended("answers")
 
 
+def explain_requests(
+    spark: SparkSession,
+    source: str | DataFrame,
+    model_path: str,
+    stats_path: str,
+    output_dir: str,
+    *,
+    n_reasons: int = REASONS,
+    pace: Pace = Pace(),
+) -> DataFrame:
+    """Give every valid request, alert or not, its strongest reasons once, in the table ``reasons``.
+
+    ``base_value``, a request's listed contributions and its ``other_contribution`` add up to its ``margin``.
+    """
+    model = StoredModel.load(spark, model_path, stats_path)
+
+    def explain(parsed: DataFrame, batch: Batch) -> None:
+        reasons = strongest_reasons(model.score_alone(valid_requests(parsed)), model.trees, n_reasons)
+        reason = ["place", "player", "contribution", "direction", "other_contribution", "base_value"]
+        answer = ["margin", "probability", decision("probability", "threshold").alias("decision")]
+        batch.append("reasons", reasons.select("request_id", *reason, *answer))
+
+    return consume_requests(spark, source, output_dir, explain, pace).appended("reasons")
+
+
 def investigate_requests(
     spark: SparkSession,
     source: str | DataFrame,
@@ -101,6 +133,6 @@ def investigate_requests(
         alerts = model.score_alone(valid_requests(parsed)).where("probability >= threshold")
         facts = stage(alerts.select("request_id", "cc_num", "category", "amt", "probability"))
         cases = investigate(facts, library, history)
-        batch.write("cases", cases.select("request_id", *CASE_COLUMNS))
+        batch.append("cases", cases.select("request_id", *CASE_COLUMNS))
 
     return consume_requests(spark, source, output_dir, open_cases, pace).appended("cases")

@@ -34,7 +34,7 @@ def ingest_transactions(
         concurrently(
             rows.sparkSession,
             lambda: batch.upsert("transactions", rows.selectExpr("*", "1L AS n_copies"), _merge_copies),
-            lambda: batch.write("quarantine", rows.where("trans_num IS NULL")),
+            lambda: batch.append("quarantine", rows.where("trans_num IS NULL")),
         )
 
     StreamOutput(spark, output_dir).consume(open_stream(spark, source, schemas.TRANSACTIONS, pace), store, pace)

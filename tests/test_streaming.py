@@ -7,18 +7,19 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from lossline.operators.card_activity import with_card_activity
+from lossline.plans import streams, streams_sql
 from lossline.runtime import files
 from lossline.sources import schemas
-from lossline.sources.outputs import COMPLETE_MARK, MissingInputError
+from lossline.sources.outputs import COMPLETE_MARK, MissingInputError, publishing
 from lossline.sources.requests import parse_requests
 from lossline.sources.tables import table_paths
 from lossline.streaming.card_features import track_card_features
-from lossline.streaming.monitoring import track_daily_alerts
-from lossline.streaming.output import StreamOutput
-from lossline.streaming.requests import score_requests
+from lossline.streaming.monitoring import refresh_thresholds, track_daily_alerts, watch_score_drift
+from lossline.streaming.output import Batch, StreamOutput, near_keys
+from lossline.streaming.requests import explain_requests, investigate_requests, score_requests
 from lossline.streaming.sources import Pace, replay
 from lossline.streaming.transactions import ingest_transactions
-from tests.helpers import DAY, as_dicts, column, request, score_log, table, transactions
+from tests.helpers import DAY, as_dicts, column, request, score_log, stored, table, transactions
 
 ONE_FILE = Pace(files_per_batch=1)
 
@@ -86,6 +87,49 @@ def test_a_request_is_answered_once_across_restarts(spark, data_dir, inbox, outp
     assert column(StreamOutput(spark, output_dir).appended("quarantine"), "reason") == ["mistyped: amt"]
 
 
+@pytest.mark.parametrize(("job", "rows_each"), [(explain_requests, 5), (investigate_requests, 1)])
+def test_reasons_and_cases_survive_a_crash(spark, data_dir, inbox, output_dir, monkeypatch, job, rows_each):
+    context = ["card_transactions", "policy_documents", "stop_words"] * (job is investigate_requests)
+    inputs = table_paths(data_dir, "model_trees", "card_transactions", *context)
+    deliver(table(spark, schemas.SCORE_REQUESTS, [request(1, threshold=0.0), request(2, amt="plenty")]), inbox)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        crash_on_completion(patch, after_marking=False)
+        job(spark, inbox, *inputs, output_dir)
+    deliver(table(spark, schemas.SCORE_REQUESTS, [request(n, threshold=0.0) for n in (1, 3)]), inbox)
+    assert sorted(column(job(spark, inbox, *inputs, output_dir), "request_id")) == sorted([1, 3] * rows_each)
+
+
+@pytest.mark.parametrize("job", [refresh_thresholds, watch_score_drift])
+def test_a_restarted_monitor_ends_as_an_unbroken_one(spark, inbox, output_dir, tmp_path, job):
+    log = score_log(spark, [{"score": n * 7 % 20 / 20, "is_fraud": n % 3 // 2, "unix_time": n % 2 * DAY} for n in range(40)])
+    baseline = [stored(log.where("score_id < 15"), tmp_path / "baseline")] * (job is watch_score_drift)
+    for part in ("score_id < 25", "score_id >= 25"):
+        deliver(log.where(part), inbox)
+        resumed = as_dicts(job(spark, inbox, *baseline, output_dir), "day_no")
+    assert len(resumed) == 2 and resumed == as_dicts(job(spark, inbox, *baseline, f"{output_dir}-unbroken"), "day_no")
+
+
+def test_a_requests_reasons_add_up_to_the_margin_behind_its_answer(spark, data_dir, duck):
+    answers = duck.sql(f"FROM ({streams_sql.STREAM_SCORE_REQUESTS}) WHERE status = 'scored' ORDER BY request_id").df()
+    per_request = streams.stream_request_reasons(spark, data_dir).toPandas().groupby("request_id")
+    first = per_request.first()
+    assert list(first.index) == list(answers.request_id) and set(per_request.place.agg(frozenset)) == {frozenset(range(1, 6))}
+    assert list(first.decision) == list(answers.decision) and list(first.probability) == pytest.approx(list(answers.probability))
+    assert list(first.base_value + per_request.contribution.sum() + first.other_contribution) == pytest.approx(list(first.margin))
+
+
+def test_after_fifty_batches_a_batch_opens_few_folders_and_reads_only_ids_near_its_own(spark, output_dir):
+    output = StreamOutput(spark, output_dir)
+    for number in range(1, 51):
+        with publishing(spark, f"{output_dir}/batch-{number:010d}") as folder:
+            Batch(output, number, folder).append("ids", spark.range(1000 * number, 1000 * number + 1000, 1, 1), "id")
+        assert output.batches() == number
+    arriving = spark.range(50_990, 52_000).union(spark.range(1234, 1235))
+    earlier = Batch(output, 51, "").earlier("ids", arriving)
+    assert len({path.rpartition("/")[0] for path in earlier.inputFiles()}) == 3 and output.appended("ids").count() == 50_000
+    assert column(earlier.where(near_keys(arriving, "id")), "id", "id") == [1234, *range(50_990, 51_000)]
+
+
 def test_scoring_does_not_start_without_a_model(spark, tmp_path, inbox, output_dir):
     with pytest.raises(MissingInputError, match="stored model"):
         score_requests(spark, inbox, str(tmp_path / "absent"), str(tmp_path), output_dir)
