@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from lossline.jobs import (
     benchmark,
+    deliveries,
     drift,
     evaluation,
     explanation,
@@ -22,9 +23,12 @@ from lossline.jobs import (
     ingest,
     investigation,
     model_run,
+    retriever_review,
+    revalidation,
     risk,
     scoring,
     training,
+    triage,
     tuning,
 )
 from lossline.runtime.bounded import NoDataError
@@ -46,21 +50,31 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "evaluate": evaluation.evaluate_scores,
     "cost-curves": evaluation.write_cost_curves,
     "holdout": evaluation.evaluate_holdout,
+    "holdout-files": evaluation.evaluate_files,
+    "challenge": revalidation.challenge_model,
     "risk": risk.report_risk,
     "drift": drift.report_drift,
     "score": scoring.score_table,
     "score-files": scoring.score_files,
+    "package-model": deliveries.package_model,
+    "score-delivery": deliveries.score_delivery,
     "explain": explanation.explain_model,
     "explain-alerts": explanation.explain_alerts,
     "chunk-policies": indexing.chunk_policies,
     "index-guidance": indexing.index_guidance,
+    "index-guidance-vectors": indexing.index_guidance_vectors,
+    "index-policies": indexing.index_policies,
     "embed-policies": indexing.embed_policies,
+    "search": indexing.search_index,
+    "triage": triage.triage_files,
     "investigate": investigation.investigate_riskiest,
     "investigate-alerts": investigation.investigate_logged_alerts,
     "review": investigation.review_dispositions,
+    "review-retrievers": retriever_review.review_retrievers,
     "run": model_run.run_stages,
     "stream-ingest": transactions.ingest_transactions,
     "stream-score": requests.score_requests,
+    "stream-explain": requests.explain_requests,
     "stream-investigate": requests.investigate_requests,
     "stream-card-features": card_features.track_card_features,
     "stream-daily-alerts": monitoring.track_daily_alerts,
@@ -73,7 +87,7 @@ _CONVERTERS = {
     "str": str,
     "int": int,
     "float": float,
-    "EmbeddingLoader": pkgutil.resolve_name,
+    "Embedder": pkgutil.resolve_name,
     "DrafterLoader": pkgutil.resolve_name,
 }
 

@@ -45,6 +45,12 @@ def holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.evaluate_holdout(spark, *inputs, scratch_path(spark, "holdout"))
 
 
+def holdout_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every uploaded line, and the stored model's metrics on those that were kept."""
+    inputs = table_paths(data_dir, "upload_lines", "model_trees", "card_transactions")
+    return evaluation.evaluate_files(spark, *inputs, scratch_path(spark, "holdout"))
+
+
 def rule_threshold_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw transactions: where the amount-and-night rule should alert, and what that saves on the test split."""
     columns = ["row_seq", "trans_num", "unix_time", "trans_date_trans_time", "amt", "is_fraud"]

@@ -1,7 +1,9 @@
 """The results of :mod:`lossline.plans.evaluation` as DuckDB SQL."""
 
 from lossline.plans import shared_sql as sql
+from lossline.plans.ingest_sql import INGEST_TRANSACTION_FILES, VALIDATE_UPLOAD_HEADERS
 from lossline.plans.models_sql import FALLBACK_SCORES
+from lossline.sources.schemas import LABELLED
 
 _METRICS = """pr_auc, roc_auc, ks, brier, precision_at_k, recall_at_budget, threshold AS optimal_threshold,
               expected_loss, naive_loss, dollars_saved"""
@@ -29,6 +31,18 @@ frozen AS (SELECT log.dataset, {sql.loss_at("optimal_threshold")} AS loss_at_fro
            FROM log, measured WHERE measured.dataset = 'temporal_split' GROUP BY ALL)
 SELECT * FROM measured JOIN frozen USING (dataset)"""
 
+_KEPT_LINES = f"(SELECT *, row_number() OVER (ORDER BY file_name, line_no) AS row_seq FROM ({INGEST_TRANSACTION_FILES}))"
+_LINE_SCORES = f"""(SELECT 'files' AS dataset, row_seq AS score_id, is_fraud, amt, probability AS score
+                    FROM {sql.scored_with_history("kept")})"""
+HOLDOUT_FROM_FILES = f"""
+WITH kept AS MATERIALIZED {_KEPT_LINES}, log AS MATERIALIZED {sql.usable(_LINE_SCORES)},
+accepted AS (SELECT count(*) AS n FROM {sql.accepted_lines(LABELLED)} WHERE trans_num || is_fraud IS NOT NULL),
+files AS (SELECT sum(n_lines * is_valid::INTEGER)::BIGINT AS n_read, sum(n_lines)::BIGINT - n_read AS n_refused
+          FROM ({VALIDATE_UPLOAD_HEADERS}) WHERE schema_name = 'labelled')
+SELECT (SELECT count(*) FROM kept) AS n_kept, accepted.n - (SELECT count(*) FROM kept) AS n_repeated,
+       n_read - accepted.n AS n_rejected, n_refused, n_rows, n_frauds, n_frauds / n_rows AS fraud_rate, {_METRICS}
+FROM accepted, files, {_measured("log", "dataset")}"""
+
 _RULE_SCORES = f"""(SELECT 'rule' AS model, is_fraud, amt, heuristic_score AS score
                     FROM {sql.SPLIT} JOIN ({FALLBACK_SCORES}) USING (row_seq) WHERE split = 'test')"""
 RULE_THRESHOLD_SAVINGS = f"SELECT * EXCLUDE (model) FROM {sql.optimum(sql.usable(_RULE_SCORES), 'model')}"

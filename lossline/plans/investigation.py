@@ -7,7 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from lossline.jobs import investigation as investigation_jobs
-from lossline.jobs.indexing import open_policy_library
+from lossline.jobs.indexing import index_policies, open_policy_library
+from lossline.jobs.retriever_review import review_retrievers
+from lossline.jobs.triage import triage_files
 from lossline.models.scorers import AMOUNT_RULE, StoredModel
 from lossline.operators import investigation
 from lossline.operators.alerts import logged_alerts
@@ -95,3 +97,21 @@ def disposition_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     delivery = first_deliveries(modelling_columns(load_table(spark, data_dir, "holdout_transactions")))
     return investigation_jobs.compare_scorers(delivery, [model, AMOUNT_RULE], library)
+
+
+def triage_uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A case for every flagged uploaded line: the model's reasons, card history, citations and a recommendation."""
+    index_dir = scratch_path(spark, "policy-index")
+    index_policies(spark, *table_paths(data_dir, "policy_documents", "stop_words"), index_dir)
+    inputs = table_paths(data_dir, "upload_lines", "card_transactions", "model_trees", "card_transactions")
+    cases = triage_files(spark, *inputs, index_dir, scratch_path(spark, "triage"))
+    line = ["file_name", "line_no", "trans_num", "probability AS fraud_probability", "velocity_24h"]
+    evidence = ["array_join(reasons.player, ', ') AS reasons", "history_count", "history_median", "query_text"]
+    return cases.selectExpr(*line, *evidence, "citations", "recommendation", "confidence", "rationale")
+
+
+def retriever_review_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every labelled test row's citations and recommendation by term search and by the built-in embedding model."""
+    inputs = table_paths(data_dir, "card_transactions", "model_trees", *_CASE_INPUTS)
+    reviewed = review_retrievers(spark, *inputs, scratch_path(spark, "retrievers"))
+    return reviewed.drop("term_confidence", "vector_confidence")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lossline.functions.numeric import is_finite
 from lossline.functions.rules import amount_score, heuristic_score
-from lossline.jobs import benchmark, explanation, model_run, scoring, training, tuning
+from lossline.jobs import benchmark, deliveries, explanation, ingest, model_run, revalidation, scoring, training, tuning
 from lossline.models.logistic import balanced_coefficients
 from lossline.models.search import SearchSpace
 from lossline.models.sigmoid import calibration_gain
@@ -14,14 +14,11 @@ from lossline.operators.alerts import alert_summary
 from lossline.operators.encoding import with_unit_range
 from lossline.operators.scores import usable_scores, valid_scores
 from lossline.runtime.bounded import from_records
+from lossline.runtime.parallel import concurrently
 from lossline.runtime.scratch import scratch_path
 from lossline.settings import FILE_THRESHOLD
 from lossline.sources.schemas import MASKED_INPUTS
-from lossline.sources.tables import load_table, table_path, table_paths
-
-# The budget of the ready-made search. The tuning job's own default is 50 settings of 100 to 799 trees.
-QUICK_SEARCH_CONFIGS = 5
-QUICK_SEARCH_SPACE = SearchSpace(trees=(20, 60))
+from lossline.sources.tables import load_table, read_table, table_path, table_paths
 
 
 def train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +27,36 @@ def train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("model", "row_seq", "trans_num", "unix_time", "amt", "is_fraud", "score")
 
 
+def train_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test split's scores under three models trained straight from the uploaded files, with each row's line."""
+    output_dir = scratch_path(spark, "training")
+    scores = training.train_models(spark, table_path(data_dir, "upload_lines"), output_dir)
+    lines = read_table(spark, f"{output_dir}/transactions").select("row_seq", "file_name", "line_no")
+    located = scores.join(lines, "row_seq")
+    return located.select("model", "trans_num", "file_name", "line_no", "unix_time", "amt", "is_fraud", "score")
+
+
+def challenger_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether drift calls for retraining, and whether a newly fitted model loses less than the stored one."""
+    inputs = table_paths(data_dir, "card_transactions", "holdout_transactions", "model_trees", "card_transactions")
+    return revalidation.challenge_model(spark, *inputs, scratch_path(spark, "challenger"))
+
+
+def incremental_delivery_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scores of what the hold-out table, and then the uploaded files, add to the transaction store."""
+    history = table_path(data_dir, "card_transactions")
+    store, model = scratch_path(spark, "store"), scratch_path(spark, "model")
+    concurrently(
+        spark,
+        lambda: ingest.merge_delivery(spark, history, store, origin="stored"),
+        lambda: deliveries.package_model(spark, table_path(data_dir, "model_trees"), history, model),
+    )
+    for number, path in enumerate(table_paths(data_dir, "holdout_transactions", "upload_lines"), 1):
+        scores = deliveries.score_delivery(spark, path, model, store, origin=str(number))
+    places = ["trans_num", "int(origin) AS delivery", "row_seq AS store_seq"]
+    return scores.selectExpr(*places, "velocity_24h", "home_deviation_km", "fraud_probability", "flagged")
+
+
 def _holdout_scores(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
     inputs = table_paths(data_dir, "card_transactions", "holdout_transactions")
     return training.train_model(spark, model, *inputs, scratch_path(spark, model))
@@ -50,12 +77,17 @@ def isolation_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _holdout_scores(spark, data_dir, "isolation_forest").select("row_seq", "is_fraud", "raw_score", "score")
 
 
-def hyperparameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The leaderboard of a quick random search over boosting settings."""
+def hyperparameter_search(
+    spark: SparkSession, data_dir: str, n_configs: int | None = None, space: SearchSpace = SearchSpace()
+) -> DataFrame:
+    """The leaderboard of a random search over boosting settings, by default with the tuning job's full budget."""
     transactions, output_dir = table_path(data_dir, "card_transactions"), scratch_path(spark, "tuning")
-    return tuning.tune_boosted_model(
-        spark, transactions, output_dir, n_configs=QUICK_SEARCH_CONFIGS, space=QUICK_SEARCH_SPACE
-    )
+    return tuning.tune_boosted_model(spark, transactions, output_dir, n_configs=n_configs, space=space)
+
+
+def quick_hyperparameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A first look: :func:`hyperparameter_search` with five settings of 20 to 60 trees, as its columns show."""
+    return hyperparameter_search(spark, data_dir, n_configs=5, space=SearchSpace(trees=(20, 60)))
 
 
 def masked_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:

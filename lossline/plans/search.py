@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossline.functions.text import listed_or_none
 from lossline.jobs import indexing
 from lossline.operators import vector_search
-from lossline.operators.embedding import EmbeddingLoader, hashed_words
+from lossline.operators.embedding import Embedder, hashed_words
 from lossline.operators.term_search import TIE_DECIMALS, TermIndex
+from lossline.runtime.parallel import concurrently
 from lossline.runtime.scratch import scratch_path
 from lossline.sources.tables import load_table, table_path, table_paths
 
@@ -72,7 +75,7 @@ def search_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _evidence(spark: SparkSession, data_dir: str, embedder: EmbeddingLoader | None = None) -> DataFrame:
+def _evidence(spark: SparkSession, data_dir: str, embedder: Embedder | None = None) -> DataFrame:
     library = indexing.open_policy_library(spark, *table_paths(data_dir, "policy_documents", "stop_words"), embedder)
     answered = library.with_citations(load_table(spark, data_dir, "analyst_questions"), "text", quote=True)
     return answered.selectExpr("question_id", "size(cited_ids) AS n_hits", "citations", "evidence")
@@ -92,3 +95,20 @@ def embed_policy_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored vector of every policy chunk and question under the built-in embedding model."""
     inputs = table_paths(data_dir, "policy_documents", "analyst_questions")
     return indexing.embed_policies(spark, *inputs, scratch_path(spark, "vectors"))
+
+
+def search_stored_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every question's hits in a stored term index of the policies and a stored vector index of the guidance."""
+
+    def build_and_search(name: str, build: Callable, inputs: list[str], method: str) -> DataFrame:
+        index_dir, questions = scratch_path(spark, name), table_path(data_dir, "analyst_questions")
+        build(spark, *table_paths(data_dir, *inputs), index_dir)
+        hits = indexing.search_index(spark, index_dir, questions, scratch_path(spark, "hits"), method=method)
+        return hits.select(F.lit(name).alias("index_name"), "*")
+
+    by_terms, by_vectors = concurrently(
+        spark,
+        lambda: build_and_search("policy_terms", indexing.index_policies, ["policy_documents", "stop_words"], "terms"),
+        lambda: build_and_search("guidance_vectors", indexing.index_guidance_vectors, ["guidance_passages"], "vectors"),
+    )
+    return by_terms.union(by_vectors)

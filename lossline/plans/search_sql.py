@@ -31,3 +31,13 @@ LEFT JOIN (SELECT *, 'embedding' AS method FROM ({EMBEDDING_SEARCH}) UNION ALL S
 GROUP BY question_id, method"""
 
 POLICY_EVIDENCE = f"SELECT question_id, n_hits, citations, evidence FROM {sql.cited('analyst_questions', 'text')}"
+
+_POLICIES = "(SELECT chunk_no AS doc_id, heading || '. ' || text AS text FROM chunks)"
+SEARCH_STORED_INDEX = f"""
+WITH chunks AS {sql.CHUNKS}
+SELECT 'policy_terms' AS index_name, query_id AS question_id, place, chunk_id AS hit_id, source, heading, text,
+       similarity
+FROM {sql.term_hits(_POLICIES, _QUESTIONS)} JOIN chunks ON doc_id = chunk_no
+UNION ALL
+SELECT 'guidance_vectors', question_id, place, passage_id::VARCHAR, source, heading, text, similarity
+FROM ({EMBEDDING_SEARCH}) JOIN guidance_passages USING (passage_id)"""

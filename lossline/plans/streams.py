@@ -27,6 +27,12 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.select("request_id", "status", "probability", "decision", "threshold")
 
 
+def stream_request_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five strongest reasons behind the score of every valid request."""
+    model = table_paths(data_dir, "model_trees", "card_transactions")
+    return requests.explain_requests(spark, _requests(spark, data_dir), *model, scratch_path(spark, "reasons"))
+
+
 def stream_investigations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The case opened for every request that raised an alert."""
     model = table_paths(data_dir, "model_trees", "card_transactions")
