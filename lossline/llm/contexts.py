@@ -68,7 +68,8 @@ class Contexts:
     def extended(self, keys: np.ndarray, counts: np.ndarray) -> Contexts:
         """With further nodes, made of frequent transitions from the deepest ones."""
         parents = np.append(self.parents, self.keys.get_indexer(self.shortened(keys)))
-        return replace(self, keys=self.keys.append(pd.Index(keys)), counts=np.append(self.counts, counts), parents=parents)
+        keys, counts = self.keys.append(pd.Index(keys)), np.append(self.counts, counts)
+        return replace(self, keys=keys, counts=counts, parents=parents)
 
     def symbols(self, words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The symbols of :func:`word_keys`, with an end after each text, and their bounds."""

@@ -90,7 +90,8 @@ def contamination(
     searches = (partial(_search_shards, items, window) for items in _benchmark_blocks(benchmark, block_bytes))
     found = reduce(DataFrame.union, [stage(texts.mapInArrow(search, MATCHES)) for search in searches])
     merged = found.groupBy("doc_id", "n_words").agg(F.expr("sort_array(flatten(collect_list(matches))) AS matches"))
-    counted = merged.selectExpr("*", f"{COVERED_WORDS} AS n_hit", "sort_array(array_distinct(matches.item_id)) AS item_ids")
+    item_ids = "sort_array(array_distinct(matches.item_id)) AS item_ids"
+    counted = merged.selectExpr("*", f"{COVERED_WORDS} AS n_hit", item_ids)
     enough = f"n_hit > 0 AND n_hit * {share.denominator} >= n_words * {share.numerator}"
     return counted.withColumn("contaminated", F.expr(enough))
 

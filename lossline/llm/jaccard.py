@@ -141,7 +141,8 @@ def _remaining_tiles(postings: DataFrame) -> DataFrame:
         )
         return gathered.selectExpr("signature", along, f"explode(sequence(0, n_{across}s - 1)) AS {across}", name)
 
-    probes, others = strips(placed.where("outsider"), "row", "column", "probes"), strips(placed, "column", "row", "others")
+    probes = strips(placed.where("outsider"), "row", "column", "probes")
+    others = strips(placed, "column", "row", "others")
     cell, width = ["signature", "row", "column"], shuffle_width(postings.sparkSession)
     possible = "x.group != y.group AND x.size <= y.reach AND y.size <= x.reach"
     tiles = probes.repartition(width, *cell).join(others.repartition(width, *cell), cell).selectExpr(
@@ -150,9 +151,8 @@ def _remaining_tiles(postings: DataFrame) -> DataFrame:
             transform(filter(others, y -> exists(probes, x -> {possible})), y -> (y.doc_id, y.group, false AS is_probe))
         ) AS members"""
     )
-    return tiles.distinct().selectExpr("unhex(md5(to_json(members))) AS tile", "members").selectExpr(
-        "tile", "inline_outer(members) AS (doc_id, group, is_probe)"
-    ).where("doc_id IS NOT NULL")
+    named = tiles.distinct().withColumn("tile", F.unhex(F.md5(F.to_json("members"))))
+    return named.selectExpr("tile", "inline(members) AS (doc_id, group, is_probe)")
 
 
 def similarity_join(

@@ -57,6 +57,7 @@ notice, this list of conditions and the following disclaimer in the documentatio
 the distribution."""
 BSD_THIRD_CLAUSE = """3. Neither the name of the copyright holder nor the names of its contributors may be used to
 endorse or promote products derived from this software without specific prior written permission."""
+UNLICENSE_OPENING = "This is free and unencumbered software released into the public domain."
 GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the {}
 as published by the Free Software Foundation, either {} of the License, or (at your option) any later version."""
 
@@ -69,7 +70,7 @@ def _default_templates() -> list[Template]:
         Template("MPL-2.0", MOZILLA_HEADER, "mozilla"),
         Template("BSD-2-Clause", BSD_GRANT),
         Template("BSD-3-Clause", f"{BSD_GRANT} {BSD_THIRD_CLAUSE}", "endorse"),
-        Template("Unlicense", "This is free and unencumbered software released into the public domain.", "unencumbered"),
+        Template("Unlicense", UNLICENSE_OPENING, "unencumbered"),
         Template("CC0-1.0", "CC0 1.0 Universal Public Domain Dedication", "cc0"),
         Template("All-Rights-Reserved", "All rights reserved.", "all rights reserved"),
     ]

@@ -54,7 +54,7 @@ def winnow(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def banded_alignment(template: Sequence[int], text: Sequence[int], offset: int, band: int) -> Alignment:
-    """The best local alignment (Smith-Waterman) with template word ``i`` within ``band`` of text word ``i + offset``."""
+    """The best local alignment (Smith-Waterman) that keeps template word i within ``band`` of word i + ``offset``."""
     nothing = (0, ())
     best, above = nothing, {}
     for row, word in enumerate(template):

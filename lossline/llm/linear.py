@@ -23,7 +23,8 @@ def sparse_vectors(size: int, indices: np.ndarray, values: np.ndarray, bounds: n
     parts = [np.zeros(count, np.int8), np.full(count, size, np.int32)]
     parts += [lists(indices.astype(np.int32), bounds), lists(values.astype(np.float64), bounds)]
     layout = to_arrow_type(VectorUDT.sqlType())
-    return pa.StructArray.from_arrays([pa.array(part).cast(f.type) for part, f in zip(parts, layout)], fields=list(layout))
+    columns = [pa.array(part).cast(field.type) for part, field in zip(parts, layout)]
+    return pa.StructArray.from_arrays(columns, fields=list(layout))
 
 
 def fit_logistic(examples: DataFrame, ridge: float, **options) -> LogisticRegressionModel:

@@ -79,6 +79,7 @@ def packing_manifest(docs: DataFrame, tokenizer_path: str | None = None, capacit
 def packed_sequences(docs: DataFrame, tokenizer_path: str | None = None, capacity: int = 2048) -> DataFrame:
     """The sequences themselves: ``sequence_id``, their ``ids``, and the ``doc_ids`` and ``lengths`` of their pieces."""
     placed = pack_pieces(token_pieces(docs, tokenizer_path, capacity), capacity)
-    gathered = placed.groupBy("sequence_id").agg(F.expr("sort_array(collect_list((offset, doc_id, length, ids))) AS own"))
+    in_order = F.expr("sort_array(collect_list((offset, doc_id, length, ids))) AS own")
+    gathered = placed.groupBy("sequence_id").agg(in_order)
     joined = "aggregate(own.ids, binary(''), (ids, more) -> concat(ids, more)) AS ids"
     return gathered.selectExpr("sequence_id", joined, "own.doc_id AS doc_ids", "own.length AS lengths")

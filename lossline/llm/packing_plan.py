@@ -48,14 +48,14 @@ class Stock:
     def completed(self, taken: Counter, gap: int, size: int) -> Counter | None:
         """``taken`` with ``size`` more pieces that total exactly ``gap``, if there are such.
 
-        Lengths near an equal share come first, which saves short pieces for the gaps that only they can fill.
+        The most plentiful lengths come first, which keeps the stock varied for the gaps that follow.
         """
         if not self.ways[size][gap]:
             return None
         if not size:
             return taken
         options = np.flatnonzero(self.ways[1][: gap + 1] * self.ways[size - 1][gap::-1])
-        for length in options[np.argsort(np.abs(options * size - gap), kind="stable")].tolist():
+        for length in options[np.argsort(-self.left[options], kind="stable")].tolist():
             if self.left[length] > taken[length]:
                 if whole := self.completed(taken + Counter([length]), gap - length, size - 1):
                     return whole

@@ -2,7 +2,8 @@
 
 One classifier sees the content of the text and another the page's metadata (:mod:`lossline.llm.quality_views`).
 Time and again each scores every unlabelled document and hands its most confident verdicts to the other as further
-examples. In the end each is calibrated on labels that neither was trained on, and their evidence is added up.
+examples. In the end each is calibrated on labels that neither was trained on, and their log odds are averaged,
+the view with the smaller error on those labels counting for more.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from lossline.llm.corpus import label_sample
 from lossline.llm.linear import fit_logistic
 from lossline.llm.quality_views import measured, with_views
+from lossline.models.trees import probability
 from lossline.runtime.bounded import broadcast_if_small, from_records
 from lossline.runtime.parallel import concurrently, spread
 from lossline.runtime.scratch import stage
@@ -29,6 +31,7 @@ THRESHOLD = 0.5
 RIDGE = {"content": 0.005, "metadata": 1.0}
 PSEUDO_LABEL_WEIGHT = 0.25
 CALIBRATION_PARTS = 4
+PRIOR_ERROR = 0.25
 ANCHOR_MARGIN, ANCHOR_WEIGHT = 2.0, 10.0
 
 
@@ -43,7 +46,9 @@ def _train(view: str, labelled: DataFrame, taught: DataFrame) -> LogisticRegress
     return fit_logistic(examples, RIDGE[view], maxIter=30, tol=1e-5)
 
 
-def _confident(pool: DataFrame, view: str, model: LogisticRegressionModel, quotas: Sequence[int], least: float) -> DataFrame:
+def _confident(
+    pool: DataFrame, view: str, model: LogisticRegressionModel, quotas: Sequence[int], least: float
+) -> DataFrame:
     """The documents of the pool of which one view is surest, up to a quota for each label, with that ``label``."""
     scored, chosen = _with_margin(pool, view, model), []
     for label, quota in enumerate(quotas):
@@ -55,12 +60,13 @@ def _confident(pool: DataFrame, view: str, model: LogisticRegressionModel, quota
 
 @dataclass(frozen=True)
 class CalibratedView:
-    """A view's classifier, and the line that turns its margin into calibrated log odds."""
+    """A view's classifier, the line that turns its margin into calibrated log odds, and its squared ``error``."""
 
     name: str
     model: LogisticRegressionModel
     slope: float
     offset: float
+    error: float
 
     @classmethod
     def fit(cls, name: str, model: LogisticRegressionModel, held_back: DataFrame) -> CalibratedView:
@@ -73,7 +79,9 @@ class CalibratedView:
         margins = _with_margin(held_back, name, model).selectExpr(f"{name}_margin AS margin", "label", "1D AS weight")
         points = margins.union(from_records(held_back.sparkSession, anchors, margins.schema))
         line = fit_logistic(points.withColumn("features", array_to_vector(F.array("margin"))), 0, maxIter=15, tol=1e-5)
-        return cls(name, model, float(line.coefficients[0]), line.intercept)
+        slope = float(line.coefficients[0])
+        misses = (probability(slope * F.col("margin") + line.intercept) - F.col("label")) ** 2
+        return cls(name, model, slope, line.intercept, PRIOR_ERROR + (margins.select(F.sum(misses)).first()[0] or 0))
 
 
 @dataclass(frozen=True)
@@ -126,7 +134,8 @@ class QualityModel:
             pool = unlabelled.join(broadcast_if_small(taught.select("doc_id")), "doc_id", "left_anti")
             first, second = (_confident(pool, *view, quotas, confidence) for view in zip(VIEWS, train_both(taught)))
             taught = taught.union(stage(first.union(second).distinct()))
-        steps = [partial(CalibratedView.fit, *view, known.where(is_held_back)) for view in zip(VIEWS, train_both(taught))]
+        held_back = known.where(is_held_back)
+        steps = [partial(CalibratedView.fit, *view, held_back) for view in zip(VIEWS, train_both(taught))]
         return cls(concurrently(spark, *steps), prior, metadata_columns, taught.count())
 
     def _scored(self, docs: DataFrame) -> DataFrame:
@@ -134,9 +143,11 @@ class QualityModel:
         for view in self.views:
             rows = _with_margin(rows, view.name, view.model)
             log_odds[view.name] = view.slope * F.col(f"{view.name}_margin") + view.offset
-        columns = {f"{name}_score": odds for name, odds in log_odds.items()} | {"score": sum(log_odds.values()) - self.prior}
+        trust = {view.name: 1 / view.error for view in self.views} or dict.fromkeys(VIEWS, 1.0)
+        combined = sum(trust[name] * odds for name, odds in log_odds.items()) / sum(trust.values())
+        columns = {f"{name}_score": odds for name, odds in log_odds.items()} | {"score": combined}
         has_words = F.col("measures.n_words") > 0
-        scores = [F.when(has_words, 1 / (1 + F.exp(-odds))).otherwise(0.0).alias(name) for name, odds in columns.items()]
+        scores = [F.when(has_words, probability(odds)).otherwise(0.0).alias(name) for name, odds in columns.items()]
         # A generator keeps later filters from being pushed below the scores, where they would compute them again.
         return rows.select("row", F.inline(F.array(F.struct(*scores))))
 

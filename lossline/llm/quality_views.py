@@ -94,6 +94,7 @@ def with_views(measurements: DataFrame) -> DataFrame:
     size = F.log1p("n_bytes") / 4
     facts = {
         "page_size": size,
+        "page_size_class": F.expr("string(floor(log2(n_bytes + 1)))"),
         "page_lines": F.log("measures.n_lines") / 4,
         "page_density": 4 * density,
         "page_density_by_size": density * size,

@@ -37,7 +37,8 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     padded = np.zeros(padded_bounds[-1], np.int64)
     padded[ranges(padded_bounds[:-1], counts)] = words.hashes()
     sizes = np.maximum(counts - width + 1, counts > 0)
-    shingles, _, bounds = distinct_in_runs(gram_hashes(padded, width)[ranges(padded_bounds[:-1], sizes)], bounds_of(sizes))
+    in_order = gram_hashes(padded, width)[ranges(padded_bounds[:-1], sizes)]
+    shingles, _, bounds = distinct_in_runs(in_order, bounds_of(sizes))
     return shingles, bounds
 
 

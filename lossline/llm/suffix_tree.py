@@ -100,7 +100,8 @@ def _divergences(contexts: Contexts, transitions: DataFrame) -> np.ndarray:
         own, inherited = (contexts.probabilities(wanted, stored) for wanted in (keys, contexts.shortened(keys)))
         backoff = contexts.backoff[nodes]
         terms = own * np.log(own / inherited) - backoff * inherited * np.log(backoff)
-        yield pa.record_batch(list(parcels.totals_by_key([nodes, np.rint(terms / UNIT).astype(np.int64)])), ["key", "n"])
+        sums = parcels.totals_by_key([nodes, np.rint(terms / UNIT).astype(np.int64)])
+        yield pa.record_batch(list(sums), ["key", "n"])
 
     n_shards = parcels.shard_count(transitions.sparkSession, transitions.count())
     corrections = parcels.by_shard(_send_home(transitions, contexts, n_shards), correct, COUNTS)
@@ -150,7 +151,8 @@ def _score_wanted(contexts: Contexts, total: float, n_shards: int, chunks: Chunk
 
 
 def _add_subtotals(chunks: Chunks) -> Iterator[pa.RecordBatch]:
-    yield pa.record_batch(list(parcels.running_totals_by_key(chunks)), ["doc_id", "n_tokens", "n_known", "base", "cost"])
+    totals = parcels.running_totals_by_key(chunks)
+    yield pa.record_batch(list(totals), ["doc_id", "n_tokens", "n_known", "base", "cost"])
 
 
 @dataclass(frozen=True)

@@ -117,10 +117,13 @@ def _cut_blocks(definition: str, capacity: int, end_id: int, batches: Iterable[p
         ends = sizes[doc] - (n_pieces[doc] - 1 - piece) * capacity
         lengths = np.minimum(ends, capacity)
         columns = [block["doc_id"].take(doc), piece.astype(np.int32), ends - lengths, lengths]
-        yield pa.record_batch([*columns, binaries(ids, bounds_of(lengths))], ["doc_id", "piece", "start", "length", "ids"])
+        columns.append(binaries(ids, bounds_of(lengths)))
+        yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str | None = None, capacity: int = 2048, end_id: int = 0) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer_path: str | None = None, capacity: int = 2048, end_id: int = 0
+) -> DataFrame:
     """Each document's ids and then ``end_id``, as rows of ``doc_id``, ``piece``, ``start``, ``length`` and ``ids``.
 
     Only a document longer than ``capacity`` is cut: its first piece takes the remainder and the others are full.

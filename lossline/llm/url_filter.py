@@ -81,7 +81,8 @@ def judge_urls(
 
     outcomes = [rule._asdict() | {"rule": " & ".join(rule.tokens)} for rule in mined]
     strongest = F.get(matching([rule.tokens for rule in mined], F.when(F.isnull("listed"), tokens)), 0)
-    judged = listed.withColumn("mined", F.get(_constant(outcomes, "rule string, verdict string, confidence double"), strongest))
+    outcome = F.get(_constant(outcomes, "rule string, verdict string, confidence double"), strongest)
+    judged = listed.withColumn("mined", outcome)
     verdict = F.coalesce("listed.verdict", "mined.verdict", F.lit(default)).alias("verdict")
     reasons = [F.col("mined.rule").alias("mined_rule"), "mined.confidence"]
     return judged.select("page_id", "host", "path", "listed.rule", verdict, *reasons)

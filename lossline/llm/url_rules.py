@@ -85,7 +85,8 @@ def _candidates(baskets: DataFrame, min_count: int) -> list[tuple[str, ...]]:
     itemsets = FPGrowth(minSupport=(min_count - 0.5) / shown.count()).fit(shown).freqItemsets
     tokens = F.array_sort(F.filter("items", lambda item: ~item.startswith(VERDICT_MARK)))
     antecedents = itemsets.where(F.size(tokens).between(1, MAX_RULE_TOKENS) & (F.size(tokens) < F.size("items")))
-    return sorted(tuple(row["own"]) for row in records(antecedents.select(tokens.alias("own")).distinct(), MAX_CANDIDATES))
+    found = records(antecedents.select(tokens.alias("tokens")).distinct(), MAX_CANDIDATES)
+    return sorted(tuple(row["tokens"]) for row in found)
 
 
 def mine_rules(
@@ -96,7 +97,8 @@ def mine_rules(
     A rule needs ``min_support`` of all rows, ``min_count`` rows and ``min_confidence``. It is dropped if a part of
     its tokens gives the same verdict as confidently. Rows with a null are ignored, and repeated rows all count.
     """
-    baskets = stage(labelled.dropna().groupBy(F.array_sort("tokens").alias("tokens"), "verdict").agg(F.count("*").alias("n")))
+    alike = labelled.dropna().groupBy(F.array_sort("tokens").alias("tokens"), "verdict")
+    baskets = stage(alike.agg(F.count("*").alias("n")))
     min_count = max(min_count, math.ceil(min_support * (baskets.agg(F.sum("n")).first()[0] or 0)))
     candidates = _candidates(baskets, min_count)
     if not candidates:

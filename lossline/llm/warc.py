@@ -82,7 +82,8 @@ def _record(page_id: int, url: str | None, date: str, payload: bytes, refers_to:
     if refers_to is None:
         block += payload
     else:
-        headers |= {"WARC-Type": "revisit", "WARC-Refers-To": f"<urn:page:{refers_to}>", "WARC-Profile": REVISIT_PROFILE}
+        original = f"<urn:page:{refers_to}>"
+        headers |= {"WARC-Type": "revisit", "WARC-Refers-To": original, "WARC-Profile": REVISIT_PROFILE}
     return _head("WARC/1.1", headers | {"Content-Length": len(block)}) + block + BLANK_LINE
 
 
@@ -129,7 +130,8 @@ def write_archives(
     utc = F.lit(UNKNOWN_DATE).cast("timestamp_ntz") + F.make_dt_interval(secs=F.unix_seconds(instant))
     date = F.coalesce(F.concat(F.translate(utc.cast("string"), " ", "T"), F.lit("Z")), F.lit(UNKNOWN_DATE))
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
-    typed = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), date.alias("date"), payload.alias("payload"))
+    columns = {"page_id": F.expr("bigint(page_id)"), "url": F.expr("string(url)"), "date": date, "payload": payload}
+    typed = pages.select(*[column.alias(name) for name, column in columns.items()])
     typed = spread(one_row_per_id(typed, "page_id", "payload"))
 
     marked = typed.join(broadcast_if_small(_revisits(typed, min_revisit_bytes)), "page_id", "left")

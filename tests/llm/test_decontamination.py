@@ -50,7 +50,8 @@ def test_hits_equal_those_of_sliding_windows(spark, block_bytes):
     chance, asked = random.Random(3), QUESTION.split()
     items = ITEMS + ITEMS[:1] + [(20 + n, " ".join(chance.choices("ab", k=25))) for n in range(3)]
     texts = [" ".join(chance.choices("ab", k=900)) for _ in range(10)] + [" ".join(asked[:12]), " ".join(asked[12:])]
-    texts += [f"{prose(1, n)} {'-'.join(asked[5:18]).upper()}" for n in (247, 248)] + ["two", "words two_words", *ODD_TEXTS]
+    texts += [f"{prose(1, n)} {'-'.join(asked[5:18]).upper()}" for n in (247, 248)]
+    texts += ["two", "words two_words", *ODD_TEXTS]
     found = contamination(with_repeats(spark, texts), corpus_table(spark, "benchmark", items), block_bytes=block_bytes)
     rows = found.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated").collect()
     assert sorted(rows) == [(n, *by_windows(text, items)) for n, text in enumerate(texts)]

@@ -49,7 +49,8 @@ def test_every_template_is_told_from_its_look_alikes(spark):
 
 
 def test_a_reworded_notice_deep_in_a_text_has_its_span_and_coverage(spark):
-    reworded = MIT_GRANT.replace("free of charge, ", "").replace("any person", "each and every one").replace("\n", "\n# ")
+    reworded = MIT_GRANT.replace("free of charge, ", "").replace("any person", "each and every one")
+    reworded = reworded.replace("\n", "\n# ")
     text = f"{prose(1, 20_000)} {reworded.upper()} é All rights reserved. All rights reserved."
     (found,) = notices(spark, [text])
     assert [own["license"] for own in found] == ["MIT", "All-Rights-Reserved", "All-Rights-Reserved"]

@@ -33,7 +33,8 @@ def collision_rate(one, other, k, n_picked, trials=3000):
 
 def test_likeness_estimates_the_collision_rate_of_the_definition(spark):
     first, second = prose(1, 8), "Quite another half, with 0123 in it"
-    pairs = [(first + second, second + first), ("ab" * 30, "ab" * 15), (first + second, first + "!" + second), (first, second)]
+    pairs = [(first + second, second + first), (first + second, first + "!" + second)]
+    pairs += [("ab" * 30, "ab" * 15), (first, second)]
     expected = [collision_rate(*pair, k=3, n_picked=2) for pair in pairs]
     assert likenesses(spark, pairs, k=3, n_slots=2048) == pytest.approx(expected, abs=0.05)
 

@@ -43,7 +43,7 @@ def test_mined_rules_equal_those_of_counting_all_combinations(spark):
     expected = {
         (tokens, verdict, counts[tokens, verdict], value)
         for (tokens, verdict), value in strong.items()
-        if all(strong.get((p, verdict), 0) < value for size in range(1, len(tokens)) for p in combinations(tokens, size))
+        if all(strong.get((p, verdict), 0) < value for n in range(1, len(tokens)) for p in combinations(tokens, n))
     }
     labelled = spark.createDataFrame([*rows, (None, "block"), (["a"], None)], "tokens array<string>, verdict string")
     assert set(mine_rules(labelled, 0.1, 0.8)) == expected and any(rule[0] == ("a", "g", "n") for rule in expected)
@@ -52,9 +52,11 @@ def test_mined_rules_equal_those_of_counting_all_combinations(spark):
 def test_a_learnt_combination_blocks_new_hosts_but_neither_of_its_words_does(spark):
     kinds = {"free-bets": "block", "free-books": "allow", "history-of-bets": "allow"}
     labelled = [(f"https://{name}.site{n}.test/", verdict) for name, verdict in kinds.items() for n in range(10)]
-    urls = ["http://bets.free.example/", "http://free.example/", "http://bets.example/", "http://free-bets.trusted.test/"]
+    hosts = ["bets.free.example", "free.example", "bets.example", "free-bets.trusted.test"]
+    urls = [f"http://{host}/" for host in hosts]
     pages = corpus_table(spark, "pages", enumerate(urls))
-    found = by_id(judge_urls(pages, {"trusted.test/": "allow"}, spark.createDataFrame(labelled, ["url", "verdict"])), "page_id")
+    examples = spark.createDataFrame(labelled, ["url", "verdict"])
+    found = by_id(judge_urls(pages, {"trusted.test/": "allow"}, examples), "page_id")
     assert [row["verdict"] for row in found.values()] == ["block", "allow", "allow", "allow"]
     assert found[0]["mined_rule"] == "host:bets & host:free"
 

@@ -48,16 +48,19 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path, min_bytes):
     rows = [(n - 3, urls[n % 4], html) for n, html in enumerate(htmls)]
     pages, path = corpus_table(spark, "pages", [*rows, rows[-1], (None, "u", "no id")]), f"{tmp_path}/archives"
     warc.write_archives(pages, path, min_revisit_bytes=min_bytes)
-    assert sorted(capture_index(spark, path)[RECORD].collect()) == expected_records([row[::2] for row in rows], min_bytes)
+    expected = expected_records([row[::2] for row in rows], min_bytes)
+    assert sorted(capture_index(spark, path)[RECORD].collect()) == expected
     for page_id, row in by_id(warc.read_records(spark, path).where("record_type = 'response'"), "page_id").items():
         stored = (tmp_path / "archives" / row["archive"]).read_bytes()[row["offset"] :][: row["stored_bytes"]]
         record, payload = gzip.decompress(stored), (htmls[page_id + 3] or "").encode()
-        assert row["payload"] == payload and record.startswith(b"WARC/1.1\r\n") and record.endswith(payload + b"\r\n\r\n")
+        assert row["payload"] == payload
+        assert record.startswith(b"WARC/1.1\r\n") and record.endswith(payload + b"\r\n\r\n")
 
 
 def test_histories_are_in_global_order_even_across_ranges(spark, tmp_path):
     rows = [(n, f"http://{'busy' if n % 2 else n % 14}.test/", f"version {n % 5}") for n in range(300)]
-    pages = corpus_table(spark, "pages", rows).withColumn("seen", F.expr("timestamp_seconds(1710032400 + page_id * 7 % 50)"))
+    moment = F.expr("timestamp_seconds(1710032400 + page_id * 7 % 50)")
+    pages = corpus_table(spark, "pages", rows).withColumn("seen", moment)
     warc.write_archives(pages, f"{tmp_path}/archives", time_column="seen", records_per_archive=40)
     index = as_dicts(capture_index(spark, f"{tmp_path}/archives", captures_per_range=25), "position")
     keys, seen = [(row["url_key"], row["timestamp"], row["page_id"]) for row in index], Counter()
