@@ -152,7 +152,8 @@ def search_index(
         raise ValueError(f"Unknown method {method!r}; choose from {', '.join(METHODS)}.")
     folder = _newest_index(spark, index_dir, "postings" if method == "terms" else "vectors")
     asked_by = "text" if method == "terms" or embedder else "embedding"
-    questions = read_table(spark, questions_path, ["question_id", asked_by]).selectExpr("question_id AS query_id", asked_by)
+    questions = read_table(spark, questions_path, ["question_id", asked_by])
+    questions = questions.selectExpr("question_id AS query_id", asked_by)
     if method == "terms":
         hits = TermIndex.load(spark, folder).search(questions, n_hits)
     else:

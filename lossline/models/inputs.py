@@ -59,7 +59,8 @@ class Inputs:
     def matrix(self, batch: pa.RecordBatch | pa.Table) -> np.ndarray:
         """One row per input and one column per record. A null number is NaN, and a null or unseen level -1."""
         values = [batch[name] for name in self.numeric]
-        values += [pc.index_in(batch[n], pa.array(levels, pa.string())).fill_null(-1) for n, levels in self.levels.items()]
+        for name, levels in self.levels.items():
+            values.append(pc.index_in(batch[name], pa.array(levels, pa.string())).fill_null(-1))
         matrix = np.array([value.to_numpy(zero_copy_only=False) for value in values], np.float64)
         return matrix.reshape(len(values), batch.num_rows)
 

@@ -31,7 +31,8 @@ frozen AS (SELECT log.dataset, {sql.loss_at("optimal_threshold")} AS loss_at_fro
            FROM log, measured WHERE measured.dataset = 'temporal_split' GROUP BY ALL)
 SELECT * FROM measured JOIN frozen USING (dataset)"""
 
-_KEPT_LINES = f"(SELECT *, row_number() OVER (ORDER BY file_name, line_no) AS row_seq FROM ({INGEST_TRANSACTION_FILES}))"
+_KEPT_LINES = f"""(SELECT *, row_number() OVER (ORDER BY file_name, line_no) AS row_seq
+                   FROM ({INGEST_TRANSACTION_FILES}))"""
 _LINE_SCORES = f"""(SELECT 'files' AS dataset, row_seq AS score_id, is_fraud, amt, probability AS score
                     FROM {sql.scored_with_history("kept")})"""
 HOLDOUT_FROM_FILES = f"""

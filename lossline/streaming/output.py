@@ -112,7 +112,8 @@ class Batch:
         absorbed = list(_spans(self.number - 1, after=self.number & (self.number - 1)))
         merged = merge(rows.unionByName(self.output._read(name, absorbed, rows)))
         if cluster_by:
-            merged = (stage(merged).repartitionByRange(cluster_by) if absorbed else merged).sortWithinPartitions(cluster_by)
+            dealt = stage(merged).repartitionByRange(cluster_by) if absorbed else merged
+            merged = dealt.sortWithinPartitions(cluster_by)
         self.write(name, merged)
 
     def append(self, name: str, rows: DataFrame, cluster_by: str | None = None) -> None:

@@ -25,7 +25,7 @@ from lossline.settings import RECORD_THRESHOLD
 from lossline.sources import schemas
 from lossline.sources.requests import parse_requests, rejected_requests, valid_requests
 from lossline.sources.tables import read_table
-from lossline.streaming.output import Batch, BatchHandler, StreamOutput
+from lossline.streaming.output import Batch, BatchHandler, StreamOutput, near_keys
 from lossline.streaming.sources import Pace, open_stream
 
 
@@ -40,7 +40,8 @@ def consume_requests(
     def dispatch(requests: DataFrame, batch: Batch) -> None:
         ids = requests.select("request_id")
         answered = batch.earlier("request_ids", like=ids).where(near_keys(ids, "request_id"))
-        parsed = stage(parse_requests(requests.dropDuplicates(["request_id"]).join(answered, "request_id", "left_anti")))
+        new_requests = requests.dropDuplicates(["request_id"]).join(answered, "request_id", "left_anti")
+        parsed = stage(parse_requests(new_requests))
         concurrently(
             parsed.sparkSession,
             partial(handle, parsed, batch),

@@ -92,14 +92,16 @@ def test_converted_trees_score_as_mllib_does_with_nulls_and_levels(spark, traini
     rows = labelled(training).withColumn("y", F.expr("IF(is_fraud = 1 AND row_seq % 3 = 0, NULL, rint(y))"))
     vectors = boosting_set(rows, inputs, ClassCounts.of(rows))
     fitted = BoostingSettings(trees=6, max_depth=5).classifier().fit(vectors)
-    expected = column(fitted.transform(vectors).select("row_seq", vector_to_array("probability")[1].alias("p")), "p", "row_seq")
+    by_mllib = fitted.transform(vectors).select("row_seq", vector_to_array("probability")[1].alias("score"))
+    expected = column(by_mllib, "score", "row_seq")
     converted = as_ensemble(spark, fitted, inputs)
     assert converted.inputs.levels and scores_of(converted, rows) == pytest.approx(expected, abs=1e-12)
 
 
 def test_a_signal_in_the_rarest_of_a_thousand_levels_is_learnt(spark):
     kinds = [f"common{n % 999}" for n in range(999 * 12)] + ["zz rare"] * 9
-    rows = from_records(spark, [{"row_seq": n, "kind": k, "is_fraud": int(k == "zz rare")} for n, k in enumerate(kinds)], SCHEMA)
+    listed = [{"row_seq": n, "kind": kind, "is_fraud": int(kind == "zz rare")} for n, kind in enumerate(kinds)]
+    rows = from_records(spark, listed, SCHEMA)
     inputs = Inputs.fit(rows, ["x"], ["kind"])
     for model in (fit_boosted_trees(rows, inputs, BoostingSettings(trees=4)), CalibratedLogistic.fit(rows, inputs)):
         assert roc_area([kind == "zz rare" for kind in kinds], scores_of(model, rows)) == 1
@@ -199,7 +201,8 @@ def test_sigmoids_are_the_exact_minimum_for_each_group_that_has_one(spark):
 
 
 def test_a_thousand_and_one_models_are_calibrated(spark):
-    log = spark.range(4004).selectExpr("string(id div 4) AS model", "id % 2 * (id div 4 + 1) / 2000 AS score", "id % 2 AS is_fraud")
+    score = "id % 2 * (id div 4 + 1) / 2000 AS score"
+    log = spark.range(4004).selectExpr("string(id div 4) AS model", score, "id % 2 AS is_fraud")
     fitted = as_dicts(fit_sigmoids(log))
     assert len(fitted) == 1001
     for fit in fitted:

@@ -25,7 +25,8 @@ RULE = """CASE WHEN probability >= 0.8::DOUBLE AND n_hits > 0 THEN 'escalate'
 
 
 def test_each_delivery_is_scored_against_the_store_as_it_then_stood(spark, data_dir, duck):
-    uploads = f"SELECT *, row_number() OVER (ORDER BY file_name, line_no) AS row_seq FROM ({ingest_sql.INGEST_TRANSACTION_FILES})"
+    uploads = f"""SELECT *, row_number() OVER (ORDER BY file_name, line_no) AS row_seq
+                  FROM ({ingest_sql.INGEST_TRANSACTION_FILES})"""
     sources = [sql.TRANSACTIONS, sql.first_rows("holdout_transactions"), f"({uploads})"]
     arrivals = " UNION ALL BY NAME ".join(f"SELECT *, {n} AS delivery FROM {rows}" for n, rows in enumerate(sources))
     scored = " UNION ALL ".join(
@@ -40,7 +41,8 @@ def test_each_delivery_is_scored_against_the_store_as_it_then_stood(spark, data_
         SELECT * EXCLUDE (row_seq) FROM ({scored}) ORDER BY delivery, row_seq""")
     found = models.incremental_delivery_run(spark, data_dir)
     assert_same_result(found.drop("store_seq"), expected)
-    assert column(found.dropDuplicates(["store_seq"]), "trans_num", "store_seq") == [row[0] for row in expected.fetchall()]
+    in_store_order = column(found.dropDuplicates(["store_seq"]), "trans_num", "store_seq")
+    assert in_store_order == [row[0] for row in expected.fetchall()]
 
 
 def test_an_interrupted_or_repeated_delivery_is_stored_and_scored_once(spark, data_dir, tmp_path, monkeypatch):
@@ -78,11 +80,13 @@ def test_both_retrievers_review_the_whole_labelled_test_split(spark, data_dir, d
         FROM {sql.cited(rows, sql.typology_query())}""")
     reviewed = investigation.retriever_review_report(spark, data_dir)
     assert_same_result(reviewed.drop("vector_citations", "vector_recommendation", "vector_agreed"), expected)
-    assert 0 == reviewed.where("vector_citations = 'none'").count() < reviewed.where("vector_citations != term_citations").count()
+    assert reviewed.where("vector_citations = 'none'").isEmpty()
+    assert not reviewed.where("vector_citations != term_citations").isEmpty()
 
 
 def test_a_model_that_cannot_be_loaded_is_replaced_by_term_search_and_reported(spark, data_dir, tmp_path):
-    inputs = table_paths(data_dir, "card_transactions", "model_trees", "card_transactions", "policy_documents", "stop_words")
+    cards = "card_transactions"
+    inputs = table_paths(data_dir, cards, "model_trees", cards, "policy_documents", "stop_words")
     reviewed = review_retrievers(spark, *inputs, str(tmp_path), embedder=lambda: 1 / 0).toPandas()
     report = read_report(spark, str(tmp_path))
     assert reviewed.fell_back.sum() == report["n_fell_back"] == len(reviewed)
@@ -124,7 +128,8 @@ def test_every_figure_of_the_risk_report_is_that_of_its_source_query(spark, data
     best, worst = first(evaluation_sql.OPTIMAL_THRESHOLD, "expected_loss, model"), first(drift_sql.FEATURE_PSI, "place")
     is_best = f"model = '{best['model']}'"
     (interval,) = as_dicts(bootstrap_mean_interval(risk.walk_forward_backtest(spark, data_dir).where(is_best), "pnl"))
-    expected = first(risk_sql.BACKTEST_SUMMARY, f"{is_best} DESC") | first(risk_sql.BRIER_DECOMPOSITION, f"{is_best} DESC")
+    expected = first(risk_sql.BACKTEST_SUMMARY, f"{is_best} DESC")
+    expected |= first(risk_sql.BRIER_DECOMPOSITION, f"{is_best} DESC")
     expected |= {"best_model": best["model"], "threshold": best["threshold"], "max_psi_feature": worst["feature"]}
     expected |= {"max_psi": worst["psi"], "pnl_lower": interval["ci_lower"], "pnl_upper": interval["ci_upper"]}
     for tail in as_dicts(risk.loss_risk_summary(spark, data_dir).where(is_best)):
@@ -134,7 +139,8 @@ def test_every_figure_of_the_risk_report_is_that_of_its_source_query(spark, data
 
 
 def test_an_enormous_amount_that_is_not_exposed_does_no_harm(spark):
-    log = score_log(spark, [{"score": 0.9, "amt": 1e17}, {"score": 0.25, "amt": 8.0}]).selectExpr("*", "0.5D AS threshold")
+    log = score_log(spark, [{"score": 0.9, "amt": 1e17}, {"score": 0.25, "amt": 8.0}])
+    log = log.selectExpr("*", "0.5D AS threshold")
     assert set(column(implied_losses(log, replicates=100), "loss")) == {0, 8}
 
 

@@ -174,7 +174,8 @@ def test_stored_policy_vectors_give_the_hits_of_a_fresh_build(spark, data_dir, t
     assert dict(cited.select("question_id", "citations").collect()) == fresh
 
     embed_policies(spark, policies, questions, f"{tmp_path}/embedded")
-    hits = search_index(spark, f"{tmp_path}/embedded", f"{tmp_path}/embedded/questions", f"{tmp_path}/hits", method="vectors")
+    embedded_questions = f"{tmp_path}/embedded/questions"
+    hits = search_index(spark, f"{tmp_path}/embedded", embedded_questions, f"{tmp_path}/hits", method="vectors")
     listed = hits.toPandas().sort_values("place").groupby("question_id")["hit_id"].agg(", ".join)
     assert listed.to_dict() == {question: ids for question, ids in fresh.items() if ids != "none"}
     for index_dir in (f"{tmp_path}/embedded", f"{tmp_path}/absent"):

@@ -101,7 +101,8 @@ def test_reasons_and_cases_survive_a_crash(spark, data_dir, inbox, output_dir, m
 
 @pytest.mark.parametrize("job", [refresh_thresholds, watch_score_drift])
 def test_a_restarted_monitor_ends_as_an_unbroken_one(spark, inbox, output_dir, tmp_path, job):
-    log = score_log(spark, [{"score": n * 7 % 20 / 20, "is_fraud": n % 3 // 2, "unix_time": n % 2 * DAY} for n in range(40)])
+    scorings = [{"score": n * 7 % 20 / 20, "is_fraud": n % 3 // 2, "unix_time": n % 2 * DAY} for n in range(40)]
+    log = score_log(spark, scorings)
     baseline = [stored(log.where("score_id < 15"), tmp_path / "baseline")] * (job is watch_score_drift)
     for part in ("score_id < 25", "score_id >= 25"):
         deliver(log.where(part), inbox)
@@ -113,9 +114,12 @@ def test_a_requests_reasons_add_up_to_the_margin_behind_its_answer(spark, data_d
     answers = duck.sql(f"FROM ({streams_sql.STREAM_SCORE_REQUESTS}) WHERE status = 'scored' ORDER BY request_id").df()
     per_request = streams.stream_request_reasons(spark, data_dir).toPandas().groupby("request_id")
     first = per_request.first()
-    assert list(first.index) == list(answers.request_id) and set(per_request.place.agg(frozenset)) == {frozenset(range(1, 6))}
-    assert list(first.decision) == list(answers.decision) and list(first.probability) == pytest.approx(list(answers.probability))
-    assert list(first.base_value + per_request.contribution.sum() + first.other_contribution) == pytest.approx(list(first.margin))
+    assert list(first.index) == list(answers.request_id)
+    assert set(per_request.place.agg(frozenset)) == {frozenset(range(1, 6))}
+    assert list(first.decision) == list(answers.decision)
+    assert list(first.probability) == pytest.approx(list(answers.probability))
+    added_up = first.base_value + per_request.contribution.sum() + first.other_contribution
+    assert list(added_up) == pytest.approx(list(first.margin))
 
 
 def test_after_fifty_batches_a_batch_opens_few_folders_and_reads_only_ids_near_its_own(spark, output_dir):
@@ -126,7 +130,8 @@ def test_after_fifty_batches_a_batch_opens_few_folders_and_reads_only_ids_near_i
         assert output.batches() == number
     arriving = spark.range(50_990, 52_000).union(spark.range(1234, 1235))
     earlier = Batch(output, 51, "").earlier("ids", arriving)
-    assert len({path.rpartition("/")[0] for path in earlier.inputFiles()}) == 3 and output.appended("ids").count() == 50_000
+    assert len({path.rpartition("/")[0] for path in earlier.inputFiles()}) == 3
+    assert output.appended("ids").count() == 50_000
     assert column(earlier.where(near_keys(arriving, "id")), "id", "id") == [1234, *range(50_990, 51_000)]
 
 
