@@ -42,7 +42,8 @@ def identified_texts(docs: DataFrame) -> DataFrame:
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose id is not in ``rejected``. Texts are shuffled only if the ids are too many to broadcast."""
-    return docs.join(broadcast_if_small(rejected.select("doc_id")), "doc_id", "left_anti")
+    ids = broadcast_if_small(rejected.select("doc_id"))
+    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
 
 
 def label_sample(docs: DataFrame, labels: DataFrame, column: str, max_rows: int) -> DataFrame:

@@ -7,7 +7,7 @@
    copies of any size with one comparison per member.
 4. Whatever pairs could still join two different groups are then all verified, in tiles of bounded size.
 
-No link that would change a group is lost, and the pairs inside a group are never listed.
+No link that would change a group is lost. The pairs inside a group are listed only on request, by step 4 alone.
 """
 
 from __future__ import annotations
@@ -52,8 +52,8 @@ def _index(threshold: Fraction, class_bounds: Sequence[int], sets: pa.RecordBatc
     return pa.record_batch(columns, ["doc_id", "size", "shared", "centrality", "signatures"])
 
 
-def _tile_links(threshold: Fraction, members: Iterable[tuple]) -> Iterator[dict]:
-    """Compare each probe of a tile with all its other sets that are not yet known to be in the probe's group."""
+def _tile_links(threshold: Fraction, every_pair: bool, members: Iterable[tuple]) -> Iterator[dict]:
+    """Compare each probe of a tile with its other sets, and link them all or one of each further group."""
     _, ids, groups, is_probe, sizes, shared = zip(*members)
     ids, groups, is_probe, sizes = map(np.array, (ids, groups, is_probe, sizes))
     lengths = np.array([len(own) for own in shared])
@@ -66,12 +66,13 @@ def _tile_links(threshold: Fraction, members: Iterable[tuple]) -> Iterator[dict]
         unions = sizes[probe] + sizes[others] - overlaps
         similar = np.flatnonzero(overlaps * threshold.denominator >= unions * threshold.numerator)
         joined, firsts = np.unique(groups[others[similar]], return_index=True)
-        for link in similar[firsts]:
+        for link in similar if every_pair else similar[firsts]:
             yield {"a": ids[probe], "b": ids[others[link]], "similarity": overlaps[link] / unions[link]}
-        groups[np.isin(groups, joined)] = groups[probe]
+        if not every_pair:
+            groups[np.isin(groups, joined)] = groups[probe]
 
 
-def _verify(tiles: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _verify(tiles: DataFrame, sets: DataFrame, threshold: Fraction, every_pair: bool = False) -> DataFrame:
     """The links found in tiles, which are given as rows of (``tile``, ``doc_id``, ``group``, ``is_probe``)."""
 
     def members(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
@@ -80,7 +81,8 @@ def _verify(tiles: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame
             yield from zip(*batch.drop_columns("shared").to_pydict().values(), shared)
 
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        links = (link for _, tile in groupby(members(batches), itemgetter(0)) for link in _tile_links(threshold, tile))
+        by_tile = groupby(members(batches), itemgetter(0))
+        links = (link for _, tile in by_tile for link in _tile_links(threshold, every_pair, tile))
         while some := list(islice(links, 10_000)):
             yield pa.RecordBatch.from_pylist(some)
 
@@ -156,12 +158,17 @@ def _remaining_tiles(postings: DataFrame) -> DataFrame:
 
 
 def similarity_join(
-    docs: DataFrame, width: int = 5, threshold: float = 0.75, class_bounds: Sequence[int] = prefixes.CLASS_BOUNDS
+    docs: DataFrame,
+    width: int = 5,
+    threshold: float = 0.75,
+    class_bounds: Sequence[int] = prefixes.CLASS_BOUNDS,
+    every_pair: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Membership (``doc_id``, ``n_shingles``, ``representative``) and verified links (``a``, ``b``, ``similarity``).
 
     A representative is the smallest id among documents with equal sets. The links are between representatives and
-    connect exactly those that all similar pairs would connect. ``class_bounds`` changes the work, never the groups.
+    connect exactly those that all similar pairs would connect. With ``every_pair`` they are all those pairs, of which
+    a group of near copies has quadratically many. ``class_bounds`` changes the work, never the groups.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
@@ -173,14 +180,19 @@ def similarity_join(
     index = partial(_index, share, class_bounds)
     sets = stage(shared_sets(texts, distinct_sets, repeats, width, share, index, INDEXED_SETS))
 
-    central_links = _verify(_central_tiles(sets), sets, share)
-    other_links = _verify(_remaining_tiles(_contested_postings(sets, central_links)), sets, share)
+    if every_pair:
+        no_links = sets.selectExpr("doc_id AS a", "doc_id AS b").limit(0)
+        found = _verify(_remaining_tiles(_contested_postings(sets, no_links)), sets, share, every_pair)
+        links = found.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "similarity").distinct()
+    else:
+        central = _verify(_central_tiles(sets), sets, share)
+        links = central.union(_verify(_remaining_tiles(_contested_postings(sets, central)), sets, share))
 
     copied = distinct_sets.where("copies > 1").selectExpr(*digest, "doc_id AS original")
     membership = salted_join(described, copied, digest, "left").selectExpr(
         "doc_id", "size AS n_shingles", "coalesce(original, doc_id) AS representative"
     )
-    return stage(membership), central_links.union(other_links)
+    return stage(membership), links
 
 
 def near_duplicate_groups(

@@ -12,25 +12,29 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
+from operator import itemgetter
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lossline.llm.corpus import label_sample
+from lossline.llm.corpus import label_sample, without
 from lossline.llm.linear import fit_logistic
 from lossline.llm.quality_views import measured, with_views
 from lossline.models.trees import probability
-from lossline.runtime.bounded import broadcast_if_small, from_records
+from lossline.runtime.bounded import broadcast_if_small, from_records, records
 from lossline.runtime.parallel import concurrently, spread
 from lossline.runtime.scratch import stage
+from lossline.sources.outputs import read_json, write_json
 
 VIEWS = ("content", "metadata")
 THRESHOLD = 0.5
 RIDGE = {"content": 0.005, "metadata": 1.0}
 PSEUDO_LABEL_WEIGHT = 0.25
 CALIBRATION_PARTS = 4
+SURENESS_LEVELS = 256
 PRIOR_ERROR = 0.25
 ANCHOR_MARGIN, ANCHOR_WEIGHT = 2.0, 10.0
 
@@ -46,16 +50,35 @@ def _train(view: str, labelled: DataFrame, taught: DataFrame) -> LogisticRegress
     return fit_logistic(examples, RIDGE[view], maxIter=30, tol=1e-5)
 
 
-def _confident(
-    pool: DataFrame, view: str, model: LogisticRegressionModel, quotas: Sequence[int], least: float
+def _cutoff(levels: list[dict], quota: int) -> float:
+    """The value of level plus a uniform tie-break above which about ``quota`` of the counted verdicts lie."""
+    for entry in sorted(levels, key=itemgetter("level"), reverse=True):
+        if entry["count"] >= quota:
+            return entry["level"] + 1 - quota / entry["count"]
+        quota -= entry["count"]
+    return 0.0
+
+
+def _confident_verdicts(
+    pool: DataFrame, models: Sequence[LogisticRegressionModel], quotas: Sequence[int], confidence: float
 ) -> DataFrame:
-    """The documents of the pool of which one view is surest, up to a quota for each label, with that ``label``."""
-    scored, chosen = _with_margin(pool, view, model), []
-    for label, quota in enumerate(quotas):
-        sureness = F.col(f"{view}_margin") * (2 * label - 1)
-        surest = scored.where(sureness >= math.log(least / (1 - least))).orderBy(sureness.desc(), "doc_id").limit(quota)
-        chosen.append(surest.select("doc_id", *VIEWS, F.lit(float(label)).alias("label"), F.lit(view).alias("teacher")))
-    return chosen[0].union(chosen[1])
+    """The (``doc_id``, ``teacher``, ``label``) of which each view is surest, about a quota of them for each label.
+
+    A histogram of sureness over the whole pool gives the cut-offs, so no task gathers the candidates.
+    """
+    for view, model in zip(VIEWS, models):
+        pool = _with_margin(pool, view, model)
+    margins = pool.selectExpr("doc_id", *[f"{view}_margin AS {view}" for view in VIEWS])
+    verdicts = stage(margins).unpivot("doc_id", list(VIEWS), "teacher", "margin")
+    verdicts = verdicts.where(probability(F.abs("margin")) >= confidence).selectExpr(
+        "doc_id", "teacher", "int(margin > 0) AS label", f"floor({SURENESS_LEVELS} * ln(1 + abs(margin))) AS level"
+    )
+    histogram = records(verdicts.groupBy("teacher", "label", "level").count())
+    sureness, is_chosen = F.expr("level + pmod(xxhash64(doc_id, teacher), 1e12) / 1e12"), F.lit(False)
+    for view, (label, quota) in product(VIEWS, enumerate(quotas)):
+        cutoff = _cutoff([entry for entry in histogram if (entry["teacher"], entry["label"]) == (view, label)], quota)
+        is_chosen |= (F.col("teacher") == view) & (F.col("label") == label) & (sureness >= cutoff)
+    return broadcast_if_small(verdicts.where(is_chosen).drop("level").distinct())
 
 
 @dataclass(frozen=True)
@@ -107,7 +130,7 @@ class QualityModel:
     ) -> QualityModel:
         """Learn from at most ``max_examples`` documents that ``labels.quality`` marks 0 or 1, and from all others.
 
-        A quarter of the labels is held back for calibration. In each of the ``exchanges`` each view labels up to
+        A quarter of the labels is held back for calibration. In each of the ``exchanges`` each view labels about
         ``growth`` times as many documents as were trained on, in the same ratio of good to bad, and only those to
         which it gives a probability of ``confidence`` or more. Documents without words or id teach nothing, and
         repeated rows teach once. Without labels of both kinds the model has no views and knows only the prior.
@@ -127,13 +150,13 @@ class QualityModel:
             steps = [partial(_train, view, labelled, taught.where(F.col("teacher") != view)) for view in VIEWS]
             return concurrently(spark, *steps)
 
-        unlabelled = with_views(described.join(sample, "doc_id", "left_anti"))
+        unlabelled = without(described, sample)
         quotas = [math.ceil(growth * count) for count in (n_bad, n_good)]
         taught = labelled.withColumn("teacher", F.lit("")).limit(0)
         for _ in range(exchanges):
-            pool = unlabelled.join(broadcast_if_small(taught.select("doc_id")), "doc_id", "left_anti")
-            first, second = (_confident(pool, *view, quotas, confidence) for view in zip(VIEWS, train_both(taught)))
-            taught = taught.union(stage(first.union(second).distinct()))
+            verdicts = _confident_verdicts(with_views(unlabelled), train_both(taught), quotas, confidence)
+            taught = taught.union(stage(with_views(unlabelled.join(verdicts, "doc_id").distinct())[taught.columns]))
+            unlabelled = without(unlabelled, verdicts)
         held_back = known.where(is_held_back)
         steps = [partial(CalibratedView.fit, *view, held_back) for view in zip(VIEWS, train_both(taught))]
         return cls(concurrently(spark, *steps), prior, metadata_columns, taught.count())
@@ -162,3 +185,19 @@ class QualityModel:
     def keep_good(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The rows that score ``threshold`` or more, unchanged."""
         return self._scored(docs).where(F.col("score") >= threshold).select("row.*")
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder."""
+        for view in self.views:
+            view.model.save(f"{path}/{view.name}")
+        lines = {view.name: [view.slope, view.offset, view.error] for view in self.views}
+        write_json(spark, f"{path}/model.json", vars(self) | {"views": lines})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityModel:
+        stored = read_json(spark, f"{path}/model.json")
+        views = [
+            CalibratedView(name, LogisticRegressionModel.load(f"{path}/{name}"), *line)
+            for name, line in stored.pop("views").items()
+        ]
+        return cls(views, **stored)

@@ -65,11 +65,12 @@ def test_the_label_sample_is_bounded_and_skips_contradictions(spark):
     assert len(chosen) == 3 and set(chosen) < {6, 7, 8, 9}
 
 
-def test_co_training_judges_documents_whose_labels_it_never_saw(spark, data_dir):
+def test_co_training_judges_documents_whose_labels_it_never_saw(spark, data_dir, tmp_path):
     labels = load(spark, data_dir, "labels")
     odd = corpus_table(spark, "documents", [(-n, text) for n, text in enumerate(ODD_TEXTS, 1)] * 2 + [(None, "no id")])
     docs = load(spark, data_dir, "documents").unionByName(odd, allowMissingColumns=True)
-    model = QualityModel.fit(docs, labels.where("doc_id % 2 = 0"))
+    QualityModel.fit(docs, labels.where("doc_id % 2 = 0")).save(spark, f"{tmp_path}/model")
+    model = QualityModel.load(spark, f"{tmp_path}/model")
     assert model.n_pseudo_labels > 100
 
     scored = model.score(docs).toPandas()

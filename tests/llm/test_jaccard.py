@@ -62,6 +62,15 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, crowded):
     assert sorted(found.collect()) == [(n, len(own), roots[n]) for n, own in enumerate(sets)]
 
 
+def test_every_similar_pair_of_different_texts_can_be_listed(spark):
+    texts = borderline_families()
+    sets = [shingles(text) for text in texts]
+    distinct = [own if sets.index(own) == n else set() for n, own in enumerate(sets)]
+    _, links = jaccard.similarity_join(documents(spark, texts), every_pair=True)
+    expected = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in similar_pairs(distinct, 0.75)]
+    assert sorted(links.collect()) == expected
+
+
 @pytest.mark.parametrize("threshold", [Fraction(3, 4), Fraction(1, 3), Fraction(1)])
 @pytest.mark.parametrize("class_bounds", [(2, 2), (20, 45), (999, 999)])
 def test_similar_sets_always_share_a_signature_within_reach(threshold, class_bounds):
