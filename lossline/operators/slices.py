@@ -19,13 +19,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from lossline.runtime.bounded import fetch
+from lossline.runtime.bounded import fetch, input_bytes
 from lossline.settings import SEED
 
 SLICE = "_slice"
 
 UNCUT_ROWS_SETTING = "spark.lossline.maxUncutRows"
 MAX_UNCUT_ROWS = 1_000_000
+# An input with no more than this many bytes for each of those rows is taken to be small without counting it.
+BYTES_PER_KEY = 8
 ROWS_PER_SLICE = 1_000_000
 MAX_SLICES = 1 << 16
 SLICES_PER_CORE = 4
@@ -65,8 +67,8 @@ class Slices:
         """
         spark, keys = rows.sparkSession, rows.selectExpr(*by, *order)
         uncut = cls(by, order, keys.schema.toNullable())
-        n_rows, limit = keys.count(), int(spark.conf.get(UNCUT_ROWS_SETTING, str(MAX_UNCUT_ROWS)))
-        if n_rows <= limit:
+        limit = int(spark.conf.get(UNCUT_ROWS_SETTING, str(MAX_UNCUT_ROWS)))
+        if input_bytes(keys) <= limit * BYTES_PER_KEY or (n_rows := keys.count()) <= limit:
             return uncut
         n_slices = min(fineness * slice_count(spark, n_rows), MAX_SLICES)
         share = min(1.0, SAMPLES_PER_SLICE * n_slices / n_rows)

@@ -66,7 +66,7 @@ def computed(summary: DataFrame) -> DataFrame:
     return summary.sparkSession.createDataFrame(fetch(summary), summary.schema)
 
 
-def _input_bytes(rows: DataFrame) -> int:
+def input_bytes(rows: DataFrame) -> int:
     """The size of all that ``rows`` is computed from. A source of unknown size counts as huge."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(str(sources.apply(n).computeStats().sizeInBytes())) for n in range(sources.size()))
@@ -80,7 +80,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """
     spark, stored = rows.sparkSession, None
     max_rows = int(spark.conf.get(BROADCAST_ROWS_SETTING, str(MAX_BROADCAST_ROWS)))
-    if _input_bytes(rows) > MAX_BROADCAST_BYTES:
+    if input_bytes(rows) > MAX_BROADCAST_BYTES:
         path = scratch_path(spark, "lookup")
         rows = stored = write_and_read(rows, path)
         if files.stored_bytes(spark, path) > MAX_BROADCAST_BYTES:
