@@ -1,38 +1,49 @@
-"""Logistic regression on a bounded sample of examples, by MLlib."""
+"""Linear models over sparse feature vectors: fitted on a bounded sample of examples, applied by Spark to all rows.
+
+A vector is a struct of ``indices`` and ``values``. Index 0 is the bias input, whose weight is not penalised.
+"""
 
 from __future__ import annotations
 
-import math
+import json
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from lossline.llm.arrays import owners
+from lossline.models.newton import log_loss_terms, minimise
+
+VECTOR = "struct<indices array<int>, values array<double>>"
+EXAMPLES_AT_ONCE = 1024
+
+
+def _dense_blocks(vectors: pa.ChunkedArray, n_features: int) -> Iterator[tuple[slice, np.ndarray]]:
+    for first in range(0, len(vectors), EXAMPLES_AT_ONCE):
+        rows = slice(first, first + EXAMPLES_AT_ONCE)
+        indices, values = vectors[rows].combine_chunks().flatten()
+        cells = indices.flatten().to_numpy() * len(indices) + owners(indices.value_lengths().to_numpy())
+        yield rows, np.bincount(cells, values.flatten().to_numpy(), n_features * len(indices)).reshape(n_features, -1)
+
 
-from lossline.llm.arrays import lists
-from lossline.runtime.scratch import stage
+def fit_logistic(examples: pa.Table, n_features: int, ridge: float) -> list[float]:
+    """The weights that best predict ``label`` from ``features``, by ``weight``, against a ``ridge`` penalty."""
+    labels, weights = examples["label"].to_numpy(), examples["weight"].to_numpy()
 
-EXAMPLES_PER_TASK = 50_000
+    def measure(trial: np.ndarray) -> np.ndarray:
+        blocks = _dense_blocks(examples["features"], n_features)
+        return sum(log_loss_terms(design, labels[rows], weights[rows], trial[0]) for rows, design in blocks)
 
+    return minimise(measure, np.zeros((1, n_features)), ridge * (np.arange(n_features) > 0), 1e-2)[0].tolist()
 
-def sparse_vectors(size: int, indices: np.ndarray, values: np.ndarray, bounds: np.ndarray) -> pa.StructArray:
-    """Runs of rising indices and their values as a column of MLlib vectors."""
-    count = len(bounds) - 1
-    parts = [np.zeros(count, np.int8), np.full(count, size, np.int32)]
-    parts += [lists(indices.astype(np.int32), bounds), lists(values.astype(np.float64), bounds)]
-    layout = to_arrow_type(VectorUDT.sqlType())
-    columns = [pa.array(part).cast(field.type) for part, field in zip(parts, layout)]
-    return pa.StructArray.from_arrays(columns, fields=list(layout))
 
+def sample_margins(vectors: pa.ChunkedArray, weights: Sequence[float]) -> np.ndarray:
+    return np.concatenate([[], *(weights @ design for _, design in _dense_blocks(vectors, len(weights)))])
 
-def fit_logistic(examples: DataFrame, ridge: float, **options) -> LogisticRegressionModel:
-    """Fit ``label`` on ``features`` with ``weight``. The ``ridge`` penalty weighs against the summed loss.
 
-    The examples are stored first and read in few partitions, since the solver passes over them many times.
-    """
-    stored = stage(examples.select("features", "label", "weight"))
-    n_rows, weight = stored.selectExpr("count(*)", "sum(weight)").first()
-    solver = LogisticRegression(weightCol="weight", standardization=False, regParam=ridge / weight, **options)
-    return solver.fit(stored.coalesce(math.ceil(n_rows / EXAMPLES_PER_TASK)))
+def margin(vector: Column, weights: Sequence[float]) -> Column:
+    known = F.from_json(F.lit(json.dumps(list(weights))), "array<double>")
+    terms = F.zip_with(vector["indices"], vector["values"], lambda index, value: known[index] * value)
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)

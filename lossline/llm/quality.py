@@ -8,46 +8,70 @@ the view with the smaller error on those labels counting for more.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import asdict, dataclass
 from itertools import product
 from operator import itemgetter
 
-from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lossline.llm.arrays import mix
 from lossline.llm.corpus import label_sample, without
-from lossline.llm.linear import fit_logistic
-from lossline.llm.quality_views import measured, with_views
+from lossline.llm.linear import fit_logistic, margin, sample_margins
+from lossline.llm.quality_views import N_FEATURES, with_views
+from lossline.models.newton import log_loss_terms, minimise, sigmoid
 from lossline.models.trees import probability
-from lossline.runtime.bounded import broadcast_if_small, from_records, records
-from lossline.runtime.parallel import concurrently, spread
+from lossline.runtime import files
+from lossline.runtime.bounded import broadcast_if_small, fetch, records
+from lossline.runtime.parallel import spread
 from lossline.runtime.scratch import stage
-from lossline.sources.outputs import read_json, write_json
 
 VIEWS = ("content", "metadata")
 THRESHOLD = 0.5
 RIDGE = {"content": 0.005, "metadata": 1.0}
 PSEUDO_LABEL_WEIGHT = 0.25
-CALIBRATION_PARTS = 4
 SURENESS_LEVELS = 256
+CALIBRATION_PARTS = 4
+ANCHOR_MARGINS, ANCHOR_WEIGHT = np.array([-2.0, 2.0]), 10.0
 PRIOR_ERROR = 0.25
-ANCHOR_MARGIN, ANCHOR_WEIGHT = 2.0, 10.0
 
+Weights = dict[str, list[float]]
+
+
+def _examples(described: DataFrame, verdicts: DataFrame, weight: float) -> pa.Table:
+    """Both views of the documents in a bounded table of ``doc_id``, ``teacher`` and ``label``."""
+    joined = described.join(verdicts, "doc_id").groupBy("doc_id", "teacher", F.expr("double(label) AS label"))
+    rows = joined.agg(*[F.max(view).alias(view) for view in VIEWS], F.lit(weight).alias("weight"))
+    return fetch(rows, verdicts.count()).sort_by("doc_id")
 
-def _with_margin(rows: DataFrame, view: str, model: LogisticRegressionModel) -> DataFrame:
-    scored = model.transform(rows.withColumn("features", F.col(view)))
-    return scored.select(*rows.columns, vector_to_array("rawPrediction")[1].alias(f"{view}_margin"))
 
+def _train(examples: pa.Table) -> Weights:
+    """Each view learns from the true labels and from what the other view has taught it."""
+    weights = {}
+    for view in VIEWS:
+        own = examples.filter(pc.field("teacher") != view).rename_columns({view: "features"})
+        weights[view] = fit_logistic(own, N_FEATURES[view], RIDGE[view])
+    return weights
 
-def _train(view: str, labelled: DataFrame, taught: DataFrame) -> LogisticRegressionModel:
-    examples = labelled.selectExpr(f"{view} AS features", "label", "1D AS weight")
-    examples = examples.union(taught.select(view, "label", F.lit(PSEUDO_LABEL_WEIGHT)))
-    return fit_logistic(examples, RIDGE[view], maxIter=30, tol=1e-5)
+
+def _calibrated(weights: list[float], vectors: pa.ChunkedArray, labels: np.ndarray) -> tuple[list[float], float]:
+    """Weights with Platt's scaling folded in, and their summed squared error on these held-back examples.
+
+    Two imagined groups whose margins are exactly right keep the scaling steady when the examples are few.
+    """
+    margins = np.append(sample_margins(vectors, weights), ANCHOR_MARGINS)
+    design, targets = np.array([np.ones_like(margins), margins]), np.append(labels, sigmoid(ANCHOR_MARGINS))
+    counts = np.append(np.ones(len(labels)), [ANCHOR_WEIGHT] * 2)
+    (line,) = minimise(lambda trial: log_loss_terms(design, targets, counts, trial[0]), np.zeros((1, 2)), np.zeros(2))
+    scaled = line[1] * np.array(weights)
+    scaled[0] += line[0]
+    return scaled.tolist(), float(np.sum((sigmoid(line @ design) - targets)[: len(labels)] ** 2))
 
 
 def _cutoff(levels: list[dict], quota: int) -> float:
@@ -59,16 +83,12 @@ def _cutoff(levels: list[dict], quota: int) -> float:
     return 0.0
 
 
-def _confident_verdicts(
-    pool: DataFrame, models: Sequence[LogisticRegressionModel], quotas: Sequence[int], confidence: float
-) -> DataFrame:
+def _confident_verdicts(pool: DataFrame, weights: Weights, quotas: Sequence[int], confidence: float) -> DataFrame:
     """The (``doc_id``, ``teacher``, ``label``) of which each view is surest, about a quota of them for each label.
 
     A histogram of sureness over the whole pool gives the cut-offs, so no task gathers the candidates.
     """
-    for view, model in zip(VIEWS, models):
-        pool = _with_margin(pool, view, model)
-    margins = pool.selectExpr("doc_id", *[f"{view}_margin AS {view}" for view in VIEWS])
+    margins = pool.select("doc_id", *[margin(F.col(view), weights[view]).alias(view) for view in VIEWS])
     verdicts = stage(margins).unpivot("doc_id", list(VIEWS), "teacher", "margin")
     verdicts = verdicts.where(probability(F.abs("margin")) >= confidence).selectExpr(
         "doc_id", "teacher", "int(margin > 0) AS label", f"floor({SURENESS_LEVELS} * ln(1 + abs(margin))) AS level"
@@ -81,38 +101,12 @@ def _confident_verdicts(
     return broadcast_if_small(verdicts.where(is_chosen).drop("level").distinct())
 
 
-@dataclass(frozen=True)
-class CalibratedView:
-    """A view's classifier, the line that turns its margin into calibrated log odds, and its squared ``error``."""
-
-    name: str
-    model: LogisticRegressionModel
-    slope: float
-    offset: float
-    error: float
-
-    @classmethod
-    def fit(cls, name: str, model: LogisticRegressionModel, held_back: DataFrame) -> CalibratedView:
-        """Platt scaling. Two imagined groups whose margins are exactly right keep it steady when labels are few."""
-        anchors = [
-            {"margin": margin, "label": label, "weight": ANCHOR_WEIGHT / (1 + math.exp(margin * (1 - 2 * label)))}
-            for margin in (-ANCHOR_MARGIN, ANCHOR_MARGIN)
-            for label in (0.0, 1.0)
-        ]
-        margins = _with_margin(held_back, name, model).selectExpr(f"{name}_margin AS margin", "label", "1D AS weight")
-        points = margins.union(from_records(held_back.sparkSession, anchors, margins.schema))
-        line = fit_logistic(points.withColumn("features", array_to_vector(F.array("margin"))), 0, maxIter=15, tol=1e-5)
-        slope = float(line.coefficients[0])
-        misses = (probability(slope * F.col("margin") + line.intercept) - F.col("label")) ** 2
-        return cls(name, model, slope, line.intercept, PRIOR_ERROR + (margins.select(F.sum(misses)).first()[0] or 0))
-
-
 @dataclass(frozen=True)
 class QualityModel:
-    """Calibrated ``views``, the log odds of good quality before either is seen, and how many verdicts they traded."""
+    """Each view's calibrated ``weights`` and its ``share`` of the combined log odds."""
 
-    views: Sequence[CalibratedView]
-    prior: float
+    weights: Weights
+    share: dict[str, float]
     metadata_columns: Sequence[str]
     n_pseudo_labels: int = 0
 
@@ -133,44 +127,38 @@ class QualityModel:
         A quarter of the labels is held back for calibration. In each of the ``exchanges`` each view labels about
         ``growth`` times as many documents as were trained on, in the same ratio of good to bad, and only those to
         which it gives a probability of ``confidence`` or more. Documents without words or id teach nothing, and
-        repeated rows teach once. Without labels of both kinds the model has no views and knows only the prior.
+        repeated rows teach once. Without labels of both kinds both views know only the smoothed share of good ones.
         """
-        spark, sample = docs.sparkSession, label_sample(docs, labels, "quality", max_examples)
-        described = stage(measured(spread(docs), metadata_columns).drop("row"))
-        described = described.where("measures.n_words > 0 AND doc_id IS NOT NULL")
-        known = stage(with_views(described.join(sample, "doc_id").distinct()).select("doc_id", *VIEWS, "label"))
-        is_held_back = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(CALIBRATION_PARTS)) == 0
-        labelled = known.where(~is_held_back)
-        n_bad, n_good = labelled.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
-        prior = math.log((n_good + 1) / (n_bad + 1))
+        sample = label_sample(docs, labels, "quality", max_examples)
+        described = stage(with_views(spread(docs), metadata_columns).select("row.doc_id", "has_words", *VIEWS))
+        described = described.where("has_words AND doc_id IS NOT NULL")
+        known = _examples(described, sample.withColumn("teacher", F.lit("labels")), 1.0)
+        is_held_back = mix(known["doc_id"].to_numpy()) % CALIBRATION_PARTS == 0
+        examples, held_back = known.filter(~is_held_back), known.filter(is_held_back)
+        n_bad, n_good = np.bincount(examples["label"].to_numpy().astype(int), minlength=2).tolist()
         if not n_bad or not n_good:
-            return cls((), prior, metadata_columns)
-
-        def train_both(taught: DataFrame) -> list[LogisticRegressionModel]:
-            steps = [partial(_train, view, labelled, taught.where(F.col("teacher") != view)) for view in VIEWS]
-            return concurrently(spark, *steps)
+            prior = {view: [math.log((n_good + 1) / (n_bad + 1))] + [0.0] * (N_FEATURES[view] - 1) for view in VIEWS}
+            return cls(prior, dict.fromkeys(VIEWS, 0.5), metadata_columns)
 
-        unlabelled = without(described, sample)
-        quotas = [math.ceil(growth * count) for count in (n_bad, n_good)]
-        taught = labelled.withColumn("teacher", F.lit("")).limit(0)
+        pool, quotas = without(described, sample), [math.ceil(growth * count) for count in (n_bad, n_good)]
         for _ in range(exchanges):
-            verdicts = _confident_verdicts(with_views(unlabelled), train_both(taught), quotas, confidence)
-            taught = taught.union(stage(with_views(unlabelled.join(verdicts, "doc_id").distinct())[taught.columns]))
-            unlabelled = without(unlabelled, verdicts)
-        held_back = known.where(is_held_back)
-        steps = [partial(CalibratedView.fit, *view, held_back) for view in zip(VIEWS, train_both(taught))]
-        return cls(concurrently(spark, *steps), prior, metadata_columns, taught.count())
+            verdicts = _confident_verdicts(pool, _train(examples), quotas, confidence)
+            taught = _examples(described, verdicts, PSEUDO_LABEL_WEIGHT)
+            examples, pool = pa.concat_tables([examples, taught], promote_options="default"), without(pool, verdicts)
+
+        weights, trust = _train(examples), {}
+        for view in VIEWS:
+            weights[view], error = _calibrated(weights[view], held_back[view], held_back["label"].to_numpy())
+            trust[view] = 1 / (PRIOR_ERROR + error)
+        share = {view: trust[view] / sum(trust.values()) for view in VIEWS}
+        return cls(weights, share, metadata_columns, len(examples) - n_bad - n_good)
 
     def _scored(self, docs: DataFrame) -> DataFrame:
-        rows, log_odds = with_views(measured(docs, self.metadata_columns)), dict.fromkeys(VIEWS, F.lit(self.prior))
-        for view in self.views:
-            rows = _with_margin(rows, view.name, view.model)
-            log_odds[view.name] = view.slope * F.col(f"{view.name}_margin") + view.offset
-        trust = {view.name: 1 / view.error for view in self.views} or dict.fromkeys(VIEWS, 1.0)
-        combined = sum(trust[name] * odds for name, odds in log_odds.items()) / sum(trust.values())
-        columns = {f"{name}_score": odds for name, odds in log_odds.items()} | {"score": combined}
-        has_words = F.col("measures.n_words") > 0
-        scores = [F.when(has_words, probability(odds)).otherwise(0.0).alias(name) for name, odds in columns.items()]
+        log_odds = [margin(F.col(view), self.weights[view]).alias(view) for view in VIEWS]
+        rows = with_views(docs, self.metadata_columns).select("row", "has_words", *log_odds)
+        columns = {f"{view}_score": F.col(view) for view in VIEWS}
+        columns["score"] = sum(self.share[view] * F.col(view) for view in VIEWS)
+        scores = [F.when(rows.has_words, probability(odds)).otherwise(0.0).alias(n) for n, odds in columns.items()]
         # A generator keeps later filters from being pushed below the scores, where they would compute them again.
         return rows.select("row", F.inline(F.array(F.struct(*scores))))
 
@@ -187,17 +175,8 @@ class QualityModel:
         return self._scored(docs).where(F.col("score") >= threshold).select("row.*")
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model to a new folder."""
-        for view in self.views:
-            view.model.save(f"{path}/{view.name}")
-        lines = {view.name: [view.slope, view.offset, view.error] for view in self.views}
-        write_json(spark, f"{path}/model.json", vars(self) | {"views": lines})
+        files.create_text(spark, path, json.dumps(asdict(self)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> QualityModel:
-        stored = read_json(spark, f"{path}/model.json")
-        views = [
-            CalibratedView(name, LogisticRegressionModel.load(f"{path}/{name}"), *line)
-            for name, line in stored.pop("views").items()
-        ]
-        return cls(views, **stored)
+        return cls(**json.loads(files.read_text(spark, path)))

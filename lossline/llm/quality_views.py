@@ -9,8 +9,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +27,8 @@ CHARACTER_CLASSES = (
     "()[]{}<>",
 )
 WORD_BUCKETS = 32
-METADATA_BUCKETS = 1 << 12
+WORD_SHAPES = 6
+N_FEATURES = {"content": 1 + len(CHARACTER_CLASSES) + WORD_SHAPES + WORD_BUCKETS, "metadata": 192}
 # Added to the denominators of shares, so that a text of a few words does not look extreme.
 PRIOR_WORDS, PRIOR_BYTES = 8, 48
 MEASURES = "content array<float>, stored_bytes bigint, n_lines bigint, n_words bigint"
@@ -73,32 +72,26 @@ def _measure(texts: pa.Array) -> pa.Array:
     return pa.concat_arrays([_measure_block(texts[block]) for block in block_slices(texts)])
 
 
-def measured(docs: DataFrame, metadata_columns: Sequence[str]) -> DataFrame:
-    """Each ``row`` as a struct, its ``doc_id``, and the plain numbers and names from which the views are made."""
+def _metadata(columns: Sequence[str]) -> str:
+    """SQL for the second view, which knows no word of the text: just columns, size, lines and compressibility."""
+    size, density = "ln(1 + n_bytes) / 4", f"ln((measures.stored_bytes + {PRIOR_BYTES}) / (n_bytes + {PRIOR_BYTES}))"
+    numbers = ["1D", size, "ln(measures.n_lines) / 4", f"4 * {density}", f"{density} * {size}"]
+    names = ["floor(log2(1 + n_bytes))", *(f"string(row.`{name}`)" for name in columns)]
+    n_buckets = N_FEATURES["metadata"] - len(numbers)
+    buckets = [f"int({len(numbers)} + pmod(xxhash64({n}, {name}), {n_buckets}))" for n, name in enumerate(names)]
+    indices, values = [*map(str, range(len(numbers))), *buckets], [*numbers, *["1D"] * len(names)]
+    return f"struct(array({', '.join(indices)}) AS indices, array({', '.join(values)}) AS values)"
+
+
+def with_views(docs: DataFrame, metadata_columns: Sequence[str]) -> DataFrame:
+    """Each ``row`` as a struct, whether it ``has_words``, and the vectors ``content`` and ``metadata``."""
     text = F.col("text").cast("string")
-    return docs.select(
+    measured = docs.select(
         F.struct("*").alias("row"),
-        "doc_id",
-        *[F.col(name).cast("string").alias(f"meta_{place}") for place, name in enumerate(metadata_columns)],
         F.coalesce(F.octet_length(text), F.lit(0)).alias("n_bytes"),
         F.arrow_udf(_measure, MEASURES)(text).alias("measures"),
     )
-
-
-def with_views(measurements: DataFrame) -> DataFrame:
-    """Add the vectors ``content`` and ``metadata``.
-
-    The second knows no word of the text: only the metadata columns and the page's size, lines and compressibility.
-    """
-    density = F.expr(f"ln((measures.stored_bytes + {PRIOR_BYTES}) / (n_bytes + {PRIOR_BYTES}))")
-    size = F.log1p("n_bytes") / 4
-    facts = {
-        "page_size": size,
-        "page_size_class": F.expr("string(floor(log2(n_bytes + 1)))"),
-        "page_lines": F.log("measures.n_lines") / 4,
-        "page_density": 4 * density,
-        "page_density_by_size": density * size,
-    }
-    names = [name for name in measurements.columns if name.startswith("meta_")]
-    hasher = FeatureHasher(numFeatures=METADATA_BUCKETS, inputCols=[*names, *facts], outputCol="metadata")
-    return hasher.transform(measurements.withColumns(facts)).withColumn("content", array_to_vector("measures.content"))
+    values = "concat(array(1D), CAST(measures.content AS array<double>)) AS values"
+    content = f"struct(sequence(0, {N_FEATURES['content'] - 1}) AS indices, {values}) AS content"
+    metadata = f"{_metadata(metadata_columns)} AS metadata"
+    return measured.selectExpr("row", "measures.n_words > 0 AS has_words", content, metadata)

@@ -22,14 +22,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from lossline.llm.arrays import distinct_in_runs, owners
+from lossline.llm.arrays import distinct_in_runs, lists, owners
 from lossline.llm.corpus import label_sample, one_row_per_id
-from lossline.llm.linear import fit_logistic, sparse_vectors
+from lossline.llm.linear import VECTOR, fit_logistic
 from lossline.llm.words import AT_PUNCTUATION, Words, block_slices, eight_bytes_at, text_blocks
 from lossline.runtime import files
 from lossline.runtime.bounded import fetch
@@ -56,7 +54,8 @@ STEM_BYTES = (4, 5, 6, 7)
 WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{3003}]"
 SENTENCE_END = r"[.!?\n]+"
 MIN_TOXIC_TEXTS = 3
-BIAS_INPUT = 10.0
+# Counterfactual pairs add vectors to the sample, but only one for each distinct set of swapped terms.
+VECTORS_PER_EXAMPLE = 16
 
 
 def _terms(texts: pa.Array) -> tuple[Words, list[np.ndarray]]:
@@ -72,12 +71,12 @@ def _strength(counts: np.ndarray, n_words: np.ndarray) -> np.ndarray:
 
 
 def _features(vocabulary: pd.Index, texts: pa.Array) -> pd.Series:
-    """The strengths of the known terms in the texts, indexed by ``text * (len(vocabulary) + 1) + term``."""
+    """The strengths of the known terms in the texts, indexed by ``text * (len(vocabulary) + 1) + term + 1``."""
     words, kinds = _terms(texts)
     text_of, stride, cells = owners(words.counts), len(vocabulary) + 1, []
     for terms in kinds:
         places = vocabulary.get_indexer(terms)
-        cells.append(text_of[places >= 0] * stride + places[places >= 0])
+        cells.append(text_of[places >= 0] * stride + places[places >= 0] + 1)
     cells, counts = np.unique(np.concatenate(cells), return_counts=True)
     return pd.Series(_strength(counts, words.counts[cells // stride]), cells)
 
@@ -128,13 +127,14 @@ def _vectors(terms: list[int], batches: Iterable[pa.RecordBatch]) -> Iterator[pa
     """The features of ``text`` less those of ``swapped``. Only a text that is not paired gets the bias input."""
     vocabulary, stride = pd.Index(terms, np.int64), len(terms) + 1
     for block in text_blocks(batches):
-        unpaired = np.flatnonzero(block["swapped"].is_null())
-        bias = pd.Series(BIAS_INPUT, unpaired * stride + len(terms))
-        parts = [_features(vocabulary, block["text"]), -_features(vocabulary, block["swapped"]), bias]
+        bias = pd.Series(1.0, np.flatnonzero(block["swapped"].is_null()) * stride)
+        parts = [bias, _features(vocabulary, block["text"]), -_features(vocabulary, block["swapped"])]
         cells = pd.concat(parts).groupby(level=0).sum()
+        cells = cells[cells != 0]
         rows, indices = np.divmod(cells.index.to_numpy(), stride)
-        vectors = sparse_vectors(stride, indices, cells.to_numpy(), np.searchsorted(rows, np.arange(len(block) + 1)))
-        yield pa.record_batch({"features": vectors, "label": block["label"], "weight": block["weight"]})
+        bounds = np.searchsorted(rows, np.arange(len(block) + 1))
+        vectors = {"indices": lists(indices.astype(np.int32), bounds), "values": lists(cells.to_numpy(), bounds)}
+        yield block.select(["label", "weight"]).append_column("features", pa.record_batch(vectors).to_struct_array())
 
 
 @dataclass(frozen=True)
@@ -152,7 +152,7 @@ class ToxicityModel:
         labels: DataFrame,
         *,
         max_examples: int = 20_000,
-        max_terms: int = 4096,
+        max_terms: int = 1024,
         pairing_weight: float = 4.0,
         identity_groups: Sequence[Sequence[str]] = IDENTITY_GROUPS,
         ridge: float = 0.003,
@@ -172,15 +172,13 @@ class ToxicityModel:
             return cls([], [], math.log((n_toxic + 1) / (n_examples - n_toxic + 1)))
 
         rows = examples.selectExpr("text", "string(NULL) AS swapped", "label", "1D AS weight")
-        # MLlib ignores an input that never varies. An empty pair varies the bias input and adds only a constant loss.
-        rows = rows.union(examples.limit(1).selectExpr("''", "''", "0D", f"double({n_examples})"))
         if pairing_weight and identity_groups:
             pairs, weight = counterfactual_pairs(examples, identity_groups), f"count * double({pairing_weight / 2})"
             rows = rows.union(pairs.selectExpr("text", "swapped", "explode(array(0D, 1D))", weight))
-        schema = StructType().add("features", VectorUDT()).add("label", "double").add("weight", "double")
-        vectors = rows.mapInArrow(partial(_vectors, terms), schema)
-        *weights, bias = fit_logistic(vectors, ridge, fitIntercept=False, maxIter=60).coefficients.toArray()
-        return cls(terms, list(map(float, weights)), float(bias) * BIAS_INPUT)
+        vectors = rows.mapInArrow(partial(_vectors, terms), f"label double, weight double, features {VECTOR}")
+        merged = vectors.groupBy("features", "label").agg(F.sum("weight").alias("weight"))
+        bias, *weights = fit_logistic(fetch(merged, VECTORS_PER_EXAMPLE * max_examples), len(terms) + 1, ridge)
+        return cls(terms, weights, bias)
 
     def score(self, text: Column | str = "text") -> Column:
         """How likely a whole text is toxic, from 0 to 1. A null or empty text scores as one without telling terms."""
@@ -192,7 +190,7 @@ class ToxicityModel:
             for block in block_slices(texts):
                 cells = _features(vocabulary, texts[block])
                 rows, places = np.divmod(cells.index.to_numpy(), len(vocabulary) + 1)
-                np.add.at(margins[block], rows, weights[places] * cells.to_numpy())
+                np.add.at(margins[block], rows, weights[places - 1] * cells.to_numpy())
             return pa.array(np.exp(-np.logaddexp(0, -margins)))
 
         return toxicity(text)
