@@ -6,11 +6,12 @@ A vector is a struct of ``indices`` and ``values``. Index 0 is the bias input, w
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossline.llm.arrays import owners
@@ -18,6 +19,14 @@ from lossline.models.newton import log_loss_terms, minimise
 
 VECTOR = "struct<indices array<int>, values array<double>>"
 EXAMPLES_AT_ONCE = 1024
+TOLERANCE = 1e-2
+
+
+class Shape(NamedTuple):
+    """The length of a model's vectors, and the penalty on its squared weights against the summed loss."""
+
+    n_features: int
+    ridge: float
 
 
 def _dense_blocks(vectors: pa.ChunkedArray, n_features: int) -> Iterator[tuple[slice, np.ndarray]]:
@@ -28,19 +37,25 @@ def _dense_blocks(vectors: pa.ChunkedArray, n_features: int) -> Iterator[tuple[s
         yield rows, np.bincount(cells, values.flatten().to_numpy(), n_features * len(indices)).reshape(n_features, -1)
 
 
-def fit_logistic(examples: pa.Table, n_features: int, ridge: float) -> list[float]:
-    """The weights that best predict ``label`` from ``features``, by ``weight``, against a ``ridge`` penalty."""
-    labels, weights = examples["label"].to_numpy(), examples["weight"].to_numpy()
+def _solve(shapes: Mapping[str, Shape], examples: pa.Table) -> pa.Table:
+    name, labels, weights = examples["model"][0].as_py(), examples["label"].to_numpy(), examples["weight"].to_numpy()
+    n_features, ridge = shapes[name]
 
     def measure(trial: np.ndarray) -> np.ndarray:
         blocks = _dense_blocks(examples["features"], n_features)
         return sum(log_loss_terms(design, labels[rows], weights[rows], trial[0]) for rows, design in blocks)
 
-    return minimise(measure, np.zeros((1, n_features)), ridge * (np.arange(n_features) > 0), 1e-2)[0].tolist()
+    fitted = minimise(measure, np.zeros((1, n_features)), ridge * (np.arange(n_features) > 0), TOLERANCE)
+    return pa.table({"model": [name], "weights": list(fitted)})
+
 
+def fit_logistic(examples: DataFrame, shapes: Mapping[str, Shape]) -> dict[str, list[float]]:
+    """For each ``model``, the weights that best predict ``label`` from ``features``, counting rows by ``weight``.
 
-def sample_margins(vectors: pa.ChunkedArray, weights: Sequence[float]) -> np.ndarray:
-    return np.concatenate([[], *(weights @ design for _, design in _dense_blocks(vectors, len(weights)))])
+    Each model is solved in a task of its own, so its examples must be a bounded sample.
+    """
+    grouped = examples.select("model", "features", "label", "weight").groupBy("model")
+    return dict(grouped.applyInArrow(lambda own: _solve(shapes, own), "model string, weights array<double>").collect())
 
 
 def margin(vector: Column, weights: Sequence[float]) -> Column:

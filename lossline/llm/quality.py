@@ -15,63 +15,61 @@ from dataclasses import asdict, dataclass
 from itertools import product
 from operator import itemgetter
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lossline.llm.arrays import mix
 from lossline.llm.corpus import label_sample, without
-from lossline.llm.linear import fit_logistic, margin, sample_margins
+from lossline.llm.linear import Shape, fit_logistic, margin
 from lossline.llm.quality_views import N_FEATURES, with_views
-from lossline.models.newton import log_loss_terms, minimise, sigmoid
 from lossline.models.trees import probability
 from lossline.runtime import files
-from lossline.runtime.bounded import broadcast_if_small, fetch, records
+from lossline.runtime.bounded import broadcast_if_small, from_records, records
 from lossline.runtime.parallel import spread
 from lossline.runtime.scratch import stage
 
 VIEWS = ("content", "metadata")
 THRESHOLD = 0.5
-RIDGE = {"content": 0.005, "metadata": 1.0}
+SHAPES = {"content": Shape(N_FEATURES["content"], ridge=0.005), "metadata": Shape(N_FEATURES["metadata"], ridge=1.0)}
+LINES = dict.fromkeys(VIEWS, Shape(2, ridge=0.0))
 PSEUDO_LABEL_WEIGHT = 0.25
 SURENESS_LEVELS = 256
 CALIBRATION_PARTS = 4
-ANCHOR_MARGINS, ANCHOR_WEIGHT = np.array([-2.0, 2.0]), 10.0
+ANCHOR_MARGINS, ANCHOR_WEIGHT = (-2.0, 2.0), 10.0
 PRIOR_ERROR = 0.25
 
 Weights = dict[str, list[float]]
 
 
-def _examples(described: DataFrame, verdicts: DataFrame, weight: float) -> pa.Table:
-    """Both views of the documents in a bounded table of ``doc_id``, ``teacher`` and ``label``."""
-    joined = described.join(verdicts, "doc_id").groupBy("doc_id", "teacher", F.expr("double(label) AS label"))
-    rows = joined.agg(*[F.max(view).alias(view) for view in VIEWS], F.lit(weight).alias("weight"))
-    return fetch(rows, verdicts.count()).sort_by("doc_id")
+def _examples(described: DataFrame, verdicts: DataFrame, weight: float) -> DataFrame:
+    """For a bounded table of ``doc_id``, ``teacher`` and ``label``: an example for each view but the teacher."""
+    facts = ["doc_id", "teacher", "label"]
+    per_view = described.join(verdicts, "doc_id").unpivot(facts, list(VIEWS), "model", "features")
+    once = per_view.where("model != teacher").groupBy("doc_id", "model", F.expr("double(label) AS label"))
+    return stage(once.agg(F.max("features").alias("features"), F.lit(weight).alias("weight")))
 
 
-def _train(examples: pa.Table) -> Weights:
-    """Each view learns from the true labels and from what the other view has taught it."""
-    weights = {}
-    for view in VIEWS:
-        own = examples.filter(pc.field("teacher") != view).rename_columns({view: "features"})
-        weights[view] = fit_logistic(own, N_FEATURES[view], RIDGE[view])
-    return weights
-
-
-def _calibrated(weights: list[float], vectors: pa.ChunkedArray, labels: np.ndarray) -> tuple[list[float], float]:
-    """Weights with Platt's scaling folded in, and their summed squared error on these held-back examples.
+def _calibrated(weights: Weights, held_back: DataFrame) -> tuple[Weights, dict[str, float]]:
+    """Weights with Platt's scaling folded in, and each view's summed squared error on the held-back examples.
 
     Two imagined groups whose margins are exactly right keep the scaling steady when the examples are few.
     """
-    margins = np.append(sample_margins(vectors, weights), ANCHOR_MARGINS)
-    design, targets = np.array([np.ones_like(margins), margins]), np.append(labels, sigmoid(ANCHOR_MARGINS))
-    counts = np.append(np.ones(len(labels)), [ANCHOR_WEIGHT] * 2)
-    (line,) = minimise(lambda trial: log_loss_terms(design, targets, counts, trial[0]), np.zeros((1, 2)), np.zeros(2))
-    scaled = line[1] * np.array(weights)
-    scaled[0] += line[0]
-    return scaled.tolist(), float(np.sum((sigmoid(line @ design) - targets)[: len(labels)] ** 2))
+
+    def margins(weights: Weights) -> Column:
+        return F.coalesce(*[F.when(F.col("model") == view, margin(F.col("features"), weights[view])) for view in VIEWS])
+
+    points = held_back.select("model", margins(weights).alias("margin"), "label", "weight")
+    anchors = [
+        {"model": view, "margin": at, "label": 1 / (1 + math.exp(-at)), "weight": ANCHOR_WEIGHT}
+        for view, at in product(VIEWS, ANCHOR_MARGINS)
+    ]
+    points = points.union(from_records(held_back.sparkSession, anchors, points.schema))
+    features = F.expr("struct(array(0, 1) AS indices, array(1D, margin) AS values)")
+    scaled = {
+        view: [offset + slope * weights[view][0], *(slope * weight for weight in weights[view][1:])]
+        for view, (offset, slope) in fit_logistic(points.withColumn("features", features), LINES).items()
+    }
+    errors = held_back.groupBy("model").agg(F.sum((probability(margins(scaled)) - F.col("label")) ** 2))
+    return scaled, dict.fromkeys(VIEWS, 0.0) | dict(errors.collect())
 
 
 def _cutoff(levels: list[dict], quota: int) -> float:
@@ -133,25 +131,23 @@ class QualityModel:
         described = stage(with_views(spread(docs), metadata_columns).select("row.doc_id", "has_words", *VIEWS))
         described = described.where("has_words AND doc_id IS NOT NULL")
         known = _examples(described, sample.withColumn("teacher", F.lit("labels")), 1.0)
-        is_held_back = mix(known["doc_id"].to_numpy()) % CALIBRATION_PARTS == 0
-        examples, held_back = known.filter(~is_held_back), known.filter(is_held_back)
-        n_bad, n_good = np.bincount(examples["label"].to_numpy().astype(int), minlength=2).tolist()
+        is_held_back = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(CALIBRATION_PARTS)) == 0
+        examples, counts = known.where(~is_held_back), ["count_if(label = 0)", "count_if(label = 1)"]
+        n_bad, n_good = examples.where("model = 'content'").selectExpr(*counts).first()
         if not n_bad or not n_good:
             prior = {view: [math.log((n_good + 1) / (n_bad + 1))] + [0.0] * (N_FEATURES[view] - 1) for view in VIEWS}
             return cls(prior, dict.fromkeys(VIEWS, 0.5), metadata_columns)
 
         pool, quotas = without(described, sample), [math.ceil(growth * count) for count in (n_bad, n_good)]
         for _ in range(exchanges):
-            verdicts = _confident_verdicts(pool, _train(examples), quotas, confidence)
-            taught = _examples(described, verdicts, PSEUDO_LABEL_WEIGHT)
-            examples, pool = pa.concat_tables([examples, taught], promote_options="default"), without(pool, verdicts)
-
-        weights, trust = _train(examples), {}
-        for view in VIEWS:
-            weights[view], error = _calibrated(weights[view], held_back[view], held_back["label"].to_numpy())
-            trust[view] = 1 / (PRIOR_ERROR + error)
+            verdicts = _confident_verdicts(pool, fit_logistic(examples, SHAPES), quotas, confidence)
+            examples = examples.union(_examples(described, verdicts, PSEUDO_LABEL_WEIGHT))
+            pool = without(pool, verdicts)
+
+        weights, errors = _calibrated(fit_logistic(examples, SHAPES), known.where(is_held_back))
+        trust = {view: 1 / (PRIOR_ERROR + errors[view]) for view in VIEWS}
         share = {view: trust[view] / sum(trust.values()) for view in VIEWS}
-        return cls(weights, share, metadata_columns, len(examples) - n_bad - n_good)
+        return cls(weights, share, metadata_columns, examples.count() - len(VIEWS) * (n_bad + n_good))
 
     def _scored(self, docs: DataFrame) -> DataFrame:
         log_odds = [margin(F.col(view), self.weights[view]).alias(view) for view in VIEWS]

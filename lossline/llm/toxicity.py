@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from lossline.llm.arrays import distinct_in_runs, lists, owners
 from lossline.llm.corpus import label_sample, one_row_per_id
-from lossline.llm.linear import VECTOR, fit_logistic
+from lossline.llm.linear import VECTOR, Shape, fit_logistic
 from lossline.llm.words import AT_PUNCTUATION, Words, block_slices, eight_bytes_at, text_blocks
 from lossline.runtime import files
 from lossline.runtime.bounded import fetch
@@ -54,8 +54,6 @@ STEM_BYTES = (4, 5, 6, 7)
 WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{3003}]"
 SENTENCE_END = r"[.!?\n]+"
 MIN_TOXIC_TEXTS = 3
-# Counterfactual pairs add vectors to the sample, but only one for each distinct set of swapped terms.
-VECTORS_PER_EXAMPLE = 16
 
 
 def _terms(texts: pa.Array) -> tuple[Words, list[np.ndarray]]:
@@ -159,9 +157,10 @@ class ToxicityModel:
     ) -> ToxicityModel:
         """Learn from the texts of at most ``max_examples`` documents that ``labels.toxic`` marks 0 or 1.
 
-        Equal texts count once and a null text is empty. Only the text is an input. A counterfactual pair weighs
-        ``pairing_weight`` times as much as a labelled text. Without labels of both kinds, or without any telling
-        term, every text gets the smoothed share of toxic labels, which is 0.5 if there are none.
+        Equal texts count once and a null text is empty. Only the text is an input, through the ``max_terms`` words
+        and stems that are most telling in the sample. A counterfactual pair weighs ``pairing_weight`` times as much
+        as a labelled text. Without labels of both kinds, or without any telling term, every text gets the smoothed
+        share of toxic labels, which is 0.5 if there are none.
         """
         sample = docs.select("doc_id", "text").join(label_sample(docs, labels, "toxic", max_examples), "doc_id")
         texts = one_row_per_id(sample).selectExpr("coalesce(string(text), '') AS text", "label")
@@ -176,8 +175,9 @@ class ToxicityModel:
             pairs, weight = counterfactual_pairs(examples, identity_groups), f"count * double({pairing_weight / 2})"
             rows = rows.union(pairs.selectExpr("text", "swapped", "explode(array(0D, 1D))", weight))
         vectors = rows.mapInArrow(partial(_vectors, terms), f"label double, weight double, features {VECTOR}")
-        merged = vectors.groupBy("features", "label").agg(F.sum("weight").alias("weight"))
-        bias, *weights = fit_logistic(fetch(merged, VECTORS_PER_EXAMPLE * max_examples), len(terms) + 1, ridge)
+        # Pairs that swap the same terms have equal vectors, so merging keeps them few.
+        merged = vectors.groupBy("features", "label").agg(F.expr("sum(weight) AS weight"), F.expr("'toxic' AS model"))
+        bias, *weights = fit_logistic(merged, {"toxic": Shape(len(terms) + 1, ridge)})["toxic"]
         return cls(terms, weights, bias)
 
     def score(self, text: Column | str = "text") -> Column:
