@@ -11,8 +11,10 @@ import duckdb
 import numpy as np
 import pytest
 
+from lossline.runtime import files
 from lossline.runtime.bounded import from_records
 from lossline.sources import schemas
+from lossline.sources.outputs import COMPLETE_MARK
 from lossline.sources.tables import STANDARD_TABLES, table_path
 
 NAN, INF = float("nan"), float("inf")
@@ -138,3 +140,16 @@ def session_settings(spark, settings):
             spark.conf.unset(key)
             if value is not None:
                 spark.conf.set(key, value)
+
+
+def crash_on_completion(patch, after_marking):
+    """Fail a batch once its tables are written: just before, or just after, it becomes visible."""
+    create_text = files.create_text
+
+    def failing(spark, path, text):
+        if after_marking or not path.endswith(COMPLETE_MARK):
+            create_text(spark, path, text)
+        if path.endswith(COMPLETE_MARK):
+            raise OSError("made-up outage")
+
+    patch.setattr(files, "create_text", failing)

@@ -17,8 +17,16 @@ from lossline.plans import shared_sql as sql
 from lossline.sources import schemas
 from lossline.sources.outputs import read_json, read_report
 from lossline.sources.tables import read_table, table_paths
-from tests.helpers import as_dicts, assert_same_result, column, roc_area, score_log, stored, transactions
-from tests.test_streaming import crash_on_completion
+from tests.helpers import (
+    as_dicts,
+    assert_same_result,
+    column,
+    crash_on_completion,
+    roc_area,
+    score_log,
+    stored,
+    transactions,
+)
 
 RULE = """CASE WHEN probability >= 0.8::DOUBLE AND n_hits > 0 THEN 'escalate'
                WHEN probability >= 0.4::DOUBLE THEN 'request_info' ELSE 'clear' END"""

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from lossline.operators.card_activity import with_card_activity
 from lossline.plans import streams, streams_sql
-from lossline.runtime import files
 from lossline.sources import schemas
-from lossline.sources.outputs import COMPLETE_MARK, MissingInputError, publishing
+from lossline.sources.outputs import MissingInputError, publishing
 from lossline.sources.requests import parse_requests
 from lossline.sources.tables import table_paths
 from lossline.streaming.card_features import track_card_features
@@ -19,7 +18,7 @@ from lossline.streaming.output import Batch, StreamOutput, near_keys
 from lossline.streaming.requests import explain_requests, investigate_requests, score_requests
 from lossline.streaming.sources import Pace, replay
 from lossline.streaming.transactions import ingest_transactions
-from tests.helpers import DAY, as_dicts, column, request, score_log, stored, table, transactions
+from tests.helpers import DAY, as_dicts, column, crash_on_completion, request, score_log, stored, table, transactions
 
 ONE_FILE = Pace(files_per_batch=1)
 
@@ -38,19 +37,6 @@ def deliver(rows, inbox):
     rows.coalesce(1).write.mode("append").parquet(inbox)
 
 
-def crash_on_completion(patch, after_marking):
-    """Fail a batch once its tables are written: just before, or just after, it becomes visible."""
-    create_text = files.create_text
-
-    def failing(spark, path, text):
-        if after_marking or not path.endswith(COMPLETE_MARK):
-            create_text(spark, path, text)
-        if path.endswith(COMPLETE_MARK):
-            raise OSError("made-up outage")
-
-    patch.setattr(files, "create_text", failing)
-
-
 def test_a_lower_row_seq_in_a_later_batch_replaces_the_stored_row(spark, inbox, output_dir):
     for number, row_seq in enumerate([50, 60, 40, 70, 10, 80, 90]):
         changes = [{"trans_num": "a", "row_seq": row_seq}, {"trans_num": f"new{number}"}, {"trans_num": None}]
