@@ -33,6 +33,7 @@ from lossline.operators.joins import salted_join
 from lossline.runtime.parallel import shuffle_width
 from lossline.runtime.scratch import stage
 
+MIN_TILE_SIDE = 64
 SETS_PER_TILE_SIDE = 512
 SHINGLES_PER_TILE_SIDE = 500_000
 INDEXED_SETS = """doc_id bigint, size bigint, shared array<bigint>, centrality bigint,
@@ -128,9 +129,12 @@ def _contested_postings(sets: DataFrame, central_links: DataFrame) -> DataFrame:
 def _remaining_tiles(postings: DataFrame) -> DataFrame:
     """Tiles that set the outsiders of each signature against all its sets, reduced to those with a possible partner.
 
-    Signatures that lead to the same tile, as those of one passage do, share it.
+    A crowded signature gets about a tile per partition, or more if those would outgrow a task. Signatures that lead
+    to the same tile, as those of one passage do, share it.
     """
-    side = f"greatest(1, least({SETS_PER_TILE_SIDE}, {SHINGLES_PER_TILE_SIDE} div max(size)))"
+    width = shuffle_width(postings.sparkSession)
+    even = f"greatest({MIN_TILE_SIDE}, ceil(sqrt(count_if(outsider) / {width} * count(*))))"
+    side = f"greatest(1, least({even}, {SETS_PER_TILE_SIDE}, {SHINGLES_PER_TILE_SIDE} div max(size)))"
     grids = postings.groupBy("signature").agg(
         F.expr(f"ceil(count_if(outsider) / {side}) AS n_rows"), F.expr(f"ceil(count(*) / {side}) AS n_columns")
     )
@@ -145,7 +149,7 @@ def _remaining_tiles(postings: DataFrame) -> DataFrame:
 
     probes = strips(placed.where("outsider"), "row", "column", "probes")
     others = strips(placed, "column", "row", "others")
-    cell, width = ["signature", "row", "column"], shuffle_width(postings.sparkSession)
+    cell = ["signature", "row", "column"]
     possible = "x.group != y.group AND x.size <= y.reach AND y.size <= x.reach"
     tiles = probes.repartition(width, *cell).join(others.repartition(width, *cell), cell).selectExpr(
         f"""concat(
