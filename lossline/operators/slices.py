@@ -15,11 +15,12 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from lossline.runtime.bounded import fetch, input_bytes
+from lossline.runtime.bounded import fetch, fetch_if_small, input_bytes
 from lossline.settings import SEED
 
 SLICE = "_slice"
@@ -32,6 +33,11 @@ ROWS_PER_SLICE = 1_000_000
 MAX_SLICES = 1 << 16
 SLICES_PER_CORE = 4
 SAMPLES_PER_SLICE = 16
+MAX_SAMPLE = 4 * SAMPLES_PER_SLICE * MAX_SLICES
+# Rows are wider than their keys and often filtered, so a sample that is sized from bytes asks for this many times more.
+OVERDRAW = 64
+# A sample of this many keys tells the number of rows to about a tenth.
+TELLING_SAMPLE = 100
 
 
 def slice_count(spark: SparkSession, n_rows: int) -> int:
@@ -44,6 +50,32 @@ def _spark_order(key: tuple) -> list[tuple]:
     return [(0, 0) if value is None else (1, value) if value == value else (2, 0) for value in key]
 
 
+def _sample_size(spark: SparkSession, n_rows: int, fineness: int) -> int:
+    return SAMPLES_PER_SLICE * min(fineness * slice_count(spark, n_rows), MAX_SLICES)
+
+
+def _sample_if_large(keys: DataFrame, limit: int, fineness: int) -> tuple[list[tuple], int]:
+    """A uniform sample of the keys and about how many there are; no sample if they are ``limit`` or fewer.
+
+    One scan usually gives both, because the share to draw is guessed from the input's bytes. The rows are counted,
+    or drawn again, only if that guess turns out to be far off.
+    """
+    spark, guess = keys.sparkSession, math.ceil(input_bytes(keys) / BYTES_PER_KEY)
+    if guess <= limit:
+        return [], guess
+    share = min(1.0, min(OVERDRAW * _sample_size(spark, guess, fineness), MAX_SAMPLE / 2) / guess)
+    drawn = fetch_if_small(keys.sample(share, SEED), MAX_SAMPLE)
+    is_telling = drawn is not None and (share == 1 or len(drawn) >= TELLING_SAMPLE)
+    n_rows = round(len(drawn) / share) if is_telling else keys.count()
+    if n_rows <= limit:
+        return [], n_rows
+    size = min(_sample_size(spark, n_rows, fineness), n_rows)
+    if drawn is None or len(drawn) < size:
+        drawn = fetch(keys.sample(size / n_rows, SEED), MAX_SAMPLE)
+    thinned = drawn.take(np.random.default_rng(SEED).permutation(len(drawn))[:size])
+    return list(zip(*thinned.to_pydict().values())), n_rows
+
+
 def literal_keys(keys: Sequence[tuple | None], key_type: StructType) -> Column:
     """A constant array of structs. It is sent as one JSON string, which the optimizer parses once."""
     text = json.dumps({"keys": [key and dict(zip(key_type.names, key)) for key in keys]}, default=str)
@@ -68,13 +100,12 @@ class Slices:
         spark, keys = rows.sparkSession, rows.selectExpr(*by, *order)
         uncut = cls(by, order, keys.schema.toNullable())
         limit = int(spark.conf.get(UNCUT_ROWS_SETTING, str(MAX_UNCUT_ROWS)))
-        if input_bytes(keys) <= limit * BYTES_PER_KEY or (n_rows := keys.count()) <= limit:
+        sample, n_rows = _sample_if_large(keys, limit, fineness)
+        if not sample:
             return uncut
-        n_slices = min(fineness * slice_count(spark, n_rows), MAX_SLICES)
-        share = min(1.0, SAMPLES_PER_SLICE * n_slices / n_rows)
-        sampled = fetch(keys.sample(share, SEED), 4 * SAMPLES_PER_SLICE * n_slices)
-        sample = sorted(zip(*sampled.to_pydict().values()), key=_spark_order)
-        seen, step = Counter(key[: len(by)] for key in sample), math.ceil(len(sample) / n_slices)
+        sample.sort(key=_spark_order)
+        step = math.ceil(SAMPLES_PER_SLICE * len(sample) / _sample_size(spark, n_rows, fineness))
+        seen, share = Counter(key[: len(by)] for key in sample), len(sample) / n_rows
         return uncut.with_bounds([key for key in sample[step::step] if seen[key[: len(by)]] > limit * share])
 
     def with_bounds(self, bounds: Sequence[tuple]) -> Slices:

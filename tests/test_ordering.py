@@ -105,6 +105,26 @@ def test_only_the_hot_group_is_cut_and_into_even_slices(spark):
     assert max(sizes.values()) < 8000
 
 
+@pytest.mark.parametrize(("one_in", "most_jobs"), [(1, 1), (150, 2), (2000, 4)])
+def test_bounds_take_one_scan_unless_the_size_of_the_input_misleads(spark, one_in, most_jobs):
+    keys, group = spark.range(2_000_000).where(f"id % {one_in} = 0"), f"bounds of one in {one_in}"
+    spark.sparkContext.setJobGroup(group, group)
+    with session_settings(spark, {UNCUT_ROWS_SETTING: "100"}):
+        slices = Slices.fit(keys, [], ["id"], fineness=4)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    sizes = column(slices.assign(keys).groupBy(SLICE).count(), "count")
+    assert 1 <= len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)) <= most_jobs
+    assert max(sizes) < sum(sizes) / 10
+
+
+def test_an_input_that_outgrows_its_source_is_counted_instead_of_fetched(spark, monkeypatch):
+    monkeypatch.setattr("lossline.operators.slices.MAX_SAMPLE", 1000)
+    keys = spark.range(200).selectExpr("explode(sequence(100 * id, 100 * id + 99)) AS id")
+    with session_settings(spark, {UNCUT_ROWS_SETTING: "100"}):
+        sizes = column(Slices.fit(keys, [], ["id"]).assign(keys).groupBy(SLICE).count(), "count")
+    assert sum(sizes) == 20_000 and max(sizes) < 6000
+
+
 def test_a_hot_group_is_spread_even_if_it_arrives_in_one_partition(spark, as_if_huge):
     together = spark.range(4000).selectExpr("id % 1 AS name", "id").repartition("name")
     many_tasks = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
