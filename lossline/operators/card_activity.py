@@ -19,6 +19,7 @@ from lossline.functions.numeric import is_finite
 from lossline.operators.joins import join_groups, lookup_join
 from lossline.operators.slices import SLICE, Slices
 from lossline.runtime.bounded import broadcast_if_small
+from lossline.runtime.scratch import stage
 
 ACTIVITY_INPUTS = ("cc_num", "unix_time", "lat", "long", "merch_lat", "merch_long")
 
@@ -65,15 +66,22 @@ def _look_back(partition: Sequence[str], ties: Sequence[str]) -> dict[str, Colum
 
 
 def _from_other_slices(sliced: DataFrame, card: Sequence[str]) -> DataFrame:
-    """For each day of each slice, what the card's other slices add to the look-back of its rows."""
-    days = (
-        sliced.where(f"{SLICE} IS NOT NULL")
-        .groupBy(*card, SLICE, "_midnight")
-        .agg(F.min("_time").alias("_time"), *[F.sum(name).alias(name) for name in _SUMS])
-    )
-    everywhere, here = _look_back(card, [SLICE]), _look_back([*card, SLICE], [])
-    elsewhere = [(everywhere[name] - here[name]).alias(f"{name}_more") for name in _SUMS]
-    return days.select(*card, SLICE, "_midnight", *elsewhere)
+    """For each day of each slice, what the card's other slices add to the look-back of its rows.
+
+    Each day of a card is a window of its own, so no task sorts all its slices of all days. The past is carried into
+    that window by rows without a slice: the counts of the day before, and the place totals of all earlier days.
+    """
+    day, sums, in_slice = [*card, "_midnight"], [F.sum(name).alias(name) for name in _SUMS], F.isnotnull(SLICE)
+    cells = stage(sliced.where(in_slice).groupBy(*day, SLICE).agg(F.min("_time").alias("_time"), *sums))
+    day_before = cells.selectExpr(*card, f"try_add(_midnight, {SECONDS_PER_DAY}) AS _midnight", "_time", "_recent")
+    whole_days = cells.groupBy(*day).agg(*sums).withColumn("_time", F.col("_midnight"))
+    earlier_days = whole_days.withColumns(_look_back(card, [])).drop("_recent")
+    carried = day_before.unionByName(earlier_days, allowMissingColumns=True)
+
+    everywhere = {f"{name}_all": total for name, total in _look_back(day, [SLICE]).items()}
+    summed = cells.unionByName(carried, allowMissingColumns=True).withColumns(everywhere).where(in_slice)
+    here = _look_back([*card, SLICE], [])
+    return summed.select(*day, SLICE, *[(F.col(f"{name}_all") - here[name]).alias(f"{name}_more") for name in _SUMS])
 
 
 def _add_sums(joined: DataFrame, names: Sequence[str]) -> DataFrame:
