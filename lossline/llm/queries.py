@@ -13,7 +13,7 @@ from lossline.llm.jaccard import near_duplicate_groups
 from lossline.llm.licenses import scan_licenses
 from lossline.llm.packing import packing_manifest
 from lossline.llm.suffix_tree import SuffixTree
-from lossline.llm.url_filter import ALLOW, BLOCK, judge_urls
+from lossline.llm.url_filter import ALLOW, BLOCK, judge_urls, weak_labels
 from lossline.llm.warc import write_archives
 from lossline.runtime.parallel import spread
 from lossline.runtime.scratch import scratch_path
@@ -51,8 +51,9 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A verdict on every page: that of ``URL_POLICY``, or else of the rules mined from the pages that it decides."""
-    return judge_urls(load(spark, data_dir, "pages"), URL_POLICY)
+    """A verdict on every page: that of ``URL_POLICY``, or else of the rules mined from weak labels of all pages."""
+    pages = load(spark, data_dir, "pages")
+    return judge_urls(pages, URL_POLICY, weak_labels(pages, URL_POLICY))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import string
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,13 @@ from lossline.llm.url_rules import matching, mine_rules
 
 ALLOW, BLOCK = "allow", "block"
 URL_PARTS = r"://([^/?#]*)([^?#]*)\??([^#]*)"
+# Words by which gambling, pharmacy, adult and piracy sites commonly name their hosts.
+UNWANTED_HOST_WORDS = (
+    *("bets", "betting", "casino", "jackpot", "poker", "roulette"),
+    *("cialis", "pills", "steroids", "viagra"),
+    *("escort", "porn", "porno", "xxx"),
+    *("keygen", "warez"),
+)
 
 
 def _lower_ascii(text: Column) -> Column:
@@ -54,6 +61,26 @@ def _listed_rule(rules: Mapping[str, str]) -> Column:
     return F.get(F.filter(_constant(entries, "rule string, domain string, prefix string, verdict string"), fits), 0)
 
 
+def _with_listed_rule(pages: DataFrame, key: str, rules: Mapping[str, str]) -> DataFrame:
+    parts = [part.alias(name) for name, part in url_parts(F.col("url").cast("string")).items()]
+    return pages.select(key, *parts).withColumn("listed", _listed_rule(rules))
+
+
+def weak_labels(
+    pages: DataFrame, rules: Mapping[str, str], unwanted_words: Sequence[str] = UNWANTED_HOST_WORDS
+) -> DataFrame:
+    """A ``url`` and ``verdict`` to learn from for every row, for a crawl that nobody has labelled.
+
+    A host with one of the ``unwanted_words`` is labelled block. Any other page has the verdict of ``rules``, and
+    is presumed allowed where they say nothing, as is a null URL. Those presumed labels are the counterexamples that
+    keep a rule about one site's ``/es/`` folder from being learnt as a rule about every Spanish page.
+    """
+    host_words = F.regexp_extract_all(F.lower("host"), F.lit(r"\p{L}+"), 0)
+    is_unwanted = F.exists(host_words, lambda word: word.isin(list(unwanted_words)))
+    verdict = F.coalesce(F.when(is_unwanted, BLOCK), "listed.verdict", F.lit(ALLOW))
+    return _with_listed_rule(pages, "url", rules).select("url", verdict.alias("verdict"))
+
+
 def judge_urls(
     pages: DataFrame,
     rules: Mapping[str, str],
@@ -69,14 +96,13 @@ def judge_urls(
     path starts with its own. The longest wins, and then the first in alphabetical order. Where none fits, the
     strongest mined rule that matches decides, and otherwise ``default``.
 
-    Rules are mined from ``labelled`` (``url``, ``verdict``), or else from the pages that ``rules`` decide. A null
-    URL, or one without ``://``, has an empty host and path and gets the default. Repeated rows are judged alike,
-    other columns are ignored, and no rows give no rows.
+    Rules are mined from ``labelled`` (``url``, ``verdict``), which may be :func:`weak_labels`, or else from the pages
+    that ``rules`` decide. A null URL, or one without ``://``, has an empty host and path and gets the default.
+    Repeated rows are judged alike, other columns are ignored, and no rows give no rows.
     """
-    parts = [part.alias(name) for name, part in url_parts(F.col("url").cast("string")).items()]
     tokens = url_tokens(F.col("host"), F.col("path"), F.col("query")).alias("tokens")
-    listed = pages.select("page_id", *parts).withColumn("listed", _listed_rule(rules))
-    examples = listed.select("*", "listed.verdict") if labelled is None else labelled.select(*parts, "verdict")
+    listed = _with_listed_rule(pages, "page_id", rules)
+    examples = listed.select("*", "listed.verdict") if labelled is None else _with_listed_rule(labelled, "verdict", {})
     mined = mine_rules(examples.select(tokens, "verdict"), min_support, min_confidence)
 
     outcomes = [rule._asdict() | {"rule": " & ".join(rule.tokens)} for rule in mined]

@@ -7,7 +7,7 @@ from collections import Counter
 from itertools import combinations
 
 from lossline.llm import queries
-from lossline.llm.url_filter import judge_urls
+from lossline.llm.url_filter import judge_urls, weak_labels
 from lossline.llm.url_rules import mine_rules
 from tests.llm.helpers import by_id, corpus_table
 
@@ -61,6 +61,15 @@ def test_a_learnt_combination_blocks_new_hosts_but_neither_of_its_words_does(spa
     assert found[0]["mined_rule"] == "host:bets & host:free"
 
 
+def test_weak_labels_teach_the_company_of_unwanted_words_but_not_a_language(spark):
+    kinds = ["lucky-casino.test/en", "example.org/es", "library.test/es", "alphabets.test/en"]
+    urls = ["http://lucky.test/", None, *(f"http://{kind}/{n}" for n in range(20, 40) for kind in kinds)]
+    pages = corpus_table(spark, "pages", enumerate(urls))
+    found = by_id(judge_urls(pages, queries.URL_POLICY, weak_labels(pages, queries.URL_POLICY)), "page_id")
+    blocked = {row["host"] for row in found.values() if row["verdict"] == "block"}
+    assert blocked == {"lucky.test", "lucky-casino.test", "example.org"} and found[0]["mined_rule"] == "host:lucky"
+
+
 def test_no_pages_and_no_rules(spark):
     assert judge_urls(corpus_table(spark, "pages", []), {}).collect() == []
 
