@@ -12,6 +12,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import islice
 from urllib.parse import quote
 
@@ -25,7 +26,7 @@ from lossline.llm.words import block_slices
 from lossline.operators.joins import salted_join
 from lossline.runtime import files
 from lossline.runtime.bounded import broadcast_if_small
-from lossline.runtime.parallel import spread
+from lossline.runtime.parallel import concurrently, spread
 from lossline.runtime.scratch import stage
 
 BLANK_LINE = b"\r\n\r\n"
@@ -35,6 +36,9 @@ UNKNOWN_URL = "about:blank"
 RECORDS_PER_ARCHIVE = 5000
 COMPRESSION_LEVEL = 3
 READ_BYTES = 1 << 14
+# Spark's writer chooses the name of an archive, which gets its proper ending afterwards.
+WRITTEN_NAMES, FINAL_NAMES = "part-*.txt", "*.warc.gz"
+RENAMES_AT_ONCE = 32
 CAPTURE = pa.schema(
     {
         "url": pa.string(),
@@ -111,6 +115,21 @@ def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
     return salted_join(digests, firsts, ["digest"]).where("page_id != refers_to").select("page_id", "refers_to")
 
 
+def _give_final_names(spark: SparkSession, path: str) -> None:
+    """Rename many archives at a time, because an object store copies a file to rename it."""
+    system, _ = files.locate(spark, path)
+    names = files.children(spark, path, WRITTEN_NAMES)
+
+    def rename(first: int) -> None:
+        for name in names[first::RENAMES_AT_ONCE]:
+            written, final = (files.locate(spark, f"{path}/{n}")[1] for n in (name, f"{name[:-4]}.warc.gz"))
+            if not system.rename(written, final):
+                raise OSError(f"Could not give {path}/{name} its final name.")
+
+    shares = [partial(rename, first) for first in range(min(len(names), RENAMES_AT_ONCE))]
+    concurrently(spark, *shares, at_once=RENAMES_AT_ONCE)
+
+
 def write_archives(
     pages: DataFrame,
     path: str,
@@ -137,11 +156,7 @@ def write_archives(
     marked = typed.join(broadcast_if_small(_revisits(typed, min_revisit_bytes)), "page_id", "left")
     members = marked.mapInArrow(_members, "member binary").selectExpr("string(member)")
     members.write.option("maxRecordsPerFile", records_per_archive).text(path, compression="none", lineSep="\0")
-    system, _ = files.locate(pages.sparkSession, path)
-    for name in files.children(pages.sparkSession, path, "part-*.txt"):
-        written, final = (files.locate(pages.sparkSession, f"{path}/{n}")[1] for n in (name, f"{name[:-4]}.warc.gz"))
-        if not system.rename(written, final):
-            raise OSError(f"Could not give {path}/{name} its final name.")
+    _give_final_names(pages.sparkSession, path)
 
 
 def _inflate(archive: str, content: memoryview) -> Iterator[tuple[int, int, bytes]]:
@@ -153,7 +168,10 @@ def _inflate(archive: str, content: memoryview) -> Iterator[tuple[int, int, byte
             chunk = content[position : position + READ_BYTES]
             if not chunk:
                 raise DamagedArchiveError(f"{archive} ends inside the record at offset {offset}.")
-            parts.append(stream.decompress(chunk))
+            try:
+                parts.append(stream.decompress(chunk))
+            except zlib.error as error:
+                raise DamagedArchiveError(f"The record at offset {offset} of {archive} does not inflate.") from error
             position += len(chunk) - len(stream.unused_data)
         yield offset, position - offset, b"".join(parts)
 
@@ -194,8 +212,11 @@ def parse_archive(archive: str, content: memoryview) -> Iterator[dict]:
 
 
 def archive_files(spark: SparkSession, path: str) -> DataFrame:
-    """The name (``archive``) and ``content`` of each archive in a folder. A task holds an archive at a time."""
-    found = spark.read.format("binaryFile").load(path, pathGlobFilter="*.warc.gz")
+    """The name (``archive``) and ``content`` of each archive in a folder. A task holds an archive at a time.
+
+    Archives that an interrupted run had written but not yet renamed are read too.
+    """
+    found = spark.read.format("binaryFile").load(path, pathGlobFilter=f"{{{FINAL_NAMES},{WRITTEN_NAMES}}}")
     return found.selectExpr("_metadata.file_name AS archive", "content")
 
 
@@ -216,3 +237,17 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(some, layout)
 
     return archive_files(spark, path).mapInArrow(read, from_arrow_schema(layout))
+
+
+def read_pages(spark: SparkSession, path: str) -> DataFrame:
+    """The ``page_id``, ``url``, ``timestamp`` and ``html`` of every page that :func:`write_archives` stored.
+
+    A revisit gets the payload of its response, or null if that is not in the folder. A null ``html`` comes back
+    empty. A response that very many pages revisit is joined in many tasks.
+    """
+    page = ["page_id", "url", "timestamp"]
+    records = stage(read_records(spark, path).select(*page, "record_type", "refers_to", "payload"))
+    responses, revisits = (records.where(F.col("record_type") == kind) for kind in ("response", "revisit"))
+    originals = responses.selectExpr("page_id AS refers_to", "payload")
+    restored = salted_join(revisits.drop("payload"), originals, ["refers_to"], "left")
+    return responses.unionByName(restored).selectExpr(*page, "string(payload) AS html")

@@ -57,6 +57,14 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path, min_bytes):
         assert record.startswith(b"WARC/1.1\r\n") and record.endswith(payload + b"\r\n\r\n")
 
 
+def test_all_pages_come_back_even_if_renaming_was_interrupted(spark, tmp_path):
+    rows = [(n, f"http://a.test/{n}", "common" if n % 3 else ODD_TEXTS[n % 5]) for n in range(1200)]
+    warc.write_archives(corpus_table(spark, "pages", rows), f"{tmp_path}/archives", records_per_archive=300)
+    next((tmp_path / "archives").glob("part-*.warc.gz")).rename(tmp_path / "archives" / "part-99999.txt")
+    restored = warc.read_pages(spark, f"{tmp_path}/archives").drop("timestamp")
+    assert sorted(restored.collect()) == [(n, url, html or "") for n, url, html in rows]
+
+
 def test_histories_are_in_global_order_even_across_ranges(spark, tmp_path):
     rows = [(n, f"http://{'busy' if n % 2 else n % 14}.test/", f"version {n % 5}") for n in range(300)]
     moment = F.expr("timestamp_seconds(1710032400 + page_id * 7 % 50)")
@@ -75,7 +83,7 @@ def test_a_huge_record_is_whole_and_damage_is_an_error():
     record = warc._record(1, "http://a.test/", warc.UNKNOWN_DATE, b"a" * (1 << 24), None)
     archive = warc._member_less_zero(record) + b"\0"
     assert [found["payload_bytes"] for found in warc.parse_archive("x", memoryview(archive * 2))] == [1 << 24] * 2
-    for damaged in (archive[:999], gzip.compress(record.replace(b"aaaa", b"aaab", 1))):
+    for damaged in (archive[:999], b"junk" + archive, gzip.compress(record.replace(b"aaaa", b"aaab", 1))):
         with pytest.raises(warc.DamagedArchiveError):
             list(warc.parse_archive("x", memoryview(damaged)))
 
