@@ -1,8 +1,8 @@
 """The nodes of a probabilistic suffix tree: the bounded part of the model, which every task holds.
 
-*Symbols* are the end of a text, one class for all rare words, and the frequent words. Node 0 is the empty context;
-every other node is a frequent run of symbols. A *transition* from a node to a symbol has the key
-``node * n_symbols + symbol``, and a node is known by the key of the transition that completes it.
+*Symbols* are the end of a text, one class for all rare words, and the other words, most frequent first. Node 0 is
+the empty context; every other node is a frequent run of symbols. A *transition* from a node to any symbol has the
+key ``node * n_symbols + symbol``, and a node is known by the key of the transition that completes it.
 """
 
 from __future__ import annotations
@@ -14,13 +14,24 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from lossline.llm.arrays import bounds_of
 from lossline.llm.words import AT_WHITESPACE, Words
 
 END, RARE, FIRST_WORD = 0, 1, 2
 WORD_FLAG = -(2**63)
 PSEUDO_COUNT = 0.5
 DISCOUNT = 1
+# Log probabilities are added as multiples of this unit, so that a sum does not depend on the order of its terms.
+UNIT = 2.0**-32
+
+
+def in_units(probabilities: np.ndarray) -> np.ndarray:
+    return np.rint(-np.log10(probabilities) / UNIT).astype(np.int64)
+
+
+def divergence_terms(own: np.ndarray, inherited: np.ndarray, backoff: np.ndarray) -> np.ndarray:
+    """What stored transitions add to a divergence, in units, beyond ``backoff`` times their inherited probability."""
+    terms = own * np.log(own / inherited) - backoff * inherited * np.log(backoff)
+    return np.rint(terms / UNIT).astype(np.int64)
 
 
 def word_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -40,11 +51,13 @@ class Contexts:
     """Per node: its ``keys`` entry, its ``counts`` in training and its ``parents``, the same run less its first symbol.
 
     ``backoff`` is the probability that a node leaves to its parent's distribution, and ``retained`` says whether
-    the node is a state of the tree. ``root`` is the distribution of the empty context.
+    the node is a state of the tree. ``words`` are those that are nodes. Symbols of equal count lie in a run:
+    ``root`` is the probability that the empty context gives each symbol of a run, and ``run_ends`` where it ends.
     """
 
     words: pd.Index
     root: np.ndarray
+    run_ends: np.ndarray
     keys: pd.Index
     counts: np.ndarray
     parents: np.ndarray
@@ -52,18 +65,29 @@ class Contexts:
     retained: np.ndarray | None = None
 
     @classmethod
-    def of_words(cls, words: np.ndarray, counts: np.ndarray, n_texts: int, n_tokens: int, n_types: int) -> Contexts:
-        """The root and one node per symbol. The rare class also holds the share of words that were never seen."""
-        seen = np.concatenate([[n_texts, n_tokens - n_texts - counts.sum()], counts])
+    def of_words(
+        cls, words: np.ndarray, counts: np.ndarray, sizes: np.ndarray, n_texts: int, n_tokens: int, n_types: int
+    ) -> Contexts:
+        """The root and a node for the end, the rare class and each of the ``words``, which are the first symbols.
+
+        Of all words with a symbol, ``sizes`` have each of the falling ``counts``. The rare class also holds the
+        share of words that were never seen.
+        """
+        seen = np.concatenate([[n_texts, n_tokens - n_texts - counts @ sizes], counts])
         types = np.ones(len(seen))
-        types[RARE] = max(n_types - len(words), 1)
+        types[RARE] = max(n_types - sizes.sum(), 1)
         root = (seen + PSEUDO_COUNT * types) / (n_tokens + PSEUDO_COUNT * (n_types + 1))
-        keys = np.arange(-1, len(seen))
-        return cls(pd.Index(words), root, pd.Index(keys), np.append(n_tokens, seen), np.zeros_like(keys))
+        keys, run_ends = np.arange(-1, FIRST_WORD + len(words)), np.cumsum(np.append([1, 1], sizes))
+        own = np.append(n_tokens, seen[np.searchsorted(run_ends, keys[1:], "right")])
+        return cls(pd.Index(words), root, run_ends, pd.Index(keys), own, np.zeros_like(keys))
 
     @property
     def n_symbols(self) -> int:
-        return len(self.root)
+        return int(self.run_ends[-1])
+
+    def alone(self, symbols: np.ndarray) -> np.ndarray:
+        """The probabilities of symbols in the empty context."""
+        return self.root[np.searchsorted(self.run_ends, symbols, "right")]
 
     def extended(self, keys: np.ndarray, counts: np.ndarray) -> Contexts:
         """With further nodes, made of frequent transitions from the deepest ones."""
@@ -71,14 +95,9 @@ class Contexts:
         keys, counts = self.keys.append(pd.Index(keys)), np.append(self.counts, counts)
         return replace(self, keys=keys, counts=counts, parents=parents)
 
-    def symbols(self, words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The symbols of :func:`word_keys`, with an end after each text, and their bounds."""
-        symbols = self.words.get_indexer(words) + FIRST_WORD
-        return np.insert(symbols, bounds[1:], END), bounds_of(np.diff(bounds) + 1)
-
     def walk(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For depth 1, 2, ... without end: the positions that follow a node of that depth, and those nodes."""
-        at, nodes = np.arange(len(symbols)), symbols + 1
+        at, nodes = np.arange(len(symbols)), np.where(symbols < FIRST_WORD + len(self.words), symbols + 1, -1)
         while True:
             goes_on = (nodes > 0) & (symbols[at] != END)
             at, nodes = at[goes_on] + 1, nodes[goes_on]
@@ -86,7 +105,7 @@ class Contexts:
             nodes = self.keys.get_indexer(nodes * self.n_symbols + symbols[at])
 
     def transitions(self, symbols: np.ndarray) -> np.ndarray:
-        """For each position, the transition to its symbol from the longest suffix before it that is a state."""
+        """For each position, the transition to its symbol from the longest node before it that is a state."""
         states = np.zeros_like(symbols)
         for at, nodes in self.walk(symbols):
             kept = self.retained[nodes]
@@ -117,7 +136,7 @@ class Contexts:
 
     def probabilities(self, keys: np.ndarray, stored: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """Absolute discounting: a transition's count less one, plus the freed mass spread as the parent spreads it."""
-        found = self.root[keys % self.n_symbols]
+        found = self.alone(keys % self.n_symbols)
         deep = np.flatnonzero(keys >= self.n_symbols)
         if len(deep):
             keys = keys[deep]

@@ -1,12 +1,13 @@
 """Language-model scores from a probabilistic suffix tree (Ron, Singer and Tishby, 1996).
 
-Fitting counts words, and then the symbols after ever longer contexts, in one pass over all texts per depth. A run
-of words is a candidate context if it makes up at least ``min_share`` of the tokens, so there are at most
-``1 / min_share`` per depth and tasks can hold them. A candidate becomes a state if its smoothed next-symbol
-distribution diverges enough from that of its parent. Scoring predicts each token from the longest state before it.
-
-The vocabulary and the next-symbol counts grow with the corpus and stay a table. Frequent transitions are scored
-where the text is read; the others, and rare words, travel to the shard of the table that holds their counts.
+Every word seen ``min_count`` times is a symbol, and every run of symbols seen as often is a candidate context. A
+candidate becomes a state if its smoothed next-symbol distribution diverges enough from that of its parent. Scoring
+predicts each token from the longest state before it.
+
+``min_share`` decides only where a part of the model is kept. Runs with that share of the tokens number at most
+``1 / min_share`` per depth, and tasks hold them (:mod:`lossline.llm.contexts`). The vocabulary, the next-symbol
+counts and all other contexts (:mod:`lossline.llm.branches`) grow with the corpus and stay tables. What a task cannot
+score by itself travels to the shard of the table that can.
 """
 
 from __future__ import annotations
@@ -24,36 +25,47 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lossline.llm import parcels
-from lossline.llm.arrays import run_sums
-from lossline.llm.contexts import DISCOUNT, END, PSEUDO_COUNT, RARE, Contexts, lookup, word_keys
+from lossline.llm import branches, parcels
+from lossline.llm.arrays import binaries, run_sums
+from lossline.llm.branches import BRANCHES, STORED
+from lossline.llm.contexts import (
+    DISCOUNT,
+    END,
+    PSEUDO_COUNT,
+    RARE,
+    UNIT,
+    Contexts,
+    divergence_terms,
+    in_units,
+    lookup,
+    word_keys,
+)
 from lossline.llm.corpus import identified_texts
 from lossline.llm.parcels import PARCELS, Chunks, pack, shard_of
-from lossline.llm.words import text_blocks
+from lossline.llm.vocabulary import BLOCK_BYTES, VOCABULARY, Encoded, map_encoded, numbered
+from lossline.llm.words import text_blocks, utf8
 from lossline.runtime import files
-from lossline.runtime.bounded import fetch
+from lossline.runtime.bounded import fetch, from_records
+from lossline.runtime.parallel import spread
 from lossline.runtime.scratch import stage
 
-BLOCK_BYTES = 6 << 20
-# Log probabilities are added as multiples of this unit, so that a sum does not depend on the order of its terms.
-UNIT = 2.0**-32
+SYMBOL_BLOCK_BYTES = 3 << 20
 COUNTS = "key bigint, n bigint"
-STORED, WANTED, SUBTOTALS = range(3)
-
-
-def _in_units(probabilities: np.ndarray) -> np.ndarray:
-    return np.rint(-np.log10(probabilities) / UNIT).astype(np.int64)
+TABLES = {"vocabulary": VOCABULARY, "counts": COUNTS, "branches": BRANCHES}
+STORED_BRANCHES, WANTED, WINDOWS, SUBTOTALS = range(STORED + 1, STORED + 5)
 
 
 def _columns(rows: DataFrame, max_rows: int) -> list[np.ndarray]:
     return [column.to_numpy() for column in fetch(rows, max_rows).sort_by(rows.columns[0])]
 
 
-def _count(texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], n_shards: int, more_than: int) -> DataFrame:
+def _count(
+    texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], n_shards: int, more_than: int, block_bytes: int
+) -> DataFrame:
     """The keys that occur ``more_than`` so many times in all the texts, with their counts."""
 
     def count_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, BLOCK_BYTES):
+        for block in text_blocks(batches, block_bytes):
             keys, counts = np.unique(keys_of(block["text"]), return_counts=True)
             yield pack(shard_of(keys, n_shards), [keys, counts])
 
@@ -64,8 +76,16 @@ def _count(texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], n_shards
     return stage(parcels.by_shard(texts.select("text").mapInArrow(count_blocks, PARCELS), add_up, COUNTS))
 
 
+def _as_binary(texts: Encoded) -> Iterator[pa.RecordBatch]:
+    yield pa.record_batch({"text": binaries(texts.symbols.astype(np.uint32), texts.bounds)})
+
+
+def _from_binary(texts: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(utf8(texts)), np.uint32).astype(np.int64)
+
+
 def _transitions_at(contexts: Contexts, depth: int, texts: pa.Array) -> np.ndarray:
-    symbols, _ = contexts.symbols(*word_keys(texts))
+    symbols = _from_binary(texts)
     at, nodes = next(islice(contexts.walk(symbols), depth - 1, None))
     return nodes * contexts.n_symbols + symbols[at]
 
@@ -79,6 +99,24 @@ def _send_home(counts: DataFrame, contexts: Contexts, n_shards: int) -> DataFram
     return counts.mapInArrow(send, PARCELS)
 
 
+def _send_windows(encoded: DataFrame, contexts: Contexts, max_depth: int, n_shards: int) -> DataFrame:
+    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, SYMBOL_BLOCK_BYTES):
+            _, records = branches.windows(contexts, _from_binary(block["text"]), max_depth)
+            yield pack(shard_of(records[0], n_shards), records)
+
+    return encoded.mapInArrow(send, PARCELS)
+
+
+def _send_branches(rows: DataFrame, n_shards: int) -> DataFrame:
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while some := list(islice(batches, 64)):
+            homes, *records = (column.to_numpy() for column in pa.Table.from_batches(some))
+            yield pack(shard_of(homes, n_shards), records, STORED_BRANCHES)
+
+    return rows.mapInArrow(send, PARCELS)
+
+
 def _smoothed(contexts: Contexts, transitions: DataFrame) -> Contexts:
     by_node = transitions.groupBy(F.expr(f"key div {contexts.n_symbols}").alias("node"))
     nodes, held = _columns(by_node.agg(F.sum(F.col("n") - DISCOUNT)), len(contexts.keys))
@@ -98,9 +136,7 @@ def _divergences(contexts: Contexts, transitions: DataFrame) -> np.ndarray:
         keys, counts = parcels.gather(chunks)
         stored, nodes = lookup(keys, counts), keys // contexts.n_symbols
         own, inherited = (contexts.probabilities(wanted, stored) for wanted in (keys, contexts.shortened(keys)))
-        backoff = contexts.backoff[nodes]
-        terms = own * np.log(own / inherited) - backoff * inherited * np.log(backoff)
-        sums = parcels.totals_by_key([nodes, np.rint(terms / UNIT).astype(np.int64)])
+        sums = parcels.totals_by_key([nodes, divergence_terms(own, inherited, contexts.backoff[nodes])])
         yield pa.record_batch(list(sums), ["key", "n"])
 
     n_shards = parcels.shard_count(transitions.sparkSession, transitions.count())
@@ -111,42 +147,48 @@ def _divergences(contexts: Contexts, transitions: DataFrame) -> np.ndarray:
     return divergences
 
 
-def _score_frequent(contexts: Contexts, n_shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's subtotals (tokens, known tokens, base cost, model cost), and the keys that it still wants."""
-    node_costs = _in_units(contexts.probabilities(contexts.keys.to_numpy(), np.zeros_like))
-    base_costs = _in_units(contexts.root)
-    base_costs[RARE] = 0
-    known = contexts.counts[1 : contexts.n_symbols + 1] > 0
-    known[RARE] = False
-    for block in text_blocks(batches, BLOCK_BYTES):
-        ids, (words, word_bounds) = block["doc_id"].to_numpy(), word_keys(block["text"])
-        symbols, bounds = contexts.symbols(words, word_bounds)
-        keys = contexts.transitions(symbols)
-        nodes = contexts.keys.get_indexer(keys)
-        terms = (known[symbols], base_costs[symbols], np.where(nodes < 0, 0, node_costs[nodes]))
-        yield pack(shard_of(ids, n_shards), [ids, np.diff(bounds), *(run_sums(t, bounds) for t in terms)], SUBTOTALS)
-
-        owners = np.repeat(ids, np.diff(bounds))
-        rare_words = words[symbols[symbols != END] == RARE]
-        for wanted, askers in ((keys[nodes < 0], owners[nodes < 0]), (rare_words, owners[symbols == RARE])):
-            order = np.argsort(wanted)
-            yield pack(shard_of(contexts.homes(wanted[order]), n_shards), [wanted[order], askers[order]], WANTED)
-
-
-def _score_wanted(contexts: Contexts, total: float, n_shards: int, chunks: Chunks) -> Iterator[pa.RecordBatch]:
-    """Turn the keys that texts want from one shard of the counts into further subtotals."""
+def _score_frequent(
+    contexts: Contexts, total: float, branch_depth: int, n_shards: int, texts: Encoded
+) -> Iterator[pa.RecordBatch]:
+    """Each text's subtotals (tokens, known tokens, base cost, model cost), and what it still wants looked up."""
+    ids, symbols, bounds, seen = texts
+    keys, is_rare = contexts.transitions(symbols), symbols == RARE
+    numbers, distinct = pd.factorize(keys)
+    is_held = (distinct < contexts.n_symbols) | (contexts.keys.get_indexer(distinct) >= 0)
+    costs = np.zeros_like(distinct)
+    costs[is_held] = in_units(contexts.probabilities(distinct[is_held], np.zeros_like))
+    base, costs = in_units(contexts.alone(distinct % contexts.n_symbols))[numbers], costs[numbers]
+    alone = (seen[is_rare] + PSEUDO_COUNT) / total
+    base[is_rare] = in_units(alone)
+    costs[is_rare] += in_units(alone / contexts.root[RARE])
+    known = np.where(is_rare, seen > 0, contexts.counts[END + 1] > 0)
+    sums = [run_sums(terms, bounds) for terms in (known, base, costs)]
+    yield pack(shard_of(ids, n_shards), [ids, np.diff(bounds), *sums], SUBTOTALS)
+
+    owners, at = np.repeat(ids, np.diff(bounds)), np.flatnonzero(~is_held[numbers])
+    at = at[np.argsort(keys[at])]
+    yield pack(shard_of(contexts.homes(keys[at]), n_shards), [keys[at], owners[at]], WANTED)
+    if branch_depth:
+        at, records = branches.windows(contexts, symbols, branch_depth)
+        from_state = contexts.retained[records[0] // contexts.n_symbols]
+        records = [field[from_state] for field in (*records, owners[at])]
+        yield pack(shard_of(records[0], n_shards), records, WINDOWS)
+
+
+def _score_wanted(contexts: Contexts, n_shards: int, chunks: Chunks) -> Iterator[pa.RecordBatch]:
+    """Turn what texts want from one shard of the counts and the branches into further subtotals."""
     counts, later = parcels.split_kind(chunks, STORED, 2)
-    stored = lookup(*counts)
+    factors, later = parcels.split_kind(later, STORED_BRANCHES, 2)
+    stored, stored_costs = lookup(*counts), lookup(*factors)
     for kind, records in later:
-        if kind == WANTED:
-            keys, ids = records
-            is_word, (tokens, known, base, cost) = keys < 0, np.zeros((4, len(keys)), np.int64)
-            seen = stored(keys[is_word])
-            alone = (seen + PSEUDO_COUNT) / total
-            known[is_word], base[is_word] = seen > 0, _in_units(alone)
-            cost[is_word] = _in_units(alone / contexts.root[RARE])
-            cost[~is_word] = _in_units(contexts.probabilities(keys[~is_word], stored))
-            records = parcels.totals_by_key([ids, tokens, known, base, cost])
+        if kind != SUBTOTALS:
+            *wanted, ids = records
+            if kind == WANTED:
+                costs = in_units(contexts.probabilities(wanted[0], stored))
+            else:
+                costs = branches.extra_costs(wanted, stored_costs)
+            ids, costs = parcels.totals_by_key([ids[costs != 0], costs[costs != 0]])
+            records = [ids, *np.zeros((3, len(ids)), np.int64), costs]
         yield pack(shard_of(records[0], n_shards), records)
 
 
@@ -157,7 +199,8 @@ def _add_subtotals(chunks: Chunks) -> Iterator[pa.RecordBatch]:
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """A fitted model. ``counts`` holds every rare word, and every infrequent transition seen twice or more.
+    """A fitted model. ``vocabulary`` holds every word, ``counts`` every infrequent transition from a node that was
+    seen twice or more, and ``branches`` the states that are not nodes.
 
     Tokens are the words between ASCII white space, with A-Z lower-cased, and one end per text. A null text is
     empty, so it has just the end. Rows without ``doc_id`` are left out, and rows that share one count once, with
@@ -165,7 +208,10 @@ class SuffixTree:
     """
 
     contexts: Contexts
+    vocabulary: DataFrame
     counts: DataFrame
+    branches: DataFrame
+    max_depth: int
     n_tokens: int
     n_types: int
 
@@ -180,28 +226,43 @@ class SuffixTree:
     ) -> SuffixTree:
         """Learn from all of ``docs``.
 
-        A context of up to ``max_depth`` words is tested if it occurs ``min_count`` times and at ``min_share`` of
-        all tokens. It is retained if its count times its divergence reaches ``min_divergence`` nats, or if a longer
-        context that ends in it is retained.
+        A context of up to ``max_depth`` words is tested if it occurs ``min_count`` times. It is retained if its
+        count times its divergence reaches ``min_divergence`` nats, or if a longer context that ends in it is
+        retained. Tasks hold what makes up ``min_share`` of all tokens, which saves lookups and changes no probability.
         """
         spark, texts = docs.sparkSession, identified_texts(docs)
         n_texts, n_bytes = texts.selectExpr("count(*)", "coalesce(sum(octet_length(text)), 0)").first()
-        words = _count(texts, lambda block: word_keys(block)[0], parcels.shard_count(spark, n_bytes // 32), 0)
+        n_shards = parcels.shard_count(spark, n_bytes // 32)
+        words = _count(texts, lambda block: word_keys(block)[0], n_shards, 0, BLOCK_BYTES)
         n_words, n_distinct = words.selectExpr("coalesce(sum(n), 0)", "count(*)").first()
         n_tokens, n_types = n_words + n_texts, n_distinct + (n_texts > 0)
 
-        frequent, most = F.col("n") >= max(min_count, DISCOUNT + 1, min_share * n_tokens), math.ceil(1 / min_share)
-        contexts = Contexts.of_words(*_columns(words.where(frequent), most), n_texts, n_tokens, n_types)
+        min_count = max(min_count, DISCOUNT + 1)
+        frequent, most = F.col("n") >= max(min_count, min_share * n_tokens), math.ceil(1 / min_share)
+        vocabulary = numbered(words, min_count)
+        _, held = _columns(vocabulary.where(frequent).select("symbol", "key"), most)
+        # Different counts add up to at most the number of tokens, so they are few.
+        counts, sizes = _columns(words.where(F.col("n") >= min_count).groupBy("n").count(), math.isqrt(2 * n_tokens))
+        contexts = Contexts.of_words(held, counts[::-1], sizes[::-1], n_texts, n_tokens, n_types)
+        encoded = spread(stage(map_encoded(texts, n_bytes, vocabulary, contexts.words, _as_binary, "text binary")))
         levels, n_shards = [words.limit(0)], parcels.shard_count(spark, n_tokens // 2)
         for depth in range(1, max_depth + 1):
-            levels.append(_count(texts, partial(_transitions_at, contexts, depth), n_shards, DISCOUNT))
+            keys_of = partial(_transitions_at, contexts, depth)
+            levels.append(_count(encoded, keys_of, n_shards, DISCOUNT, SYMBOL_BLOCK_BYTES))
             contexts = contexts.extended(*_columns(levels[-1].where(frequent), most))
 
         transitions = reduce(DataFrame.union, levels)
         contexts = _smoothed(contexts, transitions)
         gains = contexts.counts * _divergences(contexts, transitions)
-        contexts = contexts.retaining(np.flatnonzero((gains >= min_divergence) & (contexts.backoff < 1)))
-        return cls(contexts, words.union(transitions).where(~frequent), n_tokens, n_types)
+        passed = np.flatnonzero((gains >= min_divergence) & (contexts.backoff < 1))
+
+        counts, grown = transitions.where(~frequent), from_records(spark, [], BRANCHES)
+        if min_share * n_tokens > min_count:
+            seen, stored = _send_windows(encoded, contexts, max_depth, n_shards), _send_home(counts, contexts, n_shards)
+            grown = stage(branches.grow(contexts, seen, stored, n_shards, min_count, min_divergence))
+            stems = grown.selectExpr(f"home div {contexts.n_symbols} AS node").distinct()
+            passed = np.union1d(passed, *_columns(stems, len(contexts.keys)))
+        return cls(contexts.retaining(passed), vocabulary, counts, grown, max_depth, n_tokens, n_types)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per document: ``n_tokens``, ``n_known`` (seen in training) and two log10 probabilities of the whole text.
@@ -209,11 +270,14 @@ class SuffixTree:
         ``score`` is the tree's. ``base_score`` uses no context: each token has (count + 0.5) / (N + 0.5 (V + 1)).
         """
         spark, texts, contexts = docs.sparkSession, identified_texts(docs), self.contexts
-        n_texts, total = texts.count(), self.n_tokens + PSEUDO_COUNT * (self.n_types + 1)
-        count_shards = max(parcels.shard_count(spark, n) for n in (self.counts.count(), 64 * n_texts))
-        asked = texts.mapInArrow(partial(_score_frequent, contexts, count_shards), PARCELS)
-        answer = partial(_score_wanted, contexts, total, parcels.shard_count(spark, 64 * n_texts))
-        subtotals = parcels.by_shard(_send_home(self.counts, contexts, count_shards).union(asked), answer, PARCELS)
+        n_texts, n_bytes = texts.selectExpr("count(*)", "coalesce(sum(octet_length(text)), 0)").first()
+        total, n_branch_rows = self.n_tokens + PSEUDO_COUNT * (self.n_types + 1), self.branches.count()
+        n_shards = parcels.shard_count(spark, max(self.counts.count(), n_branch_rows, 64 * n_texts))
+        ask = partial(_score_frequent, contexts, total, self.max_depth if n_branch_rows else 0, n_shards)
+        asked = map_encoded(texts, n_bytes, self.vocabulary, contexts.words, ask, PARCELS)
+        stored = _send_home(self.counts, contexts, n_shards).union(_send_branches(self.branches, n_shards))
+        answer = partial(_score_wanted, contexts, parcels.shard_count(spark, 64 * n_texts))
+        subtotals = parcels.by_shard(stored.union(asked), answer, PARCELS)
         schema = "doc_id bigint, n_tokens bigint, n_known bigint, base bigint, cost bigint"
         scores = {"base_score": -F.col("base") * UNIT, "score": -F.col("cost") * UNIT}
         return parcels.by_shard(subtotals, _add_subtotals, schema).withColumns(scores).drop("base", "cost")
@@ -221,13 +285,15 @@ class SuffixTree:
     def save(self, path: str) -> None:
         """Write the model to a new folder."""
         spark = self.counts.sparkSession
-        self.counts.write.parquet(f"{path}/counts")
+        for name in TABLES:
+            getattr(self, name).write.parquet(f"{path}/{name}")
         nodes = {field.name: getattr(self.contexts, field.name).tolist() for field in fields(Contexts)}
-        files.create_text(spark, f"{path}/tree.json", json.dumps([nodes, self.n_tokens, self.n_types]))
+        files.create_text(spark, f"{path}/tree.json", json.dumps([nodes, self.max_depth, self.n_tokens, self.n_types]))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> SuffixTree:
-        nodes, n_tokens, n_types = json.loads(files.read_text(spark, f"{path}/tree.json"))
+        nodes, *sizes = json.loads(files.read_text(spark, f"{path}/tree.json"))
         indexes = {name: pd.Index(nodes.pop(name), np.int64) for name in ("words", "keys")}
         contexts = Contexts(**indexes, **{name: np.array(values) for name, values in nodes.items()})
-        return cls(contexts, spark.read.schema(COUNTS).parquet(f"{path}/counts"), n_tokens, n_types)
+        tables = [spark.read.schema(schema).parquet(f"{path}/{name}") for name, schema in TABLES.items()]
+        return cls(contexts, *tables, *sizes)

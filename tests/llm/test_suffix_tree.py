@@ -71,6 +71,14 @@ def test_scores_equal_those_of_a_plain_tree(spark, model):
     assert by_id(model.score(with_repeats(spark, texts))) == {n: plain.row(n, text) for n, text in enumerate(texts)}
 
 
+@pytest.mark.parametrize("min_share", [0.001, 0.01, 1.0])
+def test_scores_do_not_depend_on_how_much_tasks_hold(spark, tmp_path, min_share):
+    plain, texts = PlainTree(TRAINING), TRAINING + UNSEEN
+    SuffixTree.fit(documents(spark, TRAINING), min_share=min_share).save(f"{tmp_path}/tree")
+    found = by_id(SuffixTree.load(spark, f"{tmp_path}/tree").score(documents(spark, texts)))
+    assert found == {n: plain.row(n, text) for n, text in enumerate(texts)}
+
+
 def test_every_state_has_a_whole_distribution(model):
     contexts, stored = model.contexts, lookup(*(column.to_numpy() for column in model.counts.toArrow()))
     for state in np.flatnonzero(contexts.retained):
