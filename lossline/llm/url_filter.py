@@ -10,9 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossline.llm.url_rules import matching, mine_rules
+from lossline.operators.joins import lookup_join
+from lossline.runtime.bounded import broadcast_if_small
 
 ALLOW, BLOCK = "allow", "block"
 URL_PARTS = r"://([^/?#]*)([^?#]*)\??([^#]*)"
+ADDRESS = ("host", "path", "query")
 # Words by which gambling, pharmacy, adult and piracy sites commonly name their hosts.
 UNWANTED_HOST_WORDS = (
     *("bets", "betting", "casino", "jackpot", "poker", "roulette"),
@@ -81,6 +84,15 @@ def weak_labels(
     return _with_listed_rule(pages, "url", rules).select("url", verdict.alias("verdict"))
 
 
+def _labelled_exceptions(examples: DataFrame, default: str, min_confidence: float) -> DataFrame:
+    """The addresses to which ``min_confidence`` of their own labels give one verdict other than ``default``."""
+    usable = examples.where(F.isnotnull("verdict") & (F.concat(*ADDRESS) != ""))
+    counted = usable.groupBy(*ADDRESS, "verdict").agg(F.count("*").alias("n"))
+    best = counted.groupBy(*ADDRESS).agg(F.expr("max(struct(n, verdict)) AS best"), F.sum("n").alias("total"))
+    agreed = best.where((F.col("best.verdict") != default) & (F.expr("best.n / total") >= min_confidence))
+    return agreed.select(*ADDRESS, F.col("best.verdict").alias("label"))
+
+
 def judge_urls(
     pages: DataFrame,
     rules: Mapping[str, str],
@@ -93,8 +105,10 @@ def judge_urls(
     """For every row: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``mined_rule`` and its ``confidence``.
 
     ``rules`` maps entries such as ``example.org/es/`` to a verdict. An entry fits its host and all subdomains if the
-    path starts with its own. The longest wins, and then the first in alphabetical order. Where none fits, the
-    strongest mined rule that matches decides, and otherwise ``default``.
+    path starts with its own. The longest wins, and then the first in alphabetical order. Where none fits, a URL
+    that is itself labelled other than ``default`` keeps its label. Elsewhere the strongest mined rule that matches
+    decides (by confidence, support and shortness), and otherwise ``default``. A mined rule is shown only if it gives
+    the verdict. Rules for ``default`` need ``min_support`` of all labels; any other rule needs five labels.
 
     Rules are mined from ``labelled`` (``url``, ``verdict``), which may be :func:`weak_labels`, or else from the pages
     that ``rules`` decide. A null URL, or one without ``://``, has an empty host and path and gets the default.
@@ -103,12 +117,16 @@ def judge_urls(
     tokens = url_tokens(F.col("host"), F.col("path"), F.col("query")).alias("tokens")
     listed = _with_listed_rule(pages, "page_id", rules)
     examples = listed.select("*", "listed.verdict") if labelled is None else _with_listed_rule(labelled, "verdict", {})
-    mined = mine_rules(examples.select(tokens, "verdict"), min_support, min_confidence)
-
-    outcomes = [rule._asdict() | {"rule": " & ".join(rule.tokens)} for rule in mined]
-    strongest = F.get(matching([rule.tokens for rule in mined], F.when(F.isnull("listed"), tokens)), 0)
-    outcome = F.get(_constant(outcomes, "rule string, verdict string, confidence double"), strongest)
-    judged = listed.withColumn("mined", outcome)
-    verdict = F.coalesce("listed.verdict", "mined.verdict", F.lit(default)).alias("verdict")
+    mined = mine_rules(examples.select(tokens, "verdict"), min_support, min_confidence, default=default)
+
+    unlisted = listed.where(F.isnull("listed")).select(*ADDRESS).distinct().select("*", tokens)
+    strength = "-confidence, -support, size(tokens), tokens"
+    outcome = F.expr(f"min(struct({strength}, array_join(tokens, ' & ') AS rule, verdict, confidence)) AS mined")
+    strongest = matching(unlisted, mined).groupBy(*ADDRESS).agg(outcome)
+    learnt = strongest.join(_labelled_exceptions(examples, default, min_confidence), list(ADDRESS), "full")
+    learnt = learnt.select(*ADDRESS, "mined", F.coalesce("label", "mined.verdict").alias("learnt"))
+    reason = F.when(F.col("learnt") == F.col("mined.verdict"), F.struct("mined.rule", "mined.confidence"))
+    judged = lookup_join(listed, broadcast_if_small(learnt.withColumn("mined", reason)), ADDRESS, "left")
+    verdict = F.coalesce("listed.verdict", "learnt", F.lit(default)).alias("verdict")
     reasons = [F.col("mined.rule").alias("mined_rule"), "mined.confidence"]
     return judged.select("page_id", "host", "path", "listed.rule", verdict, *reasons)

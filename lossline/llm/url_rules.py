@@ -1,79 +1,56 @@
 """Association rules from URL tokens to verdicts, mined by Spark's FP-growth (after Liu, Hsu and Ma, 1998).
 
 FP-growth proposes the combinations of up to three tokens that are frequent under one verdict. Their support and
-confidence are then counted over all labelled URLs. Rules are matched through an inverted index, so the cost of a
-URL depends on its own tokens and not on the number of rules.
+confidence are then counted over all labelled URLs. Tokens, candidates and rules are tables. A rule is joined to URLs
+by its rarest token, so the cost of a URL depends on its own tokens and not on the number of rules.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
-from collections.abc import Sequence
 from itertools import combinations
-from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lossline.runtime.bounded import records
+from lossline.operators.joins import lookup_join
+from lossline.runtime.bounded import broadcast_if_small
 from lossline.runtime.scratch import stage
 
 MAX_RULE_TOKENS = 3
 CHUNK_TOKENS = 3
 VERDICT_MARK = "verdict="
-MAX_CANDIDATES = 500_000
 
 
-class MinedRule(NamedTuple):
-    """URLs with all these ``tokens`` had this verdict ``support`` times, which is ``confidence`` of them."""
+def matching(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each row beside every rule whose ``tokens`` are all among its own. The result has the rule's ``tokens``."""
+    exploded = rows.withColumnRenamed("tokens", "present").withColumn("rarest", F.explode("present"))
+    paired = lookup_join(exploded, broadcast_if_small(rules), ["rarest"])
+    return paired.where("forall(tokens, token -> array_contains(present, token))").drop("present")
 
-    tokens: tuple[str, ...]
-    verdict: str
-    support: int
-    confidence: float
 
+def _frequent_tokens(baskets: DataFrame, floor: Column) -> DataFrame:
+    """Each ``token`` and ``verdict`` that ``floor`` URLs share, and the token's ``uses`` under all verdicts.
 
-def matching(token_sets: Sequence[Sequence[str]], tokens: Column | str) -> Column:
-    """The positions, in rising order, of the ``token_sets`` that an array of tokens contains entirely."""
-    uses = Counter(token for own in token_sets for token in own)
-    index = defaultdict(list)
-    for place, own in enumerate(token_sets):
-        index[min(own, key=uses.get)].append((place, frozenset(own)))
-
-    def look_up(present: set[str]) -> list[int]:
-        return sorted(place for token in present for place, needed in index.get(token, ()) if needed <= present)
-
-    @F.arrow_udf("array<int>")
-    def match_rules(arrays: pa.Array) -> pa.Array:
-        return pa.array([look_up(set(own or ())) for own in arrays.to_pylist()], pa.list_(pa.int32()))
-
-    return match_rules(tokens)
-
-
-def _frequent_tokens(baskets: DataFrame, min_count: int) -> list[str]:
-    """Tokens in at least ``min_count`` URLs. Of those that occur in exactly the same URLs, one stands for all."""
-    exploded = baskets.selectExpr("xxhash64(tokens, verdict) AS basket", "tokens", "n")
-    exploded = exploded.selectExpr("basket", "explode(tokens) AS token", "n")
-    counted = exploded.groupBy("token").agg(F.sum("n").alias("n"), F.bit_xor("basket").alias("baskets"))
-    distinct = counted.where(F.col("n") >= min_count).groupBy("n", "baskets").agg(F.min("token").alias("token"))
-    return [row["token"] for row in records(distinct)]
+    Of tokens that occur in exactly the same URLs, one stands for all.
+    """
+    exploded = baskets.selectExpr("basket", "explode(tokens) AS token", "verdict", "n")
+    counted = exploded.groupBy("token", "verdict").agg(F.sum("n").alias("n"), F.bit_xor("basket").alias("baskets"))
+    verdicts = F.array_sort(F.collect_list(F.when(F.col("n") >= floor, F.col("verdict")))).alias("verdicts")
+    tokens = counted.groupBy("token").agg(F.sum("n").alias("uses"), F.bit_xor("baskets").alias("baskets"), verdicts)
+    alike = tokens.where("size(verdicts) > 0").groupBy("uses", "baskets", "verdicts")
+    return stage(alike.agg(F.min("token").alias("token")).selectExpr("token", "explode(verdicts) AS verdict", "uses"))
 
 
-def _candidates(baskets: DataFrame, min_count: int) -> list[tuple[str, ...]]:
-    """Every combination of up to three tokens that ``min_count`` URLs of one verdict share, and maybe others.
+def _candidates(reduced: DataFrame, min_count: int) -> DataFrame:
+    """Every combination of up to three ``tokens`` that ``min_count`` URLs of one verdict share, and maybe others.
 
     FP-growth lists all subsets of a frequent basket. So a long basket is cut into chunks and stands as every union
     of three of them: each combination is still in one of those, and none has more than nine tokens.
     """
-    frequent = _frequent_tokens(baskets, min_count)
-    if not frequent:
-        return []
-    reduced = baskets.groupBy(F.filter("tokens", lambda token: token.isin(frequent)).alias("tokens"), "verdict")
     # A basket that is frequent by itself needs to be shown no more often than that.
-    covers = reduced.agg(F.least(F.sum("n"), F.lit(min_count)).alias("n")).withColumn("chunk0", F.lit(-1))
+    covers = reduced.withColumns({"n": F.least("n", F.lit(min_count)), "chunk0": F.lit(-1)})
     for turn in range(1, MAX_RULE_TOKENS + 1):
         first, last = f"chunk{turn - 1} + 1", f"int(ceil(size(tokens) / {CHUNK_TOKENS})) - {MAX_RULE_TOKENS - turn + 1}"
         covers = covers.withColumn(f"chunk{turn}", F.expr(f"explode(sequence({first}, greatest({first}, {last})))"))
@@ -82,38 +59,60 @@ def _candidates(baskets: DataFrame, min_count: int) -> list[tuple[str, ...]]:
     thousands = items.selectExpr("items", "n", "explode(sequence(0, n - 1, 1000)) AS done").repartition("items", "done")
     shown = stage(thousands.selectExpr("items", "explode(sequence(1, least(1000, n - done)))").select("items"))
 
-    itemsets = FPGrowth(minSupport=(min_count - 0.5) / shown.count()).fit(shown).freqItemsets
+    n_shown = shown.count()
+    if not n_shown:
+        return shown.toDF("tokens")
+    itemsets = FPGrowth(minSupport=(min_count - 0.5) / n_shown).fit(shown).freqItemsets
     tokens = F.array_sort(F.filter("items", lambda item: ~item.startswith(VERDICT_MARK)))
     antecedents = itemsets.where(F.size(tokens).between(1, MAX_RULE_TOKENS) & (F.size(tokens) < F.size("items")))
-    found = records(antecedents.select(tokens.alias("tokens")).distinct(), MAX_CANDIDATES)
-    return sorted(tuple(row["tokens"]) for row in found)
+    return antecedents.select(tokens.alias("tokens"))
 
 
-def mine_rules(
-    labelled: DataFrame, min_support: float = 0.005, min_confidence: float = 0.9, min_count: int = 5
-) -> list[MinedRule]:
-    """The rules in rows of distinct ``tokens`` and a ``verdict``, strongest first: by confidence, support and size.
+def _needed(rules: DataFrame) -> DataFrame:
+    """The rules of which no part gives the same verdict as confidently."""
+    choices = (own for size in range(1, MAX_RULE_TOKENS) for own in combinations(range(MAX_RULE_TOKENS), size))
+    parts = F.array(*[F.array_compact(F.array(*[F.get("tokens", place) for place in own])) for own in choices])
+    split = rules.withColumn("part", F.explode(parts)).where("size(part) BETWEEN 1 AND size(tokens) - 1")
+    shorter = broadcast_if_small(rules.selectExpr("tokens AS part", "verdict", "confidence AS reached"))
+    covered = lookup_join(split, shorter, ["part", "verdict"]).where("reached >= confidence")
+    return rules.join(covered.select("tokens"), "tokens", "left_anti")
 
-    A rule needs ``min_support`` of all rows, ``min_count`` rows and ``min_confidence``. It is dropped if a part of
-    its tokens gives the same verdict as confidently. Rows with a null are ignored, and repeated rows all count.
+
+def mine_rules(
+    labelled: DataFrame,
+    min_support: float = 0.005,
+    min_confidence: float = 0.9,
+    min_count: int = 5,
+    default: str | None = None,
+) -> DataFrame:
+    """The rules in rows of distinct ``tokens`` and a ``verdict``. Rows with a null are ignored; repeated ones count.
+
+    Rows with all of a rule's ``tokens`` had its ``verdict`` ``support`` times, which is ``confidence`` of them;
+    ``rarest`` is its least used token. A rule needs ``min_support`` of all rows, ``min_count`` rows and
+    ``min_confidence``. It is dropped if a part of its tokens gives the same verdict as confidently.
+
+    If a ``default`` verdict is named, ``min_support`` applies to it alone, so that no number of ordinary rows can
+    hide an exception.
     """
     alike = labelled.dropna().groupBy(F.array_sort("tokens").alias("tokens"), "verdict")
-    baskets = stage(alike.agg(F.count("*").alias("n")))
-    min_count = max(min_count, math.ceil(min_support * (baskets.agg(F.sum("n")).first()[0] or 0)))
-    candidates = _candidates(baskets, min_count)
-    if not candidates:
-        return []
-    matched = baskets.select(F.explode_outer(matching(candidates, "tokens")).alias("place"), "verdict", "n")
-    supports = matched.where("place IS NOT NULL").groupBy("place", "verdict").agg(F.sum("n").alias("n"))
-    best = supports.groupBy("place").agg(F.expr("max(struct(n, verdict)) AS best"), F.sum("n").alias("total"))
-    measured = best.selectExpr("place", "best.verdict", "best.n AS support", "best.n / total AS confidence")
-    strong = measured.where((F.col("support") >= min_count) & (F.col("confidence") >= min_confidence))
-    rules = [MinedRule(candidates[row.pop("place")], **row) for row in records(strong, len(candidates))]
-
-    confidences = {(rule.tokens, rule.verdict): rule.confidence for rule in rules}
-
-    def is_needed(rule: MinedRule) -> bool:
-        parts = (part for size in range(1, len(rule.tokens)) for part in combinations(rule.tokens, size))
-        return all(confidences.get((part, rule.verdict), 0) < rule.confidence for part in parts)
-
-    return sorted(filter(is_needed, rules), key=lambda r: (-r.confidence, -r.support, len(r.tokens), r.tokens))
+    baskets = stage(alike.agg(F.count("*").alias("n")).withColumn("basket", F.expr("xxhash64(tokens, verdict)")))
+    by_share = max(min_count, math.ceil(min_support * (baskets.agg(F.sum("n")).first()[0] or 0)))
+    is_exception = F.lit(False) if default is None else F.col("verdict") != default
+    floor = F.when(is_exception, min_count).otherwise(by_share)
+
+    frequent = _frequent_tokens(baskets, floor)
+    exploded = baskets.selectExpr("basket", "explode(tokens) AS token", "verdict", "n")
+    kept = lookup_join(exploded, broadcast_if_small(frequent), ["token", "verdict"]).groupBy("basket", "verdict", "n")
+    reduced = kept.agg(F.array_sort(F.collect_set("token")).alias("tokens")).groupBy("tokens", "verdict")
+    reduced = stage(reduced.agg(F.sum("n").alias("n")))
+    proposed = _candidates(reduced.where(floor == min_count), min_count)
+    if by_share > min_count:
+        proposed = proposed.union(_candidates(reduced.where(floor == by_share), by_share))
+    members = stage(proposed.withColumn("token", F.explode("tokens")))
+    members = lookup_join(members, broadcast_if_small(frequent.select("token", "uses").distinct()), ["token"])
+    candidates = members.groupBy("tokens").agg(F.expr("min(struct(uses, token)).token AS rarest"))
+
+    supports = matching(baskets, candidates).groupBy("tokens", "rarest", "verdict").agg(F.sum("n").alias("n"))
+    best = supports.groupBy("tokens", "rarest").agg(F.expr("max(struct(n, verdict)) AS best"), F.expr("sum(n) AS n"))
+    measured = best.selectExpr("tokens", "best.verdict", "best.n AS support", "best.n / n AS confidence", "rarest")
+    return _needed(stage(measured.where((F.col("support") >= floor) & (F.col("confidence") >= min_confidence))))

@@ -46,7 +46,8 @@ def test_mined_rules_equal_those_of_counting_all_combinations(spark):
         if all(strong.get((p, verdict), 0) < value for n in range(1, len(tokens)) for p in combinations(tokens, n))
     }
     labelled = spark.createDataFrame([*rows, (None, "block"), (["a"], None)], "tokens array<string>, verdict string")
-    assert set(mine_rules(labelled, 0.1, 0.8)) == expected and any(rule[0] == ("a", "g", "n") for rule in expected)
+    found = {(tuple(r.tokens), r.verdict, r.support, r.confidence) for r in mine_rules(labelled, 0.1, 0.8).collect()}
+    assert found == expected and any(rule[0] == ("a", "g", "n") for rule in expected)
 
 
 def test_a_learnt_combination_blocks_new_hosts_but_neither_of_its_words_does(spark):
@@ -70,6 +71,16 @@ def test_weak_labels_teach_the_company_of_unwanted_words_but_not_a_language(spar
     assert blocked == {"lucky.test", "lucky-casino.test", "example.org"} and found[0]["mined_rule"] == "host:lucky"
 
 
+def test_a_hot_clean_host_hides_no_small_spam_host(spark, either_size):
+    spam = [f"http://cheap-pills.test/offer{n}" for n in range(6)]
+    urls = ["http://free-bets.test/", *spam, *(f"http://library.test/book{n}" for n in range(5993))]
+    labelled = weak_labels(corpus_table(spark, "pages", enumerate(urls)), {})
+    pages = corpus_table(spark, "pages", [*enumerate(urls), (-1, "http://cheap-pills.test/unlabelled")])
+    found = by_id(judge_urls(pages, {}, labelled), "page_id")
+    blocked = {n: row["mined_rule"] for n, row in found.items() if row["verdict"] == "block"}
+    assert len(found) == 6001 and blocked == dict.fromkeys(range(-1, 7), "host:cheap") | {0: None}
+
+
 def test_no_pages_and_no_rules(spark):
     assert judge_urls(corpus_table(spark, "pages", []), {}).collect() == []
 
