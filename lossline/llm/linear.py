@@ -6,7 +6,7 @@ A vector is a struct of ``indices`` and ``values``. Index 0 is the bias input, w
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -15,11 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossline.llm.arrays import owners
-from lossline.models.newton import log_loss_terms, minimise
+from lossline.models.newton import MAX_PASSES, log_loss_terms, minimise, sigmoid
 
 VECTOR = "struct<indices array<int>, values array<double>>"
 EXAMPLES_AT_ONCE = 1024
 TOLERANCE = 1e-2
+# A dense curvature grows with the square of the features, so wider models are solved without forming it.
+MAX_DENSE_FEATURES = 256
+SPARSE_TOLERANCE = 1e-4
 
 
 class Shape(NamedTuple):
@@ -37,15 +40,68 @@ def _dense_blocks(vectors: pa.ChunkedArray, n_features: int) -> Iterator[tuple[s
         yield rows, np.bincount(cells, values.flatten().to_numpy(), n_features * len(indices)).reshape(n_features, -1)
 
 
+def _conjugate_gradients(
+    times: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, target: np.ndarray
+) -> np.ndarray:
+    """The vector that a positive definite matrix, given by its product and its diagonal, maps to ``target``."""
+    scale = 1 / np.where(diagonal > 0, diagonal, 1)
+    solution, residual, direction = np.zeros_like(target), target, scale * target
+    error = first_error = residual @ direction
+    for _ in range(10 * len(target)):
+        if error <= SPARSE_TOLERANCE**2 * first_error:
+            break
+        image = times(direction)
+        length = error / (direction @ image)
+        solution, residual = solution + length * direction, residual - length * image
+        error, last_error = residual @ (scale * residual), error
+        direction = scale * residual + error / last_error * direction
+    return solution
+
+
+def _solve_sparse(vectors: pa.ChunkedArray, labels: np.ndarray, weights: np.ndarray, penalty: np.ndarray) -> np.ndarray:
+    """Newton's method in memory proportional to the stored values. A step that raises the loss is halved."""
+    indices, values = vectors.combine_chunks().flatten()
+    rows = owners(indices.value_lengths().to_numpy())
+    columns, values = indices.flatten().to_numpy().astype(np.intp), values.flatten().to_numpy()
+
+    def per_example(coefficients: np.ndarray) -> np.ndarray:
+        return np.bincount(rows, values * coefficients[columns], len(labels))
+
+    def per_feature(amounts: np.ndarray, cells: np.ndarray = values) -> np.ndarray:
+        return np.bincount(columns, cells * amounts[rows], len(penalty))
+
+    def newton_step(trial: np.ndarray, chances: np.ndarray) -> np.ndarray:
+        bends = weights * chances * (1 - chances)
+        gradient = per_feature(weights * (chances - labels)) + penalty * trial
+        diagonal = per_feature(bends, values**2) + penalty
+        return _conjugate_gradients(lambda v: per_feature(bends * per_example(v)) + penalty * v, diagonal, -gradient)
+
+    best_loss, (best, step) = np.inf, np.zeros((2, len(penalty)))
+    for _ in range(MAX_PASSES):
+        trial = best + step
+        margins = per_example(trial)
+        loss = weights @ (np.logaddexp(0, margins) - labels * margins) + penalty @ trial**2 / 2
+        if loss <= best_loss * (1 + 1e-10):
+            best, best_loss, step = trial, loss, newton_step(trial, sigmoid(margins))
+        else:
+            step = step / 2
+        if (abs(step) <= SPARSE_TOLERANCE * np.maximum(1, abs(best))).all():
+            return best + step
+    raise ArithmeticError(f"The logistic fit did not converge in {MAX_PASSES} passes.")
+
+
 def _solve(shapes: Mapping[str, Shape], examples: pa.Table) -> pa.Table:
     name, labels, weights = examples["model"][0].as_py(), examples["label"].to_numpy(), examples["weight"].to_numpy()
     n_features, ridge = shapes[name]
+    penalty = ridge * (np.arange(n_features) > 0)
+    if n_features > MAX_DENSE_FEATURES:
+        return pa.table({"model": [name], "weights": [_solve_sparse(examples["features"], labels, weights, penalty)]})
 
     def measure(trial: np.ndarray) -> np.ndarray:
         blocks = _dense_blocks(examples["features"], n_features)
         return sum(log_loss_terms(design, labels[rows], weights[rows], trial[0]) for rows, design in blocks)
 
-    fitted = minimise(measure, np.zeros((1, n_features)), ridge * (np.arange(n_features) > 0), TOLERANCE)
+    fitted = minimise(measure, np.zeros((1, n_features)), penalty, TOLERANCE)
     return pa.table({"model": [name], "weights": list(fitted)})
 
 

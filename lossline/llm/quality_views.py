@@ -28,7 +28,7 @@ CHARACTER_CLASSES = (
 )
 WORD_BUCKETS = 32
 WORD_SHAPES = 6
-N_FEATURES = {"content": 1 + len(CHARACTER_CLASSES) + WORD_SHAPES + WORD_BUCKETS, "metadata": 192}
+N_FEATURES = {"content": 1 + len(CHARACTER_CLASSES) + WORD_SHAPES + WORD_BUCKETS, "metadata": 4096}
 # Added to the denominators of shares, so that a text of a few words does not look extreme.
 PRIOR_WORDS, PRIOR_BYTES = 8, 48
 MEASURES = "content array<float>, stored_bytes bigint, n_lines bigint, n_words bigint"

@@ -30,7 +30,6 @@ from lossline.llm.corpus import label_sample, one_row_per_id
 from lossline.llm.linear import VECTOR, Shape, fit_logistic
 from lossline.llm.words import AT_PUNCTUATION, Words, block_slices, eight_bytes_at, text_blocks
 from lossline.runtime import files
-from lossline.runtime.bounded import fetch
 from lossline.runtime.parallel import spread
 from lossline.runtime.scratch import stage
 
@@ -91,15 +90,15 @@ def _term_evidence(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.record_batch([distinct, *(s.astype(float) for s in sums)], ["term", "n_toxic", "toxic", "total"])
 
 
-def _telling_terms(examples: DataFrame, n_examples: int, n_toxic: int, max_terms: int) -> list[int]:
-    """The terms that lean most to the toxic texts: in several of them, and by more than chance gives some term."""
+def _telling_terms(examples: DataFrame, n_examples: int, n_toxic: int) -> list[int]:
+    """All terms that lean to the toxic texts: in several of them, and by more than chance gives some term."""
     toxic_share, least_lean = n_toxic / n_examples, math.log(n_examples) / 10
     evidence = examples.mapInArrow(_term_evidence, "term bigint, n_toxic double, toxic double, total double")
     sums = evidence.where("term != 0").groupBy("term").agg(*[F.sum(n).alias(n) for n in evidence.columns[1:]])
     lean = (F.col("toxic") - toxic_share * F.col("total")) / F.sqrt(F.col("total") + 1)
     leaning = sums.where((F.col("n_toxic") >= MIN_TOXIC_TEXTS) & (lean > least_lean))
     leaning = leaning.where(F.col("toxic") >= math.sqrt(toxic_share) * F.col("total"))
-    return sorted(fetch(leaning.orderBy(lean.desc(), "term").limit(max_terms), max_terms)["term"].to_pylist())
+    return sorted(leaning.select("term").toArrow()["term"].to_pylist())
 
 
 def counterfactual_pairs(examples: DataFrame, groups: Sequence[Sequence[str]], n_swaps: int = 2) -> DataFrame:
@@ -150,15 +149,14 @@ class ToxicityModel:
         labels: DataFrame,
         *,
         max_examples: int = 20_000,
-        max_terms: int = 1024,
         pairing_weight: float = 4.0,
         identity_groups: Sequence[Sequence[str]] = IDENTITY_GROUPS,
         ridge: float = 0.003,
     ) -> ToxicityModel:
         """Learn from the texts of at most ``max_examples`` documents that ``labels.toxic`` marks 0 or 1.
 
-        Equal texts count once and a null text is empty. Only the text is an input, through the ``max_terms`` words
-        and stems that are most telling in the sample. A counterfactual pair weighs ``pairing_weight`` times as much
+        Equal texts count once and a null text is empty. Only the text is an input, through all the words
+        and stems that are telling in the sample. A counterfactual pair weighs ``pairing_weight`` times as much
         as a labelled text. Without labels of both kinds, or without any telling term, every text gets the smoothed
         share of toxic labels, which is 0.5 if there are none.
         """
@@ -166,7 +164,7 @@ class ToxicityModel:
         texts = one_row_per_id(sample).selectExpr("coalesce(string(text), '') AS text", "label")
         examples = spread(stage(texts.distinct()))
         n_examples, n_toxic = examples.selectExpr("count(*)", "coalesce(sum(label), 0)").first()
-        terms = _telling_terms(examples, n_examples, n_toxic, max_terms) if 0 < n_toxic < n_examples else []
+        terms = _telling_terms(examples, n_examples, n_toxic) if 0 < n_toxic < n_examples else []
         if not terms:
             return cls([], [], math.log((n_toxic + 1) / (n_examples - n_toxic + 1)))
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from lossline.llm import queries
+from lossline.llm import linear, queries
 from lossline.llm.corpus import label_sample, load
 from lossline.llm.quality import QualityModel
+from lossline.llm.quality_views import with_views
 from lossline.llm.toxicity import THRESHOLD, ToxicityModel, counterfactual_pairs
 from tests.helpers import column, roc_area
 from tests.llm.helpers import ODD_TEXTS, by_id, corpus_table, documents, prose, with_repeats
@@ -37,6 +40,30 @@ def test_pairing_clears_neutral_mentions_and_keeps_abuse_flagged(spark, biased,
     assert all(0 < score < 0.3 for score in paired[:2] + paired[3:]) and paired[3] == paired[4]
 
 
+def test_a_large_lexicon_keeps_all_its_words(spark):
+    insults = [" ".join([f"z{word:03x}" for word in range(first, first + 20)] * 2) for first in range(0, 1600, 20)]
+    texts = [f"{own} {n}" for own in insults for n in range(4)] + [f"{prose(n, 30)} {n % 4}" for n in range(600)]
+    labels = corpus_table(spark, "labels", [(n, None, int(n < 4 * len(insults))) for n in range(len(texts))])
+    model = ToxicityModel.fit(documents(spark, texts), labels)
+    clean, *toxic = scores(spark, model, [prose(999, 30), *insults])
+    assert len(model.terms) == 1600 and min(toxic) >= THRESHOLD > clean
+
+
+def test_hundreds_of_sources_seldom_share_a_weight(spark):
+    docs = corpus_table(spark, "documents", [(n, "some words", "en", f"site{n}") for n in range(500)])
+    assert with_views(docs, ["source"]).select("metadata.indices").distinct().count() > 450
+
+
+def test_the_sparse_solver_finds_the_weights_of_the_dense_one(monkeypatch):
+    chance, shapes = np.random.default_rng(0), {"wide": linear.Shape(400, ridge=0.003)}
+    vectors = [{"indices": [0, *chance.integers(1, 390, 5)], "values": [1, *chance.random(5)]} for _ in range(2000)]
+    labels = [float(min(own["indices"][1:]) < 100 * chance.random()) for own in vectors]
+    examples = pa.table({"model": ["wide"] * 2000, "features": vectors, "label": labels, "weight": chance.random(2000)})
+    sparse = linear._solve(shapes, examples)["weights"][0].as_py()
+    monkeypatch.setattr(linear, "MAX_DENSE_FEATURES", 400)
+    assert sparse == pytest.approx(linear._solve(shapes, examples)["weights"][0].as_py(), abs=1e-3)
+
+
 def test_only_whole_identity_terms_are_swapped(spark):
     docs = documents(spark, ["Women mention men. Nothing here! The woman's view", None])
     pairs = counterfactual_pairs(docs, [("woman", "man"), ("women", "men")]).drop("count").collect()
