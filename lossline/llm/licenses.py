@@ -3,7 +3,8 @@
 Templates and documents are winnowed to fingerprints of word pairs (Schleimer, Wilkerson and Aiken, 2003), so any
 three words in common share one. An inverted index of the templates' fingerprints turns a document's fingerprints
 into votes for a template at an offset. Around each offset with enough votes, a banded local alignment finds the
-matched span and how much of the template it covers. Each task scans its own documents; nothing is shuffled.
+matched span and how much of the template it covers. If that is not all, the band is widened as far as any alignment
+can drift. Each task scans its own documents; nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -27,7 +28,6 @@ from lossline.runtime.bounded import TooLargeError
 from lossline.runtime.parallel import spread
 
 GRAM_WORDS, WINDOW_GRAMS = 2, 2
-MAX_BAND = 16
 MATCH, MISMATCH, GAP = 2, -1, -1
 MAX_TEMPLATE_WORDS = 2_000_000
 NOTICE = pa.struct(
@@ -89,7 +89,7 @@ class TemplateIndex:
         self.licenses, self.min_coverage = [template.license for template in templates], min_coverage
         self.words = [own.tolist() for own in np.split(words.hashes(), words.bounds[1:-1])]
         self.key_words = [set(own.tolist()) for own in np.split(keys.hashes(), keys.bounds[1:-1])]
-        self.bands = np.clip(np.ceil(words.counts * (1 - min_coverage)), 1, MAX_BAND).astype(np.int64)
+        self.bands = np.maximum(np.ceil(words.counts * (1 - min_coverage)), 1).astype(np.int64)
 
         positions, prints = winnow(words.hashes(), words.bounds)
         positions = positions[np.argsort(prints)]
@@ -109,7 +109,7 @@ class TemplateIndex:
         templates, offsets = self.posted_templates[postings], positions - self.posted_places[postings]
         texts = np.searchsorted(bounds, positions, "right") - 1
 
-        stride = len(hashes) + MAX_TEMPLATE_WORDS + 2 * MAX_BAND
+        stride = len(hashes) + MAX_TEMPLATE_WORDS + 2 * self.bands.max(initial=0)
         cells = (texts * len(self.licenses) + templates) * stride + offsets
         cells, first, votes = np.unique(cells, return_index=True, return_counts=True)
         bands, counted = self.bands[templates[first]], bounds_of(votes)
@@ -124,15 +124,22 @@ class TemplateIndex:
         for text, template, offset, position in self.candidates(hashes, words.bounds):
             if position in explained[template]:
                 continue
-            own, band = self.words[template], int(self.bands[template])
-            start = max(offset - band, int(words.bounds[text]))
-            nearby = hashes[start : min(offset + len(own) + band, words.bounds[text + 1])].tolist()
-            score, matched = banded_alignment(own, nearby, offset - start, band)
-            enough = len(matched) >= math.ceil(round(self.min_coverage * len(own), 9))
-            if enough and self.key_words[template] <= {nearby[place] for place in matched}:
-                first, last = start + matched[0], start + matched[-1]
-                explained[template].update(range(first, last + 1))
-                found.append((-score, -len(matched) / len(own), template, first, last, text))
+            own, before = self.words[template], explained[template]
+            # Gaps that cost more than all matches earn end a local alignment.
+            reach = len(own) * MATCH // -GAP
+            start = max(offset - reach, int(words.bounds[text]))
+            nearby = hashes[start : min(offset + len(own) + reach, words.bounds[text + 1])].tolist()
+            # A notice already found next to this place must not draw the alignment away from it.
+            nearby = [None if place in before else word for place, word in enumerate(nearby, start)]
+            for band in (int(self.bands[template]), reach):
+                score, matched = banded_alignment(own, nearby, offset - start, band)
+                enough = len(matched) >= math.ceil(round(self.min_coverage * len(own), 9))
+                if enough and self.key_words[template] <= {nearby[place] for place in matched}:
+                    first, last = start + matched[0], start + matched[-1]
+                    before.update(range(first, last + 1))
+                    found.append((-score, -len(matched) / len(own), template, first, last, text))
+                if len(matched) == len(own) or not self.key_words[template].issubset(nearby):
+                    break
         taken = np.zeros(len(hashes), bool)
         for _, coverage, template, first, last, text in sorted(found):
             if not taken[first : last + 1].any():

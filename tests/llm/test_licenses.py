@@ -58,6 +58,15 @@ def test_a_reworded_notice_deep_in_a_text_has_its_span_and_coverage(spark):
     assert all(text[own["start"] : own["end"]] == own["notice"] for own in found)
 
 
+def test_a_long_clause_added_or_removed_in_the_middle_leaves_one_notice(spark):
+    words = MIT_GRANT.split()
+    head, tail = words[: len(words) // 2], words[len(words) // 2 :]
+    edited = [" ".join([*head, *["clause"] * size, *tail]) for size in (20, 60)] + [" ".join(head[:-10] + tail[10:])]
+    *alone, beside_another = notices(spark, [*edited, f"{MIT_GRANT} {edited[1]}"])
+    assert [[(n["license"], n["notice"]) for n in own] for own in alone] == [[("MIT", text[:-1])] for text in edited]
+    assert [own["notice"] for own in beside_another] == [MIT_GRANT[:-1], edited[1][:-1]]
+
+
 def test_near_misses_and_odd_rows_have_no_notices(spark):
     texts = ["Released under the Zork License", "all rights", "reserved", MIT_GRANT[:150], *ODD_TEXTS]
     assert [row.notices for row in scan_licenses(with_repeats(spark, texts)).collect()] == [[]] * (len(texts) + 3)
