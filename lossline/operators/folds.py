@@ -8,10 +8,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lossline.functions.text import text_array
 from lossline.operators.ordering import with_part
 from lossline.operators.transactions import TIME_ORDER
+from lossline.runtime.bounded import fetch
 from lossline.settings import SEED
 
+MAX_FOLDS = 1000
+
 
 def labelled(rows: DataFrame) -> DataFrame:
     return rows.where("is_fraud IN (0, 1)")
@@ -52,3 +56,14 @@ def with_shuffled_folds(rows: DataFrame, n_folds: int, seed: int = SEED, name: s
     """Deal each class into even folds at random. The draw hashes ``row_seq``, so row order never changes it."""
     drawn = rows.withColumn("_draw", F.xxhash64(F.lit("fold"), F.lit(seed), "row_seq"))
     return with_ordered_folds(drawn, n_folds, ["_draw", "row_seq"], name).drop("_draw")
+
+
+def with_given_folds(rows: DataFrame, column: str) -> tuple[DataFrame, list[str]]:
+    """Number the distinct values of ``column`` from 0, in rising order, as ``fold``. A null stays null.
+
+    Also returns each fold's value as text. More than ``MAX_FOLDS`` values are an error.
+    """
+    text = F.col(column).cast("string")
+    values = rows.select(column).dropna().distinct().orderBy(column).select(text.alias("name"))
+    names = fetch(values, MAX_FOLDS)["name"].to_pylist()
+    return rows.withColumn("fold", F.array_position(text_array(names), text).cast("int") - 1), names

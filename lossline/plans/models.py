@@ -78,16 +78,19 @@ def isolation_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hyperparameter_search(
-    spark: SparkSession, data_dir: str, n_configs: int | None = None, space: SearchSpace = SearchSpace()
+    spark: SparkSession, data_dir: str, n_configs: int = 10, space: SearchSpace = SearchSpace(trees=(20, 100))
 ) -> DataFrame:
-    """The leaderboard of a random search over boosting settings, by default with the tuning job's full budget."""
+    """The best five of a random search over boosting settings, with a budget that one machine finishes in minutes.
+
+    The columns show what ran. The tuning job's own default is 50 settings of 100 to 799 trees.
+    """
     transactions, output_dir = table_path(data_dir, "card_transactions"), scratch_path(spark, "tuning")
     return tuning.tune_boosted_model(spark, transactions, output_dir, n_configs=n_configs, space=space)
 
 
 def quick_hyperparameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A first look: :func:`hyperparameter_search` with five settings of 20 to 60 trees, as its columns show."""
-    return hyperparameter_search(spark, data_dir, n_configs=5, space=SearchSpace(trees=(20, 60)))
+    """A first look: :func:`hyperparameter_search` with eight settings of 20 to 60 trees, as its columns show."""
+    return hyperparameter_search(spark, data_dir, n_configs=8, space=SearchSpace(trees=(20, 60)))
 
 
 def masked_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import contextvars
 import math
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from functools import partial
 from typing import Any
 
@@ -19,11 +19,18 @@ MAX_COLLECTED_VALUES = 32_000_000
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any], at_once: int | None = None) -> list[Any]:
-    """Run independent steps of a job, all or ``at_once`` at the same time, and return their results in order."""
+    """Run independent steps of a job, all or ``at_once`` at the same time, and return their results in order.
+
+    After a failure or an interrupt, the steps under way finish and the others never start.
+    """
     with ThreadPoolExecutor(at_once or len(steps)) as pool:
         running = [
             pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(step)) for step in steps
         ]
+        try:
+            wait(running, return_when=FIRST_EXCEPTION)
+        finally:
+            pool.shutdown(cancel_futures=True)
         return [step.result() for step in running]
 
 

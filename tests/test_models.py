@@ -18,13 +18,15 @@ from lossline.models.inputs import Inputs
 from lossline.models.isolation import IsolationForest
 from lossline.models.logistic import CalibratedLogistic, balanced_coefficients
 from lossline.models.scorers import PipelineScorer
-from lossline.models.search import SearchSpace, cross_validate
+from lossline.models.search import SearchSpace, run_trials
 from lossline.models.sigmoid import fit_sigmoids
 from lossline.models.trees import TreeEnsemble
+from lossline.models.trials import TrialTable, leaderboard
 from lossline.operators.features import AmountStats, with_features
-from lossline.operators.folds import ClassCounts, labelled
+from lossline.operators.folds import ClassCounts, labelled, with_shuffled_folds
 from lossline.plans import models as model_plans
 from lossline.runtime.bounded import from_records
+from lossline.runtime.scratch import scratch_path, stage
 from lossline.sources import schemas
 from lossline.sources.tables import table_path
 from tests.helpers import INF, NAN, as_dicts, column, roc_area, session_settings, table, transactions
@@ -116,6 +118,12 @@ def test_boosting_learns_an_interaction_across_checkpoints(spark):
     assert list(scores > 0.5) == list(labels) and np.mean((scores - labels) ** 2) < 0.01
 
 
+def cross_validate(rows, inputs, candidates, n_folds):
+    trials = TrialTable(rows.sparkSession, scratch_path(rows.sparkSession, "trials"), "rows")
+    run_trials(stage(with_shuffled_folds(rows, n_folds)), inputs, candidates, n_folds, trials)
+    return as_dicts(leaderboard(trials.ranked(candidates)), "place")
+
+
 def test_a_held_out_fold_is_not_learnt_from(spark):
     draw = np.random.default_rng(6)
     noise = [{"row_seq": n, "x": draw.random(), "y": draw.random(), "is_fraud": int(n % 5 == 0)} for n in range(400)]
@@ -131,7 +139,7 @@ def test_the_search_draws_within_its_ranges_and_prefers_the_better_setting(train
         assert low <= getattr(settings, name) <= high
     useless, useful = BoostingSettings(trees=1, max_depth=1, min_gain=1e9), BoostingSettings(trees=10, max_depth=3)
     best, worst = cross_validate(training.where("is_fraud IS NOT NULL"), inputs, [useless, useful], 2)
-    assert (best["draw"], worst["draw"]) == (1, 0) and best["mean_pr_auc"] > 0.4
+    assert (best["draw_no"], worst["draw_no"]) == (1, 0) and best["mean_pr_auc"] > 0.4
     assert worst["mean_pr_auc"] == pytest.approx(training.agg(F.avg("is_fraud")).first()[0], abs=1e-3)
 
 
