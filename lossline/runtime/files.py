@@ -47,6 +47,19 @@ def children(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().getName() for status in _matches(spark, folder, pattern))
 
 
+def below(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted paths that match a glob pattern of several levels below ``folder``."""
+    system, location = locate(spark, f"{folder}/{pattern}")
+    return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
+
+
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder unless it exists, and return its path."""
+    system, location = locate(spark, path)
+    system.mkdirs(location)
+    return path
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a new UTF-8 file. It is an error if the file exists."""
     system, location = locate(spark, path)

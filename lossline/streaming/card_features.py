@@ -1,80 +1,67 @@
 """Carry card history across a request stream, so that online features equal the batch ones.
 
-The history lives in two upserted tables rather than in per-key state, where one fleet card would occupy a single
-task: the requests with their features, and each card's place totals. A batch reads back just the last day of the
-cards it touches and runs the batch operator on that. Features are written at once, and revised if an earlier
-request of the same card arrives afterwards, so nothing is ever left pending.
+A query can hold only one stateful Python step, so the two of :mod:`lossline.streaming.card_state` are two queries.
+The first writes the table ``ledger``, whose ``status`` tells what a row is, and the second follows it:
+
+* 'rejected': an invalid request with its reason;
+* 'received': a valid request, which counts as late until features supersede it;
+* 'on_time': a purchase that enters the history;
+* 'past': what came before one second of one card.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossline.functions.clock import SECONDS_PER_DAY, epoch_seconds
-from lossline.operators.card_activity import ACTIVITY_INPUTS, place_totals, with_card_activity
-from lossline.operators.joins import lookup_join
-from lossline.runtime.bounded import broadcast_if_small
-from lossline.runtime.parallel import concurrently
-from lossline.runtime.scratch import stage
-from lossline.sources.requests import valid_requests
-from lossline.streaming.output import Batch, StreamOutput, near_keys
-from lossline.streaming.requests import consume_requests
-from lossline.streaming.sources import Pace
+from lossline.functions.geo import great_circle_km
+from lossline.operators.card_activity import ACTIVITY_INPUTS
+from lossline.sources import schemas
+from lossline.sources.requests import parse_requests
+from lossline.streaming.card_state import centred_purchases, pasts_of_seconds, with_arrival_watermark
+from lossline.streaming.output import StreamOutput
+from lossline.streaming.sources import Pace, open_stream
 
 MAX_DELAY_SECONDS = 3600
+MAX_DISORDER_SECONDS = 14 * SECONDS_PER_DAY
 
-_FACTS = ("request_id", "is_late", *ACTIVITY_INPUTS)
-_TOTALS = ("n_places", "lat_sum", "long_sum")
-
-
-def _latest_revision(features: DataFrame) -> DataFrame:
-    """A request's facts never change. Grouping by all of them lets filters on them reach the stored files."""
-    newest = [F.expr(f"max_by({name}, revision) AS {name}") for name in ("velocity_24h", "home_deviation_km")]
-    return features.groupBy(*_FACTS).agg(*newest, F.expr("max(revision) AS revision"))
-
-
-def _summed(totals: DataFrame) -> DataFrame:
-    return totals.groupBy("cc_num").agg(*[F.expr(f"sum({name}) AS {name}") for name in _TOTALS])
+FEATURES = "request_id bigint, cc_num bigint, revision bigint, velocity_24h bigint, home_deviation_km double"
 
+_union = partial(reduce, lambda one, other: one.unionByName(other, allowMissingColumns=True))
 
-def _revised_features(on_time: DataFrame, stored: DataFrame, stored_totals: DataFrame) -> DataFrame:
-    """The features of the new requests, and of every stored one that a new request of its card precedes."""
-    touched = broadcast_if_small(on_time.groupBy("cc_num").agg(F.min("unix_time").alias("since")))
-    horizon = (touched.select(F.min("since")).first()[0] or 0) - SECONDS_PER_DAY
-    same_cards = near_keys(touched, "cc_num")
-    last_day = stored.where(f"NOT is_late AND unix_time >= {horizon}").where(same_cards).select(*_FACTS).distinct()
-    own_day = lookup_join(last_day, touched, ["cc_num"]).where(f"unix_time >= since - {SECONDS_PER_DAY}")
-    recent = stage(own_day.select(*_FACTS))
-    without_recent = place_totals(recent).selectExpr("cc_num", *[f"-{name} AS {name}" for name in _TOTALS])
-    totals = stored_totals.where(same_cards).join(touched, "cc_num", "left_semi")
-    older = _summed(totals.union(without_recent)).where("n_places > 0")
-    features = with_card_activity(recent.unionByName(on_time), ties=["request_id"], older_places=older)
-    return lookup_join(features, touched, ["cc_num"]).where("unix_time >= since").drop("since", "n_earlier")
 
+def _ledger(requests: DataFrame, max_delay: int, max_disorder: int) -> DataFrame:
+    # Filters are not pushed below a generator, where they would parse the body again for every field.
+    parsed = parse_requests(requests).selectExpr("inline(array(struct(*)))")
+    status = "IF(status = 'ok', 'received', 'rejected') AS status"
+    arrivals = parsed.selectExpr("request_id", "received_at", "reason", "body", "cc_num", status)
 
-def _update(max_delay: int, parsed: DataFrame, batch: Batch) -> None:
-    is_late = epoch_seconds("received_at") - max_delay > F.col("unix_time")
-    requests = valid_requests(parsed).withColumn("is_late", is_late).select(*_FACTS)
-    on_time, revision = requests.where("NOT is_late"), f"{batch.number}L AS revision"
-    late = requests.where("is_late").selectExpr(
-        "*", "bigint(NULL) AS velocity_24h", "double(NULL) AS home_deviation_km", revision
-    )
-    added = place_totals(on_time)
+    received = epoch_seconds("received_at")
+    timely = parsed.where("status = 'ok'").where(received - max_delay <= F.col("unix_time"))
+    purchases = timely.select("request_id", *ACTIVITY_INPUTS, received.cast("bigint").alias("received"))
+    on_time = with_arrival_watermark(purchases, max_disorder).dropDuplicates(["request_id", "arrival"])
+    pasts = pasts_of_seconds(on_time, max_delay).selectExpr("*", "'past' AS status")
+    entries = _union([arrivals, on_time.selectExpr(*purchases.columns, "'on_time' AS status"), pasts])
+    return entries.selectExpr("* EXCEPT (status)", "status")
 
-    def revise() -> None:
-        revised = _revised_features(on_time, batch.earlier("features", late), batch.earlier("card_totals", added))
-        batch.upsert("features", late.unionByName(revised.selectExpr("*", revision)), _latest_revision, "unix_time")
 
-    concurrently(parsed.sparkSession, revise, partial(batch.upsert, "card_totals", added, _summed, "cc_num"))
+def _features(ledger: DataFrame, max_delay: int, max_disorder: int) -> DataFrame:
+    # A null would make pandas hold a whole column of 64-bit integers as doubles.
+    entries = ledger.where("status IN ('on_time', 'past')").drop("received_at", "reason", "body", "status").fillna(0)
+    centred = centred_purchases(with_arrival_watermark(entries, max_disorder), max_delay)
+    deviation = great_circle_km("centre_lat", "centre_long", "merch_lat", "merch_long").alias("home_deviation_km")
+    unmeasured = ledger.where("status = 'received'").selectExpr("request_id", "cc_num", "0L AS revision")
+    return _union([centred.select(*unmeasured.columns, "velocity_24h", deviation), unmeasured])
 
 
 def current_features(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The table that :func:`track_card_features` maintains, as of its last finished batch."""
-    features = StreamOutput(spark, output_dir).upserted("features", _latest_revision)
-    return features.select("request_id", "cc_num", "is_late", "velocity_24h", "home_deviation_km")
+    """The newest revision of each request in the table that :func:`track_card_features` maintains."""
+    revisions = StreamOutput(spark, output_dir).table("features", FEATURES).groupBy("request_id", "cc_num")
+    newest = [F.max_by(name, "revision").alias(name) for name in ("velocity_24h", "home_deviation_km")]
+    return revisions.agg(F.expr("max(revision) = 0 AS is_late"), *newest)
 
 
 def track_card_features(
@@ -83,12 +70,17 @@ def track_card_features(
     output_dir: str,
     *,
     max_delay: int = MAX_DELAY_SECONDS,
+    max_disorder: int = MAX_DISORDER_SECONDS,
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep the velocity and home deviation of every valid request in the table ``features``.
 
     A request received more than ``max_delay`` seconds after its purchase is late: it gets no features and never
-    enters the history.
+    enters the history. The stream may deliver requests out of ``received_at`` order by up to ``max_disorder``
+    seconds, which is how long state is kept. A new request that is further behind than that is late too.
     """
-    consume_requests(spark, source, output_dir, partial(_update, max_delay), pace)
+    output = StreamOutput(spark, output_dir)
+    ledger = _ledger(open_stream(spark, source, schemas.SCORE_REQUESTS, pace), max_delay, max_disorder)
+    features = _features(output.follow("ledger", ledger.schema), max_delay, max_disorder)
+    output.run(pace, output.sink("ledger", ledger, by=["status"]), output.sink("features", features))
     return current_features(spark, output_dir)

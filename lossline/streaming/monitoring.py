@@ -36,7 +36,7 @@ def _maintain(
 ) -> DataFrame:
     """After each batch, publish the table derived from the running totals."""
     output = StreamOutput(totals.sparkSession, output_dir)
-    output.consume(totals, lambda current, batch: batch.write(name, derive(current)), pace, "complete")
+    output.run(pace, output.batch_sink(totals, {name: derive}).outputMode("complete"))
     return output.newest(name)
 
 

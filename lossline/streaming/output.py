@@ -1,139 +1,113 @@
-"""Exactly-once Parquet tables for streaming jobs.
+"""Where the queries of a streaming job write, and how they are run.
 
-All that a micro-batch writes is published as one run under ``batch-<number>``. A batch that Spark repeats after a
-failure is either already complete, and skipped, or invisible to readers, and written again.
+Rows that a streaming plan can produce go to Spark's Parquet sink, which is exactly-once by itself. What takes a
+batch plan to compute is published as plain Parquet, one run per micro-batch: a batch that Spark repeats after a
+failure is either complete, and skipped, or invisible to readers, and written again.
 """
 
 from __future__ import annotations
 
-import heapq
-import operator
-from bisect import bisect_left
-from collections.abc import Callable, Iterable, Iterator
+import threading
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import reduce
-from itertools import count, pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
-from lossline.runtime.bounded import fetch_if_small
-from lossline.runtime.scratch import scratch_scope, stage
-from lossline.sources.outputs import MissingInputError, latest, publishing
+from lossline.runtime import files
+from lossline.runtime.scratch import scratch_scope
+from lossline.sources.outputs import COMPLETE_MARK, MissingInputError, latest, publishing
 from lossline.streaming.sources import Pace
 
-KEY_RANGES = 16
-KEY_BLOCK_BITS = 8
-MAX_KEY_BLOCKS = 100_000
+_STORE = "spark.sql.streaming.stateStore"
+# Unless the session chooses otherwise, state lives in RocksDB, off the heap, and a batch uploads only its changes.
+STATE_DEFAULTS = {
+    f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# A watermark moves only with data, so that of a query never overtakes that of the query it follows.
+_ALWAYS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
-# Reduces the rows that share a key to one row of the same columns. It must not matter how they are grouped first.
-Merge = Callable[[DataFrame], DataFrame]
-BatchHandler = Callable[[DataFrame, "Batch"], None]
+_starting = threading.Lock()
 
 
-def _spans(last: int, after: int = 0) -> Iterator[int]:
-    """The batches whose upserts together cover those from ``after`` + 1 to ``last``.
-
-    A batch folds in as many batches as the largest power of two that divides its number. So a row is rewritten,
-    and a reader opens, only a logarithmic number of folders, where rewriting the table per batch would be quadratic.
-    """
-    while last > after:
-        yield last
-        last &= last - 1
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """A query copies the session's settings as it starts, so they are changed for just that moment."""
+    with _starting, ExitStack() as restore:
+        chosen = {key: spark.conf.get(key, value) for key, value in STATE_DEFAULTS.items()}
+        for key, value in (chosen | _ALWAYS).items():
+            if (before := spark.conf.get(key, None)) is None:
+                restore.callback(spark.conf.unset, key)
+            else:
+                restore.callback(spark.conf.set, key, before)
+            spark.conf.set(key, value)
+        return writer.start()
 
 
 @dataclass(frozen=True)
 class StreamOutput:
-    """The tables and the checkpoint of one streaming job."""
+    """The tables and the checkpoints of one streaming job."""
 
     spark: SparkSession
     path: str
 
-    def _batch_dir(self, number: int) -> str:
-        return f"{self.path}/batch-{number:010d}"
+    def _writer(self, name: str, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.option("checkpointLocation", f"{self.path}/checkpoints/{name}")
+
+    def sink(self, name: str, stream: DataFrame, by: Sequence[str] = ()) -> DataStreamWriter:
+        """A query that appends a stream to the Parquet table ``name``, partitioned ``by`` some columns."""
+        return self._writer(name, stream).format("parquet").partitionBy(*by).option("path", f"{self.path}/{name}")
 
-    def _read(self, name: str, numbers: Iterable[int], like: DataFrame | None = None) -> DataFrame:
-        reader = self.spark.read if like is None else self.spark.read.schema(like.schema)
-        return reader.parquet(*[f"{latest(self.spark, self._batch_dir(number))}/{name}" for number in numbers])
+    def follow(self, name: str, schema: StructType) -> DataFrame:
+        """What a :meth:`sink` writes, as a stream that takes its batches whole."""
+        return self.spark.readStream.schema(schema).parquet(files.make_folder(self.spark, f"{self.path}/{name}"))
 
-    def batches(self) -> int:
-        """How many batches are complete. They complete in order, so a search finds the last without listing them."""
+    def table(self, name: str, schema: StructType | str) -> DataFrame:
+        """All that a :meth:`sink` has committed."""
+        return self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
 
-        def is_missing(number: int) -> bool:
-            return latest(self.spark, self._batch_dir(number)) is None
+    def batch_sink(self, stream: DataFrame, tables: Mapping[str, Callable[[DataFrame], DataFrame]]) -> DataStreamWriter:
+        """A query that publishes, for every micro-batch, the table that each function derives from it."""
 
-        beyond = next(filter(is_missing, (2**power for power in count())))
-        complete = bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
-        if complete < 1:
+        def publish(rows: DataFrame, batch_id: int) -> None:
+            spark, batch_dir = rows.sparkSession, f"{self.path}/batch-{batch_id:010d}"
+            if latest(spark, batch_dir):
+                rows.write.format("noop").mode("append").save()  # stateful operators must still see the rows
+                return
+            with scratch_scope(spark), publishing(spark, batch_dir) as folder:
+                for name, derive in tables.items():
+                    derive(rows).write.parquet(f"{folder}/{name}")
+
+        return self._writer("batches", stream).foreachBatch(publish)
+
+    def _published(self, name: str) -> list[str]:
+        marks = files.below(self.spark, self.path, f"batch-*/*/{COMPLETE_MARK}")
+        if not marks:
             raise MissingInputError(f"No batch has been written to {self.path} yet.")
-        return complete
+        return [mark.removesuffix(COMPLETE_MARK) + name for mark in marks]
 
     def appended(self, name: str) -> DataFrame:
-        """The rows that all batches appended under ``name``."""
-        return self._read(name, _spans(self.batches()))
+        """The rows that all batches of a :meth:`batch_sink` wrote under ``name``."""
+        return self.spark.read.parquet(*self._published(name))
 
     def newest(self, name: str) -> DataFrame:
-        """The rows that the newest batch wrote under ``name``."""
-        return self._read(name, [self.batches()])
-
-    def upserted(self, name: str, merge: Merge) -> DataFrame:
-        """The current rows of a table that the batches upserted into."""
-        return merge(self._read(name, _spans(self.batches())))
+        """The rows that the newest batch of a :meth:`batch_sink` wrote under ``name``."""
+        return self.spark.read.parquet(self._published(name)[-1])
 
-    def consume(self, stream: DataFrame, handle: BatchHandler, pace: Pace, mode: str = "append") -> None:
-        """Pass each micro-batch to ``handle`` until the stream ends, resuming from this output's checkpoint."""
-
-        def commit(rows: DataFrame, batch_id: int) -> None:
-            output, number = StreamOutput(rows.sparkSession, self.path), batch_id + 1
-            if latest(output.spark, output._batch_dir(number)):
-                rows.write.format("noop").mode("append").save()  # stateful operators must still see the rows
-                return
-            with scratch_scope(output.spark), publishing(output.spark, output._batch_dir(number)) as folder:
-                handle(rows, Batch(output, number, folder))
+    def run(self, pace: Pace, *writers: DataStreamWriter) -> None:
+        """Run queries from their checkpoints; each may follow those before it.
 
+        With an interval they run side by side until one of them ends. Without, each in turn takes what has arrived.
+        """
         trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{self.path}/checkpoint")
-        writer.trigger(**trigger).foreachBatch(commit).start().awaitTermination()
-
-
-@dataclass(frozen=True)
-class Batch:
-    """What one micro-batch, numbered from 1, may write and read."""
-
-    output: StreamOutput
-    number: int
-    folder: str
-
-    def write(self, name: str, rows: DataFrame) -> None:
-        rows.write.parquet(f"{self.folder}/{name}")
-
-    def upsert(self, name: str, rows: DataFrame, merge: Merge, cluster_by: str | None = None) -> None:
-        """With ``cluster_by``, files and row groups hold ranges of that column, so a filter on it skips the rest."""
-        absorbed = list(_spans(self.number - 1, after=self.number & (self.number - 1)))
-        merged = merge(rows.unionByName(self.output._read(name, absorbed, rows)))
-        if cluster_by:
-            dealt = stage(merged).repartitionByRange(cluster_by) if absorbed else merged
-            merged = dealt.sortWithinPartitions(cluster_by)
-        self.write(name, merged)
-
-    def append(self, name: str, rows: DataFrame, cluster_by: str | None = None) -> None:
-        self.upsert(name, rows, lambda unmerged: unmerged, cluster_by)
-
-    def earlier(self, name: str, like: DataFrame) -> DataFrame:
-        """What the batches before this one appended or upserted, unmerged, with the columns of ``like``."""
-        return self.output._read(name, _spans(self.number - 1), like)
-
-
-def near_keys(rows: DataFrame, key: str) -> Column:
-    """A few ranges that hold every value of an integer column of ``rows``, as a filter that Parquet can skip by.
-
-    The ranges part at the widest gaps, so a stray old key does not make a batch read all that came after it.
-    """
-    blocks = rows.groupBy(F.shiftright(key, KEY_BLOCK_BITS)).agg(F.min(key).alias("low"), F.max(key).alias("high"))
-    found = fetch_if_small(blocks.dropna(), MAX_KEY_BLOCKS)
-    if found is None:
-        return F.col(key).between(*rows.select(F.min(key), F.max(key)).first())
-    lows, highs = (sorted(found[end].to_pylist()) for end in ("low", "high"))
-    cuts = sorted(heapq.nlargest(KEY_RANGES - 1, range(1, len(lows)), key=lambda n: lows[n] - highs[n - 1]))
-    ranges = [F.col(key).between(lows[first], highs[end - 1]) for first, end in pairwise([0, *cuts, len(lows)]) if end]
-    return reduce(operator.or_, ranges, F.lit(False))
+        with ExitStack() as running:
+            queries = []
+            for writer in writers:
+                queries.append(_start(self.spark, writer.trigger(**trigger)))
+                running.callback(queries[-1].stop)
+                if not pace.interval:
+                    queries[-1].awaitTermination()
+            while not any(query.awaitTermination(timeout=1) for query in queries):
+                continue

@@ -1,7 +1,8 @@
 """Answer, explain and investigate a stream of JSON scoring requests.
 
-Redeliveries are dropped by request id, without a time limit, so that a late request is still answered exactly once.
-The ids seen so far are a table clustered by id, of which a batch reads only the ranges that its own ids lie in.
+One query answers every request into the table ``answers``, which also records what was asked. Explanations and
+cases come from a second query that follows this table. Redeliveries are dropped by request id in Spark's state
+store, without a time limit, so that even a very late one is answered exactly once.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from lossline.functions.numeric import finite_or_null
 from lossline.jobs.indexing import open_policy_library
@@ -23,37 +25,35 @@ from lossline.runtime.parallel import concurrently
 from lossline.runtime.scratch import stage
 from lossline.settings import RECORD_THRESHOLD
 from lossline.sources import schemas
-from lossline.sources.requests import parse_requests, rejected_requests, valid_requests
+from lossline.sources.requests import parse_requests
 from lossline.sources.tables import read_table
-from lossline.streaming.output import Batch, BatchHandler, StreamOutput, near_keys
+from lossline.streaming.output import StreamOutput
 from lossline.streaming.sources import Pace, open_stream
 
+QUARANTINE = "request_id bigint, received_at timestamp_ntz, reason string, body string"
 
-def consume_requests(
-    spark: SparkSession, source: str | DataFrame, output_dir: str, handle: BatchHandler, pace: Pace
-) -> StreamOutput:
-    """Pass each batch of new, parsed requests to ``handle``, and write the invalid ones to ``quarantine``.
 
-    A request without a finite ``threshold`` of its own gets the default.
-    """
+def quarantined_requests(spark: SparkSession, table_path: str) -> DataFrame:
+    """The invalid requests, each once with its reason, from a job's ``answers`` or the card features' ``ledger``."""
+    table = spark.read.schema(f"{QUARANTINE}, status string").parquet(table_path)
+    return table.where("status = 'rejected'").drop("status").dropDuplicates(["request_id"])
 
-    def dispatch(requests: DataFrame, batch: Batch) -> None:
-        ids = requests.select("request_id")
-        answered = batch.earlier("request_ids", like=ids).where(near_keys(ids, "request_id"))
-        new_requests = requests.dropDuplicates(["request_id"]).join(answered, "request_id", "left_anti")
-        parsed = stage(parse_requests(new_requests))
-        concurrently(
-            parsed.sparkSession,
-            partial(handle, parsed, batch),
-            partial(batch.append, "quarantine", rejected_requests(parsed)),
-            partial(batch.append, "request_ids", parsed.select("request_id"), cluster_by="request_id"),
-        )
-
-    threshold = F.coalesce(finite_or_null("threshold"), F.lit(RECORD_THRESHOLD))
-    requests = open_stream(spark, source, schemas.SCORE_REQUESTS, pace).withColumn("threshold", threshold)
-    output = StreamOutput(spark, output_dir)
-    output.consume(requests, dispatch, pace)
-    return output
+
+def _answering(
+    output: StreamOutput, source: str | DataFrame, model: StoredModel, pace: Pace
+) -> tuple[DataStreamWriter, DataFrame]:
+    """The query that fills ``answers``, and the stream of what it writes."""
+    requests = open_stream(output.spark, source, schemas.SCORE_REQUESTS, pace).dropDuplicates(["request_id"])
+    scored = model.score_alone(parse_requests(requests)).select(
+        *requests.drop("threshold").columns,
+        "reason",
+        *schemas.REQUEST_BODY,
+        F.expr("IF(status = 'ok', probability, NULL) AS probability"),
+        F.coalesce(finite_or_null("threshold"), F.lit(RECORD_THRESHOLD)).alias("threshold"),
+    )
+    status = F.expr("IF(reason IS NULL, 'scored', 'rejected')")
+    answers = scored.withColumns({"decision": decision("probability", "threshold"), "status": status})
+    return output.sink("answers", answers, by=["status"]), output.follow("answers", answers.schema)
 
 
 def score_requests(
@@ -65,19 +65,15 @@ def score_requests(
     *,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Answer every request once, in the table ``answers``: a probability and a decision, or a rejection."""
-    model = StoredModel.load(spark, model_path, stats_path)
-
-    def answer(parsed: DataFrame, batch: Batch) -> None:
-        answers = model.score_alone(parsed).selectExpr(
-            "request_id",
-            "IF(status = 'ok', 'scored', 'rejected') AS status",
-            "IF(status = 'ok', probability, NULL) AS probability",
-            "threshold",
-        )
-        batch.append("answers", answers.withColumn("decision", decision("probability", "threshold")))
+    """Answer every request once, in the table ``answers``: a probability and a decision, or a rejection.
 
-    return consume_requests(spark, source, output_dir, answer, pace).appended("answers")
+    A request without a finite ``threshold`` of its own gets the default. Rejected requests keep their body and a
+    reason, in a partition of their own.
+    """
+    output = StreamOutput(spark, output_dir)
+    answering, answers = _answering(output, source, StoredModel.load(spark, model_path, stats_path), pace)
+    output.run(pace, answering)
+    return output.table("answers", answers.schema)
 
 
 def explain_requests(
@@ -90,19 +86,17 @@ def explain_requests(
     n_reasons: int = REASONS,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Give every valid request, alert or not, its strongest reasons once, in the table ``reasons``.
+    """Answer requests, and give every valid one, alert or not, its strongest reasons once, in the table ``reasons``.
 
     ``base_value``, a request's listed contributions and its ``other_contribution`` add up to its ``margin``.
     """
-    model = StoredModel.load(spark, model_path, stats_path)
-
-    def explain(parsed: DataFrame, batch: Batch) -> None:
-        reasons = strongest_reasons(model.score_alone(valid_requests(parsed)), model.trees, n_reasons)
-        reason = ["place", "player", "contribution", "direction", "other_contribution", "base_value"]
-        answer = ["margin", "probability", decision("probability", "threshold").alias("decision")]
-        batch.append("reasons", reasons.select("request_id", *reason, *answer))
-
-    return consume_requests(spark, source, output_dir, explain, pace).appended("reasons")
+    output, model = StreamOutput(spark, output_dir), StoredModel.load(spark, model_path, stats_path)
+    answering, answers = _answering(output, source, model, pace)
+    explained = strongest_reasons(model.score_alone(answers.where("status = 'scored'")), model.trees, n_reasons)
+    reason = ["place", "player", "contribution", "direction", "other_contribution", "base_value"]
+    reasons = explained.select("request_id", *reason, "margin", "probability", "decision")
+    output.run(pace, answering, output.sink("reasons", reasons))
+    return output.table("reasons", reasons.schema)
 
 
 def investigate_requests(
@@ -117,7 +111,7 @@ def investigate_requests(
     *,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Score a request stream and open, in the table ``cases``, a policy-cited and traced case for each alert.
+    """Answer requests and open, in the table ``cases``, a policy-cited and traced case for each alert.
 
     Card history is summarised from the stored transactions when the job starts.
     """
@@ -130,10 +124,11 @@ def investigate_requests(
         partial(open_policy_library, spark, policies_path, stop_words_path),
     )
 
-    def open_cases(parsed: DataFrame, batch: Batch) -> None:
-        alerts = model.score_alone(valid_requests(parsed)).where("probability >= threshold")
-        facts = stage(alerts.select("request_id", "cc_num", "category", "amt", "probability"))
-        cases = investigate(facts, library, history)
-        batch.append("cases", cases.select("request_id", *CASE_COLUMNS))
+    def open_cases(alerts: DataFrame) -> DataFrame:
+        return investigate(stage(alerts), library, history).select("request_id", *CASE_COLUMNS)
 
-    return consume_requests(spark, source, output_dir, open_cases, pace).appended("cases")
+    output = StreamOutput(spark, output_dir)
+    answering, answers = _answering(output, source, model, pace)
+    alerts = answers.where("decision = 'alert'").select("request_id", "cc_num", "category", "amt", "probability")
+    output.run(pace, answering, output.batch_sink(alerts, {"cases": open_cases}))
+    return output.appended("cases")

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossline.operators.transactions import first_deliveries
-from lossline.runtime.parallel import concurrently
 from lossline.sources import schemas
-from lossline.streaming.output import Batch, StreamOutput
+from lossline.streaming.output import StreamOutput
 from lossline.streaming.sources import Pace, open_stream
 
 
@@ -18,7 +17,7 @@ def _merge_copies(rows: DataFrame) -> DataFrame:
 
 def current_transactions(spark: SparkSession, output_dir: str) -> DataFrame:
     """The table that :func:`ingest_transactions` maintains, as of its last finished batch."""
-    return StreamOutput(spark, output_dir).upserted("transactions", _merge_copies)
+    return _merge_copies(StreamOutput(spark, output_dir).appended("transactions"))
 
 
 def ingest_transactions(
@@ -26,16 +25,13 @@ def ingest_transactions(
 ) -> DataFrame:
     """Upsert a stream of deliveries into ``transactions``: each key's lowest ``row_seq``, and its ``n_copies``.
 
-    The table itself is the only state, so a copy is recognised however late it comes. Rows without a key go to
-    ``quarantine``.
+    Each batch adds one row for each of its keys, and :func:`current_transactions` merges them as it reads. So the
+    stream holds no state, and a copy is recognised however late it comes. Rows without a key go to ``quarantine``.
     """
-
-    def store(rows: DataFrame, batch: Batch) -> None:
-        concurrently(
-            rows.sparkSession,
-            lambda: batch.upsert("transactions", rows.selectExpr("*", "1L AS n_copies"), _merge_copies),
-            lambda: batch.append("quarantine", rows.where("trans_num IS NULL")),
-        )
-
-    StreamOutput(spark, output_dir).consume(open_stream(spark, source, schemas.TRANSACTIONS, pace), store, pace)
+    tables = {
+        "transactions": lambda rows: _merge_copies(rows.selectExpr("*", "1L AS n_copies")),
+        "quarantine": lambda rows: rows.where("trans_num IS NULL"),
+    }
+    output = StreamOutput(spark, output_dir)
+    output.run(pace, output.batch_sink(open_stream(spark, source, schemas.TRANSACTIONS, pace), tables))
     return current_transactions(spark, output_dir)

@@ -1,7 +1,13 @@
 from __future__ import annotations
 
 import random
+import statistics
+import threading
+import time
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -9,13 +15,14 @@ from pyspark.sql import functions as F
 from lossline.operators.card_activity import with_card_activity
 from lossline.plans import streams, streams_sql
 from lossline.sources import schemas
-from lossline.sources.outputs import MissingInputError, publishing
+from lossline.sources.outputs import MissingInputError
 from lossline.sources.requests import parse_requests
 from lossline.sources.tables import table_paths
-from lossline.streaming.card_features import track_card_features
+from lossline.streaming import output
+from lossline.streaming.card_features import current_features, track_card_features
 from lossline.streaming.monitoring import refresh_thresholds, track_daily_alerts, watch_score_drift
-from lossline.streaming.output import Batch, StreamOutput, near_keys
-from lossline.streaming.requests import explain_requests, investigate_requests, score_requests
+from lossline.streaming.output import StreamOutput
+from lossline.streaming.requests import explain_requests, investigate_requests, quarantined_requests, score_requests
 from lossline.streaming.sources import Pace, replay
 from lossline.streaming.transactions import ingest_transactions
 from tests.helpers import DAY, as_dicts, column, crash_on_completion, request, score_log, stored, table, transactions
@@ -33,10 +40,33 @@ def output_dir(tmp_path):
     return str(tmp_path / "out")
 
 
+@pytest.fixture
+def queries(monkeypatch):
+    """All streaming queries started so far."""
+    started, start = [], output._start
+    monkeypatch.setattr(output, "_start", lambda *given: started.append(start(*given)) or started[-1])
+    return started
+
+
 def deliver(rows, inbox):
     rows.coalesce(1).write.mode("append").parquet(inbox)
 
 
+def send(requests, inbox):
+    Path(inbox).mkdir(exist_ok=True)
+    schema = pa.schema({"request_id": "int64", "received_at": "timestamp[us]", "threshold": "double", "body": "string"})
+    pq.write_table(pa.Table.from_pylist(requests, schema), f"{inbox}/{time.monotonic_ns()}.parquet")
+    time.sleep(0.01)  # files are taken in order of their modification time
+
+
+def undo_last_commit(output_dir, name, after_sink):
+    """Leave a query as a crash in its last batch would: files written, and committed to the sink or not."""
+    for log in [f"checkpoints/{name}/commits", *([] if after_sink else [f"{name}/_spark_metadata"])]:
+        last = max(Path(output_dir, log).glob("[0-9]*"), key=lambda entry: int(entry.name))
+        last.unlink()
+        last.with_name(f".{last.name}.crc").unlink()
+
+
 def test_a_lower_row_seq_in_a_later_batch_replaces_the_stored_row(spark, inbox, output_dir):
     for number, row_seq in enumerate([50, 60, 40, 70, 10, 80, 90]):
         changes = [{"trans_num": "a", "row_seq": row_seq}, {"trans_num": f"new{number}"}, {"trans_num": None}]
@@ -70,19 +100,40 @@ def test_a_request_is_answered_once_across_restarts(spark, data_dir, inbox, outp
         (2, "rejected", None, 0.5),
         (3, "scored", "accept", 1.0),
     ]
-    assert column(StreamOutput(spark, output_dir).appended("quarantine"), "reason") == ["mistyped: amt"]
+    assert column(quarantined_requests(spark, f"{output_dir}/answers"), "reason") == ["mistyped: amt"]
 
 
-@pytest.mark.parametrize(("job", "rows_each"), [(explain_requests, 5), (investigate_requests, 1)])
-def test_reasons_and_cases_survive_a_crash(spark, data_dir, inbox, output_dir, monkeypatch, job, rows_each):
-    context = ["card_transactions", "policy_documents", "stop_words"] * (job is investigate_requests)
-    inputs = table_paths(data_dir, "model_trees", "card_transactions", *context)
-    deliver(table(spark, schemas.SCORE_REQUESTS, [request(1, threshold=0.0), request(2, amt="plenty")]), inbox)
+@pytest.mark.parametrize("after_sink", [False, True])
+@pytest.mark.parametrize(("job", "name", "each"), [(score_requests, "answers", 1), (explain_requests, "reasons", 5)])
+def test_answers_and_reasons_survive_a_crash(spark, data_dir, inbox, output_dir, job, name, each, after_sink):
+    model = table_paths(data_dir, "model_trees", "card_transactions")
+    send([request(1), request(2, amt="plenty")], inbox)
+    job(spark, inbox, *model, output_dir)
+    undo_last_commit(output_dir, name, after_sink)
+    send([request(1), request(3)], inbox)
+    scored = job(spark, inbox, *model, output_dir).where("probability IS NOT NULL")
+    assert sorted(column(scored, "request_id")) == sorted([1, 3] * each)
+    assert column(quarantined_requests(spark, f"{output_dir}/answers"), "request_id") == [2]
+
+
+def test_cases_survive_a_crash(spark, data_dir, inbox, output_dir, monkeypatch):
+    inputs = table_paths(data_dir, "model_trees", *["card_transactions"] * 2, "policy_documents", "stop_words")
+    send([request(1, threshold=0.0), request(2, amt="plenty")], inbox)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         crash_on_completion(patch, after_marking=False)
-        job(spark, inbox, *inputs, output_dir)
-    deliver(table(spark, schemas.SCORE_REQUESTS, [request(n, threshold=0.0) for n in (1, 3)]), inbox)
-    assert sorted(column(job(spark, inbox, *inputs, output_dir), "request_id")) == sorted([1, 3] * rows_each)
+        investigate_requests(spark, inbox, *inputs, output_dir)
+    send([request(n, threshold=0.0) for n in (1, 3)], inbox)
+    assert sorted(column(investigate_requests(spark, inbox, *inputs, output_dir), "request_id")) == [1, 3]
+
+
+@pytest.mark.parametrize("after_marking", [False, True])
+def test_ingested_copies_are_counted_once_after_a_crash(spark, inbox, output_dir, monkeypatch, after_marking):
+    deliver(transactions(spark, [{"trans_num": "a"}, {"trans_num": "a"}]), inbox)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        crash_on_completion(patch, after_marking)
+        ingest_transactions(spark, inbox, output_dir)
+    deliver(transactions(spark, [{"trans_num": "a", "row_seq": 5}]), inbox)
+    assert ingest_transactions(spark, inbox, output_dir).select("row_seq", "n_copies").collect() == [(0, 3)]
 
 
 @pytest.mark.parametrize("job", [refresh_thresholds, watch_score_drift])
@@ -108,17 +159,19 @@ def test_a_requests_reasons_add_up_to_the_margin_behind_its_answer(spark, data_d
     assert list(added_up) == pytest.approx(list(first.margin))
 
 
-def test_after_fifty_batches_a_batch_opens_few_folders_and_reads_only_ids_near_its_own(spark, output_dir):
-    output = StreamOutput(spark, output_dir)
-    for number in range(1, 51):
-        with publishing(spark, f"{output_dir}/batch-{number:010d}") as folder:
-            Batch(output, number, folder).append("ids", spark.range(1000 * number, 1000 * number + 1000, 1, 1), "id")
-        assert output.batches() == number
-    arriving = spark.range(50_990, 52_000).union(spark.range(1234, 1235))
-    earlier = Batch(output, 51, "").earlier("ids", arriving)
-    assert len({path.rpartition("/")[0] for path in earlier.inputFiles()}) == 3
-    assert output.appended("ids").count() == 50_000
-    assert column(earlier.where(near_keys(arriving, "id")), "id", "id") == [1234, *range(50_990, 51_000)]
+def test_with_random_ids_the_fiftieth_batch_costs_no_more_than_the_first(spark, data_dir, inbox, output_dir, queries):
+    ids = random.Random(1).sample(range(2**62), 50 * 200)
+    for batch in range(50):
+        send([request(n) for n in [*ids[batch::50], ids[0]]], inbox)
+    model = table_paths(data_dir, "model_trees", "card_transactions")
+    assert sorted(column(score_requests(spark, inbox, *model, output_dir, pace=ONE_FILE), "request_id")) == sorted(ids)
+
+    batches = queries[0].recentProgress
+    assert [batch.numInputRows for batch in batches] == [201] * 50
+    assert max(batch.stateOperators[0].customMetrics["rocksdbGetCount"] for batch in batches) < 3 * 201
+    times = [batch.durationMs["addBatch"] for batch in batches]
+    assert statistics.median(times[-15:]) < 2 * statistics.median(times[:15])
+    assert all(spark.conf.get(key, None) is None for key in output.STATE_DEFAULTS)
 
 
 def test_scoring_does_not_start_without_a_model(spark, tmp_path, inbox, output_dir):
@@ -145,8 +198,62 @@ def test_online_card_features_equal_the_batch_ones_in_any_arrival_order(spark, i
                 assert [row[feature] for row in online] == pytest.approx([row[feature] for row in batch])
 
 
+def features_by_id(features):
+    return {row.pop("request_id"): row for row in as_dicts(features)}
+
+
+def test_old_card_state_goes_but_its_places_still_count(spark, inbox, output_dir, queries):
+    daily = [request(n, unix_time=(n + 1) * DAY, merch_lat=n) for n in range(7)]
+    idle = [request(10 + n, cc_num=2, unix_time=day * DAY, merch_lat=day) for n, day in enumerate([1, 1, 7])]
+    straggler, broken = request(20, unix_time=DAY + 5), request(21, amt=None)
+    first, last = [daily[0], *idle[:2], broken], [idle[2], straggler, daily[0], broken]
+    for delivery in [first, *([one] for one in daily[1:]), last]:
+        send(delivery, inbox)
+    online = features_by_id(track_card_features(spark, inbox, output_dir, max_disorder=DAY, pace=ONE_FILE))
+    assert (online[20]["is_late"], online.pop(20)["velocity_24h"]) == (True, None)
+    arrived = parse_requests(table(spark, schemas.SCORE_REQUESTS, daily + idle))
+    batch = features_by_id(with_card_activity(arrived, ties=["request_id"]))
+    for feature in ("velocity_24h", "home_deviation_km"):
+        assert {n: row[feature] for n, row in online.items()} == pytest.approx({n: batch[n][feature] for n in batch})
+    assert queries[0].lastProgress.stateOperators[0].numRowsTotal <= 3
+    assert column(quarantined_requests(spark, f"{output_dir}/ledger"), "reason") == ["missing: amt"]
+
+    send([request(30, unix_time=8 * DAY)], inbox)
+    assert features_by_id(track_card_features(spark, inbox, output_dir, max_disorder=DAY))[30]["velocity_24h"] == 1
+    seconds = queries[-1].lastProgress.stateOperators[0]
+    assert seconds.numRowsRemoved == 6 and seconds.numRowsTotal == 4
+
+
+@pytest.mark.parametrize("crashed", ["ledger", "features"])
+def test_a_fleet_card_is_shared_among_tasks_and_survives_a_crash(spark, inbox, output_dir, crashed):
+    fleet = [request(2**60 + n, unix_time=DAY + n // 25) for n in range(1000)]
+    send(fleet[::2], inbox)
+    track_card_features(spark, inbox, output_dir)
+    undo_last_commit(output_dir, crashed, after_sink=crashed == "ledger")
+    send(fleet, inbox)
+    assert column(track_card_features(spark, inbox, output_dir), "velocity_24h", "request_id") == list(range(1000))
+    assert spark.read.parquet(f"{output_dir}/ledger").where("status = 'past'").count() == 2 * 40
+    per_task = spark.read.parquet(f"{output_dir}/features").where("revision = 2").groupBy(F.input_file_name()).count()
+    assert max(column(per_task, "count")) < 750
+
+
+def test_with_an_interval_a_jobs_queries_run_side_by_side_until_one_stops(spark, inbox, output_dir, queries):
+    send([request(1), request(2)], inbox)
+    pace = {"pace": Pace(interval="200 milliseconds")}
+    job = threading.Thread(target=track_card_features, args=(spark, inbox, output_dir), kwargs=pace)
+    job.start()
+    while len(queries) < 2 and job.is_alive():
+        time.sleep(0.1)
+    for query in queries * 2:
+        query.processAllAvailable()
+    queries[1].stop()
+    job.join()
+    assert column(current_features(spark, output_dir), "velocity_24h", "request_id") == [0, 1]
+    assert not spark.streams.active
+
+
 def test_a_replay_delivers_every_row_in_order_of_arrival(spark, output_dir):
-    batches = []
+    batches, out = [], StreamOutput(spark, output_dir)
     stream = replay(spark.range(30).repartition(1), F.col("id"))
-    StreamOutput(spark, output_dir).consume(stream, lambda rows, _: batches.append(column(rows, "id", "id")), Pace())
+    out.run(Pace(), out.batch_sink(stream, {"ids": lambda rows: batches.append(column(rows, "id", "id")) or rows}))
     assert batches == [list(range(start, start + 10)) for start in (0, 10, 20)]
