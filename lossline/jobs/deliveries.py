@@ -5,16 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lossline.jobs.ingest import read_transactions, stored_transactions
+from lossline.jobs.ingest import read_transactions
 from lossline.jobs.scoring import verdict_columns
 from lossline.models.scorers import StoredModel
 from lossline.operators.features import modelling_columns, with_continued_features
-from lossline.operators.joins import lookup_join
-from lossline.operators.transactions import next_row_seq, renumbered, unseen_transactions
-from lossline.runtime.bounded import broadcast_if_small
-from lossline.runtime.scratch import stage, write_and_read
+from lossline.operators.transactions import renumbered
+from lossline.runtime.scratch import scratch_scope, stage, write_and_read
 from lossline.settings import FILE_THRESHOLD
-from lossline.sources.outputs import ADDED_ROWS, ADDED_SCORES, publishing, require_inputs
+from lossline.sources.outputs import ADDED_SCORES, publishing, require_inputs
+from lossline.sources.store import TransactionStore
 from lossline.sources.tables import read_table
 
 
@@ -43,17 +42,12 @@ def score_delivery(
     """
     require_inputs(spark, delivery=delivery_path)
     model = StoredModel.load(spark, f"{model_dir}/boosted", f"{model_dir}/category_stats")
-    stored = stored_transactions(spark, store_dir)
-    with publishing(spark, store_dir) as folder:
+    store = TransactionStore.open(spark, store_dir)
+    with scratch_scope(spark), publishing(spark, store_dir) as folder:
         delivery = read_transactions(spark, delivery_path, folder).withColumn("origin", F.lit(origin))
         delivery.where("trans_num IS NULL").write.parquet(f"{folder}/quarantine")
-        history = delivery.limit(0) if stored is None else stored
-        unseen = renumbered(stage(unseen_transactions(delivery, history)), next_row_seq(history))
-        added = write_and_read(unseen, f"{folder}/{ADDED_ROWS}")
-
-        cards = broadcast_if_small(added.select("cc_num").distinct())
-        same_cards = lookup_join(modelling_columns(history), cards, ["cc_num"], "left_semi")
-        scored = model.score_features(with_continued_features(modelling_columns(added), same_cards, model.stats))
+        added = modelling_columns(store.add(renumbered(stage(store.unseen(delivery)), store.next_row_seq), folder))
+        scored = model.score_features(with_continued_features(added, *store.history_of(added), model.stats))
         facts = ["trans_num", "row_seq", "velocity_24h", "home_deviation_km"]
         scores = scored.selectExpr(*facts, *verdict_columns(threshold)).withColumn("origin", F.lit(origin))
         scores.write.parquet(f"{folder}/{ADDED_SCORES}")

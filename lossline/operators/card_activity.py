@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lossline.functions.clock import SECONDS_PER_DAY
 from lossline.functions.geo import great_circle_km
 from lossline.functions.numeric import is_finite
-from lossline.operators.joins import join_groups, lookup_join
+from lossline.operators.joins import join_groups
 from lossline.operators.slices import SLICE, Slices
 from lossline.runtime.bounded import broadcast_if_small
 from lossline.runtime.scratch import stage
@@ -27,21 +27,27 @@ _PLACE_SUMS = ("_places", "_lat", "_long")
 _SUMS = ("_recent", *_PLACE_SUMS)
 
 
-def _with_contributions(transactions: DataFrame) -> DataFrame:
+def _with_contributions(transactions: DataFrame, other_places: DataFrame | None) -> DataFrame:
     """Add each row's position in its card's history and what it contributes to later rows.
 
-    Rows without a card or a time are filed under the null card, whose results are discarded.
+    Rows without a card or a time are filed under the null card, whose results are discarded. Place totals become
+    rows of their own, in which ``_placed`` is null.
     """
-    placed = transactions.withColumn("_placed", is_finite("merch_lat", "merch_long"))
-    return placed.selectExpr(
+    rows = transactions.withColumn("_placed", is_finite("merch_lat", "merch_long")).selectExpr(
         "*",
-        "IF(unix_time IS NULL, NULL, cc_num) AS _card",
-        "coalesce(unix_time, 0) AS _time",
-        f"pmod(coalesce(unix_time, 0), {SECONDS_PER_DAY}) AS _second",
         "1 AS _recent",
         "int(_placed) AS _places",
         "IF(_placed, merch_lat, 0D) AS _lat",
         "IF(_placed, merch_long, 0D) AS _long",
+    )
+    if other_places is not None:
+        sums = ["0 AS _recent", "n_places AS _places", "lat_sum AS _lat", "long_sum AS _long"]
+        rows = rows.unionByName(other_places.selectExpr("cc_num", "unix_time", *sums), allowMissingColumns=True)
+    return rows.selectExpr(
+        "*",
+        "IF(unix_time IS NULL, NULL, cc_num) AS _card",
+        "coalesce(unix_time, 0) AS _time",
+        f"pmod(coalesce(unix_time, 0), {SECONDS_PER_DAY}) AS _second",
     ).withColumn("_midnight", F.expr("_time - _second"))
 
 
@@ -93,7 +99,7 @@ def with_card_activity(
     transactions: DataFrame,
     by: Sequence[str] = (),
     ties: Sequence[str] = ("row_seq",),
-    older_places: DataFrame | None = None,
+    other_places: DataFrame | None = None,
 ) -> DataFrame:
     """Add three features of the card's earlier rows, ordered by ``unix_time`` and then ``ties``.
 
@@ -102,23 +108,19 @@ def with_card_activity(
     * ``home_deviation_km`` is the distance to this purchase from their mean place, or from home if there is none.
 
     History restarts in each ``by`` group. Rows without a card or a time get nulls and count for no other row.
-    ``older_places`` holds the :func:`place_totals` of purchases that precede all of ``transactions``.
+    ``other_places`` holds :func:`place_totals` of purchases that are left out of ``transactions``. Each total counts
+    for the mean place of the rows after its time, and for no velocity.
     """
     card = [*by, "_card"]
-    rows = _with_contributions(transactions)
+    rows = _with_contributions(transactions, other_places)
     slices = _time_of_day_slices(rows, card, ties)
     sliced = slices.assign(rows)
     summed = slices.distribute(sliced).withColumns(_look_back([*card, SLICE], ties))
     if slices.bounds:
         elsewhere = broadcast_if_small(_from_other_slices(sliced, card))
         summed = _add_sums(join_groups(summed, elsewhere, [*card, SLICE, "_midnight"], "left"), _SUMS)
-    if older_places is not None:
-        older = older_places.selectExpr(
-            "cc_num", "n_places AS _places_more", "lat_sum AS _lat_more", "long_sum AS _long_more"
-        )
-        summed = _add_sums(lookup_join(summed, broadcast_if_small(older), ["cc_num"], "left"), _PLACE_SUMS)
 
-    centred = summed.selectExpr(
+    centred = summed.where("_placed IS NOT NULL").selectExpr(
         "*",
         "CASE WHEN _card IS NULL THEN NULL WHEN _places > 0 THEN _lat / _places ELSE lat END AS _centre_lat",
         "IF(_places > 0, _long / _places, long) AS _centre_long",
@@ -131,17 +133,17 @@ def with_card_activity(
     )
 
 
-def with_continued_activity(new_rows: DataFrame, history: DataFrame) -> DataFrame:
+def with_continued_activity(
+    new_rows: DataFrame, history: DataFrame, other_places: DataFrame | None = None
+) -> DataFrame:
     """:func:`with_card_activity` for new rows that continue a stored history, which goes first within a second."""
-    earlier = history.selectExpr("row_seq", *ACTIVITY_INPUTS, "false AS _is_new")
+    earlier = history.selectExpr("row_seq", "cc_num", "unix_time", "merch_lat", "merch_long", "false AS _is_new")
     both = new_rows.withColumn("_is_new", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
-    return with_card_activity(both, ties=["_is_new", "row_seq"]).where("_is_new").drop("_is_new")
+    return with_card_activity(both, [], ["_is_new", "row_seq"], other_places).where("_is_new").drop("_is_new")
 
 
-def place_totals(transactions: DataFrame) -> DataFrame:
-    """Per card: ``n_places`` known places of purchase, and the ``lat_sum`` and ``long_sum`` of their coordinates."""
-    return (
-        transactions.where(is_finite("merch_lat", "merch_long"))
-        .groupBy("cc_num")
-        .agg(F.expr("count(*) AS n_places"), F.expr("sum(merch_lat) AS lat_sum"), F.expr("sum(merch_long) AS long_sum"))
-    )
+def place_totals(transactions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per card and group: ``n_places`` known places, their first ``unix_time``, and ``lat_sum`` and ``long_sum``."""
+    totals = ["count(*) AS n_places", "sum(merch_lat) AS lat_sum", "sum(merch_long) AS long_sum"]
+    placed = transactions.where(is_finite("merch_lat", "merch_long"))
+    return placed.groupBy("cc_num", *by).agg(F.min("unix_time").alias("unix_time"), *map(F.expr, totals))

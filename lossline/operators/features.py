@@ -97,9 +97,11 @@ def with_features(transactions: DataFrame, stats: AmountStats, by: Sequence[str]
     return stats.with_zscore(with_row_features(with_history)).drop("used_overall")
 
 
-def with_continued_features(new_rows: DataFrame, history: DataFrame, stats: AmountStats) -> DataFrame:
-    """Add all model inputs to new rows, whose card history is the stored ``history`` together with themselves."""
-    with_history = with_continued_activity(new_rows, history).drop("n_earlier")
+def with_continued_features(
+    new_rows: DataFrame, history: DataFrame, other_places: DataFrame, stats: AmountStats
+) -> DataFrame:
+    """Add all model inputs to new rows, whose card history is stored rows and place totals together with themselves."""
+    with_history = with_continued_activity(new_rows, history, other_places).drop("n_earlier")
     return stats.with_zscore(with_row_features(with_history)).drop("used_overall")
 
 
