@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lossline.functions.text import terms
 from lossline.operators.joins import lookup_join
 from lossline.operators.ordering import first_few
+from lossline.operators.term_pruning import contenders
 from lossline.runtime.bounded import broadcast_if_small
 from lossline.runtime.parallel import concurrently
 from lossline.settings import HITS
@@ -21,6 +22,9 @@ from lossline.sources.tables import read_table
 # Similarities that agree to this many decimals are tied.
 TIE_DECIMALS = 9
 
+UNPRUNED_SETTING = "spark.lossline.maxUnprunedProducts"
+MAX_UNPRUNED_PRODUCTS = 5_000_000
+
 
 class Retriever(Protocol):
     def search(self, queries: DataFrame, count: int = HITS) -> DataFrame:
@@ -81,8 +85,14 @@ class TermIndex:
         return cls(postings, *map(broadcast_if_small, lookups))
 
     def search(self, queries: DataFrame, count: int = HITS) -> DataFrame:
-        """The best hits of (``query_id``, ``text``) rows. Only documents that share a term with a query meet it."""
+        """The best hits of (``query_id``, ``text``) rows. Only documents that share a term with a query meet it.
+
+        Unless they are so few that pruning would cost more than it saves, those that cannot be hits do not either.
+        """
         weights = _unit_weights(queries, self.vocabulary, self.stop_words, "query_id")
-        wanted = broadcast_if_small(weights.selectExpr("query_id", "term", "weight AS query_weight"))
-        products = lookup_join(self.postings, wanted, ["term"]).groupBy("doc_id", "query_id")
+        wanted = broadcast_if_small(weights.selectExpr("query_id", "term", "weight AS query_weight", "doc_count"))
+        n_products = wanted.selectExpr("coalesce(sum(doc_count), 0)").first()[0]
+        if n_products > int(queries.sparkSession.conf.get(UNPRUNED_SETTING, str(MAX_UNPRUNED_PRODUCTS))):
+            return best_hits(contenders(self.postings, wanted, count), count)
+        products = lookup_join(self.postings, wanted.drop("doc_count"), ["term"]).groupBy("doc_id", "query_id")
         return best_hits(products.agg(F.expr("sum(weight * query_weight) AS similarity")), count)

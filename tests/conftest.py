@@ -5,6 +5,7 @@ import os
 import pytest
 
 from lossline.operators.slices import UNCUT_ROWS_SETTING
+from lossline.operators.term_search import UNPRUNED_SETTING
 from lossline.runtime.bounded import BROADCAST_ROWS_SETTING
 from lossline.runtime.session import build_session
 from tests.helpers import duckdb_over, session_settings
@@ -51,9 +52,9 @@ def duck(data_dir):
 
 @pytest.fixture
 def as_if_huge(spark, monkeypatch):
-    """Take the paths meant for large data: cut every group into many slices and broadcast no lookup table."""
+    """Take the paths meant for large data: cut every group into slices, broadcast nothing and prune searches."""
     monkeypatch.setattr("lossline.operators.slices.SLICES_PER_CORE", 16)
-    with session_settings(spark, {UNCUT_ROWS_SETTING: "0", BROADCAST_ROWS_SETTING: "0"}):
+    with session_settings(spark, {UNCUT_ROWS_SETTING: "0", BROADCAST_ROWS_SETTING: "0", UNPRUNED_SETTING: "0"}):
         yield
 
 

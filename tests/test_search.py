@@ -15,16 +15,16 @@ from lossline.jobs.indexing import (
     open_policy_library,
     search_index,
 )
-from lossline.operators import vector_search
+from lossline.operators import term_pruning, vector_search
 from lossline.operators.embedding import hashed_words, with_embeddings
 from lossline.operators.policies import PolicyLibrary
-from lossline.operators.term_search import TermIndex
+from lossline.operators.term_search import UNPRUNED_SETTING, TermIndex
 from lossline.plans import search as search_plans
 from lossline.runtime.bounded import from_records
 from lossline.sources import schemas
 from lossline.sources.outputs import MissingInputError
 from lossline.sources.tables import load_table, table_paths
-from tests.helpers import INF, NAN, as_dicts, column, physical_plan, stored, table
+from tests.helpers import INF, NAN, as_dicts, column, physical_plan, session_settings, stored, table
 
 
 def texts(spark, key, values):
@@ -181,3 +181,28 @@ def test_stored_policy_vectors_give_the_hits_of_a_fresh_build(spark, data_dir, t
     for index_dir in (f"{tmp_path}/embedded", f"{tmp_path}/absent"):
         with pytest.raises(MissingInputError, match="index postings"):
             search_index(spark, index_dir, questions, f"{tmp_path}/hits")
+
+
+def pruned_and_plain_hits(spark, documents, questions, count):
+    index = TermIndex.build(texts(spark, "doc_id", documents), table(spark, schemas.STOP_WORDS, []))
+    for limit in ("0", str(2**62)):
+        with session_settings(spark, {UNPRUNED_SETTING: limit}):
+            hits = index.search(texts(spark, "query_id", questions), count)
+        yield {(hit["query_id"], hit["place"], hit["doc_id"]): hit["similarity"] for hit in as_dicts(hits)}
+
+
+def test_pruning_changes_no_hit_even_among_ties(spark, either_size):
+    draw = np.random.default_rng(2)
+    phrases = [" ".join(f"w{word}" for word in draw.zipf(1.3, draw.integers(1, 9)) % 60) for _ in range(420)]
+    documents, questions = [*phrases[:300], *phrases[:40] * 5, "lone", None, ""], [*phrases[280:], "lone", "w1", "zz"]
+    pruned, plain = pruned_and_plain_hits(spark, documents, [*questions, *phrases[:10], None], 3)
+    assert len(plain) > 400 and pruned == pytest.approx(plain, abs=1e-12)
+
+
+def test_a_term_in_a_third_of_the_documents_brings_in_no_candidates(spark, monkeypatch):
+    met, candidates = [], term_pruning.candidates
+    monkeypatch.setattr(term_pruning, "candidates", lambda *given: met.append(candidates(*given)) or met[-1])
+    documents = [f"topic{n % 500} filler{n % 7}" + " fraud" * (n % 3 == 0) for n in range(3000)]
+    pruned, plain = pruned_and_plain_hits(spark, documents, [f"fraud topic{n}" for n in range(100)], 3)
+    assert len(plain) == 300 and pruned == pytest.approx(plain, abs=1e-12)
+    assert met[0].count() == 100 * 6  # against 100 * 1,004 pairs that share a term
