@@ -38,12 +38,22 @@ def parse_as(text: str, type_name: str) -> Column:
     return F.expr(by_type[type_name])
 
 
+def has_whole_fields(line: str) -> str:
+    """SQL for whether every quoted field of a CSV line is closed, and followed by a comma or the end."""
+    return rf"concat({line}, ',') RLIKE r'\A(?:{_CSV_FIELD})*+\z'"
+
+
+def ends_inside_quotes(line: str) -> str:
+    """SQL for whether a CSV line is whole fields followed by a quoted one that is still open."""
+    return rf"""{line} RLIKE r'\A(?:{_CSV_FIELD})*+"(?:[^"]++|"")*+\z'"""
+
+
 def csv_fields(line: str) -> Column:
     """The untrimmed fields of one CSV line, however many it has; null if its quotes are broken."""
     unquoted = """IF(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
     return F.expr(rf"""
         CASE WHEN NOT contains({line}, '"') THEN split({line}, ',', -1)
-             WHEN concat({line}, ',') RLIKE r'\A(?:{_CSV_FIELD})*+\z'
+             WHEN {has_whole_fields(line)}
              THEN transform(regexp_extract_all(concat({line}, ','), r'{_CSV_FIELD}', 1), field -> {unquoted})
         END""")
 

@@ -1,4 +1,4 @@
-"""Read text files as tables: CSV files line by line, and Markdown files whole."""
+"""Read text files as tables: CSV files record by record, and Markdown files whole."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from lossline.runtime import files
 from lossline.runtime.bounded import broadcast_if_small, from_records
 from lossline.runtime.scratch import stage
 from lossline.sources import schemas
+from lossline.sources.csv_records import as_records
 from lossline.sources.outputs import resolve, table_parts
 from lossline.sources.tables import read_table
 
@@ -33,10 +34,11 @@ def number_lines(spark: SparkSession, path: str) -> DataFrame:
     empty or its name hides it from Spark, gets one empty line, so that it is refused rather than overlooked.
 
     A large file is read in blocks by many tasks. Each numbers its own lines, and the lines of the file's earlier
-    blocks are added afterwards, so nothing is sorted.
+    blocks are added afterwards, so nothing is sorted. Lines are cut at LF and keep a CR before it; only a file that
+    has no second line that way is cut at CR.
     """
     block, depth = ["file_name", "block_start"], files.folder_depth(spark, path)
-    texts = spark.read.text(path, recursiveFileLookup=True)
+    texts = spark.read.text(path, recursiveFileLookup=True, lineSep="\n")
     lines = stage(
         texts.select(
             _name_below("_metadata.file_path", depth),
@@ -47,9 +49,10 @@ def number_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     blocks = lines.groupBy(*block).agg(F.expr("count(*) AS n"), F.expr("min(position) AS first_position"))
     offsets = broadcast_if_small(running_totals(broadcast_if_small(blocks), ["file_name"], ["block_start"], ["n"]))
-    numbered = lookup_join(lines, offsets, block).selectExpr(
-        "file_name", "n_before + position - first_position AS line_no", "line"
-    )
+    cut = r"posexplode(IF(n_total = 1, split(line, r'\r(?!\z)'), array(line))) AS (piece_no, piece)"
+    pieces = lookup_join(lines, offsets, block).selectExpr("*", cut)
+    line_no = "n_before + position - first_position + piece_no AS line_no"
+    numbered = pieces.selectExpr("file_name", line_no, "piece AS line")
     listed = from_records(spark, [{"uri": uri} for uri in texts.inputFiles()], "uri string")
     hidden = [{"file_name": name} for name in files.children(spark, path, f"[._]*{CSV_ENDING}") if name[-4:] != ".crc"]
     given = listed.select(_name_below("uri", depth)).union(from_records(spark, hidden, "file_name string"))
@@ -67,10 +70,13 @@ def holds_uploads(spark: SparkSession, path: str) -> bool:
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Numbered lines from an uploaded file, a folder of them under any names, or a Parquet table of such lines."""
+    """Numbered lines from an uploaded file, a folder of them under any names, or a Parquet table of such lines.
+
+    In files, a record whose quoted fields hold line breaks counts as one line.
+    """
     found = resolve(spark, path)
     if _holds_text_files(spark, found):
-        return number_lines(spark, found)
+        return as_records(number_lines(spark, found))
     return read_table(spark, found, schemas.UPLOAD_LINES)
 
 
