@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossline.functions.rules import amount_score, heuristic_score
+from lossline.models.compiled import with_margin
 from lossline.models.trees import TreeEnsemble, probability
 from lossline.operators.features import AmountStats, with_features, with_standalone_features
 from lossline.runtime.parallel import concurrently
@@ -93,7 +94,7 @@ class StoredModel(FeatureScorer):
         return cls(*concurrently(spark, *parts))
 
     def score_features(self, features: DataFrame) -> DataFrame:
-        return features.withColumn("margin", self.trees.margin()).withColumn("probability", probability("margin"))
+        return with_margin(features, self.trees).withColumn("probability", probability("margin"))
 
 
 @dataclass(frozen=True)

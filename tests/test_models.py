@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from lossline.models import shapley
 from lossline.models.boosting import BoostingSettings, as_ensemble, boosting_set, fit_boosted_trees
+from lossline.models.compiled import with_compiled_margin, with_margin
 from lossline.models.inputs import Inputs
 from lossline.models.isolation import IsolationForest
 from lossline.models.logistic import CalibratedLogistic, balanced_coefficients
-from lossline.models.scorers import PipelineScorer
+from lossline.models.scorers import PipelineScorer, StoredModel
 from lossline.models.search import SearchSpace, run_trials
 from lossline.models.sigmoid import fit_sigmoids
 from lossline.models.trees import TreeEnsemble
@@ -28,8 +29,8 @@ from lossline.plans import models as model_plans
 from lossline.runtime.bounded import from_records
 from lossline.runtime.scratch import scratch_path, stage
 from lossline.sources import schemas
-from lossline.sources.tables import table_path
-from tests.helpers import INF, NAN, as_dicts, column, roc_area, session_settings, table, transactions
+from lossline.sources.tables import load_table, table_path, table_paths
+from tests.helpers import INF, NAN, as_dicts, column, physical_plan, roc_area, session_settings, table, transactions
 
 SCHEMA = "row_seq bigint, x double, y double, kind string, is_fraud int"
 QUICK = BoostingSettings(trees=30, max_depth=3)
@@ -289,3 +290,25 @@ def test_stored_trees_may_be_bare_leaves_or_list_children_first(spark):
     rows = from_records(spark, [case | {"row_seq": n} for n, case in enumerate(cases)], SCHEMA)
     assert column(rows.withColumn("margin", model.margin()), "margin", "row_seq") == [11, 12, 13, 13, 13]
     assert shapley.base_value(model) == 12.25
+    assert column(with_compiled_margin(rows, model), "margin", "row_seq") == [11, 12, 13, 13, 13]
+
+
+def test_the_stored_model_scores_in_the_jvm_as_numpy_does(spark, data_dir, monkeypatch):
+    model = StoredModel.load(spark, *table_paths(data_dir, "model_trees", "card_transactions"))
+    scored = model.score(load_table(spark, data_dir, "holdout_transactions"))
+    plan, filtered_plan = physical_plan(scored), physical_plan(scored.where("probability >= 0.3"))
+    assert "Python" not in plan and "Arrow" not in plan and filtered_plan.count("_input") == plan.count("_input")
+    compiled = column(scored, "margin", "row_seq")
+    monkeypatch.setattr("lossline.models.compiled.ALWAYS_COMPILED_NODES", 0)
+    by_numpy = with_margin(scored.drop("margin", "probability"), model.trees)
+    assert "Python" in physical_plan(by_numpy)
+    assert compiled == pytest.approx(column(by_numpy, "margin", "row_seq"), abs=1e-12)
+
+
+def test_fitted_trees_compile_with_any_level_and_odd_numbers(spark, boosted, later):
+    odd = [{"x": x, "y": y, "kind": kind} for x, y in [(NAN, INF), (-INF, 0.0)] for kind in (None, "it's \\", "new")]
+    rows = later.unionByName(from_records(spark, odd, SCHEMA))
+    renamed = TreeEnsemble(Inputs(["x", "y"], {"kind": ["it's \\", *boosted.inputs.levels["kind"][1:]]}), boosted.trees)
+    for model in (boosted, renamed, TreeEnsemble(Inputs([], {}), [])):
+        both = as_dicts(with_compiled_margin(rows, model).withColumn("by_numpy", model.margin()))
+        assert [row["margin"] for row in both] == pytest.approx([row["by_numpy"] for row in both], abs=1e-12)
