@@ -83,21 +83,29 @@ class Inputs:
         function = F.arrow_udf(evaluate, result_type).asNondeterministic()
         return function(F.struct(*self.columns() or [F.lit(0.0)]))
 
+    def with_vector(self, rows: DataFrame) -> DataFrame:
+        """Add the MLlib vector ``features`` of the :attr:`slots`. The numeric inputs must have no nulls.
+
+        Indicators are sparse, so a row does not grow with the levels.
+        """
+        parts = list(self.numeric)
+        if indicators := [f"{name}={level}" for name, level in self.slots[len(self.numeric) :]]:
+            present = F.array_compact(F.array(*[F.concat(F.lit(f"{name}="), name) for name in self.levels]))
+            counter = CountVectorizerModel.from_vocabulary(indicators, "_levels", "_indicators")
+            rows, parts = counter.transform(rows.withColumn("_levels", present)), [*parts, "_indicators"]
+        return VectorAssembler(inputCols=parts, outputCol="features").transform(rows).drop("_levels", "_indicators")
+
+
+def in_solver_tasks(table: DataFrame) -> DataFrame:
+    """A stored table dealt to as many tasks as suit a solver, in an order that only ``row_seq`` and the size decide."""
+    n_rows, cores = table.count(), table.sparkSession.sparkContext.defaultParallelism
+    n_tasks = math.ceil(max(n_rows, 1) / min(max(n_rows / cores, MIN_TASK_ROWS), MAX_TASK_ROWS))
+    return table.repartition(n_tasks, "row_seq").sortWithinPartitions("row_seq")
 
-def training_set(rows: DataFrame, inputs: Inputs, numbers: Sequence[Column], weight: Column) -> DataFrame:
-    """``features``, ``label`` and ``weight`` for MLlib, in an order that only ``row_seq`` and the size decide.
 
-    ``numbers`` are the numeric inputs without nulls. Indicators are sparse, so a row does not grow with the levels.
-    """
-    present = F.array_compact(F.array(*[F.concat(F.lit(f"{name}="), name) for name in inputs.levels]))
+def training_set(rows: DataFrame, inputs: Inputs, numbers: Sequence[Column], weight: Column) -> DataFrame:
+    """``features``, ``label`` and ``weight`` for MLlib. ``numbers`` are the numeric inputs without nulls."""
     columns = [number.alias(name) for name, number in zip(inputs.numeric, numbers)]
     facts = ["row_seq", F.col("is_fraud").alias("label"), weight.alias("weight")]
-    table = stage(rows.select(*facts, *columns, present.cast("array<string>").alias("_levels")))
-    n_rows, cores = table.count(), rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = math.ceil(max(n_rows, 1) / min(max(n_rows / cores, MIN_TASK_ROWS), MAX_TASK_ROWS))
-    table, parts = table.repartition(n_tasks, "row_seq").sortWithinPartitions("row_seq"), list(inputs.numeric)
-    if indicators := [f"{name}={level}" for name, level in inputs.slots[len(inputs.numeric) :]]:
-        table = CountVectorizerModel.from_vocabulary(indicators, "_levels", "_indicators").transform(table)
-        parts.append("_indicators")
-    assembled = VectorAssembler(inputCols=parts, outputCol="features").transform(table)
-    return assembled.select("row_seq", "features", "label", "weight")
+    table = in_solver_tasks(stage(rows.select(*facts, *columns, *inputs.levels)))
+    return inputs.with_vector(table).select("row_seq", "features", "label", "weight")
