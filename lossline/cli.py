@@ -23,10 +23,12 @@ from lossline.jobs import (
     ingest,
     investigation,
     model_run,
+    pipelines,
     retriever_review,
     revalidation,
     risk,
     scoring,
+    serving,
     training,
     triage,
     tuning,
@@ -43,9 +45,11 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "parse-requests": ingest.ingest_requests,
     "category-stats": features.fit_category_stats,
     "features": features.build_features,
+    "fraud-patterns": features.measure_fraud_patterns,
     "train": training.train_models,
     "train-one": training.train_model,
     "tune": tuning.tune_boosted_model,
+    "fit-pipeline": pipelines.fit_pipeline,
     "benchmark": benchmark.benchmark_masked,
     "evaluate": evaluation.evaluate_scores,
     "cost-curves": evaluation.write_cost_curves,
@@ -54,8 +58,10 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "challenge": revalidation.challenge_model,
     "risk": risk.report_risk,
     "drift": drift.report_drift,
+    "serving-skew": serving.report_serving_skew,
     "score": scoring.score_table,
     "score-files": scoring.score_files,
+    "score-pipeline": pipelines.score_with_pipeline,
     "package-model": deliveries.package_model,
     "score-delivery": deliveries.score_delivery,
     "explain": explanation.explain_model,

@@ -16,7 +16,7 @@ from operator import itemgetter
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lossline.operators.joins import join_groups
+from lossline.operators.joins import join_groups, lookup_join
 from lossline.operators.slices import MAX_SLICES, SLICE, Slices, literal_keys
 from lossline.runtime.bounded import broadcast_if_small, from_records, records
 
@@ -88,6 +88,33 @@ def running_totals(
     return _accumulate(rows, Slices.fit(rows, by, order), measures, merge_ties)
 
 
+def with_earlier(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], sums: Sequence[str] = (), maxima: Sequence[str] = ()
+) -> DataFrame:
+    """For each column ``c`` of ``sums`` and ``maxima``, add ``c_earlier``: that aggregate of the group's earlier rows.
+
+    It is null if none of them has a value. The columns may have any type that the aggregate takes, structs included.
+    ``order`` must be unique in a group.
+    """
+    aggregates = dict.fromkeys(sums, F.sum) | dict.fromkeys(maxima, F.max)
+
+    def earlier(partition: Sequence[str], keys: Sequence[str], suffix: str) -> list[Column]:
+        frame = Window.partitionBy(*partition).orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+        return [aggregate(name).over(frame).alias(f"{name}_{suffix}") for name, aggregate in aggregates.items()]
+
+    slices = Slices.fit(rows, by, order)
+    sliced = slices.assign(rows)
+    inside = slices.distribute(sliced).select("*", *earlier([*by, SLICE], order, "earlier"))
+    if not slices.bounds:
+        return inside.drop(SLICE)
+    whole = [aggregate(name).alias(name) for name, aggregate in aggregates.items()]
+    per_slice = sliced.where(f"{SLICE} IS NOT NULL").groupBy(*by, SLICE).agg(*whole)
+    carried = broadcast_if_small(per_slice.select(SLICE, *earlier(by, [SLICE], "carried")))
+    merges = {F.sum: "coalesce({0} + {1}, {0}, {1})", F.max: "greatest({0}, {1})"}
+    merged = {f"{c}_earlier": F.expr(merges[f].format(f"{c}_earlier", f"{c}_carried")) for c, f in aggregates.items()}
+    return lookup_join(inside, carried, [SLICE], "left").withColumns(merged).drop(*carried.columns)
+
+
 def with_rank(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str = "rank") -> DataFrame:
     """Add each row's zero-based position in its group as ``name``, and the group's row count as ``group_size``."""
     counted = running_totals(rows.withColumn("_n", F.lit(1)), by, order, ["_n"])

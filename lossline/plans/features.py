@@ -100,3 +100,9 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
         "ordered_fold",
         "shuffled_fold",
     )
+
+
+def fraud_pattern_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction's signals of card testing, impossible travel, account takeover and a high-value purchase."""
+    transactions = table_path(data_dir, "card_transactions")
+    return feature_jobs.measure_fraud_patterns(spark, transactions, scratch_path(spark, "patterns"))

@@ -46,3 +46,25 @@ SELECT row_seq,
        (SELECT slot FROM slots WHERE block = 2 AND level = state) AS state_slot,
        (SELECT count(*)::INTEGER FROM slots) AS n_slots
 FROM holdout_transactions"""
+
+FRAUD_PATTERN_SIGNALS = f"""
+WITH kept AS MATERIALIZED (SELECT * REPLACE (CASE WHEN isfinite(amt) THEN amt END AS amt) FROM {sql.TRANSACTIONS}),
+history AS (
+    SELECT t.row_seq, max(e.amt) FILTER (e.unix_time >= t.unix_time - 86400) AS max_amt_24h,
+           max(struct_pack(time := e.unix_time, seq := e.row_seq, y := e.merch_lat, x := e.merch_long))
+               FILTER (isfinite(e.merch_lat) AND isfinite(e.merch_long)) AS place,
+           count(*) FILTER (e.merchant = t.merchant) AS merchant_visits,
+           count(*) FILTER (e.category = t.category) AS category_visits,
+           avg(t.amt - e.amt) FILTER (e.category = t.category) AS excess,
+           stddev_pop(e.amt) FILTER (e.category = t.category) AS spread
+    FROM kept t LEFT JOIN kept e ON e.cc_num = t.cc_num AND (e.unix_time, e.row_seq) < (t.unix_time, t.row_seq)
+    WHERE t.cc_num IS NOT NULL AND t.unix_time IS NOT NULL GROUP BY t.row_seq)
+SELECT trans_num, row_seq, max_amt_24h, {sql.distance("place.y", "place.x")} AS travel_km,
+       travel_km * 3600 / greatest(unix_time - place.time, 1) AS travel_kmh,
+       CASE WHEN merchant IS NOT NULL THEN merchant_visits = 0 END AS new_merchant,
+       CASE WHEN category IS NOT NULL THEN category_visits = 0 END AS new_category,
+       excess / nullif(spread, 0) AS card_category_z,
+       CASE WHEN category IS NOT NULL AND amt IS NOT NULL THEN
+           count(amt) OVER (PARTITION BY category ORDER BY amt DESC) / count(amt) OVER (PARTITION BY category)
+       END AS tail_share
+FROM kept LEFT JOIN history USING (row_seq)"""

@@ -6,7 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lossline.functions.numeric import is_finite
 from lossline.functions.rules import amount_score, heuristic_score
-from lossline.jobs import benchmark, deliveries, explanation, ingest, model_run, revalidation, scoring, training, tuning
+from lossline.jobs import (
+    benchmark,
+    deliveries,
+    explanation,
+    ingest,
+    model_run,
+    pipelines,
+    revalidation,
+    scoring,
+    serving,
+    training,
+    tuning,
+)
 from lossline.models.logistic import balanced_coefficients
 from lossline.models.search import SearchSpace
 from lossline.models.sigmoid import calibration_gain
@@ -93,6 +105,18 @@ def quick_hyperparameter_search(spark: SparkSession, data_dir: str) -> DataFrame
     return hyperparameter_search(spark, data_dir, n_configs=8, space=SearchSpace(trees=(20, 60)))
 
 
+def packaged_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each training row scored by a whole pipeline fitted without its fold, and each test row by the stored one."""
+    scores = pipelines.fit_pipeline(spark, table_path(data_dir, "card_transactions"), scratch_path(spark, "pipeline"))
+    return scores.select("row_seq", "fold", "is_fraud", "amt_z_by_cat", "velocity_24h", "score")
+
+
+def serving_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the stored model's hold-out decisions, and their cost, change when each row is scored without history."""
+    inputs = table_paths(data_dir, "holdout_transactions", "model_trees", "card_transactions")
+    return serving.report_serving_skew(spark, *inputs, scratch_path(spark, "serving-skew"))
+
+
 def masked_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boosted model's quality and savings on the anonymised table."""
     masked = table_path(data_dir, "masked_transactions")

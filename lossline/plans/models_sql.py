@@ -30,3 +30,19 @@ MINMAX_SCORES = f"""
 SELECT score_id, model,
        (score - min(score) OVER own) / coalesce(nullif(max(score) OVER own - min(score) OVER own, 0), 1) AS scaled_score
 FROM {sql.VALID} WINDOW own AS (PARTITION BY model)"""
+
+_HOLDOUT = sql.first_rows("holdout_transactions")
+_DECISION = "CASE WHEN probability >= 0.5 THEN 'alert' ELSE 'accept' END"
+_LOSS = """coalesce(sum(CASE WHEN {0}_decision = 'alert' THEN 3 ELSE is_fraud * try_cast(amt AS DECIMAL(18, 2)) END)
+                    FILTER (is_fraud IN (0, 1) AND isfinite(amt)), 0)::DECIMAL(18, 2) AS {0}_loss"""
+SERVING_SKEW_REPORT = f"""
+SELECT batch_decision, online_decision, count(row_seq) AS n_rows, count(*) FILTER (is_fraud = 1) AS n_frauds,
+       avg(online - batch) AS mean_shift, max(abs(online - batch)) AS max_shift,
+       {_LOSS.format("batch")}, {_LOSS.format("online")}
+FROM (SELECT row_seq, is_fraud, amt, probability AS batch, {_DECISION} AS batch_decision
+      FROM {sql.scored_with_history(_HOLDOUT)})
+JOIN (SELECT row_seq, probability AS online, {_DECISION} AS online_decision FROM {sql.scored_alone(_HOLDOUT)})
+     USING (row_seq)
+RIGHT JOIN (FROM unnest(['accept', 'alert']) b(batch_decision), unnest(['accept', 'alert']) o(online_decision))
+     USING (batch_decision, online_decision)
+GROUP BY ALL"""
