@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from lossline.llm import quality, toxicity
 from lossline.llm.capture_index import capture_index
+from lossline.llm.collocations import mine_collocations
 from lossline.llm.corpus import load
 from lossline.llm.decontamination import contamination
+from lossline.llm.filter_audit import audit_filters
 from lossline.llm.jaccard import near_duplicate_groups
 from lossline.llm.licenses import scan_licenses
+from lossline.llm.neighbours import NeighbourIndex
 from lossline.llm.packing import packing_manifest
 from lossline.llm.suffix_tree import SuffixTree
 from lossline.llm.url_filter import ALLOW, BLOCK, judge_urls, weak_labels
@@ -91,3 +94,19 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per licence notice, and one with nulls for each document that has none."""
     scanned = scan_licenses(load(spark, data_dir, "documents"))
     return scanned.selectExpr("doc_id", "size(notices) AS n_notices", "inline_outer(notices)")
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings found, among all, for each whose id is divisible by 100."""
+    embeddings = load(spark, data_dir, "embeddings")
+    return NeighbourIndex.build(embeddings).search(embeddings.where("vec_id % 100 = 0"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five document filters removes from each source, in each of their 120 orders."""
+    return audit_filters(load(spark, data_dir, "documents"), load(spark, data_dir, "labels"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two or three words."""
+    return mine_collocations(load(spark, data_dir, "documents"))

@@ -46,3 +46,54 @@ SELECT id AS doc_id, len(w) AS n_words, count(DISTINCT word) AS n_hit, count(DIS
     n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
 FROM words LEFT JOIN hits USING (id) WHERE NOT is_item GROUP BY id, len(w)
 """
+
+FILTER_INTERACTIONS = r"""
+WITH RECURSIVE orders(filter_order) AS (
+    SELECT '' UNION ALL
+    SELECT filter_order || letter FROM orders, unnest(['A', 'B', 'C', 'D', 'E']) letters(letter)
+    WHERE NOT contains(filter_order, letter)),
+texts AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words FROM documents),
+judged AS MATERIALIZED (
+    SELECT doc_id, part,
+           if(len(words) < 200, 'A', '') || if(2 * len(list_distinct(words)) < len(words), 'B', '')
+           || if(50 * len(regexp_extract_all(body, '[A-Z]')) > length(body), 'C', '')
+           || if(regexp_matches(body, '[#$%&*|]'), 'D', '')
+           || if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '') AS failed
+    FROM texts),
+stepped AS (
+    SELECT *, filter_order[step] AS letter, contains(failed, letter) AS fails,
+           translate(failed, left(filter_order, step - 1), '') = failed AS arrives
+    FROM judged LEFT JOIN labels USING (doc_id), (FROM orders WHERE length(filter_order) = 5), range(1, 6) steps(step))
+SELECT part, filter_order, step, count(*) FILTER (arrives AND NOT fails) AS kept,
+       count(*) FILTER (arrives AND fails) AS removed, count(*) FILTER (fails AND NOT arrives) AS redundant,
+       count(*) FILTER (failed = letter) AS unique_fails,
+       count(*) FILTER (arrives AND fails AND quality = 1) AS good_lost,
+       count(*) FILTER (arrives AND fails AND toxic = 1) AS toxic_lost,
+       sum(removed) OVER (PARTITION BY part, letter) AS shapley
+FROM stepped GROUP BY part, filter_order, step, letter"""
+
+PHRASE_COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]')) AS piece
+    FROM documents),
+starts AS (SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS w, generate_subscripts(w, 1) AS i FROM pieces),
+counts AS MATERIALIZED (
+    SELECT lang, w[i:i + more] AS words, count(*) AS f FROM starts, range(3) extra(more)
+    WHERE i + more <= len(w) GROUP BY ALL),
+candidates AS (FROM counts WHERE len(words) > 1 AND f >= 10),
+weakest AS (
+    SELECT c.lang, c.words, array_to_string(c.words, ' ') AS phrase, c.f AS a, head.f AS l, rest.f AS r,
+           (1000000::HUGEINT * a * a // (l::HUGEINT * r))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM candidates) c
+    JOIN counts head ON head.lang = c.lang AND head.words = c.words[:k]
+    JOIN counts rest ON rest.lang = c.lang AND rest.words = c.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, k) = 1),
+inner_pairs AS (SELECT lang, unnest([words[:2], words[2:]]) AS words, f FROM candidates WHERE len(words) = 3)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM weakest JOIN (SELECT lang, sum(f) AS n FROM counts WHERE len(words) = 1 GROUP BY lang) USING (lang)
+WHERE NOT EXISTS (FROM inner_pairs p WHERE p.lang = weakest.lang AND p.words = weakest.words AND 2 * p.f >= a)
+QUALIFY rank <= 2000"""
