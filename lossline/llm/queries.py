@@ -54,7 +54,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A verdict on every page: that of ``URL_POLICY``, or else of the rules mined from weak labels of all pages."""
+    """A verdict on every page: that of ``URL_POLICY``, or else of URL rules mined from what all pages say."""
     pages = load(spark, data_dir, "pages")
     return judge_urls(pages, URL_POLICY, weak_labels(pages, URL_POLICY))
 

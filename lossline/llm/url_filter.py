@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 import json
+import re
 import string
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lossline.llm.url_rules import matching, mine_rules
+from lossline.llm.url_rules import MAX_RULE_TOKENS, matching, mine_rules
 from lossline.operators.joins import lookup_join
 from lossline.runtime.bounded import broadcast_if_small
 
 ALLOW, BLOCK = "allow", "block"
 URL_PARTS = r"://([^/?#]*)([^?#]*)\??([^#]*)"
 ADDRESS = ("host", "path", "query")
-# Words by which gambling, pharmacy, adult and piracy sites commonly name their hosts.
-UNWANTED_HOST_WORDS = (
+MARKUP = r"(?is)<(script|style)\b.*?(?:</\1|\z)|<!--.*?(?:-->|\z)|<[^>]*+"
+# Words that are typical of gambling, pharmacy, adult and piracy pages.
+UNWANTED_WORDS = (
     *("bets", "betting", "casino", "jackpot", "poker", "roulette"),
     *("cialis", "pills", "steroids", "viagra"),
     *("escort", "porn", "porno", "xxx"),
@@ -64,33 +66,24 @@ def _listed_rule(rules: Mapping[str, str]) -> Column:
     return F.get(F.filter(_constant(entries, "rule string, domain string, prefix string, verdict string"), fits), 0)
 
 
-def _with_listed_rule(pages: DataFrame, key: str, rules: Mapping[str, str]) -> DataFrame:
+def _with_listed_rule(pages: DataFrame, rules: Mapping[str, str], *columns: str) -> DataFrame:
     parts = [part.alias(name) for name, part in url_parts(F.col("url").cast("string")).items()]
-    return pages.select(key, *parts).withColumn("listed", _listed_rule(rules))
+    return pages.select(*columns, *parts).withColumn("listed", _listed_rule(rules))
 
 
 def weak_labels(
-    pages: DataFrame, rules: Mapping[str, str], unwanted_words: Sequence[str] = UNWANTED_HOST_WORDS
+    pages: DataFrame, rules: Mapping[str, str], unwanted_words: Sequence[str] = UNWANTED_WORDS
 ) -> DataFrame:
     """A ``url`` and ``verdict`` to learn from for every row, for a crawl that nobody has labelled.
 
-    A host with one of the ``unwanted_words`` is labelled block. Any other page has the verdict of ``rules``, and
-    is presumed allowed where they say nothing, as is a null URL. Those presumed labels are the counterexamples that
-    keep a rule about one site's ``/es/`` folder from being learnt as a rule about every Spanish page.
+    A page whose ``html`` shows one of the ``unwanted_words`` to a reader is labelled block; the words of its URL do
+    not count. Any other page has the verdict of ``rules``, and is presumed allowed where they say nothing, as is a
+    null URL or page. Such labels are noisy, and mining keeps only what nearly all pages of some address agree on.
     """
-    host_words = F.regexp_extract_all(F.lower("host"), F.lit(r"\p{L}+"), 0)
-    is_unwanted = F.exists(host_words, lambda word: word.isin(list(unwanted_words)))
+    html, word = F.col("html").cast("string"), "|".join(map(re.escape, unwanted_words)) or "(?!)"
+    is_unwanted = F.regexp_replace(html, MARKUP, " ").rlike(rf"(?i)(?<!\p{{L}})(?:{word})(?!\p{{L}})")
     verdict = F.coalesce(F.when(is_unwanted, BLOCK), "listed.verdict", F.lit(ALLOW))
-    return _with_listed_rule(pages, "url", rules).select("url", verdict.alias("verdict"))
-
-
-def _labelled_exceptions(examples: DataFrame, default: str, min_confidence: float) -> DataFrame:
-    """The addresses to which ``min_confidence`` of their own labels give one verdict other than ``default``."""
-    usable = examples.where(F.isnotnull("verdict") & (F.concat(*ADDRESS) != ""))
-    counted = usable.groupBy(*ADDRESS, "verdict").agg(F.count("*").alias("n"))
-    best = counted.groupBy(*ADDRESS).agg(F.expr("max(struct(n, verdict)) AS best"), F.sum("n").alias("total"))
-    agreed = best.where((F.col("best.verdict") != default) & (F.expr("best.n / total") >= min_confidence))
-    return agreed.select(*ADDRESS, F.col("best.verdict").alias("label"))
+    return _with_listed_rule(pages, rules, "url", "html").select("url", verdict.alias("verdict"))
 
 
 def judge_urls(
@@ -101,32 +94,33 @@ def judge_urls(
     default: str = ALLOW,
     min_support: float = 0.005,
     min_confidence: float = 0.9,
+    max_tokens: int = MAX_RULE_TOKENS,
 ) -> DataFrame:
     """For every row: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``mined_rule`` and its ``confidence``.
 
     ``rules`` maps entries such as ``example.org/es/`` to a verdict. An entry fits its host and all subdomains if the
-    path starts with its own. The longest wins, and then the first in alphabetical order. Where none fits, a URL
-    that is itself labelled other than ``default`` keeps its label. Elsewhere the strongest mined rule that matches
-    decides (by confidence, support and shortness), and otherwise ``default``. A mined rule is shown only if it gives
-    the verdict. Rules for ``default`` need ``min_support`` of all labels; any other rule needs five labels.
+    path starts with its own. The longest wins, and then the first in alphabetical order. Where none fits, the
+    strongest mined rule that matches decides, and otherwise ``default``; a URL's own label never does. Rules for
+    ``default`` come last, because most harmless tokens make one by chance; then the order is by confidence, support,
+    shortness and alphabet. Mined rules have up to ``max_tokens`` tokens. Those for ``default`` need ``min_support``
+    of all labels; any other needs five labels.
 
     Rules are mined from ``labelled`` (``url``, ``verdict``), which may be :func:`weak_labels`, or else from the pages
     that ``rules`` decide. A null URL, or one without ``://``, has an empty host and path and gets the default.
-    Repeated rows are judged alike, other columns are ignored, and no rows give no rows.
+    URLs of any length are read whole, repeated rows are judged alike, other columns are ignored, and no rows give none.
     """
     tokens = url_tokens(F.col("host"), F.col("path"), F.col("query")).alias("tokens")
-    listed = _with_listed_rule(pages, "page_id", rules)
-    examples = listed.select("*", "listed.verdict") if labelled is None else _with_listed_rule(labelled, "verdict", {})
-    mined = mine_rules(examples.select(tokens, "verdict"), min_support, min_confidence, default=default)
+    listed = _with_listed_rule(pages, rules, "page_id")
+    examples = listed.select("*", "listed.verdict") if labelled is None else _with_listed_rule(labelled, {}, "verdict")
+    baskets = examples.select(tokens, "verdict")
+    mined = mine_rules(baskets, min_support, min_confidence, default=default, max_tokens=max_tokens)
 
     unlisted = listed.where(F.isnull("listed")).select(*ADDRESS).distinct().select("*", tokens)
-    strength = "-confidence, -support, size(tokens), tokens"
-    outcome = F.expr(f"min(struct({strength}, array_join(tokens, ' & ') AS rule, verdict, confidence)) AS mined")
-    strongest = matching(unlisted, mined).groupBy(*ADDRESS).agg(outcome)
-    learnt = strongest.join(_labelled_exceptions(examples, default, min_confidence), list(ADDRESS), "full")
-    learnt = learnt.select(*ADDRESS, "mined", F.coalesce("label", "mined.verdict").alias("learnt"))
-    reason = F.when(F.col("learnt") == F.col("mined.verdict"), F.struct("mined.rule", "mined.confidence"))
-    judged = lookup_join(listed, broadcast_if_small(learnt.withColumn("mined", reason)), ADDRESS, "left")
+    strength = "is_default, -confidence, -support, size(matched), matched"
+    outcome = F.expr(f"min(struct({strength}, array_join(matched, ' & ') AS rule, verdict, confidence)) AS mined")
+    fitting = matching(unlisted, mined).withColumn("is_default", F.col("verdict") == default)
+    strongest = fitting.groupBy(*ADDRESS).agg(outcome)
+    learnt = strongest.selectExpr(*ADDRESS, "mined.verdict AS learnt", "mined.rule AS mined_rule", "mined.confidence")
+    judged = lookup_join(listed, broadcast_if_small(learnt), ADDRESS, "left")
     verdict = F.coalesce("listed.verdict", "learnt", F.lit(default)).alias("verdict")
-    reasons = [F.col("mined.rule").alias("mined_rule"), "mined.confidence"]
-    return judged.select("page_id", "host", "path", "listed.rule", verdict, *reasons)
+    return judged.select("page_id", "host", "path", "listed.rule", verdict, "mined_rule", "confidence")

@@ -1,6 +1,6 @@
 """Association rules from URL tokens to verdicts, mined by Spark's FP-growth (after Liu, Hsu and Ma, 1998).
 
-FP-growth proposes the combinations of up to three tokens that are frequent under one verdict. Their support and
+FP-growth proposes the short combinations of tokens that are frequent under one verdict. Their support and
 confidence are then counted over all labelled URLs. Tokens, candidates and rules are tables. A rule is joined to URLs
 by its rarest token, so the cost of a URL depends on its own tokens and not on the number of rules.
 """
@@ -23,38 +23,51 @@ CHUNK_TOKENS = 3
 VERDICT_MARK = "verdict="
 
 
-def matching(rows: DataFrame, rules: DataFrame) -> DataFrame:
+def _containing(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row beside every rule whose ``tokens`` are all among its own. The result has the rule's ``tokens``."""
     exploded = rows.withColumnRenamed("tokens", "present").withColumn("rarest", F.explode("present"))
-    paired = lookup_join(exploded, broadcast_if_small(rules), ["rarest"])
+    paired = lookup_join(exploded, broadcast_if_small(rules.drop("choices")), ["rarest"])
     return paired.where("forall(tokens, token -> array_contains(present, token))").drop("present")
 
 
+def matching(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each distinct row beside every rule for which it has one token of each of the ``choices``, as ``matched``."""
+    rules, keys = stage(rules), rows.drop("tokens").columns
+    choices = rules.select(F.explode("choices").alias("alike")).distinct()
+    stand_ins = broadcast_if_small(choices.selectExpr("alike[0] AS token", "explode(alike) AS written"))
+    known = lookup_join(rows.select(*keys, F.explode("tokens").alias("written")), stand_ins, ["written"])
+    gathered = known.groupBy(*keys).agg(F.expr("array_sort(collect_set(struct(token, written))) AS own"))
+    paired = _containing(gathered.withColumn("tokens", F.col("own.token")), rules)
+    matched = "array_sort(transform(tokens, token -> own[array_position(own.token, token) - 1].written))"
+    return paired.withColumn("matched", F.expr(matched)).drop("own")
+
+
 def _frequent_tokens(baskets: DataFrame, floor: Column) -> DataFrame:
     """Each ``token`` and ``verdict`` that ``floor`` URLs share, and the token's ``uses`` under all verdicts.
 
-    Of tokens that occur in exactly the same URLs, one stands for all.
+    Of tokens that occur in exactly the same URLs, one stands for all, which are ``alike``.
     """
     exploded = baskets.selectExpr("basket", "explode(tokens) AS token", "verdict", "n")
     counted = exploded.groupBy("token", "verdict").agg(F.sum("n").alias("n"), F.bit_xor("basket").alias("baskets"))
     verdicts = F.array_sort(F.collect_list(F.when(F.col("n") >= floor, F.col("verdict")))).alias("verdicts")
     tokens = counted.groupBy("token").agg(F.sum("n").alias("uses"), F.bit_xor("baskets").alias("baskets"), verdicts)
     alike = tokens.where("size(verdicts) > 0").groupBy("uses", "baskets", "verdicts")
-    return stage(alike.agg(F.min("token").alias("token")).selectExpr("token", "explode(verdicts) AS verdict", "uses"))
+    classes = alike.agg(F.array_sort(F.collect_list("token")).alias("alike"))
+    return stage(classes.selectExpr("alike[0] AS token", "explode(verdicts) AS verdict", "uses", "alike"))
 
 
-def _candidates(reduced: DataFrame, min_count: int) -> DataFrame:
-    """Every combination of up to three ``tokens`` that ``min_count`` URLs of one verdict share, and maybe others.
+def _candidates(reduced: DataFrame, min_count: int, max_tokens: int) -> DataFrame:
+    """Every combination of up to ``max_tokens`` that ``min_count`` URLs of one verdict share, and maybe others.
 
     FP-growth lists all subsets of a frequent basket. So a long basket is cut into chunks and stands as every union
-    of three of them: each combination is still in one of those, and none has more than nine tokens.
+    of ``max_tokens`` of them: each combination is still in one of those, and none of them is long.
     """
     # A basket that is frequent by itself needs to be shown no more often than that.
     covers = reduced.withColumns({"n": F.least("n", F.lit(min_count)), "chunk0": F.lit(-1)})
-    for turn in range(1, MAX_RULE_TOKENS + 1):
-        first, last = f"chunk{turn - 1} + 1", f"int(ceil(size(tokens) / {CHUNK_TOKENS})) - {MAX_RULE_TOKENS - turn + 1}"
+    for turn in range(1, max_tokens + 1):
+        first, last = f"chunk{turn - 1} + 1", f"int(ceil(size(tokens) / {CHUNK_TOKENS})) - {max_tokens - turn + 1}"
         covers = covers.withColumn(f"chunk{turn}", F.expr(f"explode(sequence({first}, greatest({first}, {last})))"))
-    chunks = [f"slice(tokens, chunk{n + 1} * {CHUNK_TOKENS} + 1, {CHUNK_TOKENS})" for n in range(MAX_RULE_TOKENS)]
+    chunks = [f"slice(tokens, chunk{n + 1} * {CHUNK_TOKENS} + 1, {CHUNK_TOKENS})" for n in range(max_tokens)]
     items = covers.selectExpr(f"concat(array('{VERDICT_MARK}' || verdict), {', '.join(chunks)}) AS items", "n")
     thousands = items.selectExpr("items", "n", "explode(sequence(0, n - 1, 1000)) AS done").repartition("items", "done")
     shown = stage(thousands.selectExpr("items", "explode(sequence(1, least(1000, n - done)))").select("items"))
@@ -64,14 +77,14 @@ def _candidates(reduced: DataFrame, min_count: int) -> DataFrame:
         return shown.toDF("tokens")
     itemsets = FPGrowth(minSupport=(min_count - 0.5) / n_shown).fit(shown).freqItemsets
     tokens = F.array_sort(F.filter("items", lambda item: ~item.startswith(VERDICT_MARK)))
-    antecedents = itemsets.where(F.size(tokens).between(1, MAX_RULE_TOKENS) & (F.size(tokens) < F.size("items")))
+    antecedents = itemsets.where(F.size(tokens).between(1, max_tokens) & (F.size(tokens) < F.size("items")))
     return antecedents.select(tokens.alias("tokens"))
 
 
-def _needed(rules: DataFrame) -> DataFrame:
+def _needed(rules: DataFrame, max_tokens: int) -> DataFrame:
     """The rules of which no part gives the same verdict as confidently."""
-    choices = (own for size in range(1, MAX_RULE_TOKENS) for own in combinations(range(MAX_RULE_TOKENS), size))
-    parts = F.array(*[F.array_compact(F.array(*[F.get("tokens", place) for place in own])) for own in choices])
+    places = (own for size in range(max_tokens) for own in combinations(range(max_tokens), size + 1))
+    parts = F.array(*[F.array_compact(F.array(*[F.get("tokens", place) for place in own])) for own in places])
     split = rules.withColumn("part", F.explode(parts)).where("size(part) BETWEEN 1 AND size(tokens) - 1")
     shorter = broadcast_if_small(rules.selectExpr("tokens AS part", "verdict", "confidence AS reached"))
     covered = lookup_join(split, shorter, ["part", "verdict"]).where("reached >= confidence")
@@ -84,12 +97,15 @@ def mine_rules(
     min_confidence: float = 0.9,
     min_count: int = 5,
     default: str | None = None,
+    max_tokens: int = MAX_RULE_TOKENS,
 ) -> DataFrame:
     """The rules in rows of distinct ``tokens`` and a ``verdict``. Rows with a null are ignored; repeated ones count.
 
     Rows with all of a rule's ``tokens`` had its ``verdict`` ``support`` times, which is ``confidence`` of them;
     ``rarest`` is its least used token. A rule needs ``min_support`` of all rows, ``min_count`` rows and
-    ``min_confidence``. It is dropped if a part of its tokens gives the same verdict as confidently.
+    ``min_confidence``. It is dropped if a part of its tokens gives the same verdict as confidently. A rule has up to
+    ``max_tokens`` tokens. Tokens that occur in exactly the same rows make the same rules, so the rule is listed once
+    and ``choices`` has, for each of its tokens, all that may take its place.
 
     If a ``default`` verdict is named, ``min_support`` applies to it alone, so that no number of ordinary rows can
     hide an exception.
@@ -105,14 +121,16 @@ def mine_rules(
     kept = lookup_join(exploded, broadcast_if_small(frequent), ["token", "verdict"]).groupBy("basket", "verdict", "n")
     reduced = kept.agg(F.array_sort(F.collect_set("token")).alias("tokens")).groupBy("tokens", "verdict")
     reduced = stage(reduced.agg(F.sum("n").alias("n")))
-    proposed = _candidates(reduced.where(floor == min_count), min_count)
+    proposed = _candidates(reduced.where(floor == min_count), min_count, max_tokens)
     if by_share > min_count:
-        proposed = proposed.union(_candidates(reduced.where(floor == by_share), by_share))
+        proposed = proposed.union(_candidates(reduced.where(floor == by_share), by_share, max_tokens))
     members = stage(proposed.withColumn("token", F.explode("tokens")))
-    members = lookup_join(members, broadcast_if_small(frequent.select("token", "uses").distinct()), ["token"])
-    candidates = members.groupBy("tokens").agg(F.expr("min(struct(uses, token)).token AS rarest"))
-
-    supports = matching(baskets, candidates).groupBy("tokens", "rarest", "verdict").agg(F.sum("n").alias("n"))
-    best = supports.groupBy("tokens", "rarest").agg(F.expr("max(struct(n, verdict)) AS best"), F.expr("sum(n) AS n"))
-    measured = best.selectExpr("tokens", "best.verdict", "best.n AS support", "best.n / n AS confidence", "rarest")
-    return _needed(stage(measured.where((F.col("support") >= floor) & (F.col("confidence") >= min_confidence))))
+    members = lookup_join(members, broadcast_if_small(frequent.drop("verdict").distinct()), ["token"])
+    rule = {"choices": "array_sort(collect_set(alike))", "rarest": "min(struct(uses, token)).token"}
+    candidates = stage(members.groupBy("tokens").agg(*[F.expr(value).alias(name) for name, value in rule.items()]))
+
+    supports = _containing(baskets, candidates).groupBy("tokens", "verdict").agg(F.sum("n").alias("n"))
+    best = supports.groupBy("tokens").agg(F.expr("max(struct(n, verdict)) AS best"), F.expr("sum(n) AS n"))
+    measured = best.selectExpr("tokens", "best.verdict", "best.n AS support", "best.n / n AS confidence")
+    strong = measured.where((F.col("support") >= floor) & (F.col("confidence") >= min_confidence))
+    return _needed(stage(strong), max_tokens).join(candidates, "tokens")

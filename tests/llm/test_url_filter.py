@@ -7,8 +7,10 @@ from collections import Counter
 from itertools import combinations
 
 from lossline.llm import queries
+from lossline.llm.corpus import load
 from lossline.llm.url_filter import judge_urls, weak_labels
 from lossline.llm.url_rules import mine_rules
+from tests.helpers import column
 from tests.llm.helpers import by_id, corpus_table
 
 LONG_PATH = "/es/" + "/".join(f"part{n}" for n in range(3000))
@@ -65,7 +67,9 @@ def test_a_learnt_combination_blocks_new_hosts_but_neither_of_its_words_does(spa
 def test_weak_labels_teach_the_company_of_unwanted_words_but_not_a_language(spark):
     kinds = ["lucky-casino.test/en", "example.org/es", "library.test/es", "alphabets.test/en"]
     urls = ["http://lucky.test/", None, *(f"http://{kind}/{n}" for n in range(20, 40) for kind in kinds)]
-    pages = corpus_table(spark, "pages", enumerate(urls))
+    hidden = "<script>casino()</script><!-- casino --><a href='casino'>Alphabets</a>"
+    texts = ["<p>Our <b>Casino</b>" if "lucky-" in (url or "") else url and hidden for url in urls]
+    pages = corpus_table(spark, "pages", zip(range(len(urls)), urls, texts))
     found = by_id(judge_urls(pages, queries.URL_POLICY, weak_labels(pages, queries.URL_POLICY)), "page_id")
     blocked = {row["host"] for row in found.values() if row["verdict"] == "block"}
     assert blocked == {"lucky.test", "lucky-casino.test", "example.org"} and found[0]["mined_rule"] == "host:lucky"
@@ -74,11 +78,44 @@ def test_weak_labels_teach_the_company_of_unwanted_words_but_not_a_language(spar
 def test_a_hot_clean_host_hides_no_small_spam_host(spark, either_size):
     spam = [f"http://cheap-pills.test/offer{n}" for n in range(6)]
     urls = ["http://free-bets.test/", *spam, *(f"http://library.test/book{n}" for n in range(5993))]
-    labelled = weak_labels(corpus_table(spark, "pages", enumerate(urls)), {})
-    pages = corpus_table(spark, "pages", [*enumerate(urls), (-1, "http://cheap-pills.test/unlabelled")])
-    found = by_id(judge_urls(pages, {}, labelled), "page_id")
+    texts = ["free bets", *["cheap pills"] * 6, *["a book"] * 5993]
+    labelled = weak_labels(corpus_table(spark, "pages", zip(range(6000), urls, texts)), {})
+    unlabelled = [(-1, "http://cheap-pills.test/unlabelled"), (-2, "http://pills.test/")]
+    found = by_id(judge_urls(corpus_table(spark, "pages", [*enumerate(urls), *unlabelled]), {}, labelled), "page_id")
     blocked = {n: row["mined_rule"] for n, row in found.items() if row["verdict"] == "block"}
-    assert len(found) == 6001 and blocked == dict.fromkeys(range(-1, 7), "host:cheap") | {0: None}
+    assert len(found) == 6002 and blocked == dict.fromkeys([-1, *range(1, 7)], "host:cheap") | {-2: "host:pills"}
+
+
+def test_verdicts_equal_a_plain_matcher_over_all_rules_of_four_tokens(spark):
+    chance = random.Random(7)
+    seen = [{*own, *["twin"] * ("a" in own)} for own in (chance.sample("abcdefg", 5) for _ in range(200))]
+    rows = [(sorted(own), "block" if own >= {*"abcd"} else "allow") for own in seen]
+    counts = Counter((part, verdict) for own, verdict in rows for n in range(1, 5) for part in combinations(own, n))
+    confidence = {(p, v): n / (counts[p, "allow"] + counts[p, "block"]) for (p, v), n in counts.items() if n >= 5}
+    rules = sorted((-value, -counts[p, v], len(p), p, v) for (p, v), value in confidence.items() if value >= 0.9)
+    rules.sort(key=lambda rule: rule[-1] == "allow")
+
+    asked = [own for n in (2, 4, 6) for own in combinations([*"abcdefg", "twin"], n)]
+    pages = corpus_table(spark, "pages", enumerate(f":///{'/'.join(own)}" for own in asked))
+    labelled = spark.createDataFrame([(f":///{'/'.join(own)}", verdict) for own, verdict in rows], ["url", "verdict"])
+    found = by_id(judge_urls(pages, {}, labelled, max_tokens=4), "page_id").values()
+    for own, row in zip(asked, found, strict=True):
+        fitting = ((v, " & ".join(f"path:{token}" for token in p)) for *_, p, v in rules if set(p) <= set(own))
+        assert (row["verdict"], row["mined_rule"]) == next(fitting, ("allow", None))
+    assert "path:b & path:c & path:d & path:twin" in {row["mined_rule"] for row in found}
+
+
+def test_of_equally_long_entries_the_first_in_the_alphabet_decides(spark):
+    pages, rules = corpus_table(spark, "pages", [(0, "http://a.test/xy")]), {"test/xy": "allow", "a.test/": "block"}
+    assert judge_urls(pages, rules).select("rule", "verdict").collect() == [("a.test/", "block")]
+
+
+def test_rules_find_the_unwanted_pages_that_were_held_out_from_mining(spark, large_data_dir):
+    pages = load(spark, large_data_dir, "pages")
+    held_out, labelled = pages.where("page_id % 3 = 0"), weak_labels(pages.where("page_id % 3 != 0"), {})
+    blocked = judge_urls(held_out.drop("html"), {}, labelled).where("verdict = 'block'").join(pages, "page_id")
+    unwanted = weak_labels(held_out, {}).where("verdict = 'block'")
+    assert column(blocked, "url", "url") == column(unwanted, "url", "url") != []
 
 
 def test_no_pages_and_no_rules(spark):
