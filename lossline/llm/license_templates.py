@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+from itertools import product
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One wording of a licence. A match must include the ``key_words``, which tell it from its look-alikes."""
+    """One wording of a licence. Its ``key_phrases`` tell it from its look-alikes, and must be there word for word."""
 
     license: str
     text: str
-    key_words: str = ""
+    key_phrases: tuple[str, ...] = ()
 
 
-# The short and the full names of the Creative Commons licences, and their versions.
+# The short and the full names of the Creative Commons licences, and their versions with what each is called.
 CREATIVE_COMMONS = {
     "BY": "Attribution",
     "BY-SA": "Attribution-ShareAlike",
@@ -22,20 +23,23 @@ CREATIVE_COMMONS = {
     "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
-CREATIVE_COMMONS_VERSIONS = ("3.0", "4.0")
+CREATIVE_COMMONS_VERSIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
 
-# Licences by identifier: the name that a one-line notice gives them, and the words that tell them apart.
+# Licences by identifier, with the name that a one-line notice gives them.
 NAMES = {
-    "MIT": ("MIT License", "mit"),
-    "ISC": ("ISC License", "isc"),
-    "Apache-2.0": ("Apache License, Version 2.0", "apache 2"),
-    "MPL-2.0": ("Mozilla Public License, Version 2.0", "mozilla 2"),
-    "BSD-2-Clause": ("BSD 2-Clause License", "bsd 2"),
-    "BSD-3-Clause": ("BSD 3-Clause License", "bsd 3"),
-    "GPL-2.0": ("GNU General Public License, version 2", "gnu 2"),
-    "GPL-3.0": ("GNU General Public License, version 3", "gnu 3"),
-    "LGPL-3.0": ("GNU Lesser General Public License, version 3", "lesser 3"),
-    "AGPL-3.0": ("GNU Affero General Public License, version 3", "affero 3"),
+    "MIT": "MIT License",
+    "ISC": "ISC License",
+    "Apache-2.0": "Apache License, Version 2.0",
+    "MPL-2.0": "Mozilla Public License, Version 2.0",
+    "BSD-2-Clause": "BSD 2-Clause License",
+    "BSD-3-Clause": "BSD 3-Clause License",
+    "BSD-4-Clause": "BSD 4-Clause License",
+    "GPL-2.0": "GNU General Public License, version 2",
+    "GPL-3.0": "GNU General Public License, version 3",
+    "LGPL-2.0": "GNU Library General Public License, version 2",
+    "LGPL-2.1": "GNU Lesser General Public License, version 2.1",
+    "LGPL-3.0": "GNU Lesser General Public License, version 3",
+    "AGPL-3.0": "GNU Affero General Public License, version 3",
 }
 
 # The standard grants and file headers of these licences, as their publishers word them.
@@ -57,35 +61,55 @@ notice, this list of conditions and the following disclaimer in the documentatio
 the distribution."""
 BSD_THIRD_CLAUSE = """3. Neither the name of the copyright holder nor the names of its contributors may be used to
 endorse or promote products derived from this software without specific prior written permission."""
+BSD_ADVERTISING_CLAUSE = """3. All advertising materials mentioning features or use of this software must display the
+following acknowledgement: This product includes software developed by"""
 UNLICENSE_OPENING = "This is free and unencumbered software released into the public domain."
 GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the {}
 as published by the Free Software Foundation, either {} of the License, or (at your option) any later version."""
 
 
+def _named_templates(identifier: str, name: str) -> list[Template]:
+    title, _, version = name.partition(", ")
+    keys = (f"the {title}", *version.split()[1:])
+    openings = ("Licensed under the", "Released under the", "This work is licensed under the")
+    templates, tags = [Template(identifier, f"{opening} {name}", keys) for opening in openings], [identifier]
+    if title.startswith("GNU"):
+        templates.append(Template(identifier, GNU_HEADER.format(title, version), keys))
+        tags += [f"{identifier}-only", f"{identifier}-or-later"]
+    return templates + [_tag_template(identifier, tag) for tag in tags]
+
+
+def _tag_template(identifier: str, tag: str) -> Template:
+    return Template(identifier, f"SPDX-License-Identifier: {tag}", (f"Identifier: {tag}",))
+
+
+def _creative_commons_templates(short: str, version: str) -> list[Template]:
+    full = CREATIVE_COMMONS[short] if version == "4.0" else CREATIVE_COMMONS[short].replace("Derivatives", "Derivs")
+    identifier, name = f"CC-{short}-{version}", f"Creative Commons {full} {version}"
+    notice = f"This work is licensed under a {name} {CREATIVE_COMMONS_VERSIONS[version]} License"
+    one_line = Template(identifier, f"Licensed under CC {short} {version}", (identifier,))
+    return [one_line, Template(identifier, notice, (name,)), _tag_template(identifier, identifier)]
+
+
 def _default_templates() -> list[Template]:
+    four_clauses = f"{BSD_GRANT} {BSD_ADVERTISING_CLAUSE} {BSD_THIRD_CLAUSE.replace('3', '4')}"
     templates = [
         Template("MIT", MIT_GRANT),
         Template("ISC", ISC_GRANT),
-        Template("Apache-2.0", APACHE_HEADER, "apache"),
-        Template("MPL-2.0", MOZILLA_HEADER, "mozilla"),
+        Template("Apache-2.0", APACHE_HEADER, ("the Apache License",)),
+        Template("MPL-2.0", MOZILLA_HEADER, ("the Mozilla Public License",)),
         Template("BSD-2-Clause", BSD_GRANT),
-        Template("BSD-3-Clause", f"{BSD_GRANT} {BSD_THIRD_CLAUSE}", "endorse"),
-        Template("Unlicense", UNLICENSE_OPENING, "unencumbered"),
-        Template("CC0-1.0", "CC0 1.0 Universal Public Domain Dedication", "cc0"),
-        Template("All-Rights-Reserved", "All rights reserved.", "all rights reserved"),
+        Template("BSD-3-Clause", f"{BSD_GRANT} {BSD_THIRD_CLAUSE}", ("endorse",)),
+        Template("BSD-4-Clause", four_clauses, ("advertising",)),
+        Template("Unlicense", UNLICENSE_OPENING, ("unencumbered",)),
+        Template("CC0-1.0", "CC0 1.0 Universal Public Domain Dedication", ("CC0",)),
+        Template("All-Rights-Reserved", "All rights reserved.", ("all", "rights", "reserved")),
+        *(_tag_template(identifier, identifier) for identifier in ("Unlicense", "CC0-1.0")),
     ]
-    for identifier, (name, key_words) in NAMES.items():
-        openings = ("Licensed under the", "Released under the", "This work is licensed under the")
-        templates += [Template(identifier, f"{opening} {name}", key_words) for opening in openings]
-        templates.append(Template(identifier, f"SPDX-License-Identifier: {identifier}", identifier))
-        if name.startswith("GNU"):
-            templates.append(Template(identifier, GNU_HEADER.format(*name.split(", ")), key_words))
-    for short, full in CREATIVE_COMMONS.items():
-        for version in CREATIVE_COMMONS_VERSIONS:
-            identifier = f"CC-{short}-{version}"
-            templates.append(Template(identifier, f"Licensed under CC {short} {version}", identifier))
-            notice = f"This work is licensed under a Creative Commons {full} {version} International License"
-            templates.append(Template(identifier, notice, f"{full} {version}"))
+    for identifier, name in NAMES.items():
+        templates += _named_templates(identifier, name)
+    for short, version in product(CREATIVE_COMMONS, CREATIVE_COMMONS_VERSIONS):
+        templates += _creative_commons_templates(short, version)
     return templates
 
 

@@ -10,8 +10,10 @@ can drift. Each task scans its own documents; nothing is shuffled.
 from __future__ import annotations
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +32,9 @@ from lossline.runtime.parallel import spread
 GRAM_WORDS, WINDOW_GRAMS = 2, 2
 MATCH, MISMATCH, GAP = 2, -1, -1
 MAX_TEMPLATE_WORDS = 2_000_000
+UNKNOWN_VARIANT = "Unknown-Variant"
+# What follows a notice if its last word is only the start of a name or a version.
+NAME_GOES_ON = re.compile(rb"-[A-Za-z0-9]|\.[1-9]")
 NOTICE = pa.struct(
     {"license": pa.string(), "start": pa.int64(), "end": pa.int64(), "coverage": pa.float64(), "notice": pa.string()}
 )
@@ -76,6 +81,16 @@ def banded_alignment(template: Sequence[int], text: Sequence[int], offset: int,
     return Alignment(best[0], matched[::-1])
 
 
+def _hashed(texts: Sequence[str]) -> list[list[int]]:
+    words = Words.split(pa.array(texts, pa.string()), AT_PUNCTUATION)
+    hashes = words.hashes().tolist()
+    return [hashes[start:end] for start, end in pairwise(words.bounds)]
+
+
+def _holds(words: list[int], phrase: list[int]) -> bool:
+    return any(words[start : start + len(phrase)] == phrase for start in range(len(words)))
+
+
 class TemplateIndex:
     """Templates as words, and for each of their fingerprints the templates and places where it occurs."""
 
@@ -85,10 +100,10 @@ class TemplateIndex:
             raise TooLargeError(f"Scan for at most {MAX_TEMPLATE_WORDS:,} words of templates at a time.")
         if (words.counts < GRAM_WORDS + WINDOW_GRAMS - 1).any():
             raise ValueError("A template needs at least three words.")
-        keys = Words.split(pa.array([template.key_words for template in templates], pa.string()), AT_PUNCTUATION)
         self.licenses, self.min_coverage = [template.license for template in templates], min_coverage
         self.words = [own.tolist() for own in np.split(words.hashes(), words.bounds[1:-1])]
-        self.key_words = [set(own.tolist()) for own in np.split(keys.hashes(), keys.bounds[1:-1])]
+        self.key_phrases = [_hashed(template.key_phrases) for template in templates]
+        self.key_words = [{word for phrase in own for word in phrase} for own in self.key_phrases]
         self.bands = np.maximum(np.ceil(words.counts * (1 - min_coverage)), 1).astype(np.int64)
 
         positions, prints = winnow(words.hashes(), words.bounds)
@@ -118,8 +133,8 @@ class TemplateIndex:
         chosen = first[enough[np.argsort(-votes[enough], kind="stable")]]
         return zip(*(values[chosen].tolist() for values in (texts, templates, offsets, positions)))
 
-    def matches(self, words: Words) -> Iterator[tuple[int, int, int, int, float]]:
-        """The (text, template, first word, last word, coverage) of the best alignments that do not overlap."""
+    def matches(self, words: Words) -> Iterator[tuple[int, str, int, int, float]]:
+        """The (text, licence, first word, last word, coverage) of the best alignments that do not overlap."""
         hashes, found, explained = words.hashes(), [], defaultdict(set)
         for text, template, offset, position in self.candidates(hashes, words.bounds):
             if position in explained[template]:
@@ -131,31 +146,36 @@ class TemplateIndex:
             nearby = hashes[start : min(offset + len(own) + reach, words.bounds[text + 1])].tolist()
             # A notice already found next to this place must not draw the alignment away from it.
             nearby = [None if place in before else word for place, word in enumerate(nearby, start)]
+            if not self.key_words[template].issubset(nearby):
+                continue
             for band in (int(self.bands[template]), reach):
                 score, matched = banded_alignment(own, nearby, offset - start, band)
                 enough = len(matched) >= math.ceil(round(self.min_coverage * len(own), 9))
                 if enough and self.key_words[template] <= {nearby[place] for place in matched}:
                     first, last = start + matched[0], start + matched[-1]
                     before.update(range(first, last + 1))
-                    found.append((-score, -len(matched) / len(own), template, first, last, text))
-                if len(matched) == len(own) or not self.key_words[template].issubset(nearby):
+                    span = nearby[matched[0] : matched[-1] + 1]
+                    is_variant = not all(_holds(span, phrase) for phrase in self.key_phrases[template])
+                    found.append((-score, is_variant, -len(matched) / len(own), template, first, last, text))
+                if len(matched) == len(own):
                     break
         taken = np.zeros(len(hashes), bool)
-        for _, coverage, template, first, last, text in sorted(found):
+        for _, is_variant, coverage, template, first, last, text in sorted(found):
             if not taken[first : last + 1].any():
                 taken[first : last + 1] = True
-                yield text, template, first, last, -coverage
+                yield text, UNKNOWN_VARIANT if is_variant else self.licenses[template], first, last, -coverage
 
 
 def _scan_block(index: TemplateIndex, block: pa.RecordBatch) -> pa.RecordBatch:
     words = Words.split(block["text"], AT_PUNCTUATION)
     continuations = np.flatnonzero(np.frombuffer(words.data, np.uint8) >> 6 == 0b10)
     notices = [[] for _ in range(len(block))]
-    for text, template, first, last, coverage in sorted(index.matches(words), key=lambda match: match[2]):
+    for text, name, first, last, coverage in sorted(index.matches(words), key=lambda match: match[2]):
         edges = np.array([words.text_starts[text], words.starts[first], words.starts[last] + words.sizes[last]])
         origin, start, end = edges - np.searchsorted(continuations, edges)
-        wording = block["text"][text].as_buffer()[edges[1] - edges[0] : edges[2] - edges[0]].to_pybytes()
-        notices[text].append((index.licenses[template], start - origin, end - origin, coverage, wording))
+        written, (begins, stops) = memoryview(block["text"][text].as_buffer()), edges[1:] - edges[0]
+        name = UNKNOWN_VARIANT if NAME_GOES_ON.match(bytes(written[stops : stops + 2])) else name
+        notices[text].append((name, start - origin, end - origin, coverage, bytes(written[begins:stops])))
     return pa.record_batch([block["doc_id"], pa.array(notices, pa.list_(NOTICE))], SCANNED)
 
 
@@ -167,7 +187,8 @@ def scan_licenses(
     A notice has the ``license``, its ``start`` and exclusive ``end`` in code points from 0, the ``notice`` as written
     and its ``coverage``: the share of the template's words that it matches, at least ``min_coverage``. A place is
     aligned if it has ``min_votes`` of a template's fingerprints. Case in A-Z, punctuation and layout do not matter.
-    Of overlapping matches the best aligned one stays, then the best covered, then the first template.
+    Of overlapping matches the best aligned one stays, then the best covered, then the first template. A notice
+    whose licence name has words put into it or attached to it is an 'Unknown-Variant', never the licence it resembles.
 
     A null or empty text has no notices. Repeated rows are scanned alike, a null id stays null, other columns are
     ignored, and no rows give no rows.

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -8,8 +10,8 @@ from hypothesis import strategies as st
 
 from lossline.llm import queries
 from lossline.llm.arrays import mix
-from lossline.llm.license_templates import MIT_GRANT, TEMPLATES
-from lossline.llm.licenses import GAP, MATCH, MISMATCH, banded_alignment, scan_licenses, winnow
+from lossline.llm.license_templates import GNU_HEADER, MIT_GRANT, TEMPLATES
+from lossline.llm.licenses import GAP, MATCH, MISMATCH, UNKNOWN_VARIANT, banded_alignment, scan_licenses, winnow
 from tests.llm.helpers import ODD_TEXTS, by_id, documents, prose, with_repeats
 
 WORDS = st.lists(st.integers(0, 3), max_size=12)
@@ -67,6 +69,49 @@ def test_a_long_clause_added_or_removed_in_the_middle_leaves_one_notice(spark):
     assert [own["notice"] for own in beside_another] == [MIT_GRANT[:-1], edited[1][:-1]]
 
 
+def test_a_restricted_or_unknown_variant_is_never_named_as_a_freer_licence(spark):
+    commons = "This work is licensed under a Creative Commons Attribution-{} 3.0 Unported License.".format
+    lesser = GNU_HEADER.format("GNU Lesser General Public License", "version 2.1").replace("program", "library")
+    cases = {
+        commons("NoDerivs"): "CC-BY-ND-3.0",
+        commons("NonCommercial-NoDerivs"): "CC-BY-NC-ND-3.0",
+        lesser: "LGPL-2.1",
+        "SPDX-License-Identifier: CC-BY-4.0": "CC-BY-4.0",
+        "SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0",
+        "SPDX-License-Identifier: BSD-3-Clause-No-Nuclear-License": UNKNOWN_VARIANT,
+        # These licences are made up for the test.
+        commons("NoRobots"): UNKNOWN_VARIANT,
+        "Licensed under CC BY-XX 4.0": UNKNOWN_VARIANT,
+        "Released under the Restricted MIT License": UNKNOWN_VARIANT,
+        GNU_HEADER.format("GNU Narrower General Public License", "version 3"): UNKNOWN_VARIANT,
+    }
+    assert [[n["license"] for n in own] for own in notices(spark, list(cases))] == [[name] for name in cases.values()]
+
+
+def test_the_scan_equals_aligning_every_template_with_every_text(spark):
+    def words_of(text):
+        return re.findall("[a-z0-9]+", text.lower())
+
+    def best_of_all(text):
+        found = []
+        for number, template in enumerate(TEMPLATES):
+            own, keys = words_of(template.text), list(map(words_of, template.key_phrases))
+            if all(set(key) <= set(text) for key in keys):
+                score, matched = banded_alignment(own, text, 0, len(own) + len(text))
+                if len(matched) >= 0.7 * len(own) and all(set(key) <= {text[n] for n in matched} for key in keys):
+                    span = " ".join(["", *text[matched[0] : matched[-1] + 1], ""])
+                    altered = any(" ".join(["", *key, ""]) not in span for key in keys)
+                    found.append((-score, altered, -len(matched) / len(own), number))
+        return [(UNKNOWN_VARIANT if bad else TEMPLATES[n].license, -share) for _, bad, share, n in sorted(found)[:1]]
+
+    chance, texts = random.Random(2), [words_of(own.text) for own in TEMPLATES if len(words_of(own.text)) >= 9]
+    for text in texts:
+        place = chance.randrange(len(text))
+        text[place : place + chance.randint(0, 1)] = ["other"] * chance.randint(0, 1)
+    found = notices(spark, map(" ".join, texts))
+    assert [[(n["license"], n["coverage"]) for n in own] for own in found] == list(map(best_of_all, texts))
+
+
 def test_near_misses_and_odd_rows_have_no_notices(spark):
     texts = ["Released under the Zork License", "all rights", "reserved", MIT_GRANT[:150], *ODD_TEXTS]
     assert [row.notices for row in scan_licenses(with_repeats(spark, texts)).collect()] == [[]] * (len(texts) + 3)
