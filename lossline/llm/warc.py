@@ -13,7 +13,7 @@ import re
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import islice
+from itertools import islice, pairwise
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -35,9 +35,10 @@ UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 UNKNOWN_URL = "about:blank"
 RECORDS_PER_ARCHIVE = 5000
 COMPRESSION_LEVEL = 3
-READ_BYTES = 1 << 14
+READ_BYTES, PIECE_BYTES = 1 << 14, 8 << 20
+GZIP_MAGIC, RECORD_START = b"\x1f\x8b", b"WARC/"
 # Spark's writer chooses the name of an archive, which gets its proper ending afterwards.
-WRITTEN_NAMES, FINAL_NAMES = "part-*.txt", "*.warc.gz"
+WRITTEN_NAMES = "part-*.txt"
 RENAMES_AT_ONCE = 32
 CAPTURE = pa.schema(
     {
@@ -56,7 +57,7 @@ CAPTURE = pa.schema(
 
 
 class DamagedArchiveError(ValueError):
-    """An archive is cut short, or a record does not agree with its own headers."""
+    """A file is no archive or is cut short, or a record does not agree with its own headers."""
 
 
 def _digest(payload: bytes) -> str:
@@ -143,7 +144,8 @@ def write_archives(
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the smallest id is a response and
     the others are revisits of it. A null ``html`` is an empty payload, a missing URL is ``about:blank``, and a
     missing time is the start of 1970. Rows without ``page_id`` are left out, and rows that share one count once,
-    with the greatest ``html``. Other columns are ignored, and no pages give a folder without records.
+    with the greatest ``html``. Pages of any length are stored whole. Other columns are ignored, and no pages give a
+    folder without records.
     """
     instant = F.col(time_column).cast("timestamp") if time_column else F.lit(None).cast("timestamp")
     utc = F.lit(UNKNOWN_DATE).cast("timestamp_ntz") + F.make_dt_interval(secs=F.unix_seconds(instant))
@@ -160,20 +162,60 @@ def write_archives(
 
 
 def _inflate(archive: str, content: memoryview) -> Iterator[tuple[int, int, bytes]]:
-    """The offset, stored size and content of each gzip member."""
+    """The content of each gzip member, a large one in pieces, with the member's offset and how far it was read."""
     position = 0
     while (offset := position) < len(content):
-        stream, parts = zlib.decompressobj(wbits=31), []
+        stream, piece = zlib.decompressobj(wbits=31), bytearray()
         while not stream.eof:
             chunk = content[position : position + READ_BYTES]
             if not chunk:
                 raise DamagedArchiveError(f"{archive} ends inside the record at offset {offset}.")
             try:
-                parts.append(stream.decompress(chunk))
+                piece += stream.decompress(chunk)
             except zlib.error as error:
                 raise DamagedArchiveError(f"The record at offset {offset} of {archive} does not inflate.") from error
             position += len(chunk) - len(stream.unused_data)
-        yield offset, position - offset, b"".join(parts)
+            if stream.eof or len(piece) >= PIECE_BYTES:
+                yield offset, position, bytes(piece)
+                piece.clear()
+
+
+def _take_record(where: str, pending: bytearray) -> tuple[dict[str, str], bytes] | None:
+    """Remove the first record and return its headers and block, unless some of it is still to come."""
+    if not RECORD_START.startswith(pending[: len(RECORD_START)]):
+        raise DamagedArchiveError(f"There is no WARC record at {where}.")
+    if (head_end := pending.find(BLANK_LINE)) < 0:
+        return None
+    headers, start = _split_head(bytes(pending[:head_end]))[0], head_end + len(BLANK_LINE)
+    if not headers.get("content-length", "").isdecimal():
+        raise DamagedArchiveError(f"The record at {where} does not state its length.")
+    end = start + int(headers["content-length"])
+    if len(pending) < end + len(BLANK_LINE):
+        return None
+    if not pending.startswith(BLANK_LINE, end):
+        raise DamagedArchiveError(f"The record at {where} does not match its headers.")
+    block = bytes(pending[start:end])
+    del pending[: end + len(BLANK_LINE)]
+    return headers, block
+
+
+def _records(archive: str, content: memoryview) -> Iterator[tuple[int, int, dict[str, str], bytes]]:
+    """Walk an archive by ``Content-Length``: each record's offset, stored size, headers and block.
+
+    In a gzipped archive, those bytes start with the member in which the record does, and may hold others too.
+    """
+    is_plain, pending = bytes(content[: len(GZIP_MAGIC)]) != GZIP_MAGIC, bytearray()
+    cuts = pairwise([*range(0, len(content), PIECE_BYTES), len(content)])
+    for start, end, piece in ((a, b, content[a:b]) for a, b in cuts) if is_plain else _inflate(archive, content):
+        if not pending:
+            offset = start
+        pending += piece
+        while record := _take_record(f"offset {offset} of {archive}", pending):
+            stop = end - len(pending) if is_plain else end
+            yield offset, stop - offset, *record
+            offset = stop if is_plain else start
+    if pending:
+        raise DamagedArchiveError(f"{archive} ends inside the record at offset {offset}.")
 
 
 def _page_id(record_id: str) -> int | None:
@@ -186,14 +228,13 @@ def parse_archive(archive: str, content: memoryview) -> Iterator[dict]:
 
     A response's size and digest are taken from its bytes and checked. A revisit states those of the full payload.
     """
-    for offset, stored_bytes, record in _inflate(archive, content):
-        headers, block = _split_head(record)
+    for offset, stored_bytes, headers, block in _records(archive, content):
         if (kind := headers.get("warc-type")) not in ("response", "revisit"):
             continue
-        http, payload = _split_head(block.removesuffix(BLANK_LINE))
+        http, payload = _split_head(block)
         method, _, digest = headers.get("warc-payload-digest", "").partition(":")
         found = _digest(payload) if kind == "response" else digest
-        if len(block) != int(headers["content-length"]) + len(BLANK_LINE) or method == "sha1" and found != digest:
+        if method == "sha1" and found != digest:
             raise DamagedArchiveError(f"The record at offset {offset} of {archive} does not match its headers.")
         stated_size = int(size) if (size := http.get("content-length", "")).isdecimal() else None
         yield {
@@ -212,11 +253,12 @@ def parse_archive(archive: str, content: memoryview) -> Iterator[dict]:
 
 
 def archive_files(spark: SparkSession, path: str) -> DataFrame:
-    """The name (``archive``) and ``content`` of each archive in a folder. A task holds an archive at a time.
+    """The name (``archive``) and ``content`` of each file below a folder. A task holds a file at a time.
 
-    Archives that an interrupted run had written but not yet renamed are read too.
+    Every file is taken for an archive whatever its ending, so none is overlooked. As everywhere in Spark, names that
+    start with a dot or an underscore are hidden.
     """
-    found = spark.read.format("binaryFile").load(path, pathGlobFilter=f"{{{FINAL_NAMES},{WRITTEN_NAMES}}}")
+    found = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
     return found.selectExpr("_metadata.file_name AS archive", "content")
 
 
@@ -228,7 +270,10 @@ def parsed_files(batches: Iterable[pa.RecordBatch]) -> Iterator[Iterator[dict]]:
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """One row per response or revisit in a folder of archives, with its ``payload``. Damage is an error."""
+    """One row per response or revisit in a folder of archives, with its ``payload``.
+
+    Archives may be plain, or gzipped by record, as a whole or in blocks. Damage, or any other file, is an error.
+    """
     layout = CAPTURE.append(pa.field("payload", pa.binary()))
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

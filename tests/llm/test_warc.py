@@ -10,6 +10,7 @@ from collections import Counter
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from lossline.llm import queries, warc
@@ -88,6 +89,25 @@ def test_a_huge_record_is_whole_and_damage_is_an_error():
             list(warc.parse_archive("x", memoryview(damaged)))
 
 
+def test_archives_are_read_however_they_are_compressed_and_other_files_are_refused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "PIECE_BYTES", 97)
+    payloads = [b"one", b"two\r\n\r\nWARC/1.1\r\n\r\n" * 40, b""]
+    records = [b"WARC/1.1\r\nWARC-Type: warcinfo\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"]
+    records += [warc._record(n, "http://a.test/", warc.UNKNOWN_DATE, own, None) for n, own in enumerate(payloads)]
+    plain = b"".join(records)
+    blocks = b"".join(gzip.compress(plain[start : start + 300]) for start in range(0, len(plain), 300))
+    archives = {"plain.warc": plain, "whole.warc.gz": gzip.compress(plain), "blocks.WARC.GZ": blocks}
+    for name, content in archives.items():
+        (tmp_path / name).write_bytes(content)
+    found = as_dicts(warc.read_records(spark, str(tmp_path)), "archive", "page_id")
+    assert [row["payload"] for row in found] == payloads * 3 and capture_index(spark, str(tmp_path)).count() == 9
+    assert [plain[row["offset"] :][: row["stored_bytes"]] for row in found[3:6]] == records[1:]
+
+    (tmp_path / "notes.txt").write_text("not an archive")
+    with pytest.raises(PythonException, match="no WARC record at offset 0 of notes.txt"):
+        warc.read_records(spark, str(tmp_path)).count()
+
+
 def test_no_pages_give_an_empty_index(spark, tmp_path):
     warc.write_archives(corpus_table(spark, "pages", []), f"{tmp_path}/archives")
     assert capture_index(spark, f"{tmp_path}/archives").collect() == []
