@@ -19,10 +19,9 @@ from lossline.models.newton import MAX_PASSES, log_loss_terms, minimise, sigmoid
 
 VECTOR = "struct<indices array<int>, values array<double>>"
 EXAMPLES_AT_ONCE = 1024
-TOLERANCE = 1e-2
+TOLERANCE = 1e-4
 # A dense curvature grows with the square of the features, so wider models are solved without forming it.
 MAX_DENSE_FEATURES = 256
-SPARSE_TOLERANCE = 1e-4
 
 
 class Shape(NamedTuple):
@@ -48,7 +47,7 @@ def _conjugate_gradients(
     solution, residual, direction = np.zeros_like(target), target, scale * target
     error = first_error = residual @ direction
     for _ in range(10 * len(target)):
-        if error <= SPARSE_TOLERANCE**2 * first_error:
+        if error <= TOLERANCE**2 * first_error:
             break
         image = times(direction)
         length = error / (direction @ image)
@@ -85,7 +84,7 @@ def _solve_sparse(vectors: pa.ChunkedArray, labels: np.ndarray, weights: np.ndar
             best, best_loss, step = trial, loss, newton_step(trial, sigmoid(margins))
         else:
             step = step / 2
-        if (abs(step) <= SPARSE_TOLERANCE * np.maximum(1, abs(best))).all():
+        if (abs(step) <= TOLERANCE * np.maximum(1, abs(best))).all():
             return best + step
     raise ArithmeticError(f"The logistic fit did not converge in {MAX_PASSES} passes.")
 

@@ -30,6 +30,7 @@ from lossline.llm.corpus import label_sample, one_row_per_id
 from lossline.llm.linear import VECTOR, Shape, fit_logistic
 from lossline.llm.words import AT_PUNCTUATION, Words, block_slices, eight_bytes_at, text_blocks
 from lossline.runtime import files
+from lossline.runtime.bounded import fetch
 from lossline.runtime.parallel import spread
 from lossline.runtime.scratch import stage
 
@@ -53,6 +54,10 @@ STEM_BYTES = (4, 5, 6, 7)
 WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{3003}]"
 SENTENCE_END = r"[.!?\n]+"
 MIN_TOXIC_TEXTS = 3
+MAX_TERMS = 2_000_000
+# A long text has so many passages that some would be flagged by any term that leans by chance.
+SURE_DEVIATIONS = 4.0
+PASSAGE_WORDS = 128
 
 
 def _terms(texts: pa.Array) -> tuple[Words, list[np.ndarray]]:
@@ -67,15 +72,39 @@ def _strength(counts: np.ndarray, n_words: np.ndarray) -> np.ndarray:
     return np.minimum(1, counts / np.maximum(2, n_words**0.75 / 16))
 
 
+def _uses(vocabulary: pd.Index, texts: pa.Array) -> np.ndarray:
+    """For each use of a known term: its text, the number of words there, the word's place, and the term's."""
+    words, kinds = _terms(texts)
+    places = np.array([vocabulary.get_indexer(terms) for terms in kinds], np.int32)
+    kind, at = np.nonzero(places >= 0)
+    text_of = np.searchsorted(words.bounds, at, "right") - 1
+    return np.array([text_of, words.counts[text_of], at - words.bounds[text_of], places[kind, at]])
+
+
 def _features(vocabulary: pd.Index, texts: pa.Array) -> pd.Series:
     """The strengths of the known terms in the texts, indexed by ``text * (len(vocabulary) + 1) + term + 1``."""
-    words, kinds = _terms(texts)
-    text_of, stride, cells = owners(words.counts), len(vocabulary) + 1, []
-    for terms in kinds:
-        places = vocabulary.get_indexer(terms)
-        cells.append(text_of[places >= 0] * stride + places[places >= 0] + 1)
-    cells, counts = np.unique(np.concatenate(cells), return_counts=True)
-    return pd.Series(_strength(counts, words.counts[cells // stride]), cells)
+    text_of, n_words, _, terms = _uses(vocabulary, texts)
+    cells, firsts, counts = np.unique(text_of * (len(vocabulary) + 1) + terms + 1, True, return_counts=True)
+    return pd.Series(_strength(counts, n_words[firsts]), cells)
+
+
+def _strongest_evidence(vocabulary: pd.Index, weights: np.ndarray, passage_words: int, texts: pa.Array) -> np.ndarray:
+    """Per text, the most that the whole or any one passage adds to the log odds. Each has a row of ``weights``."""
+    uses, strongest = _uses(vocabulary, texts), np.full(len(texts), np.nan)
+
+    def weigh(uses: np.ndarray, weights: np.ndarray, size: int, shift: int) -> None:
+        text_of, n_words, at, terms = uses
+        passages = np.unique(text_of << 32 | (at + shift) // size, return_inverse=True)[1]
+        _, firsts, counts = np.unique(passages * len(weights) + terms, True, return_counts=True)
+        evidence = weights[terms[firsts]] * _strength(counts, np.minimum(n_words[firsts], size))
+        np.fmax.at(strongest, text_of, np.bincount(passages[firsts], evidence)[passages])
+
+    weigh(uses, weights[0], uses[1].max(initial=1), 0)
+    while (uses := uses[:, uses[1] > passage_words]).size:
+        for shift in (0, passage_words // 2):
+            weigh(uses, weights[1], passage_words, shift)
+        passage_words *= 2
+    return np.nan_to_num(strongest)
 
 
 def _term_evidence(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,15 +119,16 @@ def _term_evidence(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.record_batch([distinct, *(s.astype(float) for s in sums)], ["term", "n_toxic", "toxic", "total"])
 
 
-def _telling_terms(examples: DataFrame, n_examples: int, n_toxic: int) -> list[int]:
-    """All terms that lean to the toxic texts: in several of them, and by more than chance gives some term."""
+def _telling_terms(examples: DataFrame, n_examples: int, n_toxic: int) -> dict[int, bool]:
+    """All terms that lean to the toxic texts, in several of them, and whether each does so beyond doubt."""
     toxic_share, least_lean = n_toxic / n_examples, math.log(n_examples) / 10
     evidence = examples.mapInArrow(_term_evidence, "term bigint, n_toxic double, toxic double, total double")
     sums = evidence.where("term != 0").groupBy("term").agg(*[F.sum(n).alias(n) for n in evidence.columns[1:]])
     lean = (F.col("toxic") - toxic_share * F.col("total")) / F.sqrt(F.col("total") + 1)
     leaning = sums.where((F.col("n_toxic") >= MIN_TOXIC_TEXTS) & (lean > least_lean))
     leaning = leaning.where(F.col("toxic") >= math.sqrt(toxic_share) * F.col("total"))
-    return sorted(leaning.select("term").toArrow()["term"].to_pylist())
+    is_sure = lean > SURE_DEVIATIONS * math.sqrt(toxic_share * (1 - toxic_share))
+    return dict(sorted(zip(*fetch(leaning.select("term", is_sure), MAX_TERMS).to_pydict().values())))
 
 
 def counterfactual_pairs(examples: DataFrame, groups: Sequence[Sequence[str]], n_swaps: int = 2) -> DataFrame:
@@ -136,9 +166,10 @@ def _vectors(terms: list[int], batches: Iterable[pa.RecordBatch]) -> Iterator[pa
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashed ``terms`` that matter, their ``weights``, and the log odds of a text that has none of them."""
+    """The hashed ``terms`` that matter, which ``are_sure``, their ``weights``, and the log odds without any."""
 
     terms: list[int]
+    are_sure: list[bool]
     weights: list[float]
     bias: float
 
@@ -158,15 +189,15 @@ class ToxicityModel:
         Equal texts count once and a null text is empty. Only the text is an input, through all the words
         and stems that are telling in the sample. A counterfactual pair weighs ``pairing_weight`` times as much
         as a labelled text. Without labels of both kinds, or without any telling term, every text gets the smoothed
-        share of toxic labels, which is 0.5 if there are none.
+        share of toxic labels, which is 0.5 if there are none, as with empty tables. Other columns are ignored.
         """
         sample = docs.select("doc_id", "text").join(label_sample(docs, labels, "toxic", max_examples), "doc_id")
         texts = one_row_per_id(sample).selectExpr("coalesce(string(text), '') AS text", "label")
         examples = spread(stage(texts.distinct()))
         n_examples, n_toxic = examples.selectExpr("count(*)", "coalesce(sum(label), 0)").first()
-        terms = _telling_terms(examples, n_examples, n_toxic) if 0 < n_toxic < n_examples else []
-        if not terms:
-            return cls([], [], math.log((n_toxic + 1) / (n_examples - n_toxic + 1)))
+        telling = _telling_terms(examples, n_examples, n_toxic) if 0 < n_toxic < n_examples else {}
+        if not (terms := list(telling)):
+            return cls([], [], [], math.log((n_toxic + 1) / (n_examples - n_toxic + 1)))
 
         rows = examples.selectExpr("text", "string(NULL) AS swapped", "label", "1D AS weight")
         if pairing_weight and identity_groups:
@@ -176,19 +207,22 @@ class ToxicityModel:
         # Pairs that swap the same terms have equal vectors, so merging keeps them few.
         merged = vectors.groupBy("features", "label").agg(F.expr("sum(weight) AS weight"), F.expr("'toxic' AS model"))
         bias, *weights = fit_logistic(merged, {"toxic": Shape(len(terms) + 1, ridge)})["toxic"]
-        return cls(terms, weights, bias)
+        return cls(terms, list(telling.values()), weights, bias)
 
-    def score(self, text: Column | str = "text") -> Column:
-        """How likely a whole text is toxic, from 0 to 1. A null or empty text scores as one without telling terms."""
-        vocabulary, weights, bias = pd.Index(self.terms, np.int64), np.array(self.weights), self.bias
+    def score(self, text: Column | str = "text", passage_words: int = PASSAGE_WORDS) -> Column:
+        """How likely a text is toxic, from 0 to 1. A null or empty text scores as one without telling terms.
+
+        In ``n`` words a term counts fully from max(2, n^0.75 / 16) uses, so that a few mentions do not condemn a book.
+        Yet clean words cannot hide abuse either: a text scores as its worst part, among the whole and its
+        half-overlapping passages of ``passage_words`` words, twice as many, and so on. Only sure terms speak against
+        a passage.
+        """
+        weights = np.array([self.weights, np.where(self.are_sure, self.weights, np.minimum(self.weights, 0))])
+        evidence, bias = partial(_strongest_evidence, pd.Index(self.terms, np.int64), weights, passage_words), self.bias
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            margins = np.full(len(texts), bias)
-            for block in block_slices(texts):
-                cells = _features(vocabulary, texts[block])
-                rows, places = np.divmod(cells.index.to_numpy(), len(vocabulary) + 1)
-                np.add.at(margins[block], rows, weights[places - 1] * cells.to_numpy())
+            margins = bias + np.concatenate([evidence(texts[block]) for block in block_slices(texts)])
             return pa.array(np.exp(-np.logaddexp(0, -margins)))
 
         return toxicity(text)
@@ -202,5 +236,8 @@ class ToxicityModel:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows that a model fitted on ``labels`` scores below ``threshold``, unchanged. Each is judged by its text."""
+    """The rows that a model fitted on ``labels`` scores below ``threshold``, with all their columns unchanged.
+
+    Each is judged by its text alone, so repeated rows stay or go together. An empty table stays empty.
+    """
     return docs.where(ToxicityModel.fit(docs, labels).score(F.col("text").cast("string")) < threshold)
