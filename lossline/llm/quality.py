@@ -18,7 +18,8 @@ from operator import itemgetter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lossline.llm.corpus import label_sample, without
+from lossline.llm.corpus import label_sample, one_row_per_id, without
+from lossline.llm.lexicon import Lexicon, fit_lexicon
 from lossline.llm.linear import Shape, fit_logistic, margin
 from lossline.llm.quality_views import N_FEATURES, with_views
 from lossline.models.trees import probability
@@ -101,11 +102,12 @@ def _confident_verdicts(pool: DataFrame, weights: Weights, quotas: Sequence[int]
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Each view's calibrated ``weights`` and its ``share`` of the combined log odds."""
+    """Each view's calibrated ``weights`` and its ``share`` of the combined log odds, and the words that tell."""
 
     weights: Weights
     share: dict[str, float]
     metadata_columns: Sequence[str]
+    lexicon: Lexicon
     n_pseudo_labels: int = 0
 
     @classmethod
@@ -124,19 +126,21 @@ class QualityModel:
 
         A quarter of the labels is held back for calibration. In each of the ``exchanges`` each view labels about
         ``growth`` times as many documents as were trained on, in the same ratio of good to bad, and only those to
-        which it gives a probability of ``confidence`` or more. Documents without words or id teach nothing, and
-        repeated rows teach once. Without labels of both kinds both views know only the smoothed share of good ones.
+        which it gives a probability of ``confidence`` or more; among equally sure ones a hash of the id chooses.
+        Documents without words or id teach nothing, and repeated rows teach once. Without labels of both kinds both
+        views know only the smoothed share of good ones.
         """
         sample = label_sample(docs, labels, "quality", max_examples)
-        described = stage(with_views(spread(docs), metadata_columns).select("row.doc_id", "has_words", *VIEWS))
-        described = described.where("has_words AND doc_id IS NOT NULL")
-        known = _examples(described, sample.withColumn("teacher", F.lit("labels")), 1.0)
         is_held_back = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(CALIBRATION_PARTS)) == 0
+        lexicon = fit_lexicon(one_row_per_id(docs.select("doc_id", "text").join(sample.where(~is_held_back), "doc_id")))
+        views = with_views(spread(docs), metadata_columns, lexicon)
+        described = stage(views.select("row.doc_id", "has_words", *VIEWS)).where("has_words AND doc_id IS NOT NULL")
+        known = _examples(described, sample.withColumn("teacher", F.lit("labels")), 1.0)
         examples, counts = known.where(~is_held_back), ["count_if(label = 0)", "count_if(label = 1)"]
         n_bad, n_good = examples.where("model = 'content'").selectExpr(*counts).first()
         if not n_bad or not n_good:
             prior = {view: [math.log((n_good + 1) / (n_bad + 1))] + [0.0] * (N_FEATURES[view] - 1) for view in VIEWS}
-            return cls(prior, dict.fromkeys(VIEWS, 0.5), metadata_columns)
+            return cls(prior, dict.fromkeys(VIEWS, 0.5), metadata_columns, lexicon)
 
         pool, quotas = without(described, sample), [math.ceil(growth * count) for count in (n_bad, n_good)]
         for _ in range(exchanges):
@@ -147,11 +151,11 @@ class QualityModel:
         weights, errors = _calibrated(fit_logistic(examples, SHAPES), known.where(is_held_back))
         trust = {view: 1 / (PRIOR_ERROR + errors[view]) for view in VIEWS}
         share = {view: trust[view] / sum(trust.values()) for view in VIEWS}
-        return cls(weights, share, metadata_columns, examples.count() - len(VIEWS) * (n_bad + n_good))
+        return cls(weights, share, metadata_columns, lexicon, examples.count() - len(VIEWS) * (n_bad + n_good))
 
     def _scored(self, docs: DataFrame) -> DataFrame:
         log_odds = [margin(F.col(view), self.weights[view]).alias(view) for view in VIEWS]
-        rows = with_views(docs, self.metadata_columns).select("row", "has_words", *log_odds)
+        rows = with_views(docs, self.metadata_columns, self.lexicon).select("row", "has_words", *log_odds)
         columns = {f"{view}_score": F.col(view) for view in VIEWS}
         columns["score"] = sum(self.share[view] * F.col(view) for view in VIEWS)
         scores = [F.when(rows.has_words, probability(odds)).otherwise(0.0).alias(n) for n, odds in columns.items()]
@@ -162,7 +166,7 @@ class QualityModel:
         """For every row: ``doc_id``, ``content_score``, ``metadata_score`` and the combined ``score``, from 0 to 1.
 
         Higher means better. A null or blank text scores 0. Null metadata counts as unknown, repeated rows score
-        alike, other columns are ignored, and no rows give no rows.
+        alike, texts of any length are read whole, other columns are ignored, and no rows give no rows.
         """
         return self._scored(spread(docs)).select("row.doc_id", "content_score", "metadata_score", "score")
 
@@ -175,4 +179,5 @@ class QualityModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> QualityModel:
-        return cls(**json.loads(files.read_text(spark, path)))
+        stored = json.loads(files.read_text(spark, path))
+        return cls(**stored | {"lexicon": Lexicon(*stored["lexicon"])})

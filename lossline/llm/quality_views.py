@@ -7,12 +7,14 @@ from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossline.llm.arrays import distinct_in_runs, gram_hashes, lists, owners, run_sums
+from lossline.llm.lexicon import Lexicon
 from lossline.llm.words import AT_WHITESPACE, Words, block_slices, utf8
 
 # Kinds of characters whose share of a text is a feature.
@@ -26,23 +28,22 @@ CHARACTER_CLASSES = (
     "|/\\_",
     "()[]{}<>",
 )
-WORD_BUCKETS = 32
-WORD_SHAPES = 6
-N_FEATURES = {"content": 1 + len(CHARACTER_CLASSES) + WORD_SHAPES + WORD_BUCKETS, "metadata": 4096}
+WORD_SHAPES, WORD_LEANINGS = 6, 2
+N_FEATURES = {"content": 1 + len(CHARACTER_CLASSES) + WORD_SHAPES + WORD_LEANINGS, "metadata": 4096}
 # Added to the denominators of shares, so that a text of a few words does not look extreme.
 PRIOR_WORDS, PRIOR_BYTES = 8, 48
 MEASURES = "content array<float>, stored_bytes bigint, n_lines bigint, n_words bigint"
 
 
-def _content(texts: pa.Array, byte_counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per text: shares of character classes, of word shapes, of repeats and of hashed words; and its word count."""
+def _content(leanings: pd.Series, texts: pa.Array, byte_counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per text: shares of character classes, word shapes and repeats, how its words lean, and how many they are."""
     members = np.array([[chr(byte) in kind for kind in CHARACTER_CLASSES] for byte in range(256)], float)
     characters = byte_counts @ members / (byte_counts.sum(axis=1, keepdims=True) + PRIOR_BYTES)
 
     words = Words.split(texts, AT_WHITESPACE)
     hashes, text_of, per_text = words.hashes(), owners(words.counts), partial(run_sums, bounds=words.bounds)
     owned = hashes + text_of
-    _, uses, distinct_bounds = distinct_in_runs(hashes, words.bounds)
+    distinct, uses, distinct_bounds = distinct_in_runs(hashes, words.bounds)
     commonest = np.zeros(len(texts), np.int64)
     np.maximum.at(commonest, owners(np.diff(distinct_bounds)), uses - 1)
     triple_bounds = distinct_in_runs(gram_hashes(np.append(owned, [0, 0]), 3), words.bounds)[2]
@@ -54,24 +55,22 @@ def _content(texts: pa.Array, byte_counts: np.ndarray) -> tuple[np.ndarray, np.n
         words.counts - np.diff(triple_bounds),
         commonest,
     ]
-    buckets = np.bincount(text_of * WORD_BUCKETS + hashes % WORD_BUCKETS, minlength=len(texts) * WORD_BUCKETS)
-    by_word = np.column_stack([*shapes, buckets.reshape(-1, WORD_BUCKETS) / 4]) / (words.counts[:, None] + PRIOR_WORDS)
-    return np.hstack([3 * characters, by_word]).astype(np.float32), words.counts
+    n_distinct, leaning = np.diff(distinct_bounds), np.append(leanings, 0)[leanings.index.get_indexer(distinct)]
+    pulls = [np.bincount(owners(n_distinct), np.maximum(side * leaning, 0), len(texts)) for side in (1, -1)]
+    by_word = np.column_stack(shapes) / (words.counts[:, None] + PRIOR_WORDS)
+    by_lexicon = np.column_stack(pulls) / (n_distinct[:, None] + PRIOR_WORDS)
+    return np.hstack([3 * characters, by_word, by_lexicon]).astype(np.float32), words.counts
 
 
-def _measure_block(texts: pa.Array) -> pa.StructArray:
+def _measure_block(leanings: pd.Series, texts: pa.Array) -> pa.StructArray:
     encoded, compress = utf8(texts), zstandard.ZstdCompressor(1).compress
     byte_counts = np.array([np.bincount(np.frombuffer(text, np.uint8), minlength=256) for text in encoded])
-    content, n_words = _content(texts, byte_counts)
+    content, n_words = _content(leanings, texts, byte_counts)
     vectors = lists(content.ravel(), np.arange(len(texts) + 1) * content.shape[1])
     columns = [vectors, np.array([len(compress(text)) for text in encoded]), byte_counts[:, ord("\n")] + 1, n_words]
     return pa.StructArray.from_arrays(columns, ["content", "stored_bytes", "n_lines", "n_words"])
 
 
-def _measure(texts: pa.Array) -> pa.Array:
-    return pa.concat_arrays([_measure_block(texts[block]) for block in block_slices(texts)])
-
-
 def _metadata(columns: Sequence[str]) -> str:
     """SQL for the second view, which knows no word of the text: just columns, size, lines and compressibility."""
     size, density = "ln(1 + n_bytes) / 4", f"ln((measures.stored_bytes + {PRIOR_BYTES}) / (n_bytes + {PRIOR_BYTES}))"
@@ -83,13 +82,18 @@ def _metadata(columns: Sequence[str]) -> str:
     return f"struct(array({', '.join(indices)}) AS indices, array({', '.join(values)}) AS values)"
 
 
-def with_views(docs: DataFrame, metadata_columns: Sequence[str]) -> DataFrame:
+def with_views(docs: DataFrame, metadata_columns: Sequence[str], lexicon: Lexicon = Lexicon()) -> DataFrame:
     """Each ``row`` as a struct, whether it ``has_words``, and the vectors ``content`` and ``metadata``."""
-    text = F.col("text").cast("string")
+    text, leanings = F.col("text").cast("string"), pd.Series(lexicon.leanings, pd.Index(lexicon.words, np.int64), float)
+
+    @F.arrow_udf(MEASURES)
+    def measure(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_measure_block(leanings, texts[block]) for block in block_slices(texts)])
+
     measured = docs.select(
         F.struct("*").alias("row"),
         F.coalesce(F.octet_length(text), F.lit(0)).alias("n_bytes"),
-        F.arrow_udf(_measure, MEASURES)(text).alias("measures"),
+        measure(text).alias("measures"),
     )
     values = "concat(array(1D), CAST(measures.content AS array<double>)) AS values"
     content = f"struct(sequence(0, {N_FEATURES['content'] - 1}) AS indices, {values}) AS content"

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from lossline.llm import linear, queries
+from lossline.llm import linear, quality, queries, toxicity
 from lossline.llm.corpus import label_sample, load
 from lossline.llm.quality import QualityModel
 from lossline.llm.quality_views import with_views
 from lossline.llm.toxicity import THRESHOLD, ToxicityModel, counterfactual_pairs
-from tests.helpers import column, roc_area
+from tests.helpers import as_dicts, column, roc_area
 from tests.llm.helpers import ODD_TEXTS, by_id, corpus_table, documents, prose, with_repeats
 
 
@@ -40,6 +42,37 @@ def test_pairing_clears_neutral_mentions_and_keeps_abuse_flagged(spark, biased,
     assert all(0 < score < 0.3 for score in paired[:2] + paired[3:]) and paired[3] == paired[4]
 
 
+def plain_logistic(design, labels, weights, ridge):
+    """Newton's method on a dense matrix whose first column is the bias."""
+    penalty, fitted = ridge * (np.arange(design.shape[1]) > 0), np.zeros(design.shape[1])
+    for _ in range(200):
+        chances = 1 / (1 + np.exp(-design @ fitted))
+        curvature = (design.T * weights * chances * (1 - chances)) @ design + np.diag(penalty)
+        fitted -= np.linalg.solve(curvature, design.T @ (weights * (chances - labels)) + penalty * fitted) / 2
+    return fitted
+
+
+def test_toxicity_equals_a_plain_paired_logistic_model(spark, biased):
+    model, texts = ToxicityModel.fit(*biased), column(biased[0].where("doc_id < 360"), "text", "doc_id") + ODD_TEXTS[1:]
+
+    def vector(text):
+        words, kinds = toxicity._terms(pa.array([text]))
+        uses, enough = Counter(np.concatenate(kinds).tolist()), max(2, words.counts[0] ** 0.75 / 16)
+        return np.array([1, *(min(1, uses[term] / enough) for term in model.terms)])
+
+    rows = [(vector(text), n < 60, 1) for n, text in enumerate(texts)]
+    for text, swapped, count in counterfactual_pairs(documents(spark, texts), toxicity.IDENTITY_GROUPS).collect():
+        rows += [(vector(text) - vector(swapped), label, 2 * count) for label in (0, 1)]
+    fitted = plain_logistic(*(np.array(part, float) for part in zip(*rows)), ridge=0.003)
+    expected = [1 / (1 + np.exp(-vector(text) @ fitted)) for text in texts[:360]]
+    assert scores(spark, model, texts[:360]) == pytest.approx(expected, abs=1e-4)
+
+    abuse = "snarfle snarfles, you grobnik"
+    buried = [f"{prose(1, before)} {abuse} {prose(2, 5000)}" for before in (0, 126, 1000)]
+    *still_flagged, mentioned = scores(spark, model, [*buried, f"{prose(1, 900)} hindu {prose(2, 5000)}"])
+    assert min(still_flagged) >= THRESHOLD > mentioned
+
+
 def test_a_large_lexicon_keeps_all_its_words(spark):
     insults = [" ".join([f"z{word:03x}" for word in range(first, first + 20)] * 2) for first in range(0, 1600, 20)]
     texts = [f"{own} {n}" for own in insults for n in range(4)] + [f"{prose(n, 30)} {n % 4}" for n in range(600)]
@@ -107,3 +140,48 @@ def test_co_training_judges_documents_whose_labels_it_never_saw(spark, data_dir,
     assert roc_area(unseen.quality, unseen.metadata_score) > 0.6
     assert scored[scored.doc_id.isin([-1, -2, -3])].score.tolist() == [0] * 6
     assert scored[scored.doc_id == -7].score.max() < 0.5 and scored.groupby("doc_id").score.nunique().max() == 1
+
+
+def two_kinds(spark, n_docs, n_labels, is_telling, source_of):
+    """Odd documents are good. A tenth of each telling one is words, of 200, that the other kind never uses."""
+    draw, rows = np.random.default_rng(1), []
+    for n in range(n_docs):
+        words = draw.integers(1000, 3000, 100)
+        if is_telling(n):
+            words[::10] = draw.integers(0, 200, 10) + 3000 + 200 * (n % 2)
+        rows.append((n, " ".join(f"w{word * 7919 % 9000 + 1000}" for word in words), "en", source_of(n)))
+    return corpus_table(spark, "documents", rows), corpus_table(spark, "labels", [(n, n % 2) for n in range(n_labels)])
+
+
+def accuracy(model, docs):
+    return np.mean([(row["score"] >= 0.5) == row["doc_id"] % 2 for row in as_dicts(model.score(docs))])
+
+
+def test_vocabulary_alone_tells_quality_as_in_a_plain_calibrated_model(spark):
+    docs, labels = two_kinds(spark, 1400, 1000, lambda n: n % 2 == 0, lambda n: "web")
+    model = QualityModel.fit(docs, labels, exchanges=0)
+    assert accuracy(model, docs.where("doc_id >= 1000")) > 0.95
+
+    is_held_back = "pmod(xxhash64(row.doc_id, 'calibration'), 4) = 0 AS is_held_back"
+    views = with_views(docs, model.metadata_columns, model.lexicon).selectExpr("*", "row.doc_id", is_held_back)
+    rows, good, is_known = as_dicts(views, "doc_id"), np.arange(1400) % 2, np.arange(1400) < 1000
+    held = is_known & [row["is_held_back"] for row in rows]
+    odds, trust, anchors = [], [], np.array(quality.ANCHOR_MARGINS)
+    for view, (width, ridge) in quality.SHAPES.items():
+        design = np.array([np.bincount(row[view]["indices"], row[view]["values"], width) for row in rows])
+        design = design[:, design.any(axis=0)]
+        margins = design @ plain_logistic(design[is_known & ~held], good[is_known & ~held], 1, ridge)
+        points, targets = np.append(margins[held], anchors), np.append(good[held], 1 / (1 + np.exp(-anchors)))
+        weights = np.append(np.ones(held.sum()), [quality.ANCHOR_WEIGHT] * 2)
+        offset, slope = plain_logistic(np.vander(points, 2, increasing=True), targets, weights, 0)
+        odds.append(offset + slope * margins)
+        trust.append(1 / (quality.PRIOR_ERROR + np.square(1 / (1 + np.exp(-odds[-1])) - good)[held].sum()))
+    expected = 1 / (1 + np.exp(-np.average(odds, axis=0, weights=trust)))
+    assert column(model.score(docs), "score", "doc_id") == pytest.approx(expected, abs=1e-3)
+
+
+def test_exchanges_teach_the_metadata_view_sources_that_have_no_labels(spark):
+    docs, labels = two_kinds(spark, 3000, 2400, lambda n: n % 3, lambda n: f"site {n % 2} {n >= 2400}")
+    unlabelled = docs.where("doc_id >= 2400")
+    alone, together = (accuracy(QualityModel.fit(docs, labels, exchanges=count), unlabelled) for count in (0, 2))
+    assert alone < 0.9 and together > 0.98
