@@ -80,7 +80,8 @@ def contamination(
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. A match is a longest
     common run of at least ``window`` words, or the whole of a shorter item. It has a ``start`` and ``length`` in the
     document's words, an ``item_id`` and an ``item_start``. ``n_hit`` counts the words inside any match. A document
-    is contaminated if those are some, and at least ``min_share``, of its words.
+    is contaminated if those are some, and at least ``min_share``, of its words. Texts and items of any length are
+    searched whole.
 
     Null texts have no words, and match nothing. Documents and items without an id are left out. Documents that
     share an id count once, with the greatest text; items that share one are all searched. Other columns are

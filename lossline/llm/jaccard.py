@@ -207,7 +207,7 @@ def near_duplicate_groups(
     Words lie between ASCII white space, with A-Z lower-cased. Two documents are similar if the Jaccard similarity
     of their sets of ``width``-word shingles is ``threshold`` or more. A shorter text is one shingle. A null or blank
     text has none and is a group of its own. Rows without ``doc_id`` are left out, and rows that share one count
-    once, with the greatest text. Other columns are ignored, and no rows give no rows.
+    once, with the greatest text. Texts of any length count whole, other columns are ignored, and no rows give none.
     """
     membership, links = similarity_join(docs, width, threshold, class_bounds)
     roots = connected_components(links).withColumnRenamed("node", "representative")
