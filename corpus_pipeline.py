@@ -19,17 +19,20 @@ from lossline.runtime.scratch import scratch_path, scratch_scope, write_and_read
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the toxicity classifier rejects. Texts without telling terms stay, null and empty ones included."""
+    """Drop what the toxicity classifier rejects. Null and empty texts stay; repeated rows stay or go together."""
     return drop_toxic(docs, load(spark, sf_dir, "labels"))
 
 
 def remove_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the co-trained quality classifier rejects, which includes null and blank texts."""
+    """Drop what the quality classifier rejects, null and blank texts included. Repeated rows stay or go together."""
     return QualityModel.fit(docs, load(spark, sf_dir, "labels")).keep_good(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates. Repeated ids stay once, and rows without one go."""
+    """Keep the smallest id of each group of near duplicates.
+
+    Null and blank texts are like no other, so all stay. Repeated ids stay once, and rows without one go.
+    """
     return drop_near_duplicates(docs)
 
 
