@@ -120,9 +120,9 @@ def grow(
     contexts: Contexts, seen: DataFrame, counts: DataFrame, n_shards: int, min_count: int, min_divergence: float
 ) -> DataFrame:
     """A row for each state and each repeated transition from it, from parcels of windows and of the nodes' counts."""
-    counted = parcels.by_shard(seen, partial(_count, contexts, min_count, n_shards), PARCELS)
-    smoothed = parcels.by_shard(counts.union(counted), partial(_smooth, contexts, n_shards), PARCELS)
-    return parcels.by_shard(smoothed, partial(_retain, min_divergence), BRANCHES)
+    counted = parcels.by_shard(seen, n_shards, partial(_count, contexts, min_count, n_shards), PARCELS)
+    smoothed = parcels.by_shard(counts.union(counted), n_shards, partial(_smooth, contexts, n_shards), PARCELS)
+    return parcels.by_shard(smoothed, n_shards, partial(_retain, min_divergence), BRANCHES)
 
 
 def extra_costs(fields: Sequence[np.ndarray], stored: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:

@@ -3,6 +3,9 @@
 A record per word would cost more in row overhead than the text that it came from. So a task puts all its records
 for one shard into one row, a parcel. Spark shuffles and sorts the parcels, and each shard is unpacked in one task.
 Records mean the same whichever parcel they travel in, so a retried task may cut its input differently.
+
+A task's records are as many whatever the corpus, so with ever more shards its parcels would shrink to a record each.
+Beyond ``MAX_FAN_OUT`` shards they are therefore addressed to a run of shards, and relay tasks deal them out further.
 """
 
 from __future__ import annotations
@@ -10,7 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import count, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -18,12 +21,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lossline.llm.arrays import binaries, mix, run_bounds
+from lossline.llm.grouping import Batches, by_group
 
-PARCELS = "shard bigint, kind bigint, size bigint, compressed boolean, payload binary"
+PARCELS = "relays bigint, shard bigint, kind bigint, size bigint, compressed boolean, payload binary"
 RECORDS_PER_SHARD = 500_000
 MIN_COMPRESSED_RECORDS = 64
+MAX_FAN_OUT, RELAY_FAN_OUT = 4096, 512
 
 Chunks = Iterator[tuple[int, np.ndarray]]
 
@@ -50,8 +56,19 @@ def _from_byte_planes(planes: bytes, size: int) -> np.ndarray:
     return records
 
 
+def _relay_count(n_shards: int) -> int:
+    return next(relays for relays in count() if n_shards <= MAX_FAN_OUT * RELAY_FAN_OUT**relays)
+
+
 def pack(shards: np.ndarray, fields: Sequence[np.ndarray], kind: int = 0) -> pa.RecordBatch:
-    """One parcel for each shard that gets records. They are smallest when the first field is sorted."""
+    """One parcel for each shard, or run of shards, that gets records. They are smallest with a sorted first field."""
+    return _pack(shards, fields, kind, _relay_count(int(shards.max(initial=0)) + 1))
+
+
+def _pack(shards: np.ndarray, fields: Sequence[np.ndarray], kind: int, relays: int) -> pa.RecordBatch:
+    if relays:
+        shards, places = np.divmod(shards, RELAY_FAN_OUT**relays)
+        fields = [*fields, places]
     order = np.argsort(shards, kind="stable")
     records = np.stack([field[order] for field in fields], axis=1, dtype=np.int64)
     bounds = run_bounds(shards[order])
@@ -63,7 +80,8 @@ def pack(shards: np.ndarray, fields: Sequence[np.ndarray], kind: int = 0) -> pa.
     else:
         payloads = binaries(records, bounds)
     labels = {"shard": shards[order[bounds[:-1]]].astype(np.int64), "kind": np.full(len(sizes), kind), "size": sizes}
-    return pa.record_batch(labels | {"compressed": np.full(len(sizes), compressed), "payload": payloads})
+    content = {"compressed": np.full(len(sizes), compressed), "payload": payloads}
+    return pa.record_batch({"relays": np.full(len(sizes), relays)} | labels | content)
 
 
 def _unpack(parcels: pa.RecordBatch) -> np.ndarray:
@@ -89,8 +107,23 @@ def _work_on_shards(work: Callable, batches: Iterable[pa.RecordBatch]) -> Iterat
         yield from work((kind, fields) for _, kind, fields in chunks)
 
 
-def by_shard(parcels: DataFrame, work: Callable[[Chunks], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
-    """Call ``work`` once per shard, with a stream of ``(kind, fields)`` chunks in rising order of kind."""
+def _relay(relays: int, key: tuple[int, ...], batches: Batches) -> Batches:
+    if key[0] < relays:
+        yield from (batch.drop_columns("lane") for batch in batches)
+        return
+    for run, kind, (*fields, places) in _chunks(batches):
+        yield _pack(run * RELAY_FAN_OUT**relays + places, fields, kind, relays - 1)
+
+
+def by_shard(parcels: DataFrame, n_shards: int, work: Callable[[Chunks], Batches], schema: str) -> DataFrame:
+    """Call ``work`` once per shard, with a stream of ``(kind, fields)`` chunks in rising order of kind.
+
+    Records that were packed together for one shard arrive together, and in their order.
+    """
+    for relays in range(_relay_count(n_shards), 0, -1):
+        # A run has as many lanes as shards, so a relay handles about as many records as a shard does.
+        laned = parcels.withColumn("lane", F.spark_partition_id() % RELAY_FAN_OUT**relays)
+        parcels = by_group(laned, ["relays", "shard", "lane"], partial(_relay, relays), PARCELS, "kind")
     dealt = parcels.repartition("shard").sortWithinPartitions("shard", "kind")
     return dealt.mapInArrow(partial(_work_on_shards, work), schema)
 

@@ -129,6 +129,7 @@ def shared_sets(
     hot = _hot_shingles(repeats, n_shingles)
     shingle_shards, doc_shards = parcels.shard_count(spark, n_shingles), parcels.shard_count(spark, n_shingles // 4)
     sent = texts.mapInArrow(partial(_send_shingles, width, hot, shingle_shards), PARCELS)
-    returned = parcels.by_shard(sent, partial(_return_shared, hot, doc_shards), PARCELS)
+    returned = parcels.by_shard(sent, shingle_shards, partial(_return_shared, hot, doc_shards), PARCELS)
     sizes = distinct_sets.select("doc_id", "size", "copies").mapInArrow(partial(_send_sizes, doc_shards), PARCELS)
-    return parcels.by_shard(returned.union(sizes), lambda chunks: map(finish, _assemble(threshold, chunks)), schema)
+    both = returned.union(sizes)
+    return parcels.by_shard(both, doc_shards, lambda chunks: map(finish, _assemble(threshold, chunks)), schema)

@@ -73,7 +73,7 @@ def _count(
         keys, counts = parcels.running_totals_by_key(chunks)
         yield pa.record_batch({"key": keys[counts > more_than], "n": counts[counts > more_than]})
 
-    return stage(parcels.by_shard(texts.select("text").mapInArrow(count_blocks, PARCELS), add_up, COUNTS))
+    return stage(parcels.by_shard(texts.select("text").mapInArrow(count_blocks, PARCELS), n_shards, add_up, COUNTS))
 
 
 def _as_binary(texts: Encoded) -> Iterator[pa.RecordBatch]:
@@ -140,7 +140,7 @@ def _divergences(contexts: Contexts, transitions: DataFrame) -> np.ndarray:
         yield pa.record_batch(list(sums), ["key", "n"])
 
     n_shards = parcels.shard_count(transitions.sparkSession, transitions.count())
-    corrections = parcels.by_shard(_send_home(transitions, contexts, n_shards), correct, COUNTS)
+    corrections = parcels.by_shard(_send_home(transitions, contexts, n_shards), n_shards, correct, COUNTS)
     nodes, sums = _columns(corrections.groupBy("key").sum("n"), len(contexts.keys))
     divergences = contexts.backoff * np.log(contexts.backoff)
     divergences[nodes] += sums * UNIT
@@ -276,11 +276,12 @@ class SuffixTree:
         ask = partial(_score_frequent, contexts, total, self.max_depth if n_branch_rows else 0, n_shards)
         asked = map_encoded(texts, n_bytes, self.vocabulary, contexts.words, ask, PARCELS)
         stored = _send_home(self.counts, contexts, n_shards).union(_send_branches(self.branches, n_shards))
-        answer = partial(_score_wanted, contexts, parcels.shard_count(spark, 64 * n_texts))
-        subtotals = parcels.by_shard(stored.union(asked), answer, PARCELS)
+        text_shards = parcels.shard_count(spark, 64 * n_texts)
+        answer = partial(_score_wanted, contexts, text_shards)
+        subtotals = parcels.by_shard(stored.union(asked), n_shards, answer, PARCELS)
         schema = "doc_id bigint, n_tokens bigint, n_known bigint, base bigint, cost bigint"
         scores = {"base_score": -F.col("base") * UNIT, "score": -F.col("cost") * UNIT}
-        return parcels.by_shard(subtotals, _add_subtotals, schema).withColumns(scores).drop("base", "cost")
+        return parcels.by_shard(subtotals, text_shards, _add_subtotals, schema).withColumns(scores).drop("base", "cost")
 
     def save(self, path: str) -> None:
         """Write the model to a new folder."""

@@ -98,5 +98,5 @@ def map_encoded(
         yield from work(Encoded(index.to_numpy(), symbols, bounds, seen))
 
     asked = vocabulary.mapInArrow(deal, PARCELS).union(texts.mapInArrow(ask, PARCELS))
-    answered = parcels.by_shard(asked, answer, PARCELS)
-    return parcels.by_shard(texts.mapInArrow(draft, PARCELS).union(answered), complete, schema)
+    answered = parcels.by_shard(asked, word_shards, answer, PARCELS)
+    return parcels.by_shard(texts.mapInArrow(draft, PARCELS).union(answered), text_shards, complete, schema)

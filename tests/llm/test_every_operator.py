@@ -1,4 +1,4 @@
-"""What all ten operators must withstand: tables without content, hostile extra columns, and tasks that fail."""
+"""What all operators must withstand: tables without content, hostile extra columns, and tasks that fail."""
 
 from __future__ import annotations
 
@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 from lossline import llm
 from lossline.llm import queries
 from lossline.llm.capture_index import capture_index
+from lossline.llm.collocations import mine_collocations
 from lossline.llm.corpus import SCHEMAS
 from lossline.llm.decontamination import decontaminate
+from lossline.llm.filter_audit import audit_filters
 from lossline.llm.jaccard import drop_near_duplicates
 from lossline.llm.licenses import scan_licenses
+from lossline.llm.neighbours import NeighbourIndex
 from lossline.llm.order_minhash import fingerprint
 from lossline.llm.packing import packing_manifest
 from lossline.llm.quality import QualityModel
@@ -52,6 +55,11 @@ def archived(pages):
     return capture_index(pages.sparkSession, path).drop("archive", "offset")
 
 
+def neighbours(docs):
+    rows = docs.withColumn("embedding", F.expr("array(1D)"))
+    return NeighbourIndex.build(rows, "doc_id").search(rows, key="doc_id")
+
+
 # Each operator, and its number of rows for a table in which one of three ids repeats and one is null.
 OPERATORS = {
     "suffix_tree": (lambda docs: SuffixTree.fit(docs).score(docs), 2),
@@ -64,6 +72,9 @@ OPERATORS = {
     "quality": (lambda docs: QualityModel.fit(docs, null_labels(docs)).keep_good(docs, threshold=0), 4),
     "archives": (archived, 2),
     "licenses": (scan_licenses, 4),
+    "neighbours": (neighbours, 2),
+    "filter_audit": (lambda docs: audit_filters(docs, null_labels(docs)), 600),
+    "collocations": (mine_collocations, 0),
 }
 FILTERS = {"near_duplicates", "toxicity", "decontamination", "quality"}
 
@@ -83,7 +94,7 @@ def test_null_texts_beside_hostile_columns(only_nulls, name):
         assert all(row in given for row in found)
 
 
-@pytest.mark.parametrize("name", ["packing", "archives"])
+@pytest.mark.parametrize("name", ["packing", "archives", "collocations"])
 def test_a_task_that_fails_after_its_last_row_changes_nothing(spark, name):
     def fail_once(batches):
         yield from batches
