@@ -90,7 +90,7 @@ def isolation_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hyperparameter_search(
-    spark: SparkSession, data_dir: str, n_configs: int = 10, space: SearchSpace = SearchSpace(trees=(20, 100))
+    spark: SparkSession, data_dir: str, n_configs: int = 8, space: SearchSpace = SearchSpace(trees=(20, 60))
 ) -> DataFrame:
     """The best five of a random search over boosting settings, with a budget that one machine finishes in minutes.
 
@@ -101,8 +101,8 @@ def hyperparameter_search(
 
 
 def quick_hyperparameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A first look: :func:`hyperparameter_search` with eight settings of 20 to 60 trees, as its columns show."""
-    return hyperparameter_search(spark, data_dir, n_configs=8, space=SearchSpace(trees=(20, 60)))
+    """A first look: :func:`hyperparameter_search` with six settings of 10 to 30 trees, as its columns show."""
+    return hyperparameter_search(spark, data_dir, n_configs=6, space=SearchSpace(trees=(10, 30)))
 
 
 def packaged_model_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,9 @@
 from __future__ import annotations
 
 import os
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 
@@ -50,6 +53,27 @@ def duck(data_dir):
     return duckdb_over(data_dir)
 
 
+@pytest.fixture(scope="session", autouse=True)
+def default_fits(request, tmp_path_factory):
+    """If any test needs their results, start the slow fits before the first test. Gives the process and its folder."""
+    if not any("at_defaults" in test.fixturenames for test in request.session.items):
+        yield None
+        return
+    folder = tmp_path_factory.mktemp("default-fits")
+    command = [sys.executable, "-m", "tests.default_fits", data_folder("sf0.1"), str(folder)]
+    with subprocess.Popen(command, cwd=Path(__file__).parents[1]) as process:
+        yield process, folder
+        process.terminate()
+
+
+@pytest.fixture(scope="session")
+def at_defaults(spark, default_fits):
+    """Reads the result of one of the slow fits by the name of its query."""
+    process, folder = default_fits
+    assert process.wait() == 0
+    return lambda name: spark.read.parquet(f"{folder}/{name}")
+
+
 @pytest.fixture
 def as_if_huge(spark, monkeypatch):
     """Take the paths meant for large data: cut every group into slices, broadcast nothing and prune searches."""
