@@ -34,8 +34,8 @@ from lossline.runtime.parallel import shuffle_width, spread
 from lossline.runtime.scratch import stage
 from lossline.settings import SEED
 
-SHARD_BYTES = 8 << 20
-RANGES_PER_SHARD, MAX_RANGES = 2, 1 << 20
+SHARD_BYTES = 4 << 20
+MAX_RANGES = 1 << 20
 FAN_OUT = 512
 SAMPLED_TEXTS_PER_RANGE, SAMPLES_PER_RANGE, BYTES_PER_WORD = 32, 64, 6
 LOOKUPS_PER_TASK, LOOKUP_SAMPLE = 500_000, 1 / 16
@@ -75,7 +75,7 @@ def _range_bounds(texts: DataFrame, max_words: int, shard_bytes: int) -> list[li
     """Sorted paths that divide the occurrences about evenly. They decide how work is shared, never a count."""
     n_texts, n_bytes = texts.selectExpr("count(*) + 1", "coalesce(sum(octet_length(text)), 0) + 1").first()
     for_all_cores = 4 * texts.sparkSession.sparkContext.defaultParallelism
-    n_ranges = min(max(RANGES_PER_SHARD * n_bytes // shard_bytes, for_all_cores), MAX_RANGES)
+    n_ranges = min(max(n_bytes // shard_bytes, for_all_cores), MAX_RANGES)
     text_share = min(1.0, SAMPLED_TEXTS_PER_RANGE * n_ranges / n_texts)
     draw = partial(_sample_windows, max_words, SAMPLES_PER_RANGE * n_ranges * BYTES_PER_WORD / (text_share * n_bytes))
     sample = texts.sample(text_share, SEED).mapInArrow(draw, "path array<string>").distinct().orderBy("path")
@@ -169,7 +169,7 @@ class PhraseCounts:
     ) -> PhraseCounts:
         """Count every phrase of up to ``max_words`` in ``text`` per ``lang``, and keep those seen ``min_count`` times.
 
-        A task needs some thirty times ``shard_bytes`` of memory, or of its longest text if that is more.
+        A task needs some fifty times ``shard_bytes`` of memory, or of its longest text if that is more.
         """
         texts = docs.selectExpr("coalesce(string(lang), 'und') AS lang", "string(text) AS text")
         router = _Router(_range_bounds(texts, max_words, shard_bytes), max_words, shard_bytes)
