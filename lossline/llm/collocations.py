@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossline.llm.phrase_counts import PhraseCounts
@@ -22,6 +22,7 @@ MIN_COUNT = 10
 NESTED_PERCENT = 50
 PHRASES_PER_LANGUAGE = 2000
 SCORE_SCALE = 1_000_000
+BANDS_PER_DOUBLING = 8
 
 
 def cut_score(whole: str, left: str, right: str) -> str:
@@ -66,6 +67,15 @@ def scored_phrases(counts: PhraseCounts, nested_percent: int = NESTED_PERCENT) -
     return lookup_join(scored, sizes, ["lang"]).select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
 
 
+def _contenders(scored: DataFrame, count: int) -> DataFrame:
+    """The phrases in the score bands that hold each language's best ``count``, so that only those are sorted."""
+    banded = scored.withColumn("band", F.floor(BANDS_PER_DOUBLING * F.log2(F.col("score") + 1)))
+    sizes = banded.groupBy("lang", "band").count()
+    higher = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("band"))) - F.col("count")
+    reached = sizes.withColumn("higher", higher).where(f"higher < {count}").select("lang", "band")
+    return stage(lookup_join(banded, broadcast_if_small(reached), ["lang", "band"], "semi").drop("band"))
+
+
 def mine_collocations(
     docs: DataFrame,
     max_words: int = MAX_WORDS,
@@ -87,6 +97,6 @@ def mine_collocations(
     if max_words < 2:
         raise ValueError("A phrase has at least two words.")
     scored = scored_phrases(PhraseCounts.build(docs, max_words, min_count), nested_percent)
-    keyed = scored.selectExpr("*", "-score AS weakness", "-a AS rarity")
+    keyed = _contenders(scored, per_language).selectExpr("*", "-score AS weakness", "-a AS rarity")
     best = with_rank(keyed, ["lang"], ["weakness", "rarity", "phrase"]).where(f"rank < {per_language}")
     return best.selectExpr("lang", "rank + 1 AS rank", *scored.columns[1:])
