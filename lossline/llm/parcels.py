@@ -29,7 +29,8 @@ from lossline.llm.grouping import Batches, by_group
 PARCELS = "relays bigint, shard bigint, kind bigint, size bigint, compressed boolean, payload binary"
 RECORDS_PER_SHARD = 500_000
 MIN_COMPRESSED_RECORDS = 64
-MAX_FAN_OUT, RELAY_FAN_OUT = 4096, 512
+# Up to this many shards a parcel is still large enough to compress, so a relay would cost more than it saves.
+MAX_FAN_OUT, RELAY_FAN_OUT = 8192, 512
 
 Chunks = Iterator[tuple[int, np.ndarray]]
 
