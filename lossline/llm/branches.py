@@ -22,16 +22,20 @@ from pyspark.sql import DataFrame
 from lossline.llm import parcels
 from lossline.llm.arrays import mix
 from lossline.llm.contexts import DISCOUNT, END, UNIT, Contexts, divergence_terms, in_units, lookup
+from lossline.llm.key_filter import KeyFilter
 from lossline.llm.parcels import PARCELS, Chunks, pack, shard_of
 
 BRANCHES = "home bigint, key bigint, cost bigint"
 STORED, WANTED = range(2)
 
 
-def windows(contexts: Contexts, symbols: np.ndarray, max_depth: int) -> tuple[np.ndarray, list[np.ndarray]]:
+def windows(
+    contexts: Contexts, symbols: np.ndarray, max_depth: int, only: KeyFilter | None = None
+) -> tuple[np.ndarray, list[np.ndarray]]:
     """The positions that follow a branch, sorted by home; for each its home, its symbol and the earlier symbols.
 
-    The earlier symbols run backwards from the home, and are ``END`` beyond the text or ``max_depth``.
+    The earlier symbols run backwards from the home, and are ``END`` beyond the text or ``max_depth``. With
+    ``only``, homes that it denies are left out.
     """
     nodes, depths = np.zeros((2, len(symbols)), np.int64)
     for depth, (at, found) in enumerate(islice(contexts.walk(symbols), max_depth), 1):
@@ -39,6 +43,8 @@ def windows(contexts: Contexts, symbols: np.ndarray, max_depth: int) -> tuple[np
     # Before the first text, this wraps around to the end of the last one.
     earlier = symbols[np.arange(len(symbols)) - depths - 1]
     homes, at = nodes * contexts.n_symbols + earlier, np.flatnonzero((depths < max_depth) & (earlier != END))
+    if only:
+        at = at[only.admits(homes[at])]
     at = at[np.argsort(homes[at])]
     fields, depths, earlier = [homes[at], symbols[at]], depths[at], earlier[at]
     for step in range(2, max_depth + 1):

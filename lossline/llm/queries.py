@@ -37,10 +37,9 @@ def _held_out(n_folds: int) -> Column:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under a suffix tree learnt from four fifths of them, and without context."""
-    docs = load(spark, data_dir, "documents")
-    model = SuffixTree.fit(docs.where(~_held_out(5)))
+    model, scores = SuffixTree.fit_and_score(load(spark, data_dir, "documents"), ~_held_out(5))
     train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
-    return model.score(docs).select("doc_id", _held_out(5), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    return scores.select("doc_id", _held_out(5), "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,11 +22,11 @@ from itertools import islice
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossline.llm import branches, parcels
-from lossline.llm.arrays import binaries, run_sums
+from lossline.llm.arrays import run_sums
 from lossline.llm.branches import BRANCHES, STORED
 from lossline.llm.contexts import (
     DISCOUNT,
@@ -41,15 +41,17 @@ from lossline.llm.contexts import (
     word_keys,
 )
 from lossline.llm.corpus import identified_texts
+from lossline.llm.key_filter import KeyFilter
 from lossline.llm.parcels import PARCELS, Chunks, pack, shard_of
-from lossline.llm.vocabulary import BLOCK_BYTES, VOCABULARY, Encoded, map_encoded, numbered
-from lossline.llm.words import text_blocks, utf8
+from lossline.llm.vocabulary import BLOCK_BYTES, VOCABULARY, Encoded, encode, numbered, numbers_in
+from lossline.llm.words import text_blocks
 from lossline.runtime import files
 from lossline.runtime.bounded import fetch, from_records
-from lossline.runtime.parallel import spread
-from lossline.runtime.scratch import stage
+from lossline.runtime.scratch import releasing_shuffles, stage
 
+MAX_DEPTH, MIN_SHARE, MIN_COUNT, MIN_DIVERGENCE = 3, 1e-6, 8, 8.0
 SYMBOL_BLOCK_BYTES = 3 << 20
+TEXT_BYTES = "coalesce(sum(octet_length(text)), 0)"
 COUNTS = "key bigint, n bigint"
 TABLES = {"vocabulary": VOCABULARY, "counts": COUNTS, "branches": BRANCHES}
 STORED_BRANCHES, WANTED, WINDOWS, SUBTOTALS = range(STORED + 1, STORED + 5)
@@ -76,16 +78,8 @@ def _count(
     return stage(parcels.by_shard(texts.select("text").mapInArrow(count_blocks, PARCELS), n_shards, add_up, COUNTS))
 
 
-def _as_binary(texts: Encoded) -> Iterator[pa.RecordBatch]:
-    yield pa.record_batch({"text": binaries(texts.symbols.astype(np.uint32), texts.bounds)})
-
-
-def _from_binary(texts: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(utf8(texts)), np.uint32).astype(np.int64)
-
-
 def _transitions_at(contexts: Contexts, depth: int, texts: pa.Array) -> np.ndarray:
-    symbols = _from_binary(texts)
+    symbols = numbers_in(texts)
     at, nodes = next(islice(contexts.walk(symbols), depth - 1, None))
     return nodes * contexts.n_symbols + symbols[at]
 
@@ -102,7 +96,7 @@ def _send_home(counts: DataFrame, contexts: Contexts, n_shards: int) -> DataFram
 def _send_windows(encoded: DataFrame, contexts: Contexts, max_depth: int, n_shards: int) -> DataFrame:
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, SYMBOL_BLOCK_BYTES):
-            _, records = branches.windows(contexts, _from_binary(block["text"]), max_depth)
+            _, records = branches.windows(contexts, numbers_in(block["text"]), max_depth)
             yield pack(shard_of(records[0], n_shards), records)
 
     return encoded.mapInArrow(send, PARCELS)
@@ -147,9 +141,7 @@ def _divergences(contexts: Contexts, transitions: DataFrame) -> np.ndarray:
     return divergences
 
 
-def _score_frequent(
-    contexts: Contexts, total: float, branch_depth: int, n_shards: int, texts: Encoded
-) -> Iterator[pa.RecordBatch]:
+def _score_frequent(contexts: Contexts, total: float, n_shards: int, texts: Encoded) -> Iterator[pa.RecordBatch]:
     """Each text's subtotals (tokens, known tokens, base cost, model cost), and what it still wants looked up."""
     ids, symbols, bounds, seen = texts
     keys, is_rare = contexts.transitions(symbols), symbols == RARE
@@ -158,21 +150,24 @@ def _score_frequent(
     costs = np.zeros_like(distinct)
     costs[is_held] = in_units(contexts.probabilities(distinct[is_held], np.zeros_like))
     base, costs = in_units(contexts.alone(distinct % contexts.n_symbols))[numbers], costs[numbers]
-    alone = (seen[is_rare] + PSEUDO_COUNT) / total
+    alone = (seen + PSEUDO_COUNT) / total
     base[is_rare] = in_units(alone)
     costs[is_rare] += in_units(alone / contexts.root[RARE])
-    known = np.where(is_rare, seen > 0, contexts.counts[END + 1] > 0)
+    known = np.full(len(symbols), contexts.counts[END + 1] > 0)
+    known[is_rare] = seen > 0
     sums = [run_sums(terms, bounds) for terms in (known, base, costs)]
     yield pack(shard_of(ids, n_shards), [ids, np.diff(bounds), *sums], SUBTOTALS)
 
     owners, at = np.repeat(ids, np.diff(bounds)), np.flatnonzero(~is_held[numbers])
     at = at[np.argsort(keys[at])]
     yield pack(shard_of(contexts.homes(keys[at]), n_shards), [keys[at], owners[at]], WANTED)
-    if branch_depth:
-        at, records = branches.windows(contexts, symbols, branch_depth)
-        from_state = contexts.retained[records[0] // contexts.n_symbols]
-        records = [field[from_state] for field in (*records, owners[at])]
-        yield pack(shard_of(records[0], n_shards), records, WINDOWS)
+
+
+def _ask_branches(contexts: Contexts, homes: KeyFilter, depth: int, n_shards: int, texts: Encoded) -> pa.RecordBatch:
+    """The windows of the texts that may lie in a branch with states. No other window changes a cost."""
+    at, records = branches.windows(contexts, texts.symbols, depth, homes)
+    owners = np.repeat(texts.ids, np.diff(texts.bounds))
+    return pack(shard_of(records[0], n_shards), [*records, owners[at]], WINDOWS)
 
 
 def _score_wanted(contexts: Contexts, n_shards: int, chunks: Chunks) -> Iterator[pa.RecordBatch]:
@@ -219,10 +214,10 @@ class SuffixTree:
     def fit(
         cls,
         docs: DataFrame,
-        max_depth: int = 3,
-        min_share: float = 1e-6,
-        min_count: int = 8,
-        min_divergence: float = 8.0,
+        max_depth: int = MAX_DEPTH,
+        min_share: float = MIN_SHARE,
+        min_count: int = MIN_COUNT,
+        min_divergence: float = MIN_DIVERGENCE,
     ) -> SuffixTree:
         """Learn from all of ``docs``.
 
@@ -230,55 +225,94 @@ class SuffixTree:
         count times its divergence reaches ``min_divergence`` nats, or if a longer context that ends in it is
         retained. Tasks hold what makes up ``min_share`` of all tokens, which saves lookups and changes no probability.
         """
-        spark, texts = docs.sparkSession, identified_texts(docs)
-        n_texts, n_bytes = texts.selectExpr("count(*)", "coalesce(sum(octet_length(text)), 0)").first()
-        n_shards = parcels.shard_count(spark, n_bytes // 32)
-        words = _count(texts, lambda block: word_keys(block)[0], n_shards, 0, BLOCK_BYTES)
-        n_words, n_distinct = words.selectExpr("coalesce(sum(n), 0)", "count(*)").first()
-        n_tokens, n_types = n_words + n_texts, n_distinct + (n_texts > 0)
-
-        min_count = max(min_count, DISCOUNT + 1)
-        frequent, most = F.col("n") >= max(min_count, min_share * n_tokens), math.ceil(1 / min_share)
-        vocabulary = numbered(words, min_count)
-        _, held = _columns(vocabulary.where(frequent).select("symbol", "key"), most)
-        # Different counts add up to at most the number of tokens, so they are few.
-        counts, sizes = _columns(words.where(F.col("n") >= min_count).groupBy("n").count(), math.isqrt(2 * n_tokens))
-        contexts = Contexts.of_words(held, counts[::-1], sizes[::-1], n_texts, n_tokens, n_types)
-        encoded = spread(stage(map_encoded(texts, n_bytes, vocabulary, contexts.words, _as_binary, "text binary")))
-        levels, n_shards = [words.limit(0)], parcels.shard_count(spark, n_tokens // 2)
-        for depth in range(1, max_depth + 1):
-            keys_of = partial(_transitions_at, contexts, depth)
-            levels.append(_count(encoded, keys_of, n_shards, DISCOUNT, SYMBOL_BLOCK_BYTES))
-            contexts = contexts.extended(*_columns(levels[-1].where(frequent), most))
-
-        transitions = reduce(DataFrame.union, levels)
-        contexts = _smoothed(contexts, transitions)
-        gains = contexts.counts * _divergences(contexts, transitions)
-        passed = np.flatnonzero((gains >= min_divergence) & (contexts.backoff < 1))
-
-        counts, grown = transitions.where(~frequent), from_records(spark, [], BRANCHES)
-        if min_share * n_tokens > min_count:
-            seen, stored = _send_windows(encoded, contexts, max_depth, n_shards), _send_home(counts, contexts, n_shards)
-            grown = stage(branches.grow(contexts, seen, stored, n_shards, min_count, min_divergence))
-            stems = grown.selectExpr(f"home div {contexts.n_symbols} AS node").distinct()
-            passed = np.union1d(passed, *_columns(stems, len(contexts.keys)))
-        return cls(contexts.retaining(passed), vocabulary, counts, grown, max_depth, n_tokens, n_types)
+        return cls._fit(identified_texts(docs), F.lit(True), max_depth, min_share, min_count, min_divergence)[0]
+
+    @classmethod
+    def fit_and_score(
+        cls,
+        docs: DataFrame,
+        is_training: Column,
+        max_depth: int = MAX_DEPTH,
+        min_share: float = MIN_SHARE,
+        min_count: int = MIN_COUNT,
+        min_divergence: float = MIN_DIVERGENCE,
+    ) -> tuple[SuffixTree, DataFrame]:
+        """:meth:`fit` where ``is_training``, a condition on ``doc_id``, is true, and :meth:`score` all of ``docs``.
+
+        The results are those of the two calls, but the texts are turned into symbols only once.
+        """
+        texts = identified_texts(docs)
+        model, encoded = cls._fit(texts, is_training, max_depth, min_share, min_count, min_divergence)
+        return model, model._score(encoded)
+
+    @classmethod
+    def _fit(
+        cls, texts: DataFrame, chosen: Column, max_depth: int, min_share: float, min_count: int, min_divergence: float
+    ) -> tuple[SuffixTree, DataFrame]:
+        """The model of the ``chosen`` texts, and all the texts in its symbols."""
+        spark, min_count, most = texts.sparkSession, max(min_count, DISCOUNT + 1), math.ceil(1 / min_share)
+        with releasing_shuffles(spark):
+            n_texts, n_bytes = texts.select(F.count_if(chosen), F.expr(TEXT_BYTES)).first()
+            n_shards = parcels.shard_count(spark, n_bytes // 32)
+            words = _count(texts.where(chosen), lambda block: word_keys(block)[0], n_shards, 0, BLOCK_BYTES)
+            n_words, n_distinct = words.selectExpr("coalesce(sum(n), 0)", "count(*)").first()
+            n_tokens, n_types = n_words + n_texts, n_distinct + (n_texts > 0)
+
+            frequent, vocabulary = F.col("n") >= max(min_count, min_share * n_tokens), numbered(words, min_count)
+            _, held = _columns(vocabulary.where(frequent).select("symbol", "key"), most)
+            # Different counts add up to at most the number of tokens, so they are few.
+            by_count = words.where(F.col("n") >= min_count).groupBy("n").count()
+            counts, sizes = _columns(by_count, math.isqrt(2 * n_tokens))
+            contexts = Contexts.of_words(held, counts[::-1], sizes[::-1], n_texts, n_tokens, n_types)
+            encoded = encode(texts, n_bytes, vocabulary, contexts.words)
+
+            training = encoded.where(chosen).select("text")
+            levels, n_shards = [words.limit(0)], parcels.shard_count(spark, n_tokens // 2)
+            for depth in range(1, max_depth + 1):
+                keys_of = partial(_transitions_at, contexts, depth)
+                levels.append(_count(training, keys_of, n_shards, DISCOUNT, SYMBOL_BLOCK_BYTES))
+                contexts = contexts.extended(*_columns(levels[-1].where(frequent), most))
+
+            transitions = reduce(DataFrame.union, levels)
+            contexts = _smoothed(contexts, transitions)
+            gains = contexts.counts * _divergences(contexts, transitions)
+            passed = np.flatnonzero((gains >= min_divergence) & (contexts.backoff < 1))
+
+            counts, grown = transitions.where(~frequent), from_records(spark, [], BRANCHES)
+            if min_share * n_tokens > min_count:
+                seen = _send_windows(training, contexts, max_depth, n_shards)
+                stored = _send_home(counts, contexts, n_shards)
+                grown = stage(branches.grow(contexts, seen, stored, n_shards, min_count, min_divergence))
+                stems = grown.selectExpr(f"home div {contexts.n_symbols} AS node").distinct()
+                passed = np.union1d(passed, *_columns(stems, len(contexts.keys)))
+        return cls(contexts.retaining(passed), vocabulary, counts, grown, max_depth, n_tokens, n_types), encoded
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per document: ``n_tokens``, ``n_known`` (seen in training) and two log10 probabilities of the whole text.
 
         ``score`` is the tree's. ``base_score`` uses no context: each token has (count + 0.5) / (N + 0.5 (V + 1)).
         """
-        spark, texts, contexts = docs.sparkSession, identified_texts(docs), self.contexts
-        n_texts, n_bytes = texts.selectExpr("count(*)", "coalesce(sum(octet_length(text)), 0)").first()
+        texts = identified_texts(docs)
+        (n_bytes,) = texts.selectExpr(TEXT_BYTES).first()
+        with releasing_shuffles(docs.sparkSession):
+            return self._score(encode(texts, n_bytes, self.vocabulary, self.contexts.words))
+
+    def _score(self, encoded: DataFrame) -> DataFrame:
+        spark, contexts, n_texts = encoded.sparkSession, self.contexts, encoded.count()
         total, n_branch_rows = self.n_tokens + PSEUDO_COUNT * (self.n_types + 1), self.branches.count()
         n_shards = parcels.shard_count(spark, max(self.counts.count(), n_branch_rows, 64 * n_texts))
-        ask = partial(_score_frequent, contexts, total, self.max_depth if n_branch_rows else 0, n_shards)
-        asked = map_encoded(texts, n_bytes, self.vocabulary, contexts.words, ask, PARCELS)
+        homes, depth = KeyFilter.of(self.branches.select("home")), self.max_depth if n_branch_rows else 0
+
+        def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for texts in map(Encoded.from_batch, text_blocks(batches, SYMBOL_BLOCK_BYTES)):
+                yield from _score_frequent(contexts, total, n_shards, texts)
+                if depth:
+                    yield _ask_branches(contexts, homes, depth, n_shards, texts)
+
         stored = _send_home(self.counts, contexts, n_shards).union(_send_branches(self.branches, n_shards))
         text_shards = parcels.shard_count(spark, 64 * n_texts)
         answer = partial(_score_wanted, contexts, text_shards)
-        subtotals = parcels.by_shard(stored.union(asked), n_shards, answer, PARCELS)
+        subtotals = parcels.by_shard(stored.union(encoded.mapInArrow(ask, PARCELS)), n_shards, answer, PARCELS)
         schema = "doc_id bigint, n_tokens bigint, n_known bigint, base bigint, cost bigint"
         scores = {"base_score": -F.col("base") * UNIT, "score": -F.col("cost") * UNIT}
         return parcels.by_shard(subtotals, text_shards, _add_subtotals, schema).withColumns(scores).drop("base", "cost")

@@ -2,36 +2,54 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossline.llm import parcels
-from lossline.llm.arrays import owners, run_bounds
+from lossline.llm.arrays import binaries, bounds_of, owners, run_bounds
 from lossline.llm.contexts import END, FIRST_WORD, RARE, word_keys
 from lossline.llm.parcels import PARCELS, Chunks, pack, shard_of
-from lossline.llm.words import text_blocks
+from lossline.llm.words import text_blocks, utf8
+from lossline.runtime.parallel import spread
 from lossline.runtime.scratch import stage
 
 BLOCK_BYTES = 6 << 20
 VOCABULARY = "key bigint, n bigint, symbol bigint"
+ENCODED = "doc_id bigint, text binary, seen binary"
 HELD, SENT = range(2)
 
 
+def numbers_in(column: pa.Array) -> np.ndarray:
+    """The numbers of one binary column of an ``ENCODED`` table, laid end to end."""
+    return np.frombuffer(b"".join(utf8(column)), np.uint32).astype(np.int64)
+
+
 class Encoded(NamedTuple):
-    """Texts as runs of ``symbols`` that close with an end. Where a word is rare, ``seen`` has its training count."""
+    """Texts as runs of ``symbols`` that close with an end. ``seen`` has the training count of each rare word."""
 
     ids: np.ndarray
     symbols: np.ndarray
     bounds: np.ndarray
     seen: np.ndarray
 
+    @classmethod
+    def from_batch(cls, batch: pa.RecordBatch) -> Encoded:
+        bounds = bounds_of(pc.binary_length(batch["text"]).to_numpy() // np.uint32().itemsize)
+        return cls(batch["doc_id"].to_numpy(), numbers_in(batch["text"]), bounds, numbers_in(batch["seen"]))
+
+    def to_batch(self) -> pa.RecordBatch:
+        text = binaries(self.symbols.astype(np.uint32), self.bounds)
+        seen = binaries(self.seen.astype(np.uint32), bounds_of(self.symbols == RARE)[self.bounds])
+        return pa.record_batch({"doc_id": self.ids, "text": text, "seen": seen})
+
 
 def numbered(words: DataFrame, min_count: int) -> DataFrame:
     """Give the words seen ``min_count`` times consecutive symbols, most frequent first. The others are ``RARE``."""
@@ -45,15 +63,8 @@ def numbered(words: DataFrame, min_count: int) -> DataFrame:
     return own.union(words.where(F.col("n") < min_count).withColumn("symbol", F.lit(RARE)))
 
 
-def map_encoded(
-    texts: DataFrame,
-    n_bytes: int,
-    vocabulary: DataFrame,
-    frequent: pd.Index,
-    work: Callable[[Encoded], Iterable[pa.RecordBatch]],
-    schema: str,
-) -> DataFrame:
-    """Call ``work`` on groups of whole texts. ``frequent`` lists the words of the first symbols, in their order."""
+def encode(texts: DataFrame, n_bytes: int, vocabulary: DataFrame, frequent: pd.Index) -> DataFrame:
+    """The texts as a stored ``ENCODED`` table. ``frequent`` lists the words of the first symbols, in their order."""
     spark = texts.sparkSession
     text_shards = parcels.shard_count(spark, n_bytes // 10)
     word_shards = parcels.shard_count(spark, max(vocabulary.count(), n_bytes // 64))
@@ -95,8 +106,9 @@ def map_encoded(
         for _, (askers, places, found, counts) in answers:
             at = bounds[index.get_indexer(askers)] + places
             symbols[at], seen[at] = found, counts
-        yield from work(Encoded(index.to_numpy(), symbols, bounds, seen))
+        yield Encoded(index.to_numpy(), symbols, bounds, seen[symbols == RARE]).to_batch()
 
     asked = vocabulary.mapInArrow(deal, PARCELS).union(texts.mapInArrow(ask, PARCELS))
     answered = parcels.by_shard(asked, word_shards, answer, PARCELS)
-    return parcels.by_shard(texts.mapInArrow(draft, PARCELS).union(answered), text_shards, complete, schema)
+    drafts = texts.mapInArrow(draft, PARCELS).union(answered)
+    return spread(stage(parcels.by_shard(drafts, text_shards, complete, ENCODED)))

@@ -5,9 +5,11 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lossline.llm import parcels, queries
 from lossline.llm.contexts import lookup
+from lossline.llm.key_filter import KeyFilter
 from lossline.llm.suffix_tree import SuffixTree
 from tests.llm.helpers import ODD_TEXTS, blank_words, by_id, documents, prose, with_repeats
 
@@ -79,6 +81,20 @@ def test_scores_do_not_depend_on_how_much_tasks_hold(spark, tmp_path, min_share)
     assert found == {n: plain.row(n, text) for n, text in enumerate(texts)}
 
 
+def test_fitting_and_scoring_together_learns_only_from_the_training_rows(spark):
+    plain, texts = PlainTree(TRAINING), TRAINING + UNSEEN
+    _, scores = SuffixTree.fit_and_score(with_repeats(spark, texts), F.col("doc_id") < len(TRAINING), min_share=0.01)
+    assert by_id(scores) == {n: plain.row(n, text) for n, text in enumerate(texts)}
+
+
+def test_a_key_filter_admits_all_its_keys_even_when_it_is_full(spark):
+    keys, others = np.arange(-5000, 5000), np.arange(5000, 50_000)
+    roomy, full = KeyFilter.of(spark.range(-5000, 5000)), KeyFilter.of(spark.range(-5000, 5000), max_words=4)
+    assert roomy.admits(keys).all() and roomy.admits(others).mean() < 0.02
+    assert full.admits(keys).all() and len(full.words) == 4
+    assert not KeyFilter.of(spark.range(0)).admits(keys).any()
+
+
 def test_every_state_has_a_whole_distribution(model):
     contexts, stored = model.contexts, lookup(*(column.to_numpy() for column in model.counts.toArrow()))
     for state in np.flatnonzero(contexts.retained):
