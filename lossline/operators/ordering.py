@@ -16,9 +16,11 @@ from operator import itemgetter
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lossline.operators.brackets import narrowed
 from lossline.operators.joins import join_groups, lookup_join
-from lossline.operators.slices import MAX_SLICES, SLICE, Slices, literal_keys
+from lossline.operators.slices import MAX_SLICES, SLICE, KeySample, Slices, literal_keys
 from lossline.runtime.bounded import broadcast_if_small, from_records, records
+from lossline.runtime.scratch import stage
 
 SELECTION_FINENESS = 16
 
@@ -135,14 +137,25 @@ def top_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], size: Cal
     return counted.selectExpr(*rows.columns, "_n_total - _n_before AS place", "_n_total AS group_size")
 
 
-def keys_near(rows: DataFrame, by: Sequence[str], order: Sequence[str], shares: Sequence[float]) -> DataFrame:
+def keys_near(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], shares: Sequence[float], sample: KeySample | None = None
+) -> DataFrame:
     """One row per group: its ``group_size``, and the keys ``nearby``, within a rank or two of each share of it.
 
-    Keys may repeat. Read the result with :func:`key_at`.
+    Keys may repeat. Read the result with :func:`key_at`. Beyond drawing a ``sample``, large groups are read once.
+    A sample that misleads costs two more scans and changes no result.
     """
     is_near = " OR ".join(f"abs({share!r}D * _n_total - _n_before - _n / 2) <= _n / 2 + 2" for share in shares)
-    slices, keys = Slices.fit(rows, by, order, SELECTION_FINENESS), rows.selectExpr(*by, *order, "1 AS _n")
-    found = _accumulate(keys, slices, ["_n"], merge_ties=bool(slices.bounds), wanted=is_near)
+
+    def search(keys: DataFrame, slices: Slices, merge_ties: bool) -> DataFrame:
+        return _accumulate(keys, slices, ["_n"], merge_ties, wanted=is_near)
+
+    sample = KeySample.draw(rows, [*by, *order], SELECTION_FINENESS) if sample is None else sample
+    slices, found = Slices.fit(rows, by, order, SELECTION_FINENESS, sample), None
+    if (few := narrowed(rows, slices, sample, shares)) is not None:
+        found = stage(search(few, Slices.fit(few, by, order, SELECTION_FINENESS), merge_ties=False))
+    if found is None or not found.where("_merged").isEmpty():
+        found = search(rows.selectExpr(*by, *order, "1 AS _n"), slices, merge_ties=bool(slices.bounds))
     entry = f"struct(_n_before AS first_rank, _n_before + _n - 1 AS last_rank, struct({', '.join(order)}) AS key)"
     return found.groupBy(*by).agg(F.expr("max(_n_total) AS group_size"), F.expr(f"collect_list({entry}) AS nearby"))
 
@@ -153,7 +166,12 @@ def key_at(rank: str) -> str:
 
 
 def with_part(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], starts: Mapping[float, str], name: str = "part"
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    starts: Mapping[float, str],
+    name: str = "part",
+    sample: KeySample | None = None,
 ) -> DataFrame:
     """Number the consecutive parts of each group from 0. ``order`` must be unique in a group and never null.
 
@@ -163,7 +181,8 @@ def with_part(
     if not starts:
         return rows.withColumn(name, F.lit(0))
     firsts = {f"_first{part}": key_at(rank) for part, rank in enumerate(starts.values())}
-    keys = keys_near(rows, by, order, list(starts)).selectExpr(*by, *[f"{key} AS {n}" for n, key in firsts.items()])
+    nearby = keys_near(rows, by, order, list(starts), sample)
+    keys = nearby.selectExpr(*by, *[f"{key} AS {n}" for n, key in firsts.items()])
     if by:
         compared = join_groups(rows, broadcast_if_small(keys), by)
     else:

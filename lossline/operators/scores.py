@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossline.functions.numeric import cents, is_finite
-from lossline.operators.ordering import running_totals, with_part
+from lossline.operators.ordering import SELECTION_FINENESS, running_totals, with_part
+from lossline.operators.slices import KeySample
 from lossline.settings import BY_MODEL
 
 
@@ -39,8 +40,15 @@ def score_sweep(scored: DataFrame, by: Sequence[str] = BY_MODEL, sums: Sequence[
     return running_totals(counted, by, ["score"], ["n", "frauds", *sums], merge_ties=True)
 
 
-def with_time_windows(scored: DataFrame, n_windows: int, by: Sequence[str] = BY_MODEL) -> DataFrame:
+def sample_of_log(scored: DataFrame, by: Sequence[str] = BY_MODEL) -> KeySample:
+    """One sample by which a log can be cut both in time order and in score order."""
+    return KeySample.draw(scored, [*by, "unix_time", "score_id", "score"], SELECTION_FINENESS)
+
+
+def with_time_windows(
+    scored: DataFrame, n_windows: int, by: Sequence[str] = BY_MODEL, sample: KeySample | None = None
+) -> DataFrame:
     """Add ``window_no``, from 1, cutting each group in time order into windows of nearly equal row count."""
     starts = {done / n_windows: f"floor({done} * (group_size / {n_windows}D))" for done in range(1, n_windows)}
-    parts = with_part(scored, by, ["unix_time", "score_id"], starts, "window_no")
+    parts = with_part(scored, by, ["unix_time", "score_id"], starts, "window_no", sample)
     return parts.withColumn("window_no", F.expr("window_no + 1"))

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -45,7 +47,7 @@ def slice_count(spark: SparkSession, n_rows: int) -> int:
     return min(max(SLICES_PER_CORE * spark.sparkContext.defaultParallelism, n_rows // ROWS_PER_SLICE), MAX_SLICES)
 
 
-def _spark_order(key: tuple) -> list[tuple]:
+def spark_order(key: tuple) -> list[tuple]:
     """Sort as Spark does: nulls first, NaN last."""
     return [(0, 0) if value is None else (1, value) if value == value else (2, 0) for value in key]
 
@@ -54,26 +56,50 @@ def _sample_size(spark: SparkSession, n_rows: int, fineness: int) -> int:
     return SAMPLES_PER_SLICE * min(fineness * slice_count(spark, n_rows), MAX_SLICES)
 
 
-def _sample_if_large(keys: DataFrame, limit: int, fineness: int) -> tuple[list[tuple], int]:
-    """A uniform sample of the keys and about how many there are; no sample if they are ``limit`` or fewer.
+def _uncut_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(UNCUT_ROWS_SETTING, str(MAX_UNCUT_ROWS)))
 
-    One scan usually gives both, because the share to draw is guessed from the input's bytes. The rows are counted,
-    or drawn again, only if that guess turns out to be far off.
+
+@dataclass(frozen=True)
+class KeySample:
+    """A uniform sample of a table's sort keys, in random order, and about how many rows the table has.
+
+    It is empty if one task can sort them all. A job that sorts a table in several ways draws it once for all of them.
     """
-    spark, guess = keys.sparkSession, math.ceil(input_bytes(keys) / BYTES_PER_KEY)
-    if guess <= limit:
-        return [], guess
-    share = min(1.0, min(OVERDRAW * _sample_size(spark, guess, fineness), MAX_SAMPLE / 2) / guess)
-    drawn = fetch_if_small(keys.sample(share, SEED), MAX_SAMPLE)
-    is_telling = drawn is not None and (share == 1 or len(drawn) >= TELLING_SAMPLE)
-    n_rows = round(len(drawn) / share) if is_telling else keys.count()
-    if n_rows <= limit:
-        return [], n_rows
-    size = min(_sample_size(spark, n_rows, fineness), n_rows)
-    if drawn is None or len(drawn) < size:
-        drawn = fetch(keys.sample(size / n_rows, SEED), MAX_SAMPLE)
-    thinned = drawn.take(np.random.default_rng(SEED).permutation(len(drawn))[:size])
-    return list(zip(*thinned.to_pydict().values())), n_rows
+
+    keys: pa.Table
+    n_rows: int
+
+    @classmethod
+    def draw(cls, rows: DataFrame, columns: Sequence[str], fineness: int = 1) -> KeySample:
+        """One scan usually suffices, because the share to draw is guessed from the input's bytes.
+
+        The rows are counted, or drawn again, only if that guess turns out to be far off.
+        """
+        spark, keys = rows.sparkSession, rows.selectExpr(*columns)
+        limit, guess = _uncut_limit(spark), math.ceil(input_bytes(keys) / BYTES_PER_KEY)
+        if guess <= limit:
+            return cls(pa.table({}), guess)
+        share = min(1.0, min(OVERDRAW * _sample_size(spark, guess, fineness), MAX_SAMPLE / 2) / guess)
+        drawn = fetch_if_small(keys.sample(share, SEED), MAX_SAMPLE)
+        is_telling = drawn is not None and (share == 1 or len(drawn) >= TELLING_SAMPLE)
+        n_rows = round(len(drawn) / share) if is_telling else keys.count()
+        if n_rows <= limit:
+            return cls(pa.table({}), n_rows)
+        size = min(_sample_size(spark, n_rows, fineness), n_rows)
+        if drawn is None or len(drawn) < size:
+            drawn = fetch(keys.sample(size / n_rows, SEED), MAX_SAMPLE)
+        return cls(drawn.take(np.random.default_rng(SEED).permutation(len(drawn))), n_rows)
+
+    def __len__(self) -> int:
+        return len(self.keys)
+
+    def where(self, column: str, value: object) -> KeySample:
+        """The sample of just those rows that have this value."""
+        if not self:
+            return self
+        kept = self.keys.filter(pc.field(column) == value)
+        return KeySample(kept, round(self.n_rows * len(kept) / len(self)))
 
 
 def literal_keys(keys: Sequence[tuple | None], key_type: StructType) -> Column:
@@ -92,24 +118,32 @@ class Slices:
     bounds: Sequence[tuple] = ()
 
     @classmethod
-    def fit(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str], fineness: int = 1) -> Slices:
+    def fit(
+        cls,
+        rows: DataFrame,
+        by: Sequence[str],
+        order: Sequence[str],
+        fineness: int = 1,
+        sample: KeySample | None = None,
+    ) -> Slices:
         """Choose bounds from a sample, for just the groups with more rows than one task should sort.
 
-        ``fineness`` multiplies the number of slices, for callers that go on to discard most of them.
+        ``fineness`` multiplies the number of slices, for callers that go on to discard most of them. Given a
+        ``sample`` of these columns, ``rows`` is not read.
         """
-        spark, keys = rows.sparkSession, rows.selectExpr(*by, *order)
-        uncut = cls(by, order, keys.schema.toNullable())
-        limit = int(spark.conf.get(UNCUT_ROWS_SETTING, str(MAX_UNCUT_ROWS)))
-        sample, n_rows = _sample_if_large(keys, limit, fineness)
+        spark, columns = rows.sparkSession, [*by, *order]
+        uncut = cls(by, order, rows.selectExpr(*columns).schema.toNullable())
+        sample = KeySample.draw(rows, columns, fineness) if sample is None else sample
         if not sample:
             return uncut
-        sample.sort(key=_spark_order)
-        step = math.ceil(SAMPLES_PER_SLICE * len(sample) / _sample_size(spark, n_rows, fineness))
-        seen, share = Counter(key[: len(by)] for key in sample), len(sample) / n_rows
-        return uncut.with_bounds([key for key in sample[step::step] if seen[key[: len(by)]] > limit * share])
+        size = _sample_size(spark, sample.n_rows, fineness)
+        keys = sorted(zip(*sample.keys.select(uncut.key_type.names)[:size].to_pydict().values()), key=spark_order)
+        step = math.ceil(SAMPLES_PER_SLICE * len(keys) / size)
+        seen, most = Counter(key[: len(by)] for key in keys), _uncut_limit(spark) * len(keys) / sample.n_rows
+        return uncut.with_bounds([key for key in keys[step::step] if seen[key[: len(by)]] > most])
 
     def with_bounds(self, bounds: Sequence[tuple]) -> Slices:
-        return replace(self, bounds=sorted(set(bounds), key=_spark_order))
+        return replace(self, bounds=sorted(set(bounds), key=spark_order))
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the ``_slice`` column: null in a group that is not cut, else a number that no other group has.
@@ -127,6 +161,14 @@ class Slices:
         # Filters are not pushed below a generator, where each step of the search would double their size.
         return self._with_position(rows).withColumn(SLICE, F.explode(F.array(number))).drop("_position")
 
+    def numbers(self) -> list[int]:
+        """The number of the slice that begins at each bound."""
+        return [position * (2 if self.by else 1) for position in range(1, len(self.bounds) + 1)]
+
+    def lower_bound(self) -> Column:
+        """The bound at which a row's slice begins, for the slices that :meth:`numbers` lists."""
+        return literal_keys([None, *self.bounds], self.key_type)[F.expr(f"int({SLICE} div {2 if self.by else 1})")]
+
     def distribute(self, sliced: DataFrame) -> DataFrame:
         """Shuffle by group and slice, as the window that follows needs.
 
