@@ -10,11 +10,13 @@ import math
 from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lossline.operators.slices import MAX_SLICES, SLICE, KeySample, Slices, spark_order
+from lossline.operators.slices import MAX_SLICES, SLICE, KeySample, Slices, spark_order, uncut_limit
 from lossline.runtime.scratch import stage
+from lossline.settings import SEED
 
 # Half the width of a bracket, in standard errors of the sample. About one in 16,000 misses its rank.
 MARGIN = 4
@@ -63,14 +65,26 @@ def _cuts(keys: _SortedSample, slices: Slices, shares: Sequence[float]) -> dict[
     return cuts if n_kept <= MAX_KEPT_SHARE * len(keys.table) else {}
 
 
-def narrowed(rows: DataFrame, slices: Slices, sample: KeySample, shares: Sequence[float]) -> DataFrame | None:
+def _bracketed(keys: _SortedSample, slices: Slices, shares: Sequence[float], more_than: float) -> list[int]:
+    """The places of the sampled keys inside brackets, for the groups that have ``more_than`` so many there."""
+    spans = map(keys.span, {bound[: len(slices.by)] for bound in slices.bounds})
+    inside = ({place for share in shares for place in _bracket(span, share)} for span in spans)
+    return sorted(place for places in inside if len(places) > more_than for place in places)
+
+
+def narrowed(
+    rows: DataFrame, slices: Slices, sample: KeySample, shares: Sequence[float]
+) -> tuple[DataFrame, Slices] | None:
     """The distinct keys that are likely to lie at these shares of their groups, each standing for ``_n`` rows.
 
     The rows between them are merged under their lower bound and marked ``_merged``, so ranks are unchanged. A caller
-    that finds a wanted rank in such a row must fall back on ``rows``. ``None`` if narrowing would not pay.
+    that finds a wanted rank in such a row must fall back on ``rows``. The same sample also gives the slices of the
+    result. ``None`` if narrowing would not pay.
     """
-    cuts = _cuts(_SortedSample(sample, slices.key_type.names), slices, shares) if slices.bounds else {}
-    if not cuts:
+    if not slices.bounds:
+        return None
+    ordered = _SortedSample(sample, slices.key_type.names)
+    if not (cuts := _cuts(ordered, slices, shares)):
         return None
     coarse = slices.with_bounds(list(cuts))
     outside = [number for number, bound in zip(coarse.numbers(), coarse.bounds) if not cuts[bound]]
@@ -79,4 +93,9 @@ def narrowed(rows: DataFrame, slices: Slices, sample: KeySample, shares: Sequenc
     counted = marked.groupBy(*slices.by, SLICE, "_merged", *kept).agg(F.expr("count(*) AS _n"))
     lowest = coarse.lower_bound()
     keys = [F.when(F.col("_merged"), lowest[n]).otherwise(F.col(f"_kept_{n}")).alias(n) for n in slices.order]
-    return stage(counted.select(*slices.by, *keys, "_n", "_merged"))
+    few = stage(counted.select(*slices.by, *keys, "_n", "_merged"))
+
+    rows_per_key = sample.n_rows / len(sample)
+    places = np.array(_bracketed(ordered, slices, shares, uncut_limit(rows.sparkSession) / rows_per_key), np.int64)
+    drawn = ordered.table.take(np.random.default_rng(SEED).permutation(places))
+    return few, Slices.fit(few, slices.by, slices.order, sample=KeySample(drawn, math.ceil(len(drawn) * rows_per_key)))

@@ -80,14 +80,20 @@ def _accumulate(
 
 
 def running_totals(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], measures: Sequence[str], *, merge_ties: bool = False
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    measures: Sequence[str],
+    *,
+    merge_ties: bool = False,
+    sample: KeySample | None = None,
 ) -> DataFrame:
     """For each non-null integer column ``m`` of ``measures``, add ``m_before`` and ``m_total``.
 
     ``m_before`` sums the group's earlier rows and ``m_total`` all its rows. ``order`` must be unique in a group,
     unless ``merge_ties`` first reduces the table to one row of summed measures per distinct key.
     """
-    return _accumulate(rows, Slices.fit(rows, by, order), measures, merge_ties)
+    return _accumulate(rows, Slices.fit(rows, by, order, sample=sample), measures, merge_ties)
 
 
 def with_earlier(
@@ -152,8 +158,8 @@ def keys_near(
 
     sample = KeySample.draw(rows, [*by, *order], SELECTION_FINENESS) if sample is None else sample
     slices, found = Slices.fit(rows, by, order, SELECTION_FINENESS, sample), None
-    if (few := narrowed(rows, slices, sample, shares)) is not None:
-        found = stage(search(few, Slices.fit(few, by, order, SELECTION_FINENESS), merge_ties=False))
+    if few := narrowed(rows, slices, sample, shares):
+        found = stage(search(*few, merge_ties=False))
     if found is None or not found.where("_merged").isEmpty():
         found = search(rows.selectExpr(*by, *order, "1 AS _n"), slices, merge_ties=bool(slices.bounds))
     entry = f"struct(_n_before AS first_rank, _n_before + _n - 1 AS last_rank, struct({', '.join(order)}) AS key)"
@@ -171,17 +177,18 @@ def with_part(
     order: Sequence[str],
     starts: Mapping[float, str],
     name: str = "part",
-    sample: KeySample | None = None,
+    nearby: DataFrame | None = None,
 ) -> DataFrame:
     """Number the consecutive parts of each group from 0. ``order`` must be unique in a group and never null.
 
     ``starts`` maps the share of the group at which each further part begins to the SQL, over ``group_size``, for
-    its exact first rank. Only the keys at those ranks are looked up; the rows themselves are not shuffled.
+    its exact first rank. Only the keys at those ranks are looked up; the rows themselves are not shuffled. Pass the
+    :func:`keys_near` those shares as ``nearby`` if they are already at hand.
     """
     if not starts:
         return rows.withColumn(name, F.lit(0))
     firsts = {f"_first{part}": key_at(rank) for part, rank in enumerate(starts.values())}
-    nearby = keys_near(rows, by, order, list(starts), sample)
+    nearby = keys_near(rows, by, order, list(starts)) if nearby is None else nearby
     keys = nearby.selectExpr(*by, *[f"{key} AS {n}" for n, key in firsts.items()])
     if by:
         compared = join_groups(rows, broadcast_if_small(keys), by)

@@ -11,8 +11,8 @@ from lossline.functions.numeric import whole_cents
 from lossline.operators.joins import join_groups
 from lossline.operators.ordering import top_rows, with_rank
 from lossline.operators.scores import score_sweep
-from lossline.operators.thresholds import cheapest_of_sweep
-from lossline.runtime.bounded import broadcast_if_small
+from lossline.operators.thresholds import cheapest_of_sweep, loss_at
+from lossline.runtime.bounded import broadcast_if_small, evaluated
 from lossline.runtime.scratch import stage
 from lossline.settings import ALERT_BUDGET, BY_MODEL, REVIEW_COST
 
@@ -140,7 +140,7 @@ def _with_frauds_found(optima: DataFrame, scored: DataFrame, by: Sequence[str])
     torn = optima.where("edge.taken < edge.n AND edge.frauds BETWEEN 1 AND edge.n - 1")
     at_edge = "least(edge.frauds, edge.taken)"
     if not torn.isEmpty():
-        edges = torn.select(*by, "edge.score", "edge.taken")
+        edges = broadcast_if_small(torn.select(*by, "edge.score", "edge.taken"))
         tied = stage(join_groups(scored.select(*by, "score", "score_id", "is_fraud"), edges, [*by, "score"]))
         queued = with_rank(tied, by, ["score_id"]).where("rank >= group_size - taken")
         optima = join_groups(optima, queued.groupBy(*by).agg(F.expr("sum(is_fraud) AS tied_frauds")), by, "left")
@@ -154,14 +154,18 @@ def metric_bundle(
     review_cost: float = REVIEW_COST,
     budget: float = ALERT_BUDGET,
     sweep: DataFrame | None = None,
+    fixed_threshold: float | None = None,
 ) -> DataFrame:
     """Everything the reports say about a group: ranking quality, yield at the budget and the dollar optimum.
 
-    All of it comes from one sort of the distinct scores. Pass their ``sweep`` if that is already at hand.
+    All of it comes from one sort of the distinct scores. Pass their ``sweep`` if that is already at hand. With a
+    ``fixed_threshold``, ``fixed_loss`` shows what alerting from there costs.
     """
     sweep = score_sweep(scored, by) if sweep is None else sweep.where("n > 0")
+    fixed = {} if fixed_threshold is None else {"fixed_loss": loss_at(fixed_threshold, review_cost, "n")}
     extras = [*_ranking_aggregates(), _brier_aggregate(), _budget_edge(budget)]
-    optima = broadcast_if_small(cheapest_of_sweep(sweep, by, whole_cents(review_cost), *extras))
+    extras += [loss.alias(name) for name, loss in fixed.items()]
+    optima = evaluated(cheapest_of_sweep(sweep, by, whole_cents(review_cost), *extras))
     return _with_recall(_with_frauds_found(optima, scored, by)).selectExpr(
         *by,
         "n_rows",
@@ -176,4 +180,5 @@ def metric_bundle(
         "expected_loss",
         "naive_loss",
         "dollars_saved",
+        *fixed,
     )

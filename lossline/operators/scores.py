@@ -6,15 +6,22 @@ A score log has the columns ``score_id``, ``model``, ``unix_time``, ``is_fraud``
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossline.functions.numeric import cents, is_finite
-from lossline.operators.ordering import SELECTION_FINENESS, running_totals, with_part
+from lossline.operators.ordering import SELECTION_FINENESS, key_at, keys_near, running_totals, with_part
 from lossline.operators.slices import KeySample
 from lossline.settings import BY_MODEL
 
+LOG_ORDER = ("unix_time", "score_id")
+# The number of the window that spans all others.
+ALL_TIME = 0
+
 
 def valid_scores(log: DataFrame) -> DataFrame:
     """Drop failed scorings: null, NaN and anything outside [0, 1]."""
@@ -31,24 +38,66 @@ def usable_scores(log: DataFrame) -> DataFrame:
     return with_fraud_cents(valid_scores(log).where("is_fraud IN (0, 1)").where(is_finite("amt")))
 
 
-def score_sweep(scored: DataFrame, by: Sequence[str] = BY_MODEL, sums: Sequence[str] = ("fraud_cents",)) -> DataFrame:
+def score_sweep(
+    scored: DataFrame,
+    by: Sequence[str] = BY_MODEL,
+    sums: Sequence[str] = ("fraud_cents",),
+    sample: KeySample | None = None,
+) -> DataFrame:
     """One row per distinct score with its ``n`` rows, its ``frauds`` and further ``sums``, and their running totals.
 
     Every threshold and ranking metric is an aggregate of this table, so one sort serves them all.
     """
     counted = scored.selectExpr(*by, "score", "1 AS n", "is_fraud AS frauds", *sums)
-    return running_totals(counted, by, ["score"], ["n", "frauds", *sums], merge_ties=True)
+    return running_totals(counted, by, ["score"], ["n", "frauds", *sums], merge_ties=True, sample=sample)
 
 
 def sample_of_log(scored: DataFrame, by: Sequence[str] = BY_MODEL) -> KeySample:
     """One sample by which a log can be cut both in time order and in score order."""
-    return KeySample.draw(scored, [*by, "unix_time", "score_id", "score"], SELECTION_FINENESS)
+    return KeySample.draw(scored, [*by, *LOG_ORDER, "score"], SELECTION_FINENESS)
 
 
-def with_time_windows(
+def _window_starts(n_windows: int) -> dict[float, str]:
+    return {done / n_windows: f"floor({done} * (group_size / {n_windows}D))" for done in range(1, n_windows)}
+
+
+def window_edges(
     scored: DataFrame, n_windows: int, by: Sequence[str] = BY_MODEL, sample: KeySample | None = None
 ) -> DataFrame:
-    """Add ``window_no``, from 1, cutting each group in time order into windows of nearly equal row count."""
-    starts = {done / n_windows: f"floor({done} * (group_size / {n_windows}D))" for done in range(1, n_windows)}
-    parts = with_part(scored, by, ["unix_time", "score_id"], starts, "window_no", sample)
+    """The :func:`keys_near` both ends of every time window of each group."""
+    return keys_near(scored, by, LOG_ORDER, [0.0, *_window_starts(n_windows), 1.0], sample)
+
+
+def with_time_windows(
+    scored: DataFrame, n_windows: int, by: Sequence[str] = BY_MODEL, edges: DataFrame | None = None
+) -> DataFrame:
+    """Add ``window_no``, from 1, cutting each group in time order into windows of nearly equal row count.
+
+    Pass the :func:`window_edges` if they are already at hand.
+    """
+    parts = with_part(scored, by, LOG_ORDER, _window_starts(n_windows), "window_no", edges)
     return parts.withColumn("window_no", F.expr("window_no + 1"))
+
+
+def window_spans(edges: DataFrame, n_windows: int, by: Sequence[str] = BY_MODEL) -> DataFrame:
+    """From :func:`window_edges`, the ``first_time`` and ``last_time`` of ``ALL_TIME`` and of each window with rows."""
+    ranks = dict(enumerate(pairwise(["0", *_window_starts(n_windows).values(), "group_size"]), 1))
+    spans = [
+        f"""struct({number} AS window_no, {start} < {end} AS has_rows,
+                   {key_at(start)}.unix_time AS first_time, {key_at(f"{end} - 1")}.unix_time AS last_time)"""
+        for number, (start, end) in ({ALL_TIME: ("0", "group_size")} | ranks).items()
+    ]
+    return edges.selectExpr(*by, f"inline(array({', '.join(spans)}))").where("has_rows").drop("has_rows")
+
+
+def sample_of_windows(sample: KeySample, n_windows: int, by: Sequence[str], overall: bool) -> KeySample:
+    """A :func:`sample_of_log` with each key's likely ``window_no``, and with ``overall`` once more in ``ALL_TIME``."""
+    if not sample:
+        return sample
+    times = sample.keys.select([*by, "unix_time"]).to_pandas()
+    shares = (times.groupby(list(by), dropna=False) if by else times)["unix_time"].rank(method="first", pct=True)
+    copies = 2 if overall else 1
+    numbers = np.full(copies * len(sample), ALL_TIME)
+    numbers[::copies] = np.ceil(shares * n_windows)
+    keys = sample.keys.take(np.repeat(np.arange(len(sample)), copies))
+    return KeySample(keys.append_column("window_no", pa.array(numbers)), copies * sample.n_rows)

@@ -56,7 +56,8 @@ def _sample_size(spark: SparkSession, n_rows: int, fineness: int) -> int:
     return SAMPLES_PER_SLICE * min(fineness * slice_count(spark, n_rows), MAX_SLICES)
 
 
-def _uncut_limit(spark: SparkSession) -> int:
+def uncut_limit(spark: SparkSession) -> int:
+    """The most rows of a group that one task should sort."""
     return int(spark.conf.get(UNCUT_ROWS_SETTING, str(MAX_UNCUT_ROWS)))
 
 
@@ -77,7 +78,7 @@ class KeySample:
         The rows are counted, or drawn again, only if that guess turns out to be far off.
         """
         spark, keys = rows.sparkSession, rows.selectExpr(*columns)
-        limit, guess = _uncut_limit(spark), math.ceil(input_bytes(keys) / BYTES_PER_KEY)
+        limit, guess = uncut_limit(spark), math.ceil(input_bytes(keys) / BYTES_PER_KEY)
         if guess <= limit:
             return cls(pa.table({}), guess)
         share = min(1.0, min(OVERDRAW * _sample_size(spark, guess, fineness), MAX_SAMPLE / 2) / guess)
@@ -139,7 +140,7 @@ class Slices:
         size = _sample_size(spark, sample.n_rows, fineness)
         keys = sorted(zip(*sample.keys.select(uncut.key_type.names)[:size].to_pydict().values()), key=spark_order)
         step = math.ceil(SAMPLES_PER_SLICE * len(keys) / size)
-        seen, most = Counter(key[: len(by)] for key in keys), _uncut_limit(spark) * len(keys) / sample.n_rows
+        seen, most = Counter(key[: len(by)] for key in keys), uncut_limit(spark) * len(keys) / sample.n_rows
         return uncut.with_bounds([key for key in keys[step::step] if seen[key[: len(by)]] > most])
 
     def with_bounds(self, bounds: Sequence[tuple]) -> Slices:

@@ -72,11 +72,10 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(sources.apply(n).computeStats().sizeInBytes())) for n in range(sources.size()))
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Compute a lookup table now, and mark it for broadcast only if its measured size allows that.
+def _held_or_stored(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """The computed table, and whether it was small enough to fetch.
 
     A table made from large inputs is computed once, into storage, and measured there before any of it is fetched.
-    One that is too large stays stored; join it with ``lookup_join``, which splits the hot keys of the other side.
     """
     spark, stored = rows.sparkSession, None
     max_rows = int(spark.conf.get(BROADCAST_ROWS_SETTING, str(MAX_BROADCAST_ROWS)))
@@ -84,8 +83,22 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
         path = scratch_path(spark, "lookup")
         rows = stored = write_and_read(rows, path)
         if files.stored_bytes(spark, path) > MAX_BROADCAST_BYTES:
-            return stored
+            return stored, False
     table = fetch_if_small(rows, max_rows)
     if table is None or table.nbytes > MAX_BROADCAST_BYTES:
-        return stage(rows) if stored is None else stored
-    return F.broadcast(spark.createDataFrame(table, rows.schema))
+        return stage(rows) if stored is None else stored, False
+    return spark.createDataFrame(table, rows.schema), True
+
+
+def evaluated(rows: DataFrame) -> DataFrame:
+    """Compute now a table that several steps read and that is usually small. If it is not, it is stored."""
+    return _held_or_stored(rows)[0]
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute a lookup table now, and mark it for broadcast only if its measured size allows that.
+
+    One that is too large stays stored; join it with ``lookup_join``, which splits the hot keys of the other side.
+    """
+    table, is_small = _held_or_stored(rows)
+    return F.broadcast(table) if is_small else table

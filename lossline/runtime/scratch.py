@@ -65,15 +65,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return path
 
 
-def write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    """Write a new Parquet table and return a scan of it."""
-    rows.write.parquet(path)
+def write_and_read(rows: DataFrame, path: str, codec: str | None = None) -> DataFrame:
+    """Write a new Parquet table, compressed by ``codec`` or else as the session says, and return a scan of it."""
+    rows.write.parquet(path, compression=codec)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, codec: str | None = None) -> DataFrame:
     """Compute ``rows`` once and return a scan of the stored result."""
-    return write_and_read(rows, scratch_path(rows.sparkSession, "stage"))
+    return write_and_read(rows, scratch_path(rows.sparkSession, "stage"), codec)
 
 
 @contextmanager

@@ -136,7 +136,7 @@ def report_inputs(spark, log, tmp_path_factory):
     return stored(large, folder / "log"), stored(baseline, folder / "baseline"), stored(features, folder / "features")
 
 
-def test_the_risk_report_reads_large_inputs_under_five_times(spark, report_inputs, cut, tmp_path):
+def test_the_risk_report_reads_large_inputs_under_four_times(spark, report_inputs, cut, tmp_path):
     scores, _, features = report_inputs
     with rows_read(spark, tmp_path) as counts:
         (report,) = as_dicts(report_risk(spark, scores, features, f"{tmp_path}/risk"))
@@ -150,12 +150,12 @@ def test_the_risk_report_reads_large_inputs_under_five_times(spark, report_input
     savings = [naive - deployed for *_, deployed, naive in plain_backtest(best.to_dict("records"), 5, 3.0)]
     assert len(best) > N_ROWS / 3 and report["mean_pnl"] == pytest.approx(np.mean(savings))
     assert report["brier"] == pytest.approx(((best.score - best.is_fraud) ** 2).mean())
-    assert sum(counts) < 5 * (N_ROWS + N_FEATURE_ROWS)
+    assert sum(counts) < 4 * (N_ROWS + N_FEATURE_ROWS)
 
 
-def test_the_drift_report_reads_large_inputs_under_five_times(spark, log, report_inputs, cut, tmp_path):
+def test_the_drift_report_reads_large_inputs_under_four_times(spark, log, report_inputs, cut, tmp_path):
     with rows_read(spark, tmp_path) as counts:
         (overall,) = as_dicts(report_drift(spark, *report_inputs, f"{tmp_path}/drift").where("kind = 'baseline'"))
     best = log.where(log.model == overall["model"]).toPandas()
     assert len(best) > N_ROWS / 3 and overall["metric"] == pytest.approx(average_precision(best.is_fraud, best.score))
-    assert sum(counts) < 5 * (N_ROWS + N_FEATURE_ROWS + N_BASELINE_ROWS)
+    assert sum(counts) < 4 * (N_ROWS + N_FEATURE_ROWS + N_BASELINE_ROWS)
