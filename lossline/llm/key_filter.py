@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossline.llm.arrays import mix
-from lossline.runtime.bounded import fetch
+from lossline.llm.grouping import Batches, by_group
+from lossline.runtime.bounded import records
 
 KEYS_PER_WORD, BITS_PER_KEY = 4, 3
-MAX_WORDS = 1 << 21
+MAX_WORDS, PIECE_WORDS = 1 << 21, 1 << 12
+
+_PIECES = "start bigint, words binary"
 
 
 def _places(keys: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -26,6 +29,21 @@ def _places(keys: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes & (n_words - 1), masks
 
 
+def _filter_of_task(n_words: int, batches: Batches) -> Batches:
+    """The filter of one task's keys, in the pieces that have any bit set."""
+    words = np.zeros(n_words, np.int64)
+    for batch in batches:
+        np.bitwise_or.at(words, *_places(batch[0].unique().to_numpy(), n_words))
+    for start in range(0, n_words, PIECE_WORDS):
+        if (piece := words[start : start + PIECE_WORDS]).any():
+            yield pa.record_batch({"start": [start], "words": [piece.tobytes()]})
+
+
+def _merge_piece(start: tuple[int], batches: Batches) -> Batches:
+    pieces = (np.frombuffer(piece.as_py(), np.int64) for batch in batches for piece in batch["words"])
+    yield pa.record_batch({"start": list(start), "words": [reduce(np.bitwise_or, pieces).tobytes()]})
+
+
 @dataclass(frozen=True)
 class KeyFilter:
     """It never denies a key that it was given. Its size stops at ``max_words``; it then admits more of the others."""
@@ -37,15 +55,10 @@ class KeyFilter:
         """From one column of non-null integers, which may repeat. ``max_words`` is a power of two."""
         (n_keys,) = keys.select(F.approx_count_distinct(keys[0])).first()
         n_words = min(1 << (n_keys // KEYS_PER_WORD).bit_length(), max_words)
-
-        def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield pa.record_batch(list(_places(batch[0].unique().to_numpy(), n_words)), ["word", "bits"])
-
-        placed = keys.mapInArrow(place, "word bigint, bits bigint")
-        at, bits = fetch(placed.groupBy("word").agg(F.bit_or("bits")), n_words)
+        pieces = keys.mapInArrow(partial(_filter_of_task, n_words), _PIECES)
         words = np.zeros(n_words, np.int64)
-        words[at.to_numpy()] = bits.to_numpy()
+        for piece in records(by_group(pieces, ["start"], _merge_piece, _PIECES), max(n_words // PIECE_WORDS, 1)):
+            words[piece["start"] : piece["start"] + PIECE_WORDS] = np.frombuffer(piece["words"], np.int64)
         return cls(words)
 
     def admits(self, keys: np.ndarray) -> np.ndarray:
