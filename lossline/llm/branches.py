@@ -11,31 +11,35 @@ those factors, which are added to the cost of the symbol at the node.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 from itertools import islice
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from lossline.llm import parcels
 from lossline.llm.arrays import mix
 from lossline.llm.contexts import DISCOUNT, END, UNIT, Contexts, divergence_terms, in_units, lookup
-from lossline.llm.key_filter import KeyFilter
+from lossline.llm.grouping import Batches
 from lossline.llm.parcels import PARCELS, Chunks, pack, shard_of
+from lossline.llm.vocabulary import CODEC, SYMBOL_BLOCK_BYTES, numbers_in
+from lossline.llm.words import text_blocks
+from lossline.runtime.scratch import scratch_path, scratch_scope, stage, write_and_read
 
 BRANCHES = "home bigint, key bigint, cost bigint"
 STORED, WANTED = range(2)
 
 
 def windows(
-    contexts: Contexts, symbols: np.ndarray, max_depth: int, only: KeyFilter | None = None
+    contexts: Contexts, symbols: np.ndarray, max_depth: int, only: Callable[[np.ndarray], np.ndarray]
 ) -> tuple[np.ndarray, list[np.ndarray]]:
     """The positions that follow a branch, sorted by home; for each its home, its symbol and the earlier symbols.
 
-    The earlier symbols run backwards from the home, and are ``END`` beyond the text or ``max_depth``. With
-    ``only``, homes that it denies are left out.
+    The earlier symbols run backwards from the home, and are ``END`` beyond the text or ``max_depth``. Homes that
+    the test ``only`` denies are left out.
     """
     nodes, depths = np.zeros((2, len(symbols)), np.int64)
     for depth, (at, found) in enumerate(islice(contexts.walk(symbols), max_depth), 1):
@@ -43,8 +47,7 @@ def windows(
     # Before the first text, this wraps around to the end of the last one.
     earlier = symbols[np.arange(len(symbols)) - depths - 1]
     homes, at = nodes * contexts.n_symbols + earlier, np.flatnonzero((depths < max_depth) & (earlier != END))
-    if only:
-        at = at[only.admits(homes[at])]
+    at = at[only(homes[at])]
     at = at[np.argsort(homes[at])]
     fields, depths, earlier = [homes[at], symbols[at]], depths[at], earlier[at]
     for step in range(2, max_depth + 1):
@@ -73,9 +76,17 @@ def _from_node(contexts: Contexts, homes: np.ndarray, symbols: np.ndarray) -> np
     return homes - homes % contexts.n_symbols + symbols
 
 
-def _count(contexts: Contexts, min_count: int, n_shards: int, chunks: Chunks) -> Iterator[pa.RecordBatch]:
+def _send_wave(nodes: Broadcast[Contexts], depth: int, n_shards: int, waves: int, wave: int, texts: Batches) -> Batches:
+    """The windows of one share of the homes. It is chosen by other bits of the hash than the shard is."""
+    for block in text_blocks(texts, SYMBOL_BLOCK_BYTES):
+        symbols = numbers_in(block["text"])
+        _, records = windows(nodes.value, symbols, depth, lambda homes: (mix(homes) >> 48) % waves == wave)
+        yield pack(shard_of(records[0], n_shards), records)
+
+
+def _count(nodes: Broadcast[Contexts], min_count: int, n_shards: int, chunks: Chunks) -> Iterator[pa.RecordBatch]:
     """Send the repeated transitions of every context seen ``min_count`` times to the counts that smooth them."""
-    homes, symbols, *earlier = parcels.gather(chunks)
+    contexts, (homes, symbols, *earlier) = nodes.value, parcels.gather(chunks)
     for level, (rows, own, parents) in enumerate(_walk(homes, earlier)):
         numbers = pd.factorize(own)[0]
         sizes = np.bincount(numbers)[numbers]
@@ -91,9 +102,9 @@ def _count(contexts: Contexts, min_count: int, n_shards: int, chunks: Chunks) ->
         yield pack(shards, [home, symbol, np.full(len(at), level), own[at], parents[at], n, sizes[at], held], WANTED)
 
 
-def _smooth(contexts: Contexts, n_shards: int, chunks: Chunks) -> Iterator[pa.RecordBatch]:
+def _smooth(nodes: Broadcast[Contexts], n_shards: int, chunks: Chunks) -> Iterator[pa.RecordBatch]:
     """Send each transition home with its term of the divergence, and what it costs beyond backing off."""
-    counts, later = parcels.split_kind(chunks, STORED, 2)
+    contexts, (counts, later) = nodes.value, parcels.split_kind(chunks, STORED, 2)
     (homes, symbols, levels, own, parents, n, sizes, held), _ = parcels.split_kind(later, WANTED, 8)
     inherited = contexts.probabilities(_from_node(contexts, homes, symbols), lookup(*counts))
     above = pd.Index(_transitions(own, symbols)).get_indexer(_transitions(parents, symbols))
@@ -123,12 +134,31 @@ def _retain(min_divergence: float, chunks: Chunks) -> Iterator[pa.RecordBatch]:
 
 
 def grow(
-    contexts: Contexts, seen: DataFrame, counts: DataFrame, n_shards: int, min_count: int, min_divergence: float
+    nodes: Broadcast[Contexts],
+    encoded: DataFrame,
+    counts: DataFrame,
+    n_shards: int,
+    max_depth: int,
+    min_count: int,
+    min_divergence: float,
+    waves: int,
 ) -> DataFrame:
-    """A row for each state and each repeated transition from it, from parcels of windows and of the nodes' counts."""
-    counted = parcels.by_shard(seen, n_shards, partial(_count, contexts, min_count, n_shards), PARCELS)
-    smoothed = parcels.by_shard(counts.union(counted), n_shards, partial(_smooth, contexts, n_shards), PARCELS)
-    return parcels.by_shard(smoothed, n_shards, partial(_retain, min_divergence), BRANCHES)
+    """A stored row for each state and each repeated transition from it. ``counts`` are the nodes', in parcels.
+
+    The windows of the ``encoded`` texts are counted in ``waves``, each for its own branches.
+    """
+    spark, path = encoded.sparkSession, scratch_path(encoded.sparkSession, "branches")
+    wave_shards = parcels.shard_count(spark, n_shards * parcels.RECORDS_PER_SHARD // waves)
+
+    def counted(wave: int) -> DataFrame:
+        seen = encoded.mapInArrow(partial(_send_wave, nodes, max_depth, wave_shards, waves, wave), PARCELS)
+        return stage(parcels.by_shard(seen, wave_shards, partial(_count, nodes, min_count, n_shards), PARCELS), CODEC)
+
+    with scratch_scope(spark):
+        wanted = reduce(DataFrame.union, map(counted, range(waves)), counts)
+        smoothed = parcels.by_shard(wanted, n_shards, partial(_smooth, nodes, n_shards), PARCELS)
+        retained = parcels.by_shard(smoothed, n_shards, partial(_retain, min_divergence), BRANCHES)
+        return write_and_read(retained, path, CODEC)
 
 
 def extra_costs(fields: Sequence[np.ndarray], stored: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:

@@ -8,6 +8,9 @@ predicts each token from the longest state before it.
 ``1 / min_share`` per depth, and tasks hold them (:mod:`lossline.llm.contexts`). The vocabulary, the next-symbol
 counts and all other contexts (:mod:`lossline.llm.branches`) grow with the corpus and stay tables. What a task cannot
 score by itself travels to the shard of the table that can.
+
+Those records outweigh the text, so they travel in ``waves``, and each wave's shuffle files are freed before the next.
+More waves need less scratch disk and more passes over the encoded texts. They change no result.
 """
 
 from __future__ import annotations
@@ -22,12 +25,13 @@ from itertools import islice
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lossline.llm import branches, parcels
+from lossline.llm import parcels
 from lossline.llm.arrays import run_sums
-from lossline.llm.branches import BRANCHES, STORED
+from lossline.llm.branches import BRANCHES, STORED, extra_costs, grow, windows
 from lossline.llm.contexts import (
     DISCOUNT,
     END,
@@ -43,16 +47,26 @@ from lossline.llm.contexts import (
 from lossline.llm.corpus import identified_texts
 from lossline.llm.key_filter import KeyFilter
 from lossline.llm.parcels import PARCELS, Chunks, pack, shard_of
-from lossline.llm.vocabulary import BLOCK_BYTES, VOCABULARY, Encoded, encode, numbered, numbers_in
+from lossline.llm.vocabulary import (
+    BLOCK_BYTES,
+    CODEC,
+    SYMBOL_BLOCK_BYTES,
+    VOCABULARY,
+    Encoded,
+    encode,
+    numbered,
+    numbers_in,
+)
 from lossline.llm.words import text_blocks
 from lossline.runtime import files
 from lossline.runtime.bounded import fetch, from_records
 from lossline.runtime.scratch import releasing_shuffles, stage
 
 MAX_DEPTH, MIN_SHARE, MIN_COUNT, MIN_DIVERGENCE = 3, 1e-6, 8, 8.0
-SYMBOL_BLOCK_BYTES = 3 << 20
+WAVES = 4
 TEXT_BYTES = "coalesce(sum(octet_length(text)), 0)"
 COUNTS = "key bigint, n bigint"
+TOTALS = "doc_id bigint, n_tokens bigint, n_known bigint, base bigint, cost bigint"
 TABLES = {"vocabulary": VOCABULARY, "counts": COUNTS, "branches": BRANCHES}
 STORED_BRANCHES, WANTED, WINDOWS, SUBTOTALS = range(STORED + 1, STORED + 5)
 
@@ -75,7 +89,8 @@ def _count(
         keys, counts = parcels.running_totals_by_key(chunks)
         yield pa.record_batch({"key": keys[counts > more_than], "n": counts[counts > more_than]})
 
-    return stage(parcels.by_shard(texts.select("text").mapInArrow(count_blocks, PARCELS), n_shards, add_up, COUNTS))
+    subtotals = texts.select("text").mapInArrow(count_blocks, PARCELS)
+    return stage(parcels.by_shard(subtotals, n_shards, add_up, COUNTS), CODEC)
 
 
 def _transitions_at(contexts: Contexts, depth: int, texts: pa.Array) -> np.ndarray:
@@ -84,24 +99,15 @@ def _transitions_at(contexts: Contexts, depth: int, texts: pa.Array) -> np.ndarr
     return nodes * contexts.n_symbols + symbols[at]
 
 
-def _send_home(counts: DataFrame, contexts: Contexts, n_shards: int) -> DataFrame:
+def _send_home(counts: DataFrame, shared: Broadcast[Contexts], n_shards: int) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while some := list(islice(batches, 64)):
             keys, n = (column.to_numpy() for column in pa.Table.from_batches(some))
-            yield pack(shard_of(contexts.homes(keys), n_shards), [keys, n], STORED)
+            yield pack(shard_of(shared.value.homes(keys), n_shards), [keys, n], STORED)
 
     return counts.mapInArrow(send, PARCELS)
 
 
-def _send_windows(encoded: DataFrame, contexts: Contexts, max_depth: int, n_shards: int) -> DataFrame:
-    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, SYMBOL_BLOCK_BYTES):
-            _, records = branches.windows(contexts, numbers_in(block["text"]), max_depth)
-            yield pack(shard_of(records[0], n_shards), records)
-
-    return encoded.mapInArrow(send, PARCELS)
-
-
 def _send_branches(rows: DataFrame, n_shards: int) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while some := list(islice(batches, 64)):
@@ -119,7 +125,7 @@ def _smoothed(contexts: Contexts, transitions: DataFrame) -> Contexts:
     return replace(contexts, backoff=backoff)
 
 
-def _divergences(contexts: Contexts, transitions: DataFrame) -> np.ndarray:
+def _divergences(shared: Broadcast[Contexts], transitions: DataFrame) -> np.ndarray:
     """Per node, the Kullback-Leibler divergence of its smoothed distribution from its parent's, in nats.
 
     A symbol without a stored count has ``backoff`` times its parent's probability. All symbols are first taken to
@@ -127,14 +133,14 @@ def _divergences(contexts: Contexts, transitions: DataFrame) -> np.ndarray:
     """
 
     def correct(chunks: Chunks) -> Iterator[pa.RecordBatch]:
-        keys, counts = parcels.gather(chunks)
+        contexts, (keys, counts) = shared.value, parcels.gather(chunks)
         stored, nodes = lookup(keys, counts), keys // contexts.n_symbols
         own, inherited = (contexts.probabilities(wanted, stored) for wanted in (keys, contexts.shortened(keys)))
         sums = parcels.totals_by_key([nodes, divergence_terms(own, inherited, contexts.backoff[nodes])])
         yield pa.record_batch(list(sums), ["key", "n"])
 
-    n_shards = parcels.shard_count(transitions.sparkSession, transitions.count())
-    corrections = parcels.by_shard(_send_home(transitions, contexts, n_shards), n_shards, correct, COUNTS)
+    contexts, n_shards = shared.value, parcels.shard_count(transitions.sparkSession, transitions.count())
+    corrections = parcels.by_shard(_send_home(transitions, shared, n_shards), n_shards, correct, COUNTS)
     nodes, sums = _columns(corrections.groupBy("key").sum("n"), len(contexts.keys))
     divergences = contexts.backoff * np.log(contexts.backoff)
     divergences[nodes] += sums * UNIT
@@ -165,12 +171,12 @@ def _score_frequent(contexts: Contexts, total: float, n_shards: int, texts: Enco
 
 def _ask_branches(contexts: Contexts, homes: KeyFilter, depth: int, n_shards: int, texts: Encoded) -> pa.RecordBatch:
     """The windows of the texts that may lie in a branch with states. No other window changes a cost."""
-    at, records = branches.windows(contexts, texts.symbols, depth, homes)
+    at, records = windows(contexts, texts.symbols, depth, homes.admits)
     owners = np.repeat(texts.ids, np.diff(texts.bounds))
     return pack(shard_of(records[0], n_shards), [*records, owners[at]], WINDOWS)
 
 
-def _score_wanted(contexts: Contexts, n_shards: int, chunks: Chunks) -> Iterator[pa.RecordBatch]:
+def _score_wanted(shared: Broadcast[Contexts], n_shards: int, chunks: Chunks) -> Iterator[pa.RecordBatch]:
     """Turn what texts want from one shard of the counts and the branches into further subtotals."""
     counts, later = parcels.split_kind(chunks, STORED, 2)
     factors, later = parcels.split_kind(later, STORED_BRANCHES, 2)
@@ -179,9 +185,9 @@ def _score_wanted(contexts: Contexts, n_shards: int, chunks: Chunks) -> Iterator
         if kind != SUBTOTALS:
             *wanted, ids = records
             if kind == WANTED:
-                costs = in_units(contexts.probabilities(wanted[0], stored))
+                costs = in_units(shared.value.probabilities(wanted[0], stored))
             else:
-                costs = branches.extra_costs(wanted, stored_costs)
+                costs = extra_costs(wanted, stored_costs)
             ids, costs = parcels.totals_by_key([ids[costs != 0], costs[costs != 0]])
             records = [ids, *np.zeros((3, len(ids)), np.int64), costs]
         yield pack(shard_of(records[0], n_shards), records)
@@ -218,6 +224,7 @@ class SuffixTree:
         min_share: float = MIN_SHARE,
         min_count: int = MIN_COUNT,
         min_divergence: float = MIN_DIVERGENCE,
+        waves: int = WAVES,
     ) -> SuffixTree:
         """Learn from all of ``docs``.
 
@@ -225,7 +232,7 @@ class SuffixTree:
         count times its divergence reaches ``min_divergence`` nats, or if a longer context that ends in it is
         retained. Tasks hold what makes up ``min_share`` of all tokens, which saves lookups and changes no probability.
         """
-        return cls._fit(identified_texts(docs), F.lit(True), max_depth, min_share, min_count, min_divergence)[0]
+        return cls._fit(identified_texts(docs), F.lit(True), max_depth, min_share, min_count, min_divergence, waves)[0]
 
     @classmethod
     def fit_and_score(
@@ -236,18 +243,26 @@ class SuffixTree:
         min_share: float = MIN_SHARE,
         min_count: int = MIN_COUNT,
         min_divergence: float = MIN_DIVERGENCE,
+        waves: int = WAVES,
     ) -> tuple[SuffixTree, DataFrame]:
         """:meth:`fit` where ``is_training``, a condition on ``doc_id``, is true, and :meth:`score` all of ``docs``.
 
         The results are those of the two calls, but the texts are turned into symbols only once.
         """
         texts = identified_texts(docs)
-        model, encoded = cls._fit(texts, is_training, max_depth, min_share, min_count, min_divergence)
-        return model, model._score(encoded)
+        model, encoded = cls._fit(texts, is_training, max_depth, min_share, min_count, min_divergence, waves)
+        return model, model._score(encoded, waves)
 
     @classmethod
     def _fit(
-        cls, texts: DataFrame, chosen: Column, max_depth: int, min_share: float, min_count: int, min_divergence: float
+        cls,
+        texts: DataFrame,
+        chosen: Column,
+        max_depth: int,
+        min_share: float,
+        min_count: int,
+        min_divergence: float,
+        waves: int,
     ) -> tuple[SuffixTree, DataFrame]:
         """The model of the ``chosen`` texts, and all the texts in its symbols."""
         spark, min_count, most = texts.sparkSession, max(min_count, DISCOUNT + 1), math.ceil(1 / min_share)
@@ -275,19 +290,19 @@ class SuffixTree:
 
             transitions = reduce(DataFrame.union, levels)
             contexts = _smoothed(contexts, transitions)
-            gains = contexts.counts * _divergences(contexts, transitions)
+            shared = spark.sparkContext.broadcast(contexts)
+            gains = contexts.counts * _divergences(shared, transitions)
             passed = np.flatnonzero((gains >= min_divergence) & (contexts.backoff < 1))
 
             counts, grown = transitions.where(~frequent), from_records(spark, [], BRANCHES)
             if min_share * n_tokens > min_count:
-                seen = _send_windows(training, contexts, max_depth, n_shards)
-                stored = _send_home(counts, contexts, n_shards)
-                grown = stage(branches.grow(contexts, seen, stored, n_shards, min_count, min_divergence))
+                stored = _send_home(counts, shared, n_shards)
+                grown = grow(shared, training, stored, n_shards, max_depth, min_count, min_divergence, waves)
                 stems = grown.selectExpr(f"home div {contexts.n_symbols} AS node").distinct()
                 passed = np.union1d(passed, *_columns(stems, len(contexts.keys)))
         return cls(contexts.retaining(passed), vocabulary, counts, grown, max_depth, n_tokens, n_types), encoded
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def score(self, docs: DataFrame, waves: int = WAVES) -> DataFrame:
         """Per document: ``n_tokens``, ``n_known`` (seen in training) and two log10 probabilities of the whole text.
 
         ``score`` is the tree's. ``base_score`` uses no context: each token has (count + 0.5) / (N + 0.5 (V + 1)).
@@ -295,27 +310,31 @@ class SuffixTree:
         texts = identified_texts(docs)
         (n_bytes,) = texts.selectExpr(TEXT_BYTES).first()
         with releasing_shuffles(docs.sparkSession):
-            return self._score(encode(texts, n_bytes, self.vocabulary, self.contexts.words))
+            return self._score(encode(texts, n_bytes, self.vocabulary, self.contexts.words), waves)
 
-    def _score(self, encoded: DataFrame) -> DataFrame:
-        spark, contexts, n_texts = encoded.sparkSession, self.contexts, encoded.count()
+    def _score(self, encoded: DataFrame, waves: int) -> DataFrame:
+        spark, n_texts = encoded.sparkSession, encoded.count() // waves
         total, n_branch_rows = self.n_tokens + PSEUDO_COUNT * (self.n_types + 1), self.branches.count()
         n_shards = parcels.shard_count(spark, max(self.counts.count(), n_branch_rows, 64 * n_texts))
-        homes, depth = KeyFilter.of(self.branches.select("home")), self.max_depth if n_branch_rows else 0
+        text_shards, depth = parcels.shard_count(spark, 64 * n_texts), self.max_depth if n_branch_rows else 0
+        shared, homes = map(spark.sparkContext.broadcast, (self.contexts, KeyFilter.of(self.branches.select("home"))))
+        stored = _send_home(self.counts, shared, n_shards).union(_send_branches(self.branches, n_shards))
 
         def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for texts in map(Encoded.from_batch, text_blocks(batches, SYMBOL_BLOCK_BYTES)):
-                yield from _score_frequent(contexts, total, n_shards, texts)
+                yield from _score_frequent(shared.value, total, n_shards, texts)
                 if depth:
-                    yield _ask_branches(contexts, homes, depth, n_shards, texts)
+                    yield _ask_branches(shared.value, homes.value, depth, n_shards, texts)
 
-        stored = _send_home(self.counts, contexts, n_shards).union(_send_branches(self.branches, n_shards))
-        text_shards = parcels.shard_count(spark, 64 * n_texts)
-        answer = partial(_score_wanted, contexts, text_shards)
-        subtotals = parcels.by_shard(stored.union(encoded.mapInArrow(ask, PARCELS)), n_shards, answer, PARCELS)
-        schema = "doc_id bigint, n_tokens bigint, n_known bigint, base bigint, cost bigint"
+        def totals(wave: int) -> DataFrame:
+            asked = stored.union(encoded.where(f"pmod(xxhash64(doc_id), {waves}) = {wave}").mapInArrow(ask, PARCELS))
+            subtotals = parcels.by_shard(asked, n_shards, partial(_score_wanted, shared, text_shards), PARCELS)
+            return stage(parcels.by_shard(subtotals, text_shards, _add_subtotals, TOTALS))
+
+        with releasing_shuffles(spark):
+            summed = reduce(DataFrame.union, map(totals, range(waves)))
         scores = {"base_score": -F.col("base") * UNIT, "score": -F.col("cost") * UNIT}
-        return parcels.by_shard(subtotals, text_shards, _add_subtotals, schema).withColumns(scores).drop("base", "cost")
+        return summed.withColumns(scores).drop("base", "cost")
 
     def save(self, path: str) -> None:
         """Write the model to a new folder."""

@@ -21,7 +21,9 @@ from lossline.llm.words import text_blocks, utf8
 from lossline.runtime.parallel import spread
 from lossline.runtime.scratch import stage
 
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES, SYMBOL_BLOCK_BYTES = 6 << 20, 3 << 20
+# Symbols and counts are small numbers that seldom repeat in runs, so they need an entropy coder.
+CODEC = "zstd"
 VOCABULARY = "key bigint, n bigint, symbol bigint"
 ENCODED = "doc_id bigint, text binary, seen binary"
 HELD, SENT = range(2)
@@ -111,4 +113,4 @@ def encode(texts: DataFrame, n_bytes: int, vocabulary: DataFrame, frequent: pd.I
     asked = vocabulary.mapInArrow(deal, PARCELS).union(texts.mapInArrow(ask, PARCELS))
     answered = parcels.by_shard(asked, word_shards, answer, PARCELS)
     drafts = texts.mapInArrow(draft, PARCELS).union(answered)
-    return spread(stage(parcels.by_shard(drafts, text_shards, complete, ENCODED)))
+    return spread(stage(parcels.by_shard(drafts, text_shards, complete, ENCODED), CODEC))

@@ -87,6 +87,17 @@ def test_fitting_and_scoring_together_learns_only_from_the_training_rows(spark):
     assert by_id(scores) == {n: plain.row(n, text) for n, text in enumerate(texts)}
 
 
+def test_the_number_of_waves_changes_no_score(spark):
+    docs, is_training = with_repeats(spark, TRAINING + UNSEEN), F.col("doc_id") < len(TRAINING)
+    one, three = (by_id(SuffixTree.fit_and_score(docs, is_training, min_share=0.01, waves=n)[1]) for n in (1, 3))
+    assert one == three
+
+
+def test_a_key_filter_of_many_pieces_merges_the_keys_of_all_tasks(spark):
+    merged = KeyFilter.of(spark.range(0, 100_000, numPartitions=3))
+    assert merged.admits(np.arange(100_000)).all() and merged.admits(np.arange(100_000, 200_000)).mean() < 0.02
+
+
 def test_a_key_filter_admits_all_its_keys_even_when_it_is_full(spark):
     keys, others = np.arange(-5000, 5000), np.arange(5000, 50_000)
     roomy, full = KeyFilter.of(spark.range(-5000, 5000)), KeyFilter.of(spark.range(-5000, 5000), max_words=4)
