@@ -153,3 +153,10 @@ def crash_on_completion(patch, after_marking):
             raise OSError("made-up outage")
 
     patch.setattr(files, "create_text", failing)
+
+
+def shuffled_bytes(spark):
+    """How much the session has shuffled so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()

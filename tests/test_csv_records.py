@@ -6,14 +6,18 @@ import csv
 import io
 import random
 
+import pytest
+
 from lossline.jobs.ingest import ingest_files
 from lossline.jobs.scoring import score_files
+from lossline.operators.transactions import renumbered_first_deliveries
+from lossline.runtime.bounded import from_records
 from lossline.sources import schemas
 from lossline.sources.headed_csv import CSV_FORMAT
 from lossline.sources.outputs import read_report, resolve
 from lossline.sources.tables import read_table
 from lossline.sources.text_files import read_csv_lines
-from tests.helpers import PURCHASE, as_dicts, column, session_settings
+from tests.helpers import PURCHASE, as_dicts, column, session_settings, shuffled_bytes
 
 HEADER = [*schemas.LABELLED, "postal\naddress"]
 
@@ -77,3 +81,26 @@ def test_jobs_take_whole_records_and_quarantine_them_whole(spark, tmp_path):
     score_files(spark, str(upload), f"{out}-scores")
     exported = spark.read.options(**CSV_FORMAT).csv(resolve(spark, f"{out}-scores/export"))
     assert column(exported, "postal\naddress", "line_no") == [address, "\n", None]
+
+
+def test_ingest_does_not_shuffle_the_text_of_its_records(spark, tmp_path):
+    draw, upload = random.Random(3), tmp_path / "export.csv"
+    addresses = [f"{draw.randbytes(500).hex()}\n\n{n} Test Row" for n in range(2000)]
+    rows = [purchase(address, trans_num=f"t{n % 1900}") for n, address in enumerate(addresses)]
+    size, before = upload.write_bytes("\n".join([record(HEADER), *rows]).encode()), shuffled_bytes(spark)
+    kept = ingest_files(spark, str(upload), f"{tmp_path}/out")
+    assert 0 < shuffled_bytes(spark) - before < size / 10
+    assert [others[0][1] for others in column(kept, "other_columns", "row_seq")] == addresses[:1900]
+
+
+@pytest.mark.parametrize("doubled", [0, 5])
+def test_first_deliveries_are_numbered_without_gaps_whatever_their_row_seq(spark, either_size, doubled):
+    draw, copies = random.Random(4), {}
+    numbers = sorted([-(2**63), 2**63 - 1, *draw.sample(range(-5000, 9000), 9000)])
+    rows = [{"row_seq": n, "trans_num": str(draw.randrange(20_000)) if n % 50 else None} for n in numbers]
+    rows += rows[:doubled]
+    for row in filter(lambda row: row["trans_num"], rows):
+        copies.setdefault(row["trans_num"], []).append(row["row_seq"])
+    kept = renumbered_first_deliveries(from_records(spark, rows, "row_seq bigint, trans_num string"), 7)
+    expected = [(key, number, own[0], len(own)) for number, (key, own) in enumerate(copies.items(), 7)]
+    assert kept.orderBy("row_seq").collect() == expected
