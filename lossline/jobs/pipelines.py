@@ -18,7 +18,7 @@ from lossline.operators.scores import valid_scores
 from lossline.operators.transactions import split_by_time
 from lossline.runtime.bounded import records
 from lossline.runtime.parallel import concurrently
-from lossline.runtime.scratch import scratch_scope, stage, use_shared_checkpoints, write_and_read
+from lossline.runtime.scratch import COMPACT, scratch_scope, stage, use_shared_checkpoints, write_and_read
 from lossline.settings import FEATURES, FILE_THRESHOLD
 from lossline.sources import schemas
 from lossline.sources.outputs import publishing, resolve, write_report
@@ -47,7 +47,7 @@ def fit_pipeline(
     use_shared_checkpoints(spark)
 
     def fitted_on(rows: DataFrame) -> PipelineModel:
-        return fraud_pipeline(classifiers[classifier]()).fit(rows)
+        return fraud_pipeline(classifiers[classifier]()).fit(rows.drop("trans_num"))
 
     def score_fold(fold: int) -> DataFrame:
         return fitted_on(training.where(f"fold != {fold}")).transform(training.where(f"fold = {fold}"))
@@ -59,7 +59,7 @@ def fit_pipeline(
 
     with scratch_scope(spark), publishing(spark, output_dir) as folder:
         split = split_by_time(transactions)
-        training = stage(with_ordered_folds(labelled(split.where("split = 'train'")), n_folds))
+        training = stage(with_ordered_folds(labelled(split.where("split = 'train'")), n_folds), COMPACT)
         parts = concurrently(spark, score_test, *[partial(score_fold, fold) for fold in range(n_folds)])
         scored = reduce(DataFrame.union, [part.select(*ROW_FACTS, "fold", *FEATURES, "score") for part in parts])
         scores = write_and_read(scored, f"{folder}/scores")

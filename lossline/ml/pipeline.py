@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Estimator, Pipeline
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.evaluation import Evaluator
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.sql import DataFrame
@@ -13,10 +13,21 @@ from lossline.operators.ranking import ranking_metrics
 from lossline.operators.scores import usable_scores, valid_scores
 from lossline.operators.thresholds import optimal_thresholds
 from lossline.runtime.bounded import records
-from lossline.runtime.scratch import scratch_scope, stage
+from lossline.runtime.scratch import COMPACT, scratch_scope, stage
 from lossline.settings import REVIEW_COST
 
 
+class StagedPipeline(Pipeline):
+    """While fitting, stores what its first stage yields, which each later stage would otherwise compute again."""
+
+    def _fit(self, rows: DataFrame) -> PipelineModel:
+        steps = self.getStages()
+        first = Pipeline(stages=steps[:1]).fit(rows)
+        with scratch_scope(rows.sparkSession):
+            later = Pipeline(stages=steps[1:]).fit(stage(first.transform(rows), COMPACT))
+        return PipelineModel([*first.stages, *later.stages])
+
+
 def fraud_pipeline(classifier: Estimator | None = None) -> Pipeline:
     """Features, encoding, class weights and a classifier, which fit on raw transactions and add a ``score`` to them.
 
@@ -24,7 +35,7 @@ def fraud_pipeline(classifier: Estimator | None = None) -> Pipeline:
     It must read ``features``, ``label`` and ``weight``, and add the vector ``probability``.
     """
     preparation = [stages.TransactionFeatures(), stages.FeatureEncoder(), stages.ClassWeights()]
-    return Pipeline(stages=[*preparation, classifier or stages.PenalisedLogistic(), stages.FraudScore()])
+    return StagedPipeline(stages=[*preparation, classifier or stages.PenalisedLogistic(), stages.FraudScore()])
 
 
 class FraudEvaluator(stages.Storable, Evaluator):

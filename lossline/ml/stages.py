@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossline.functions.numeric import finite_or_null
-from lossline.models.inputs import MAX_MODEL_TERMS, Inputs, in_solver_tasks
+from lossline.models.inputs import MAX_MODEL_TERMS, Inputs, solver_task_count
 from lossline.models.logistic import L2_STRENGTH, MAX_ITERATIONS
 from lossline.operators.encoding import Scale, fit_scales, standardise
 from lossline.operators.features import (
@@ -30,7 +30,7 @@ from lossline.operators.features import (
 from lossline.operators.folds import ClassCounts
 from lossline.runtime.bounded import from_records, records
 from lossline.runtime.parallel import concurrently
-from lossline.runtime.scratch import scratch_scope, stage
+from lossline.runtime.scratch import COMPACT, scratch_scope, stage
 from lossline.settings import NUMERIC_FEATURES, TEXT_FEATURES
 from lossline.sources.schemas import require_columns
 
@@ -138,13 +138,14 @@ class PenalisedLogistic(Storable, Estimator):
 
     def _fit(self, rows: DataFrame) -> Transformer:
         with scratch_scope(rows.sparkSession):
-            examples = stage(rows.where("weight > 0").select("row_seq", "features", "label", "weight"))
+            examples = stage(rows.where("weight > 0").select("row_seq", "features", "label", "weight"), COMPACT)
             total, has_both = examples.selectExpr("sum(weight)", "min(label) < max(label)").first()
             if not has_both:
                 return SQLTransformer(statement="SELECT * FROM __THIS__")
             penalty = {"regParam": self.getOrDefault("strength") / total, "standardization": False}
             solver = LogisticRegression(weightCol="weight", tol=TOLERANCE, maxIter=MAX_ITERATIONS, **penalty)
-            return solver.fit(in_solver_tasks(examples))
+            # MLlib plans its input four times, and would run a shuffle in it each time.
+            return solver.fit(examples.coalesce(solver_task_count(examples)).sortWithinPartitions("row_seq"))
 
 
 class FraudScore(Storable, Transformer):

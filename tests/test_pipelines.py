@@ -17,7 +17,7 @@ from lossline.settings import NUMERIC_FEATURES, TEXT_FEATURES
 from lossline.sources.schemas import MissingColumnsError
 from lossline.streaming.output import StreamOutput
 from lossline.streaming.sources import Pace
-from tests.helpers import column, roc_area, score_log, stored, transactions
+from tests.helpers import column, roc_area, score_log, shuffled_bytes, stored, transactions
 
 
 @pytest.fixture(scope="module")
@@ -105,3 +105,12 @@ def test_the_evaluator_gives_stepwise_precision_and_dollars(spark):
     assert FraudEvaluator().evaluate(scored) == pytest.approx((1 + 2 / 3) / 2)
     assert FraudEvaluator(metricName="dollars_saved", reviewCost=10).evaluate(scored) == 200 - 30
     assert FraudEvaluator().evaluate(scored.where("is_fraud = 0")) == 0
+
+
+def test_a_fit_shuffles_its_rows_only_for_their_card_history(spark):
+    rows = transactions(spark, [{"cc_num": n % 97, "amt": n / 7, "is_fraud": int(n % 9 == 0)} for n in range(5000)])
+    start = shuffled_bytes(spark)
+    model = fraud_pipeline().fit(rows)
+    fitted = shuffled_bytes(spark)
+    model.transform(rows).write.format("noop").mode("append").save()
+    assert 0 < fitted - start < 1.25 * (shuffled_bytes(spark) - fitted)
