@@ -6,6 +6,9 @@ the cluster, and each second turns its past into the features of its own few pur
 
 Both steps answer at once, and answer again with a higher ``revision`` if an earlier purchase turns up. So nothing
 waits for the watermark, which only says when state can no longer change and may go.
+
+A call into Python costs as much as a thousand rows, so a row of state holds a *lane* of many cards, or of many
+seconds from one hour, and they are worked on together. A hash picks the lane, and no result depends on it.
 """
 
 from __future__ import annotations
@@ -25,8 +28,15 @@ from lossline.functions.clock import SECONDS_PER_DAY
 # Spark takes the epoch itself to be behind every watermark, and pandas holds no time much after this second.
 FIRST_SECOND, LAST_SECOND = 1, 9_000_000_000
 
-_TOTALS = np.dtype([("unix_time", "i8"), ("n", "i8"), ("lat_sum", "f8"), ("long_sum", "f8")])
-_PURCHASE = np.dtype([("request_id", "i8"), ("lat", "f8"), ("long", "f8"), ("merch_lat", "f8"), ("merch_long", "f8")])
+# These make up the keys of the state, so a checkpoint cannot be continued with other values.
+CARD_LANES, LANES_PER_HOUR, HOUR = 4096, 64, 3600
+
+_SECOND = np.dtype([("cc_num", "i8"), ("unix_time", "i8")])
+_SUMS = np.dtype([("n", "i8"), ("lat_sum", "f8"), ("long_sum", "f8")])
+_TOTALS = np.dtype(_SECOND.descr + _SUMS.descr)
+_PAST = np.dtype([*_TOTALS.descr, ("revision", "i8"), ("velocity_24h", "i8")])
+_PLACES = [(name, "f8") for name in ("lat", "long", "merch_lat", "merch_long")]
+_PURCHASE = np.dtype([*_SECOND.descr, ("request_id", "i8"), *_PLACES])
 _PASTS = (
     "cc_num bigint, unix_time bigint, received bigint, revision bigint, velocity_24h bigint, n bigint, "
     "lat_sum double, long_sum double"
@@ -43,24 +53,43 @@ def with_arrival_watermark(rows: DataFrame, max_disorder: int) -> DataFrame:
     return rows.withColumn("arrival", arrival).withWatermark("arrival", f"{max_disorder} seconds")
 
 
-def _as_records(frame: pd.DataFrame, layout: np.dtype) -> np.ndarray:
-    found = np.empty(len(frame), layout)
+def _with_lane(rows: DataFrame, n_lanes: int, *keys: str) -> DataFrame:
+    return rows.withColumn("lane", F.pmod(F.xxhash64(*keys), F.lit(n_lanes)).cast("int"))
+
+
+def _as_records(rows: pd.DataFrame | np.ndarray, layout: np.dtype) -> np.ndarray:
+    found = np.empty(len(rows), layout)
     for name in layout.names:
-        found[name] = frame[name].to_numpy()
+        found[name] = np.asarray(rows[name])
     return found
 
 
-def _before(values: np.ndarray) -> np.ndarray:
-    """For each value, the sum of those before it."""
-    return np.concatenate([[0], np.cumsum(values[:-1])])
+def _in_order(parts: list[np.ndarray], *ties: str) -> np.ndarray:
+    """All records by card, second and ``ties``. Equal ones keep their order."""
+    records = np.concatenate(parts)
+    return records[np.lexsort([records[name] for name in reversed([*_SECOND.names, *ties])])]
+
+
+def _run_starts(records: np.ndarray, *keys: str) -> np.ndarray:
+    is_first = np.ones(len(records), bool)
+    is_first[1:] = np.any([records[name][1:] != records[name][:-1] for name in keys], axis=0)
+    return np.flatnonzero(is_first)
 
 
-def _per_second(totals: np.ndarray) -> np.ndarray:
-    ordered = totals[np.argsort(totals["unix_time"], kind="stable")]
-    times, firsts = np.unique(ordered["unix_time"], return_index=True)
-    merged = np.empty(len(times), _TOTALS)
-    merged["unix_time"] = times
-    for name in _TOTALS.names[1:]:
+def _before(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each value, the sum of those before it in its run. Runs are added up apart, so none rounds another."""
+    sums, bounds = np.zeros_like(values), np.append(starts, len(values))
+    for run in np.flatnonzero(np.diff(bounds) > 1).tolist():
+        start, end = bounds[run], bounds[run + 1]
+        np.add.accumulate(values[start : end - 1], out=sums[start + 1 : end])
+    return sums
+
+
+def _per_second(*totals: np.ndarray) -> np.ndarray:
+    ordered = _in_order(list(totals))
+    firsts = _run_starts(ordered, *_SECOND.names)
+    merged = ordered[firsts]
+    for name in _SUMS.names:
         merged[name] = np.add.reduceat(ordered[name], firsts)
     return merged
 
@@ -76,24 +105,31 @@ def _total_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield from grouped.rename_columns(batch.schema.names).to_batches()
 
 
-def _carry_card(
-    max_delay: int, key: tuple[int], frames: Iterable[pd.DataFrame], state: GroupState
+def _changed_pasts(seconds: np.ndarray, added: np.ndarray) -> dict[str, np.ndarray]:
+    """The pasts of each card's ``seconds``, from the earliest that was ``added`` to onwards."""
+    earliest = added[np.searchsorted(added["cc_num"], seconds["cc_num"]).clip(max=len(added) - 1)]
+    is_touched = earliest["cc_num"] == seconds["cc_num"]
+    seconds, changed = seconds[is_touched], (seconds["unix_time"] >= earliest["unix_time"])[is_touched]
+    keys, cards = _as_records(seconds, _SECOND), _run_starts(seconds, "cc_num")
+    sums, day_before = {name: _before(seconds[name], cards) for name in _SUMS.names}, keys[changed]
+    day_before["unix_time"] -= SECONDS_PER_DAY
+    pasts = {name: keys[name][changed] for name in _SECOND.names} | {name: own[changed] for name, own in sums.items()}
+    return pasts | {"velocity_24h": pasts["n"] - sums["n"][np.searchsorted(keys, day_before)]}
+
+
+def _carry_cards(
+    max_delay: int, lane: tuple[int], frames: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     stored, revision = state.get if state.exists else (b"", 0)
     seconds, reach = np.frombuffer(stored, _TOTALS).copy(), max_delay + SECONDS_PER_DAY
     if not state.hasTimedOut:
-        earliest, received = [], []
+        added, received = seconds[:0], []
         for frame in frames:
-            added = _as_records(frame, _TOTALS)
-            seconds = _per_second(np.concatenate([seconds, added]))
-            earliest.append(added["unix_time"].min())
+            added = _per_second(added, _as_records(frame, _TOTALS))
             received.append(frame["received"].to_numpy().max())
-        times, revision = seconds["unix_time"], revision + 1
-        sums, changed = {name: _before(seconds[name]) for name in _TOTALS.names[1:]}, times >= min(earliest)
-        velocity = sums["n"][changed] - sums["n"][np.searchsorted(times, times[changed] - SECONDS_PER_DAY)]
-        facts = {"cc_num": key[0], "unix_time": times[changed], "received": max(received), "revision": revision}
-        yield pd.DataFrame(facts | {"velocity_24h": velocity} | {name: total[changed] for name, total in sums.items()})
-        _expire_after(state, int(times[-1]) + reach)
+        seconds, revision = _per_second(seconds, added), revision + 1
+        yield pd.DataFrame(_changed_pasts(seconds, added) | {"received": max(received), "revision": revision})
+        _expire_after(state, int(seconds["unix_time"].max()) + reach)
     if watermark := state.getCurrentWatermarkMs() // 1000:
         # Seconds that no look-back can reach any more count only for the mean place, so they merge into one.
         seconds["unix_time"] = np.maximum(seconds["unix_time"], watermark - reach - 1)
@@ -109,35 +145,39 @@ def pasts_of_seconds(purchases: DataFrame, max_delay: int) -> DataFrame:
     single = purchases.selectExpr(
         "cc_num", "unix_time", "arrival", "received", "1L AS n", "merch_lat AS lat_sum", "merch_long AS long_sum"
     )
-    by_card = single.mapInArrow(_total_batches, single.schema.toNullable()).groupBy("cc_num")
+    totals = single.mapInArrow(_total_batches, single.schema.toNullable())
+    by_lane = _with_lane(totals, CARD_LANES, "cc_num").groupBy("lane")
     state, timeout = "seconds binary, revision bigint", GroupStateTimeout.EventTimeTimeout
-    return by_card.applyInPandasWithState(partial(_carry_card, max_delay), _PASTS, state, "append", timeout)
+    return by_lane.applyInPandasWithState(partial(_carry_cards, max_delay), _PASTS, state, "append", timeout)
 
 
-def _centre_second(
+def _centre_seconds(
     max_delay: int, key: tuple[int, int], frames: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     if state.hasTimedOut:
         state.remove()
         return
-    known, past = [np.frombuffer(state.get[0], _PURCHASE)] if state.exists else [], {"revision": 0}
+    known, told = [np.frombuffer(state.get[0], _PURCHASE)] if state.exists else [], []
     for frame in frames:
-        revisions = frame["revision"].to_numpy()
-        known.append(_as_records(frame, _PURCHASE)[revisions == 0])
-        if revisions.max() > past["revision"]:
-            names = ("revision", "velocity_24h", *_TOTALS.names[1:])
-            past = {name: frame[name].to_numpy()[revisions.argmax()] for name in names}
-    purchases = np.sort(np.concatenate(known), order="request_id")
+        is_past = frame["revision"].to_numpy() > 0
+        known.append(_as_records(frame, _PURCHASE)[~is_past])
+        told.append(_as_records(frame, _PAST)[is_past])
+    purchases, pasts = _in_order(known, "request_id"), _in_order(told, "revision")
     state.update((purchases.tobytes(),))
-    _expire_after(state, key[1] + max_delay)
-
-    rank = np.arange(len(purchases))
+    _expire_after(state, int(purchases["unix_time"].max(initial=0)) + max_delay)
+
+    keys = _as_records(purchases, _SECOND)
+    newest = pasts[np.searchsorted(_as_records(pasts, _SECOND), keys, "right") - 1]
+    is_revised = _as_records(newest, _SECOND) == keys
+    purchases, past = purchases[is_revised], newest[is_revised]
+    seconds = _run_starts(purchases, *_SECOND.names)
+    rank = _before(np.ones(len(purchases), np.int64), seconds)
     n_earlier = past["n"] + rank
-    result = {"request_id": purchases["request_id"], "cc_num": key[0], "revision": past["revision"]}
+    result = {"request_id": purchases["request_id"], "cc_num": purchases["cc_num"], "revision": past["revision"]}
     result["velocity_24h"] = past["velocity_24h"] + rank
     for axis in ("lat", "long"):
         places = result[f"merch_{axis}"] = purchases[f"merch_{axis}"]
-        mean = (past[f"{axis}_sum"] + _before(places)) / np.maximum(n_earlier, 1)
+        mean = (past[f"{axis}_sum"] + _before(places, seconds)) / np.maximum(n_earlier, 1)
         result[f"centre_{axis}"] = np.where(n_earlier > 0, mean, purchases[axis])
     yield pd.DataFrame(result)
 
@@ -148,6 +188,7 @@ def centred_purchases(entries: DataFrame, max_delay: int) -> DataFrame:
     ``entries`` holds purchases, with ``revision`` 0, and in the same batch the :func:`pasts_of_seconds` they caused.
     Within a second the lower ``request_id`` is earlier. A card's first purchase is measured from home.
     """
-    by_second, timeout = entries.groupBy("cc_num", "unix_time"), GroupStateTimeout.EventTimeTimeout
-    centre = partial(_centre_second, max_delay)
-    return by_second.applyInPandasWithState(centre, _CENTRED, "purchases binary", "append", timeout)
+    laned = _with_lane(entries, LANES_PER_HOUR, *_SECOND.names).withColumn("hour", F.expr(f"unix_time div {HOUR}"))
+    by_lane, timeout = laned.groupBy("hour", "lane"), GroupStateTimeout.EventTimeTimeout
+    centre = partial(_centre_seconds, max_delay)
+    return by_lane.applyInPandasWithState(centre, _CENTRED, "purchases binary", "append", timeout)

@@ -237,6 +237,24 @@ def test_a_fleet_card_is_shared_among_tasks_and_survives_a_crash(spark, inbox, o
     assert max(column(per_task, "count")) < 750
 
 
+def test_cards_that_share_a_row_of_state_keep_their_own_history(spark, inbox, output_dir, queries, monkeypatch):
+    monkeypatch.setattr("lossline.streaming.card_state.CARD_LANES", 2)
+    monkeypatch.setattr("lossline.streaming.card_state.LANES_PER_HOUR", 2)
+    draw, times = random.Random(5), [day * DAY + second for day in (1, 2) for second in range(4)]
+    purchases = [
+        request(n, cc_num=2**62 + draw.randrange(40), unix_time=draw.choice(times), merch_lat=n / 7) for n in range(400)
+    ]
+    for delivery in (purchases[200:], purchases[3:200], purchases[:3]):
+        send(delivery, inbox)
+    online = as_dicts(track_card_features(spark, inbox, output_dir, pace=ONE_FILE), "request_id")
+    arrived = parse_requests(table(spark, schemas.SCORE_REQUESTS, purchases))
+    batch = as_dicts(with_card_activity(arrived, ties=["request_id"]), "request_id")
+    for feature in ("velocity_24h", "home_deviation_km"):
+        assert [row[feature] for row in online] == pytest.approx([row[feature] for row in batch])
+    steps = [step for query in queries for step in query.lastProgress.stateOperators if "Pandas" in step.operatorName]
+    assert [step.numRowsTotal for step in steps] == [2, 4]
+
+
 def test_with_an_interval_a_jobs_queries_run_side_by_side_until_one_stops(spark, inbox, output_dir, queries):
     send([request(1), request(2)], inbox)
     pace = {"pace": Pace(interval="200 milliseconds")}
