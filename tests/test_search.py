@@ -24,7 +24,7 @@ from lossline.runtime.bounded import from_records
 from lossline.sources import schemas
 from lossline.sources.outputs import MissingInputError
 from lossline.sources.tables import load_table, table_paths
-from tests.helpers import INF, NAN, as_dicts, column, physical_plan, session_settings, stored, table
+from tests.helpers import INF, NAN, as_dicts, column, physical_plan, session_settings, shuffled_bytes, stored, table
 
 
 def texts(spark, key, values):
@@ -206,3 +206,12 @@ def test_a_term_in_a_third_of_the_documents_brings_in_no_candidates(spark, monke
     pruned, plain = pruned_and_plain_hits(spark, documents, [f"fraud topic{n}" for n in range(100)], 3)
     assert len(plain) == 300 and pruned == pytest.approx(plain, abs=1e-12)
     assert met[0].count() == 100 * 6  # against 100 * 1,004 pairs that share a term
+
+
+def test_a_pruned_search_shuffles_postings_and_not_pairs(spark):
+    documents = [f"fraud alert review own{n}" for n in range(2000)]
+    index = TermIndex.build(texts(spark, "doc_id", documents), table(spark, schemas.STOP_WORDS, []))
+    with session_settings(spark, {UNPRUNED_SETTING: "0"}):
+        before = shuffled_bytes(spark)
+        hits = column(index.search(texts(spark, "query_id", ["fraud alert review"] * 200)), "doc_id")
+    assert sorted(hits) == sorted([1997, 1998, 1999] * 200) and 0 < shuffled_bytes(spark) - before < 2 * 200 * 2000
