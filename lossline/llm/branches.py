@@ -33,23 +33,36 @@ BRANCHES = "home bigint, key bigint, cost bigint"
 STORED, WANTED = range(2)
 
 
+def _homes(contexts: Contexts, symbols: np.ndarray, at: np.ndarray, max_depth: int) -> Iterator[list[np.ndarray]]:
+    """Walking back from some positions, depth by depth: those that leave the nodes, that depth, and their homes."""
+    nodes = np.zeros_like(at)
+    for depth in range(max_depth):
+        # Before the first text, this wraps around to the end of the last one.
+        earlier = symbols[at - depth - 1]
+        homes, in_text = nodes * contexts.n_symbols + earlier, earlier != END
+        nodes = contexts.children.get_indexer(homes) if depth else np.where(earlier < contexts.n_held, earlier + 1, -1)
+        leaving, staying = np.flatnonzero(in_text & (nodes < 0)), np.flatnonzero(in_text & (nodes > 0))
+        yield [at[leaving], np.full(len(leaving), depth), homes[leaving]]
+        at, nodes = at[staying], nodes[staying]
+
+
 def windows(
-    contexts: Contexts, symbols: np.ndarray, max_depth: int, only: Callable[[np.ndarray], np.ndarray]
+    contexts: Contexts,
+    symbols: np.ndarray,
+    at: np.ndarray,
+    max_depth: int,
+    only: Callable[[np.ndarray], np.ndarray] | None = None,
 ) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The positions that follow a branch, sorted by home; for each its home, its symbol and the earlier symbols.
+    """The positions in ``at`` that follow a branch, sorted by home; for each its home, symbol and earlier symbols.
 
     The earlier symbols run backwards from the home, and are ``END`` beyond the text or ``max_depth``. Homes that
     the test ``only`` denies are left out.
     """
-    nodes, depths = np.zeros((2, len(symbols)), np.int64)
-    for depth, (at, found) in enumerate(islice(contexts.walk(symbols), max_depth), 1):
-        nodes[at], depths[at] = found, depth
-    # Before the first text, this wraps around to the end of the last one.
-    earlier = symbols[np.arange(len(symbols)) - depths - 1]
-    homes, at = nodes * contexts.n_symbols + earlier, np.flatnonzero((depths < max_depth) & (earlier != END))
-    at = at[only(homes[at])]
-    at = at[np.argsort(homes[at])]
-    fields, depths, earlier = [homes[at], symbols[at]], depths[at], earlier[at]
+    at, depths, homes = map(np.concatenate, zip([at[:0]] * 3, *_homes(contexts, symbols, at, max_depth)))
+    chosen = np.flatnonzero(only(homes)) if only else np.arange(len(homes))
+    chosen = chosen[np.argsort(homes[chosen])]
+    at, depths = at[chosen], depths[chosen]
+    fields, earlier = [homes[chosen], symbols[at]], symbols[at - depths - 1]
     for step in range(2, max_depth + 1):
         goes_on = (earlier != END) & (depths + step <= max_depth)
         earlier = np.where(goes_on, symbols.take(at - depths - step, mode="wrap"), END)
@@ -77,10 +90,17 @@ def _from_node(contexts: Contexts, homes: np.ndarray, symbols: np.ndarray) -> np
 
 
 def _send_wave(nodes: Broadcast[Contexts], depth: int, n_shards: int, waves: int, wave: int, texts: Batches) -> Batches:
-    """The windows of one share of the homes. It is chosen by other bits of the hash than the shard is."""
+    """The windows of one share of the homes. It is chosen by other bits of the hash than the shard is.
+
+    The last two symbols of a home, or its only one, decide the share, so each position is walked in just one wave.
+    """
+    contexts = nodes.value
     for block in text_blocks(texts, SYMBOL_BLOCK_BYTES):
         symbols = numbers_in(block["text"])
-        _, records = windows(nodes.value, symbols, depth, lambda homes: (mix(homes) >> 48) % waves == wave)
+        last = np.roll(symbols, 1)
+        endings = last * contexts.n_symbols + np.roll(symbols, 2) * (last < contexts.n_held)
+        at = np.flatnonzero((mix(endings) >> 48).astype(np.uint16) % waves == wave)
+        _, records = windows(contexts, symbols, at, depth)
         yield pack(shard_of(records[0], n_shards), records)
 
 

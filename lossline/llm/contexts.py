@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -85,6 +86,19 @@ class Contexts:
     def n_symbols(self) -> int:
         return int(self.run_ends[-1])
 
+    @property
+    def n_held(self) -> int:
+        """How many symbols, from the first on, are nodes by themselves."""
+        return FIRST_WORD + len(self.words)
+
+    @cached_property
+    def children(self) -> pd.Index:
+        """The nodes by ``parent * n_symbols + first symbol``, which is how a walk backwards finds them."""
+        firsts = self.keys.to_numpy().copy()
+        while (is_deep := firsts >= self.n_symbols).any():
+            firsts[is_deep] = self.keys.to_numpy()[firsts[is_deep] // self.n_symbols]
+        return pd.Index(self.parents * self.n_symbols + firsts)
+
     def alone(self, symbols: np.ndarray) -> np.ndarray:
         """The probabilities of symbols in the empty context."""
         return self.root[np.searchsorted(self.run_ends, symbols, "right")]
@@ -97,11 +111,14 @@ class Contexts:
 
     def walk(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For depth 1, 2, ... without end: the positions that follow a node of that depth, and those nodes."""
-        at, nodes = np.arange(len(symbols)), np.where(symbols < FIRST_WORD + len(self.words), symbols + 1, -1)
+        at, nodes = np.arange(len(symbols)), np.where(symbols < self.n_held, symbols + 1, -1)
         while True:
-            goes_on = (nodes > 0) & (symbols[at] != END)
+            goes_on = np.flatnonzero((nodes > 0) & (symbols[at] != END))
             at, nodes = at[goes_on] + 1, nodes[goes_on]
             yield at, nodes
+            # A run is frequent only if it also is without its first symbol, so the next position must follow a node.
+            possible = np.flatnonzero(np.diff(at) == 1)
+            at, nodes = at[possible], nodes[possible]
             nodes = self.keys.get_indexer(nodes * self.n_symbols + symbols[at])
 
     def transitions(self, symbols: np.ndarray) -> np.ndarray:
@@ -136,8 +153,9 @@ class Contexts:
 
     def probabilities(self, keys: np.ndarray, stored: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """Absolute discounting: a transition's count less one, plus the freed mass spread as the parent spreads it."""
-        found = self.alone(keys % self.n_symbols)
-        deep = np.flatnonzero(keys >= self.n_symbols)
+        found, is_deep = np.empty(len(keys)), keys >= self.n_symbols
+        deep, shallow = np.flatnonzero(is_deep), np.flatnonzero(~is_deep)
+        found[shallow] = self.alone(keys[shallow])
         if len(deep):
             keys = keys[deep]
             nodes, own = keys // self.n_symbols, self.keys.get_indexer(keys)

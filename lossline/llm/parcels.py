@@ -23,7 +23,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lossline.llm.arrays import binaries, mix, run_bounds
+from lossline.llm.arrays import binaries, bounds_of, mix, run_bounds
 from lossline.llm.grouping import Batches, by_group
 
 PARCELS = "relays bigint, shard bigint, kind bigint, size bigint, compressed boolean, payload binary"
@@ -44,17 +44,26 @@ def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
     return (mix(keys).view(np.uint64) % np.uint64(n_shards)).astype(np.min_scalar_type(n_shards))
 
 
-def _byte_planes(records: np.ndarray) -> bytes:
-    """Differences of the first field, and all bytes of equal significance together: zeros then compress away."""
-    records = records.copy()
-    records[1:, 0] = np.diff(records[:, 0])
-    return records.view(np.uint8).T.tobytes()
+def _byte_planes(fields: np.ndarray, bounds: np.ndarray) -> Iterator[bytes]:
+    """Per parcel: differences of the first field, and all bytes of equal significance together, so that they compress.
+
+    Planes of nothing but zeros are left out. A header counts the fields and tells which planes of each follow.
+    """
+    firsts = fields[0, bounds[:-1]]
+    fields[0, 1:] = np.diff(fields[0])
+    fields[0, bounds[:-1]] = firsts
+    is_used = np.bitwise_or.reduce(fields, axis=1).view(np.uint8).reshape(-1, 8) > 0
+    header, (field, byte) = bytes([len(fields), *np.packbits(is_used)]), np.nonzero(is_used)
+    planes = fields.view(np.uint8).reshape(*fields.shape, 8)[field, :, byte]
+    return (header + planes[:, start:end].copy().tobytes() for start, end in pairwise(bounds.tolist()))
 
 
-def _from_byte_planes(planes: bytes, size: int) -> np.ndarray:
-    records = np.frombuffer(planes, np.uint8).reshape(-1, size).T.copy().view(np.int64)
-    records[:, 0] = np.cumsum(records[:, 0])
-    return records
+def _from_byte_planes(payload: bytes, octets: np.ndarray) -> None:
+    """Fill in the zeroed bytes of one parcel, given by field, record and significance."""
+    n_fields, size, _ = octets.shape
+    content = np.frombuffer(payload, np.uint8, offset=1)
+    field, byte = np.nonzero(np.unpackbits(content[:n_fields]).reshape(-1, 8))
+    octets[field, :, byte] = content[n_fields:].reshape(-1, size)
 
 
 def _relay_count(n_shards: int) -> int:
@@ -71,15 +80,17 @@ def _pack(shards: np.ndarray, fields: Sequence[np.ndarray], kind: int, relays: i
         shards, places = np.divmod(shards, RELAY_FAN_OUT**relays)
         fields = [*fields, places]
     order = np.argsort(shards, kind="stable")
-    records = np.stack([field[order] for field in fields], axis=1, dtype=np.int64)
+    ordered = np.empty((len(fields), len(order)), np.int64)
+    for field, target in zip(fields, ordered):
+        field.astype(np.int64, casting="same_kind", copy=False).take(order, out=target, mode="clip")
     bounds = run_bounds(shards[order])
     sizes = np.diff(bounds)
     compressed = len(order) >= MIN_COMPRESSED_RECORDS * len(sizes)
     if compressed:
         compress = zstandard.ZstdCompressor(1).compress
-        payloads = pa.array([compress(_byte_planes(records[a:b])) for a, b in pairwise(bounds)], pa.binary())
+        payloads = pa.array(list(map(compress, _byte_planes(ordered, bounds))), pa.binary())
     else:
-        payloads = binaries(records, bounds)
+        payloads = binaries(ordered.T, bounds)
     labels = {"shard": shards[order[bounds[:-1]]].astype(np.int64), "kind": np.full(len(sizes), kind), "size": sizes}
     content = {"compressed": np.full(len(sizes), compressed), "payload": payloads}
     return pa.record_batch({"relays": np.full(len(sizes), relays)} | labels | content)
@@ -88,11 +99,15 @@ def _pack(shards: np.ndarray, fields: Sequence[np.ndarray], kind: int, relays: i
 def _unpack(parcels: pa.RecordBatch) -> np.ndarray:
     small, large = parcels.filter(pc.invert(parcels["compressed"])), parcels.filter(parcels["compressed"])
     expand = zstandard.ZstdDecompressor().decompress
-    parts = list(map(_from_byte_planes, map(expand, large["payload"].to_pylist()), large["size"].to_pylist()))
-    if small.num_rows:
-        plain = np.frombuffer(b"".join(small["payload"].to_pylist()), np.int64)
-        parts.append(plain.reshape(pc.sum(small["size"]).as_py(), -1))
-    return np.ascontiguousarray(np.concatenate(parts).T)
+    payloads, bounds = list(map(expand, large["payload"].to_pylist())), bounds_of(large["size"].to_numpy()).tolist()
+    plain, n_plain = np.frombuffer(b"".join(small["payload"].to_pylist()), np.int64), small["size"].to_numpy().sum()
+    fields = np.zeros((payloads[0][0] if payloads else len(plain) // n_plain, bounds[-1] + n_plain), np.int64)
+    octets = fields.view(np.uint8).reshape(*fields.shape, 8)
+    for payload, (start, end) in zip(payloads, pairwise(bounds)):
+        _from_byte_planes(payload, octets[:, start:end])
+        np.cumsum(fields[0, start:end], out=fields[0, start:end])
+    fields[:, bounds[-1] :] = plain.reshape(n_plain, len(fields)).T
+    return fields
 
 
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray]]:

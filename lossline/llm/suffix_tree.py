@@ -171,7 +171,7 @@ def _score_frequent(contexts: Contexts, total: float, n_shards: int, texts: Enco
 
 def _ask_branches(contexts: Contexts, homes: KeyFilter, depth: int, n_shards: int, texts: Encoded) -> pa.RecordBatch:
     """The windows of the texts that may lie in a branch with states. No other window changes a cost."""
-    at, records = windows(contexts, texts.symbols, depth, homes.admits)
+    at, records = windows(contexts, texts.symbols, np.arange(len(texts.symbols)), depth, homes.admits)
     owners = np.repeat(texts.ids, np.diff(texts.bounds))
     return pack(shard_of(records[0], n_shards), [*records, owners[at]], WINDOWS)
 
@@ -318,7 +318,7 @@ class SuffixTree:
         n_shards = parcels.shard_count(spark, max(self.counts.count(), n_branch_rows, 64 * n_texts))
         text_shards, depth = parcels.shard_count(spark, 64 * n_texts), self.max_depth if n_branch_rows else 0
         shared, homes = map(spark.sparkContext.broadcast, (self.contexts, KeyFilter.of(self.branches.select("home"))))
-        stored = _send_home(self.counts, shared, n_shards).union(_send_branches(self.branches, n_shards))
+        stored = stage(_send_home(self.counts, shared, n_shards).union(_send_branches(self.branches, n_shards)))
 
         def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for texts in map(Encoded.from_batch, text_blocks(batches, SYMBOL_BLOCK_BYTES)):

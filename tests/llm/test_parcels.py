@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 
 from lossline.llm import parcels
 from lossline.llm.jaccard import near_duplicate_groups
@@ -46,3 +47,12 @@ def test_operators_give_the_same_results_through_relays(spark, monkeypatch):
     assert scores == {n: plain.row(n, text) for n, text in enumerate(texts)}
     groups = by_id(near_duplicate_groups(documents(spark, [f"{prose(n % 10, 90)} {n}" for n in range(30)])))
     assert [row["component_id"] for row in groups.values()] == [n % 10 for n in range(30)]
+
+
+def test_only_the_bytes_that_a_field_uses_are_compressed():
+    fields = [np.arange(1000) * 3, np.arange(1000) % 200, np.zeros(1000, np.int64), np.arange(1000) << 40]
+    packed = parcels.pack(np.zeros(1000, np.uint8), fields)
+    assert len(zstandard.decompress(packed["payload"][0].as_py())) < 5 * 1000
+    with_plain = pa.concat_batches([packed, parcels.pack(np.zeros(2, np.uint8), [-field[:2] for field in fields])])
+    ((*_, found),) = parcels._chunks([with_plain])
+    assert found.tolist() == [[*field, *-field[:2]] for field in fields]
