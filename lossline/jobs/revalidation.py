@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lossline.jobs.evaluation import HOLDOUT, TEST_SPLIT, score_datasets, validation_datasets
 from lossline.jobs.features import write_features
 from lossline.jobs.ingest import read_transactions
-from lossline.models.boosting import BoostingSettings, fit_boosted_trees
+from lossline.models.boosting import BoostingSettings, beside_boosting, fit_boosted_trees
 from lossline.models.inputs import Inputs
 from lossline.models.scorers import StoredModel
 from lossline.operators.folds import labelled
@@ -75,17 +75,17 @@ def challenge_model(
             lambda: write_features(transactions, folder),
             lambda: validation_datasets(transactions, read_transactions(spark, holdout_path, folder)),
         )
+        training = labelled(features.where("split = 'train'"))
 
         def fit_challenger() -> StoredModel:
-            training = labelled(features.where("split = 'train'"))
             fit_boosted_trees(training, Inputs.fit(training), boosting).save(spark, f"{folder}/boosted")
             return StoredModel.load(spark, f"{folder}/boosted", f"{folder}/category_stats")
 
-        drift, champion, challenger = concurrently(
-            spark,
+        challenger, drift, champion = beside_boosting(
+            training,
+            lambda: _contest(fit_challenger(), datasets, seen, review_cost, f"{folder}/challenger_scores"),
             lambda: records(feature_stability(features, NUMERIC_FEATURES).orderBy("place")),
             lambda: _contest(champion_model, datasets, seen, review_cost, f"{folder}/champion_scores"),
-            lambda: _contest(fit_challenger(), datasets, seen, review_cost, f"{folder}/challenger_scores"),
         )
         is_cheaper = champion["loss"] is not None and challenger["loss"] < champion["loss"]
         verdict = {
