@@ -5,7 +5,8 @@ in that run. Its *home* is ``node * n_symbols + symbol``. The run is too infrequ
 of a branch fit in one shard, where its contexts are known by 64-bit hashes.
 
 Each state multiplies the probability that its parent gives a symbol by some factor. So the table holds the costs of
-those factors, which are added to the cost of the symbol at the node.
+those factors, which are added to the cost of the symbol at the node. A branch is always read whole, so it is one row.
+A token follows at most one branch, so there is at most a row per ``min_count`` tokens.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from lossline.llm import parcels
-from lossline.llm.arrays import mix
+from lossline.llm.arrays import mix, run_bounds
 from lossline.llm.contexts import DISCOUNT, END, UNIT, Contexts, divergence_terms, in_units, lookup
 from lossline.llm.grouping import Batches
 from lossline.llm.parcels import PARCELS, Chunks, pack, shard_of
@@ -29,7 +30,7 @@ from lossline.llm.vocabulary import CODEC, SYMBOL_BLOCK_BYTES, numbers_in
 from lossline.llm.words import text_blocks
 from lossline.runtime.scratch import scratch_path, scratch_scope, stage, write_and_read
 
-BRANCHES = "home bigint, key bigint, cost bigint"
+BRANCHES = "home bigint, keys array<bigint>, costs array<bigint>"
 STORED, WANTED = range(2)
 
 
@@ -139,7 +140,7 @@ def _smooth(nodes: Broadcast[Contexts], n_shards: int, chunks: Chunks) -> Iterat
 
 
 def _retain(min_divergence: float, chunks: Chunks) -> Iterator[pa.RecordBatch]:
-    """The rows of the contexts that diverge enough, and of all their suffixes in the branch."""
+    """Per branch, the costs of the contexts that diverge enough, and of all their suffixes in it."""
     homes, symbols, own, parents, sizes, held, terms, costs = parcels.gather(chunks)
     distinct, firsts, numbers = np.unique(own, return_index=True, return_inverse=True)
     backoff, above = 1 - held[firsts] / sizes[firsts], pd.Index(distinct).get_indexer(parents[firsts])
@@ -148,9 +149,13 @@ def _retain(min_divergence: float, chunks: Chunks) -> Iterator[pa.RecordBatch]:
     while len(passed):
         retained[passed] = True
         passed = above[passed][above[passed] >= 0]
-    names, kept = ["home", "key", "cost"], retained[numbers]
-    yield pa.record_batch([homes[firsts[retained]], distinct[retained], in_units(backoff[retained])], names)
-    yield pa.record_batch([homes[kept], _transitions(own[kept], symbols[kept]), costs[kept]], names)
+    kept = retained[numbers]
+    states = homes[firsts[retained]], distinct[retained], in_units(backoff[retained])
+    entries = np.concatenate([states, (homes[kept], _transitions(own[kept], symbols[kept]), costs[kept])], axis=1)
+    homes, *fields = entries.take(np.argsort(entries[0]), axis=1)
+    bounds = run_bounds(homes).astype(np.int32)
+    lists = [pa.ListArray.from_arrays(bounds, field) for field in fields]
+    yield pa.record_batch([homes[bounds[:-1]], *lists], ["home", "keys", "costs"])
 
 
 def grow(
@@ -163,7 +168,7 @@ def grow(
     min_divergence: float,
     waves: int,
 ) -> DataFrame:
-    """A stored row for each state and each repeated transition from it. ``counts`` are the nodes', in parcels.
+    """A stored row for each branch with states, and their repeated transitions. ``counts`` are the nodes', in parcels.
 
     The windows of the ``encoded`` texts are counted in ``waves``, each for its own branches.
     """

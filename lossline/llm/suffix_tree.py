@@ -110,9 +110,9 @@ def _send_home(counts: DataFrame, shared: Broadcast[Contexts], n_shards: int) ->
 
 def _send_branches(rows: DataFrame, n_shards: int) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while some := list(islice(batches, 64)):
-            homes, *records = (column.to_numpy() for column in pa.Table.from_batches(some))
-            yield pack(shard_of(homes, n_shards), records, STORED_BRANCHES)
+        for homes, keys, costs in (batch.columns for batch in batches):
+            shards = np.repeat(shard_of(homes.to_numpy(), n_shards), keys.value_lengths().to_numpy())
+            yield pack(shards, [keys.flatten().to_numpy(), costs.flatten().to_numpy()], STORED_BRANCHES)
 
     return rows.mapInArrow(send, PARCELS)
 
@@ -314,9 +314,10 @@ class SuffixTree:
 
     def _score(self, encoded: DataFrame, waves: int) -> DataFrame:
         spark, n_texts = encoded.sparkSession, encoded.count() // waves
-        total, n_branch_rows = self.n_tokens + PSEUDO_COUNT * (self.n_types + 1), self.branches.count()
-        n_shards = parcels.shard_count(spark, max(self.counts.count(), n_branch_rows, 64 * n_texts))
-        text_shards, depth = parcels.shard_count(spark, 64 * n_texts), self.max_depth if n_branch_rows else 0
+        total = self.n_tokens + PSEUDO_COUNT * (self.n_types + 1)
+        (n_factors,) = self.branches.selectExpr("coalesce(sum(size(costs)), 0)").first()
+        n_shards = parcels.shard_count(spark, max(self.counts.count(), n_factors, 64 * n_texts))
+        text_shards, depth = parcels.shard_count(spark, 64 * n_texts), self.max_depth if n_factors else 0
         shared, homes = map(spark.sparkContext.broadcast, (self.contexts, KeyFilter.of(self.branches.select("home"))))
         stored = stage(_send_home(self.counts, shared, n_shards).union(_send_branches(self.branches, n_shards)))
 
@@ -350,4 +351,8 @@ class SuffixTree:
         indexes = {name: pd.Index(nodes.pop(name), np.int64) for name in ("words", "keys")}
         contexts = Contexts(**indexes, **{name: np.array(values) for name, values in nodes.items()})
         tables = [spark.read.schema(schema).parquet(f"{path}/{name}") for name, schema in TABLES.items()]
+        # Models that were saved with a row per cost stay readable.
+        if "cost" in (flat := spark.read.parquet(f"{path}/branches")).columns:
+            entries = flat.groupBy("home").agg(F.collect_list(F.struct("key", "cost")).alias("entries"))
+            tables[-1] = stage(entries.selectExpr("home", "entries.key AS keys", "entries.cost AS costs"), CODEC)
         return cls(contexts, *tables, *sizes)

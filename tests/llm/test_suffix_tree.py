@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -137,3 +138,18 @@ def test_parcels_of_any_size_give_their_records_back(n_shards):
     fields = np.random.default_rng(0).integers(-(2**63), 2**63, (3, 1000))
     chunks = parcels._chunks([parcels.pack(parcels.shard_of(fields[0], n_shards), fields)])
     assert sorted(record for *_, found in chunks for record in zip(*found)) == sorted(zip(*fields))
+
+
+@pytest.mark.parametrize("copies", [8, 40])
+def test_copies_of_a_text_give_one_row_per_branch(spark, copies):
+    words = [f"word{n}" for n in range(50)]
+    tree = SuffixTree.fit(documents(spark, [" ".join(words)] * copies), min_share=1.0, waves=1)
+    assert tree.branches.count() == len(words) <= tree.n_tokens / 8
+
+
+def test_a_model_saved_with_a_row_per_cost_scores_the_same(spark, tmp_path):
+    plain, tree = PlainTree(TRAINING), SuffixTree.fit(documents(spark, TRAINING), min_share=0.01, waves=1)
+    flat = tree.branches.selectExpr("home", "inline(arrays_zip(keys, costs)) AS (key, cost)")
+    replace(tree, branches=flat).save(f"{tmp_path}/tree")
+    found = by_id(SuffixTree.load(spark, f"{tmp_path}/tree").score(documents(spark, UNSEEN), waves=1))
+    assert found == {n: plain.row(n, text) for n, text in enumerate(UNSEEN)}
